@@ -6,26 +6,25 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def _xor_values(values: pa.Array) -> pa.Array:
+    values = values.fill_null(b"").cast(pa.large_binary())
+    _, offset_buffer, data_buffer = values.buffers()
+    offsets = np.frombuffer(offset_buffer, np.int64, len(values) + 1, 8 * values.offset)
+    filled = offsets[1:] > offsets[:-1]
+    checksums = np.zeros(len(values), np.int32)
+    if filled.any():
+        data = np.frombuffer(data_buffer, np.int8, offsets[-1])
+        checksums[filled] = np.bitwise_xor.reduceat(data, offsets[:-1][filled])
+    return pa.array(checksums)
+
+
 def xor_bytes(content: Column) -> Column:
     """The XOR of a value's bytes as a signed 8-bit number; 0 for an empty or null value.
 
     Signed checksums combine with `bit_xor` into the signed checksum of all their bytes. Spark has
     no expression that folds the bytes of a value, so this one runs on Arrow's buffers.
     """
-
-    @F.arrow_udf("int")
-    def fold(values: pa.Array) -> pa.Array:
-        values = values.fill_null(b"").cast(pa.large_binary())
-        _, offset_buffer, data_buffer = values.buffers()
-        offsets = np.frombuffer(offset_buffer, np.int64, len(values) + 1, 8 * values.offset)
-        filled = offsets[1:] > offsets[:-1]
-        checksums = np.zeros(len(values), np.int32)
-        if filled.any():
-            data = np.frombuffer(data_buffer, np.int8, offsets[-1])
-            checksums[filled] = np.bitwise_xor.reduceat(data, offsets[:-1][filled])
-        return pa.array(checksums)
-
-    return fold(content)
+    return F.arrow_udf(_xor_values, "int")(content)
 
 
 def signed_byte(content: Column, position: Column) -> Column:

@@ -5,12 +5,12 @@ It is a logistic regression on hashed categories, so its size does not grow with
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.addresses import host_by_protocol, port_of
 from tallymill.operators.aggregates import count_by
+from tallymill.operators.logistic import with_prior, with_probability
 from tallymill.plans.firewall.decisions import with_outcome
 from tallymill.sources.workspace import materialize_measured
 
@@ -47,12 +47,7 @@ def _with_features(rows: DataFrame, n_features: int) -> DataFrame:
 
 def fit(training: DataFrame) -> LogisticRegressionModel:
     """Fit the model. Connections that are alike in all categories enter once, with a weight."""
-    examples = count_by(_with_categories(training), *CATEGORIES, "blocked")
-    # One featureless example of each outcome keeps the fit finite if only one outcome occurs.
-    prior = training.sparkSession.range(2, numPartitions=1).select(
-        (F.col("id") == 1).alias("blocked"), F.lit(1).alias("n")
-    )
-    examples = examples.unionByName(prior, allowMissingColumns=True)
+    examples = count_by(with_prior(_with_categories(training), "blocked"), *CATEGORIES, "blocked")
     examples, n_rows = materialize_measured(examples, "block-examples", F.sum("n"))
     n_features = 2 ** min(MAX_FEATURE_BITS, max(MIN_FEATURE_BITS, n_rows.bit_length()))
     regression = LogisticRegression(
@@ -64,17 +59,5 @@ def fit(training: DataFrame) -> LogisticRegressionModel:
 
 def score(connections: DataFrame, model: LogisticRegressionModel) -> DataFrame:
     """Add `p_blocked`."""
-    scored = model.transform(_with_features(_with_categories(connections), model.numFeatures))
-    p_blocked = vector_to_array(F.col("probability"))[1].alias("p_blocked")
-    return scored.select(*connections.columns, p_blocked)
-
-
-def held_out_error(scored: DataFrame) -> dict[str, float | None]:
-    """The mean squared error on the test fold, next to that of the best constant guess."""
-    outcome = F.col("blocked").cast("double")
-    errors = scored.where(F.col("fold") == "test").agg(
-        F.count("*").alias("n_test_rows"),
-        F.avg((F.col("p_blocked") - outcome) ** 2).alias("mean_squared_error"),
-        F.var_pop(outcome).alias("constant_guess_error"),
-    )
-    return errors.first().asDict()
+    featured = _with_features(_with_categories(connections), model.numFeatures)
+    return with_probability(featured.select(*connections.columns, "features"), model, "p_blocked")

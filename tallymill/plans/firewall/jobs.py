@@ -4,6 +4,7 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.functions.fields import SPACES, TABS, TUPLE, LineStyle
+from tallymill.operators.logistic import prediction_error
 from tallymill.operators.ranking import greatest_first
 from tallymill.plans.firewall import classifier, decisions, log
 from tallymill.sources.datasets import CONN_TRACE, FIREWALL_DECISIONS
@@ -105,7 +106,8 @@ def fit_block_classifier(
     folds = materialize(folds, "labeled-connections")
     classifier.fit(folds.where(folds.fold == "train")).save(f"{model_dir}/model")
     scored = classifier.score(folds, LogisticRegressionModel.load(f"{model_dir}/model"))
-    write_json(spark, f"{model_dir}/test_error.json", classifier.held_out_error(scored))
+    error = prediction_error(scored.where(scored.fold == "test"), "blocked", "p_blocked")
+    write_json(spark, f"{model_dir}/test_error.json", error)
     return scored.select("conn_id", "dst", "protocol", "blocked", "fold", "p_blocked")
 
 

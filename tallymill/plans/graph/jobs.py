@@ -1,12 +1,14 @@
 """Entry points for edge lists: lines of two ids between white space."""
 
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.functions.fields import LineStyle
+from tallymill.operators.logistic import prediction_error
 from tallymill.operators.triangles import count_triangles
-from tallymill.plans.graph import clustering, structure
+from tallymill.plans.graph import clustering, links, structure
 from tallymill.sources.datasets import read_edges
-from tallymill.sources.files import require_new
+from tallymill.sources.files import require_new, write_json
 from tallymill.sources.sinks import write_lines, write_table
 from tallymill.sources.workspace import materialize
 
@@ -39,3 +41,25 @@ def triangle_count(spark: SparkSession, edges_path: str, output_dir: str) -> Dat
     total = materialize(count_triangles(graph), "triangle-count")
     write_lines(total, output_dir)
     return total
+
+
+def fit_link_model(spark: SparkSession, edges_path: str, model_dir: str) -> DataFrame:
+    """Learn to tell hidden edges from other close pairs; store the model and its held-out error."""
+    require_new(spark, model_dir)
+    graph = clustering.simple_graph(read_edges(spark, edges_path))
+    examples = materialize(links.labeled_candidates(graph), "link-examples")
+    links.fit(examples.where(~examples.is_test)).save(f"{model_dir}/model")
+    model = LogisticRegressionModel.load(f"{model_dir}/model")
+    tested = links.score(examples.where(examples.is_test), model)
+    write_json(spark, f"{model_dir}/test_error.json", prediction_error(tested, "linked", "p_link"))
+    return tested
+
+
+def suggest_links(
+    spark: SparkSession, model_dir: str, edges_path: str, output_dir: str, *, k: int = 5
+) -> DataFrame:
+    """Write each vertex's `k` likeliest missing links, by a stored model."""
+    require_new(spark, output_dir)
+    model = LogisticRegressionModel.load(f"{model_dir}/model")
+    graph = clustering.simple_graph(read_edges(spark, edges_path))
+    return write_table(links.suggestions(graph, model, k), output_dir)

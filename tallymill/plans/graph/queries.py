@@ -100,3 +100,10 @@ def core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 def citation_generations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The citation steps between the most-cited patent and each patent that builds on it."""
     return influence.generations(_citations(spark, data_dir))
+
+
+def citation_link_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each patent's five likeliest missing citations, by a model learned from hidden ones."""
+    citations, folder = CITATION_LINES.path(data_dir), scratch_path(spark, "link-model")
+    jobs.fit_link_model(spark, citations, f"{folder}/model")
+    return jobs.suggest_links(spark, f"{folder}/model", citations, f"{folder}/suggestions")

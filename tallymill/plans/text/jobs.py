@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.functions.fields import TUPLE
 from tallymill.operators.ranking import greatest_first, top_k
-from tallymill.plans.text import counts, index, phrases
+from tallymill.plans.text import counts, index, phrases, topics, vectors
 from tallymill.sources.datasets import CORPUS_LINES, read_delimited
 from tallymill.sources.files import require_new
 from tallymill.sources.merged_table import Delivery
@@ -91,3 +91,24 @@ def suggest_next_words(
     require_new(spark, output_dir)
     model = phrases.load_next_words(spark, model_dir)
     return write_table(phrases.continuations(CORPUS_LINES.read(spark, text_path), model), output_dir)
+
+
+def word_vectors(
+    spark: SparkSession, text_path: str, model_dir: str, *, size: int = 64, k: int = 5
+) -> DataFrame:
+    """Learn word vectors, and store them with each word's `k` nearest words."""
+    require_new(spark, model_dir)
+    learned = vectors.learn(CORPUS_LINES.read(spark, text_path), size)
+    stored = write_table(learned, f"{model_dir}/vectors")
+    return write_table(vectors.nearest_words(stored, k), f"{model_dir}/neighbors")
+
+
+def book_topics(
+    spark: SparkSession, corpus_table: str, model_dir: str, *, n_topics: int = 8
+) -> DataFrame:
+    """Learn topics, and store each topic's leading words and each book's mixture of topics."""
+    require_new(spark, model_dir)
+    leading_words, mixtures = topics.learn(CORPUS_LINES.read(spark, corpus_table), n_topics)
+    leading_words = write_table(leading_words, f"{model_dir}/topics")
+    mixtures = write_table(mixtures, f"{model_dir}/mixtures")
+    return mixtures.join(leading_words, "topic").select("book_id", "topic", "share", "leading_words")

@@ -80,3 +80,13 @@ def top_bigrams_by_lang(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated numbers of distinct words and bigrams in the documents of each language."""
     return languages.estimate_vocabulary(DOCUMENTS.load(spark, data_dir))
+
+
+def word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each word's five nearest words, by vectors learned from the words around it."""
+    return jobs.word_vectors(spark, CORPUS_LINES.path(data_dir), scratch_path(spark, "word-vectors"))
+
+
+def book_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each book's share of each of eight learned topics, with the topic's leading words."""
+    return jobs.book_topics(spark, CORPUS_LINES.path(data_dir), scratch_path(spark, "topics"))

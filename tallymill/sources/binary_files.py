@@ -28,47 +28,50 @@ def read_file_ranges(requests: DataFrame) -> DataFrame:
     file does not exist or may not be read, `content` is null and `problem` says `no_file` or
     `denied`. Any other failure fails the task, so that Spark tries it again.
     """
+    added = [StructField("content", BinaryType()), StructField("problem", StringType())]
+    by_file = requests.sortWithinPartitions("file_path", "byte_offset")
+    return by_file.mapInArrow(_read_batches, StructType([*requests.schema, *added]))
+
 
-    def open_file(path: str) -> tuple[pa.NativeFile | None, str | None]:
+def _open(path: str) -> tuple[pa.NativeFile | None, str | None]:
+    try:
         if path.startswith("/"):
             file_system, inner_path = fs.LocalFileSystem(), path
         else:
             file_system, inner_path = fs.FileSystem.from_uri(quote(path, safe=":/@"))
-        try:
-            if file_system.get_file_info(inner_path).type != fs.FileType.File:
-                return None, "no_file"
-            return file_system.open_input_file(inner_path), None
-        except PermissionError:
-            return None, "denied"
-        except pa.ArrowInvalid:
+        if file_system.get_file_info(inner_path).type != fs.FileType.File:
             return None, "no_file"
+        return file_system.open_input_file(inner_path), None
+    except PermissionError:
+        return None, "denied"
+    except pa.ArrowInvalid:
+        return None, "no_file"
 
-    def answers(batch: pa.RecordBatch) -> Iterator[tuple[bytes | None, str | None]]:
-        asked = zip(*(batch[name].to_pylist() for name in ("file_path", "byte_offset", "n_bytes")))
-        for path, ranges in groupby(asked, key=lambda request: request[0]):
-            file, problem = open_file(path)
-            if file is None:
-                yield from ((None, problem) for _ in ranges)
-                continue
-            with file:
-                size = file.size()
-                for _, offset, n_bytes in ranges:
-                    n_present = min(n_bytes, size - offset)
-                    yield file.read_at(n_present, offset) if n_present > 0 else b"", None
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            contents, problems, n_held = [], [], 0
-            for n_done, (content, problem) in enumerate(answers(batch), 1):
-                contents.append(content)
-                problems.append(problem)
-                n_held += len(content or b"")
-                if n_held >= BYTES_PER_BATCH or n_done == batch.num_rows:
-                    done = batch.slice(n_done - len(contents), len(contents))
-                    done = done.append_column("content", pa.array(contents, pa.binary()))
-                    yield done.append_column("problem", pa.array(problems, pa.string()))
-                    contents, problems, n_held = [], [], 0
+def _answers(batch: pa.RecordBatch) -> Iterator[tuple[bytes | None, str | None]]:
+    asked = zip(*(batch[name].to_pylist() for name in ("file_path", "byte_offset", "n_bytes")))
+    for path, ranges in groupby(asked, key=lambda request: request[0]):
+        file, problem = _open(path)
+        if file is None:
+            yield from ((None, problem) for _ in ranges)
+            continue
+        with file:
+            size = file.size()
+            for _, offset, n_bytes in ranges:
+                n_present = min(n_bytes, size - offset)
+                yield file.read_at(n_present, offset) if n_present > 0 else b"", None
 
-    added = [StructField("content", BinaryType()), StructField("problem", StringType())]
-    by_file = requests.sortWithinPartitions("file_path", "byte_offset")
-    return by_file.mapInArrow(read, StructType([*requests.schema, *added]))
+
+def _read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Answer batches of requests, handing the answers on before they grow large."""
+    for batch in batches:
+        contents, problems, n_held = [], [], 0
+        for n_done, (content, problem) in enumerate(_answers(batch), 1):
+            contents.append(content)
+            problems.append(problem)
+            n_held += len(content or b"")
+            if n_held >= BYTES_PER_BATCH or n_done == batch.num_rows:
+                done = batch.slice(n_done - len(contents), len(contents))
+                done = done.append_column("content", pa.array(contents, pa.binary()))
+                yield done.append_column("problem", pa.array(problems, pa.string()))
+                contents, problems, n_held = [], [], 0
