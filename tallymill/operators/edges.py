@@ -35,6 +35,14 @@ def degrees(edges: DataFrame) -> DataFrame:
     return count_by(ends, "vertex", name="degree")
 
 
+def directed_degrees(edges: DataFrame) -> DataFrame:
+    """`vertex`, `n_in` and `n_out` of a directed edge table."""
+    ends = edges.select(F.posexplode(F.array("src", "dst")).alias("end", "vertex"))
+    return ends.groupBy("vertex").agg(
+        F.count_if(F.col("end") == 1).alias("n_in"), F.count_if(F.col("end") == 0).alias("n_out")
+    )
+
+
 def with_ends(
     edges: DataFrame, vertices: DataFrame, ends: Sequence[str] = ("v1", "v2")
 ) -> DataFrame:

@@ -1,42 +1,117 @@
-"""Fixed-point iteration over stored state."""
+"""Iterations that pass values along a fixed table of arcs, at one shuffle per step.
 
+The arcs are shuffled once and cached. The state is checkpointed after every step, so a lost
+executor costs at most that step, and it keeps its partitioning, so only the messages ever move.
+"""
+
+import math
 from collections.abc import Callable
+from itertools import chain, count
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tallymill.sources.workspace import LoopState
+from tallymill.operators.aggregates import count_by
+from tallymill.session import settings, shuffle_partitions
+from tallymill.sources.workspace import shared_folder
+
+MIN_ROWS_PER_SHARD = 10_000
+STEPS_PER_SHORTCUT = 4
+
+# A checkpoint remembers its partitioning only if its plan is not adaptive. Nothing is broadcast,
+# because both sides of every join are in place already.
+_KEEP_PARTITIONS = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
+Step = Callable[[DataFrame], DataFrame]
+
+
+class SaltedTable:
+    """A stored table that is joined on the same key again and again. Use it in a `with` block.
+
+    A key with more than half a partition's share of the rows is salted over several shards. There
+    are fewer such keys than twice the number of partitions, which bounds the list collected here.
+    Cached partitions that are lost with an executor are rebuilt from the stored table.
+    """
+
+    def __init__(self, rows: DataFrame, key: str):
+        n_partitions = shuffle_partitions(rows.sparkSession)
+        n_rows = rows.count()
+        shard_rows = max(MIN_ROWS_PER_SHARD, math.ceil(n_rows / (2 * n_partitions)))
+        self.shards_by_key = {}
+        if n_rows > shard_rows:
+            hot = count_by(rows, key).where(F.col("n") > shard_rows).dropna().collect()
+            self.shards_by_key = {row[key]: math.ceil(row.n / shard_rows) for row in hot}
+        self._keys = [key]
+        if self.shards_by_key:
+            shards = F.create_map(*map(F.lit, chain.from_iterable(self.shards_by_key.items())))
+            is_hot = F.col(key).isin(*self.shards_by_key)
+            self._n_shards = F.when(is_hot, F.element_at(shards, F.col(key))).otherwise(1)
+            self._keys.append("_shard")
+            rows = rows.withColumn("_shard", F.pmod(F.hash(*rows.columns), self._n_shards))
+        self.rows = rows.repartition(n_partitions, *self._keys).sortWithinPartitions(*self._keys)
+
+    def __enter__(self) -> "SaltedTable":
+        with settings(self.rows.sparkSession, _KEEP_PARTITIONS):
+            self.rows.persist()
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.rows.unpersist()
+
+    def join(self, state: DataFrame) -> DataFrame:
+        """The inner join with a table that has one row per key."""
+        if not self.shards_by_key:
+            return self.rows.join(state, self._keys)
+        every_shard = F.explode(F.sequence(F.lit(0), self._n_shards - 1))
+        return self.rows.join(state.withColumn("_shard", every_shard), self._keys).drop("_shard")
+
+
+def checkpointed(state: DataFrame) -> DataFrame:
+    """Save a state to the shared checkpoint folder, with its partitioning."""
+    shared_folder(state.sparkSession)
+    with settings(state.sparkSession, _KEEP_PARTITIONS):
+        return state.checkpoint()
+
+
+def checkpointed_measured(state: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+    """`checkpointed`, and also return an aggregate of the rows, taken while they are saved."""
+    observation = Observation()
+    saved = checkpointed(state.observe(observation, measure.alias("measure")))
+    return saved, observation.get["measure"]
 
 
-def until_settled(state: DataFrame, step: Callable[[DataFrame], DataFrame], label: str) -> DataFrame:
-    """Apply `step` until no row of its result is marked in the boolean column `changed`.
+def until_settled(state: DataFrame, step: Step, shortcut: Step | None = None) -> DataFrame:
+    """Apply `step` until no row is marked in its boolean column `changed`, however long it takes.
 
-    There is no limit on the number of steps. Each result is stored, so a lost executor costs at
-    most the current step.
+    `shortcut` is a costlier step that is put in between every few others to speed them up.
     """
-    loop = LoopState(label)
     n_changed = F.count_if("changed")
-    while True:
-        state, changes = loop.save(step(state), n_changed)
+    state = checkpointed(state)
+    for n_steps in count(1):
+        state, changes = checkpointed_measured(step(state), n_changed)
         if not changes:
             return state.drop("changed")
+        if shortcut and n_steps % STEPS_PER_SHORTCUT == 0:
+            state = shortcut(state)
 
 
-def spread_minimum(
-    start: DataFrame, offers: Callable[[DataFrame], DataFrame], label: str
-) -> DataFrame:
+def spread_minimum(start: DataFrame, offers: Step, shortcut: Step | None = None) -> DataFrame:
     """Lower each key's value by offers until no offer is better, as in a shortest-path search.
 
-    `start` has two columns, the key and the value. `offers` gets the current table, in which
-    `changed` marks the rows that the last step added or lowered, and returns rows like `start`.
+    `start` has two columns: every key, and its value or null. `offers` gets the rows that the last
+    step lowered and returns rows like those of `start`.
     """
     key, value = start.columns
-    best, previous = F.min(value), F.min("previous")
-    outcome = [best.alias(value), (previous.isNull() | (best < previous)).alias("changed")]
+    best_offer = F.min("offer").alias("offer")
+    lowest = F.least(value, "offer")
+    outcome = [key, lowest.alias(value), (~lowest.eqNullSafe(F.col(value))).alias("changed")]
 
     def step(state: DataFrame) -> DataFrame:
-        known = state.select(key, value, F.col(value).alias("previous"))
-        offered = offers(state).toDF(key, value)
-        return known.unionByName(offered, allowMissingColumns=True).groupBy(key).agg(*outcome)
+        offered = offers(state.where("changed")).toDF(key, "offer").groupBy(key).agg(best_offer)
+        return state.join(offered, key, "left").select(*outcome)
 
-    return until_settled(start.withColumn("changed", F.lit(True)), step, label)
+    return until_settled(start.withColumn("changed", F.isnotnull(value)), step, shortcut)

@@ -1,17 +1,10 @@
-"""Equi-joins that stay parallel when one key holds much of a table."""
+"""An equi-join that stays parallel when one key holds much of a table."""
 
-import math
 from collections.abc import Sequence
-from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.operators.aggregates import count_by
-from tallymill.session import shuffle_partitions
-
-MIN_ROWS_PER_SHARD = 10_000
-
 
 def lookup(
     facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -28,40 +21,3 @@ def lookup(
     hashed_facts = facts.withColumn("_key_hash", key_hash)
     hashed_dimension = dimension.withColumn("_key_hash", key_hash)
     return hashed_facts.join(hashed_dimension, [*keys, "_key_hash"], how).drop("_key_hash")
-
-
-class SaltedTable:
-    """A stored table that an iteration joins on the same key again and again.
-
-    It is shuffled once and cached, so each join moves only the other side. A key with more than
-    half a partition's share of the rows is salted over several shards. There are fewer such keys
-    than twice the number of partitions, which bounds the list that is collected here. Partitions
-    lost with an executor are rebuilt from the stored table. Use it in a `with` block.
-    """
-
-    def __init__(self, rows: DataFrame, key: str):
-        n_partitions = shuffle_partitions(rows.sparkSession)
-        shard_rows = max(MIN_ROWS_PER_SHARD, math.ceil(rows.count() / (2 * n_partitions)))
-        hot = count_by(rows, key).where(F.col("n") > shard_rows).dropna().collect()
-        self.shards_by_key = {row[key]: math.ceil(row.n / shard_rows) for row in hot}
-        self._keys = [key]
-        if self.shards_by_key:
-            shards = F.create_map(*map(F.lit, chain.from_iterable(self.shards_by_key.items())))
-            is_hot = F.col(key).isin(*self.shards_by_key)
-            self._n_shards = F.when(is_hot, F.element_at(shards, F.col(key))).otherwise(1)
-            self._keys.append("_shard")
-            rows = rows.withColumn("_shard", F.pmod(F.hash(*rows.columns), self._n_shards))
-        self._rows = rows.repartition(n_partitions, *self._keys).sortWithinPartitions(*self._keys)
-
-    def __enter__(self) -> "SaltedTable":
-        self._rows.persist().count()
-        return self
-
-    def __exit__(self, *error: object) -> None:
-        self._rows.unpersist()
-
-    def join(self, state: DataFrame) -> DataFrame:
-        """The inner join with a table that has few rows per key."""
-        if self.shards_by_key:
-            state = state.withColumn("_shard", F.explode(F.sequence(F.lit(0), self._n_shards - 1)))
-        return self._rows.join(state, self._keys).drop("_shard")

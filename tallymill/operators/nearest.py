@@ -5,7 +5,6 @@ nearest to it. A true neighbour in any other cell is missed; probing every cell
 """
 
 import math
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -32,9 +31,13 @@ def nearest_neighbors(vectors: DataFrame, k: int, n_probes: int = 16) -> DataFra
 
     `vectors` is a stored table of distinct strings `name` and unit-length `vector`s of floats.
     """
-    choose_cells = partial(_nearest_cells, _cell_centers(vectors), n_probes)
-    cells = F.arrow_udf(choose_cells, "array<int>", F.ArrowUDFType.SCALAR)("vector")
-    placed = materialize(vectors.withColumn("cells", cells), "placed-vectors")
+    centers = _cell_centers(vectors)
+
+    @F.arrow_udf("array<int>")
+    def cells_to_probe(vector: pa.Array) -> pa.Array:
+        return _nearest_cells(centers, n_probes, vector)
+
+    placed = materialize(vectors.withColumn("cells", cells_to_probe("vector")), "placed-vectors")
     visits = placed.select("name", "vector", F.posexplode("cells").alias("choice", "cell"))
     is_member = F.col("choice") == 0
     grids = visits.groupBy("cell").agg(

@@ -36,8 +36,8 @@ def overlapping_sets(
     items take no part. `required_overlap` gives the overlap that sets of two sizes need, and
     `least_overlap` the least that it can be for a set of one size; both are at least 1.
     """
-    leveled = materialize(_with_popularity(members, min_size), "set-items")
-    profiles = _profiles(leveled, least_overlap)
+    leveled = _with_popularity(members)
+    profiles = _profiles(leveled, least_overlap).where(F.col("size") >= min_size)
     items = materialize(lookup(leveled, profiles, "set_id"), "profiled-items")
     is_aside = F.col("level") >= F.col("cutoff")
     candidates = materialize(_candidates(items.where(~is_aside), required_overlap), "set-pairs")
@@ -61,31 +61,26 @@ def jaccard() -> Column:
     return F.col("n_common") / (F.col("size_a") + F.col("size_b") - F.col("n_common"))
 
 
-def _with_popularity(members: DataFrame, min_size: int) -> DataFrame:
-    """Members that could be shared, with their set's `size` and their item's popularity `level`."""
-    sizes = count_by(members, "set_id", name="size").where(F.col("size") >= min_size)
-    sized = materialize(lookup(members, sizes, "set_id"), "sized-sets")
-    n_holders = F.col("n")
-    level = F.ceil(F.log2(n_holders) * LEVELS_PER_DOUBLING).cast("int")
-    levels = (
-        count_by(sized, "item")
-        .where(n_holders > 1)
-        .select("item", F.when(n_holders > MAX_PLAIN_HOLDERS, level).otherwise(0).alias("level"))
-    )
-    return lookup(sized, levels, "item")
+def _with_popularity(members: DataFrame) -> DataFrame:
+    """Add each item's `level`: 0 for a plain item, and from there on logarithmic in its holders."""
+    level = F.ceil(F.log2("n") * LEVELS_PER_DOUBLING).cast("int").alias("level")
+    popular = count_by(members, "item").where(F.col("n") > MAX_PLAIN_HOLDERS).select("item", level)
+    return lookup(members, materialize(popular, "popular-items"), "item", "left").fillna({"level": 0})
 
 
 def _profiles(leveled: DataFrame, least_overlap: Callable[[Column], Column]) -> DataFrame:
-    """Per set, the `cutoff` level from which its items are set aside, and how many those are.
+    """Each set's `size`, the `cutoff` level from which its items are set aside, and their number.
 
     The window runs over a set's counts per level, not over its items.
     """
-    popular_first = Window.partitionBy("set_id").orderBy(F.desc("level"))
-    levels = count_by(leveled, "set_id", "size", "level")
-    levels = levels.withColumn("n_so_far", F.sum("n").over(popular_first))
+    whole_set = Window.partitionBy("set_id")
+    popular_first = whole_set.orderBy(F.desc("level"))
+    levels = count_by(leveled, "set_id", "level").withColumns(
+        {"n_so_far": F.sum("n").over(popular_first), "size": F.sum("n").over(whole_set)}
+    )
     is_popular = F.col("level") > 0
     can_spare = is_popular & (F.col("n_so_far") < least_overlap(F.col("size")))
-    return levels.groupBy("set_id").agg(
+    return levels.groupBy("set_id", "size").agg(
         F.min(F.when(can_spare, F.col("level")).otherwise(ABOVE_ALL_LEVELS)).alias("cutoff"),
         F.sum(F.when(can_spare, F.col("n")).otherwise(0)).alias("n_aside"),
         F.sum(F.when(is_popular, F.col("n")).otherwise(0)).alias("n_popular"),

@@ -6,16 +6,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators.aggregates import arg_max, count_by, sum_by
-from tallymill.operators.edges import both_ways, degrees, directed, undirected, with_ends
-from tallymill.operators.iteration import spread_minimum
-from tallymill.operators.joins import SaltedTable, lookup
+from tallymill.operators.edges import (
+    both_ways,
+    degrees,
+    directed,
+    directed_degrees,
+    undirected,
+    with_ends,
+)
+from tallymill.operators.iteration import SaltedTable, checkpointed, spread_minimum
+from tallymill.operators.joins import lookup
 from tallymill.operators.sorting import with_places
 from tallymill.operators.triangles import list_triangles, triangles_per_edge
 from tallymill.plans.graph.clustering import simple_graph
 from tallymill.sources.workspace import LoopState, materialize, materialize_counted
 
-TRIMS_PER_PHASE = 2
-
 
 def _named_components(members: DataFrame) -> DataFrame:
     """Name the components of `vertex` and `leader` rows by their smallest vertex."""
@@ -68,73 +73,60 @@ def strong_components(edges: DataFrame) -> DataFrame:
     component. The others can share a component only if they agree in both, so all edges between
     vertices that disagree are dropped, and the next phase works on what is left.
     """
-    core, _ = _trimmed(materialize(directed(edges), "citations"))
-    ranks = _ranked_vertices(core)
-    ranked = with_ends(core, ranks, ("src", "dst")).select("src_rank", "dst_rank")
+    citations = materialize(directed(edges), "citations")
+    ranks = _ranks(citations)
+    ranked = with_ends(citations, ranks, ("src", "dst")).select("src_rank", "dst_rank")
     remaining = materialize(ranked.toDF("src", "dst"), "ranked-citations")
     found = []
     while True:
         labels = _first_relatives(remaining)
         found.append(labels.where(F.col("above") == F.col("below")).select("vertex", "above"))
-        undecided = with_ends(remaining, labels, ("src", "dst")).where(
-            (F.col("src_above") == F.col("dst_above"))
-            & (F.col("src_below") == F.col("dst_below"))
-            & (F.col("src_above") != F.col("src_below"))
-        )
-        remaining, n_edges = _trimmed(materialize(undecided.select("src", "dst"), "undecided"))
+        remaining, n_edges = materialize_counted(_undecided(remaining, labels), "undecided")
         if not n_edges:
             break
     members = reduce(DataFrame.union, found).toDF("rank", "leader").join(ranks, "rank")
     return _named_components(members.select("vertex", "leader")).where(F.col("component_size") > 1)
 
 
-def _in_and_out(edges: DataFrame) -> DataFrame:
-    ends = edges.select(F.posexplode(F.array("src", "dst")).alias("end", "vertex"))
-    return ends.groupBy("vertex").agg(
-        F.count_if(F.col("end") == 1).alias("n_in"), F.count_if(F.col("end") == 0).alias("n_out")
-    )
-
-
-def _trimmed(edges: DataFrame) -> tuple[DataFrame, int]:
-    """Drop edges at vertices that nothing enters or nothing leaves, and count the rest."""
-    for _ in range(TRIMS_PER_PHASE):
-        passable = _in_and_out(edges).where(F.least("n_in", "n_out") > 0).select("vertex")
-        kept = with_ends(edges, passable, ("src", "dst")).select("src", "dst")
-        edges, n_edges = materialize_counted(kept, "trimmed")
-        if not n_edges:
-            break
-    return edges, n_edges
+def _passable(edges: DataFrame) -> DataFrame:
+    """The vertices that a cycle could pass through: an edge enters them and another leaves."""
+    return directed_degrees(edges).where(F.least("n_in", "n_out") > 0)
 
 
-def _ranked_vertices(edges: DataFrame) -> DataFrame:
+def _ranks(edges: DataFrame) -> DataFrame:
     n_paths = F.col("n_in").cast("double") * F.col("n_out")
-    hubs_first = _in_and_out(edges).orderBy(n_paths.desc(), F.xxhash64("vertex"), "vertex")
+    hubs_first = _passable(edges).orderBy(n_paths.desc(), F.xxhash64("vertex"), "vertex")
     places = with_places(materialize(hubs_first.select("vertex"), "ranked-vertices"))
     return materialize(places.toDF("rank", "vertex"), "ranks")
 
 
+def _undecided(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    """The edges that may still lie on a cycle that has not been found."""
+    open_vertices = labels.where(F.col("above") != F.col("below"))
+    alike = with_ends(edges, open_vertices, ("src", "dst")).where(
+        (F.col("src_above") == F.col("dst_above")) & (F.col("src_below") == F.col("dst_below"))
+    )
+    alike = materialize(alike.select("src", "dst"), "alike")
+    return with_ends(alike, _passable(alike).select("vertex"), ("src", "dst"))
+
+
 def _first_relatives(edges: DataFrame) -> DataFrame:
     """For each `vertex`, the least one that reaches it (`above`) and that it reaches (`below`).
 
     Both searches run as one on a doubled graph: even nodes follow the edges, odd ones go against
-    them. A node is also offered its label's label, which skips ahead along long paths.
+    them.
     """
     src, dst = 2 * F.col("src"), 2 * F.col("dst")
     along = F.struct(src.alias("node"), dst.alias("next_node"))
     against = F.struct((dst + 1).alias("node"), (src + 1).alias("next_node"))
     doubled = edges.select(F.inline(F.array(along, against)))
     nodes = doubled.select(F.explode(F.array("node", "next_node")).alias("node")).distinct()
-
     with SaltedTable(doubled, "node") as arcs:
-
-        def offers(state: DataFrame) -> DataFrame:
-            passed_on = arcs.join(state.where("changed")).select("next_node", "label")
-            led = state.where(F.col("label") < F.col("node")).select("node", "label")
-            skipped = lookup(led, led.toDF("label", "its_label"), "label")
-            return passed_on.union(skipped.select("node", "its_label"))
-
-        start = materialize(nodes.withColumn("label", F.col("node")), "nodes")
-        labels = spread_minimum(start, offers, "relatives")
+        labels = spread_minimum(
+            nodes.withColumn("label", F.col("node")),
+            lambda lowered: arcs.join(lowered).select("next_node", "label"),
+            _skip_ahead,
+        )
     is_even = F.col("node") % 2 == 0
     relative = F.shiftright("label", 1)
     paired = labels.groupBy(F.shiftright("node", 1).alias("vertex")).agg(
@@ -144,6 +136,13 @@ def _first_relatives(edges: DataFrame) -> DataFrame:
     return materialize(paired, "relatives")
 
 
+def _skip_ahead(state: DataFrame) -> DataFrame:
+    """Give every node its label's label, so that a long path takes logarithmically many steps."""
+    followed = lookup(state, state.select("node", "label").toDF("label", "its_label"), "label")
+    changed = F.col("changed") | (F.col("its_label") < F.col("label"))
+    return materialize(followed.select("node", "its_label", changed).toDF(*state.columns), "labels")
+
+
 def communities(edges: DataFrame, n_steps: int = 10) -> DataFrame:
     """Communities by label propagation, in which an edge weighs 1 more for each of its triangles.
 
@@ -157,12 +156,10 @@ def communities(edges: DataFrame, n_steps: int = 10) -> DataFrame:
     own_votes = vertex_degrees.select("vertex", "vertex", F.lit(1))
     labels = vertex_degrees.select(F.col("vertex").alias("src"), F.col("vertex").alias("community"))
 
-    loop = LoopState("communities")
     winner = arg_max(F.col("community"), F.col("weight"))
     with SaltedTable(materialize(both_ways(weighted).union(own_votes), "votes"), "src") as arcs:
         for _ in range(n_steps):
             votes = sum_by(arcs.join(labels).drop("src"), "dst", "community")
-            elected = votes.groupBy("dst").agg(winner).toDF("src", "community")
-            labels, _ = loop.save(elected, F.count("*"))
+            labels = checkpointed(votes.groupBy("dst").agg(winner).toDF("src", "community"))
     sized = lookup(labels, count_by(labels, "community", name="community_size"), "community")
     return sized.select(F.col("src").alias("vertex"), "community", "community_size")

@@ -3,41 +3,42 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.operators.aggregates import count_by, sum_by
-from tallymill.operators.edges import both_ways, degrees, directed
-from tallymill.operators.iteration import spread_minimum, until_settled
-from tallymill.operators.joins import SaltedTable
-from tallymill.operators.ranking import top_k
+from tallymill.operators.aggregates import sum_by
+from tallymill.operators.edges import both_ways, degrees, directed, directed_degrees
+from tallymill.operators.iteration import (
+    SaltedTable,
+    checkpointed,
+    checkpointed_measured,
+    spread_minimum,
+    until_settled,
+)
+from tallymill.operators.ranking import greatest_first
 from tallymill.plans.graph.clustering import simple_graph
-from tallymill.sources.workspace import LoopState, materialize
+from tallymill.sources.workspace import materialize
 
 
 def pagerank(edges: DataFrame, n_steps: int = 20, damping: float = 0.85) -> DataFrame:
-    """Every vertex's `score`. Vertices that cite nothing share theirs with all, so they sum to 1."""
+    """Every vertex's `score`. One that cites nothing shares its score with all, so they sum to 1."""
     citations = materialize(directed(edges), "citations")
-    ends = citations.select(F.posexplode(F.array("src", "dst")).alias("end", "vertex"))
-    vertices = ends.groupBy("vertex").agg(F.count_if(F.col("end") == 0).alias("n_cited"))
-    cites_nothing = F.col("n_cited") == 0
-
-    loop = LoopState("pagerank")
-    counts = F.array(F.greatest(F.count("*"), F.lit(1)), F.count_if(cites_nothing))
-    vertices, (n_vertices, n_dead_ends) = loop.save(vertices, counts)
+    cites_nothing = F.col("n_out") == 0
+    vertices, (n_vertices, n_dead_ends) = checkpointed_measured(
+        directed_degrees(citations).select(F.col("vertex").alias("src"), "n_out"),
+        F.array(F.greatest(F.count("*"), F.lit(1)), F.count_if(cites_nothing)),
+    )
     scores = vertices.withColumn("score", F.lit(1 / n_vertices))
     unassigned = n_dead_ends / n_vertices
 
-    shares = [F.col("vertex").alias("src"), (F.col("score") / F.col("n_cited")).alias("inflow")]
+    receiver = F.col("dst").alias("src")
+    inflow = F.sum(F.col("score") / F.col("n_out")).alias("inflow")
+    passed_on = damping * F.zeroifnull("inflow")
     dead_end_total = F.zeroifnull(F.sum(F.when(cites_nothing, F.col("score"))))
     with SaltedTable(citations, "src") as arcs:
         for _ in range(n_steps):
-            received = arcs.join(scores.where(~cites_nothing).select(*shares))
-            flows = scores.select("vertex", "n_cited", F.lit(0.0).alias("inflow")).union(
-                received.select("dst", F.lit(0), "inflow")
-            )
             base = (1 - damping + damping * unassigned) / n_vertices
-            score = (base + damping * F.col("inflow")).alias("score")
-            updated = sum_by(flows, "vertex").select("vertex", "n_cited", score)
-            scores, unassigned = loop.save(updated, dead_end_total)
-    return scores.select("vertex", "score")
+            received = scores.join(arcs.join(scores).groupBy(receiver).agg(inflow), "src", "left")
+            updated = received.select("src", "n_out", (base + passed_on).alias("score"))
+            scores, unassigned = checkpointed_measured(updated, dead_end_total)
+    return scores.select(F.col("src").alias("vertex"), "score")
 
 
 def _h_index(tally: Column) -> Column:
@@ -99,7 +100,7 @@ def core_numbers(edges: DataFrame) -> DataFrame:
                 .drop("corrections")
             )
 
-        settled = until_settled(materialize(start, "cores"), step, "cores")
+        settled = until_settled(start, step)
     return settled.select(F.col("src").alias("vertex"), "degree", F.col("core").cast("int"))
 
 
@@ -109,15 +110,18 @@ def generations(edges: DataFrame) -> DataFrame:
     `via` is the smallest cited vertex that is one generation closer.
     """
     citations = materialize(directed(edges), "citations")
-    root = top_k(count_by(citations, "dst"), 1, "n", "dst")
-    no_steps = F.struct(F.lit(0).alias("generation"), F.lit(None).cast("string").alias("via"))
-    one_more = F.struct(
-        (F.col("route.generation") + 1).alias("generation"), F.col("dst").alias("via")
-    )
+    vertices = checkpointed(directed_degrees(citations).withColumnRenamed("vertex", "dst"))
+    root = vertices.orderBy(greatest_first("n_in", "dst")).limit(1).select("dst").scalar()
+
+    def route(generation: Column, via: Column) -> Column:
+        return F.struct(generation.alias("generation"), via.cast("string").alias("via"))
+
+    at_root = F.when(F.col("dst") == root, route(F.lit(0), F.lit(None)))
+    one_more = route(F.col("route.generation") + 1, F.col("dst"))
     with SaltedTable(citations, "dst") as cited_by:
         routes = spread_minimum(
-            materialize(root.select("dst", no_steps.alias("route")), "root"),
-            lambda reached: cited_by.join(reached.where("changed")).select("src", one_more),
-            "generations",
+            vertices.select("dst", at_root.alias("route")),
+            lambda reached: cited_by.join(reached).select("src", one_more),
         )
-    return routes.select(F.col("dst").alias("vertex"), "route.generation", "route.via")
+    reached = routes.where(F.isnotnull("route"))
+    return reached.select(F.col("dst").alias("vertex"), "route.generation", "route.via")

@@ -43,16 +43,19 @@ def triangle_count(spark: SparkSession, edges_path: str, output_dir: str) -> Dat
     return total
 
 
-def fit_link_model(spark: SparkSession, edges_path: str, model_dir: str) -> DataFrame:
-    """Learn to tell hidden edges from other close pairs; store the model and its held-out error."""
+def fit_link_model(spark: SparkSession, edges_path: str, model_dir: str, *, k: int = 5) -> DataFrame:
+    """Learn which close pairs of vertices are linked; store the model and its held-out error.
+
+    The result is each vertex's `k` likeliest missing links.
+    """
     require_new(spark, model_dir)
     graph = clustering.simple_graph(read_edges(spark, edges_path))
-    examples = materialize(links.labeled_candidates(graph), "link-examples")
-    links.fit(examples.where(~examples.is_test)).save(f"{model_dir}/model")
-    model = LogisticRegressionModel.load(f"{model_dir}/model")
-    tested = links.score(examples.where(examples.is_test), model)
-    write_json(spark, f"{model_dir}/test_error.json", prediction_error(tested, "linked", "p_link"))
-    return tested
+    pairs = materialize(links.labeled_pairs(graph), "close-pairs")
+    links.fit(pairs.where(~pairs.is_test)).save(f"{model_dir}/model")
+    scored = links.score(pairs, LogisticRegressionModel.load(f"{model_dir}/model"))
+    error = prediction_error(scored.where(scored.is_test), "linked", "p_link")
+    write_json(spark, f"{model_dir}/test_error.json", error)
+    return links.suggestions(scored, k)
 
 
 def suggest_links(
@@ -61,5 +64,5 @@ def suggest_links(
     """Write each vertex's `k` likeliest missing links, by a stored model."""
     require_new(spark, output_dir)
     model = LogisticRegressionModel.load(f"{model_dir}/model")
-    graph = clustering.simple_graph(read_edges(spark, edges_path))
-    return write_table(links.suggestions(graph, model, k), output_dir)
+    pairs = links.labeled_pairs(clustering.simple_graph(read_edges(spark, edges_path)))
+    return write_table(links.suggestions(links.score(pairs, model), k), output_dir)

@@ -103,7 +103,6 @@ def citation_generations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def citation_link_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each patent's five likeliest missing citations, by a model learned from hidden ones."""
-    citations, folder = CITATION_LINES.path(data_dir), scratch_path(spark, "link-model")
-    jobs.fit_link_model(spark, citations, f"{folder}/model")
-    return jobs.suggest_links(spark, f"{folder}/model", citations, f"{folder}/suggestions")
+    """Each patent's five likeliest missing citations, by a model of the existing ones."""
+    model_dir = scratch_path(spark, "link-model")
+    return jobs.fit_link_model(spark, CITATION_LINES.path(data_dir), model_dir)

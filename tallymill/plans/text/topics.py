@@ -5,18 +5,21 @@ vector of the longest book.
 """
 
 from pyspark.ml.clustering import LDA
-from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallymill.operators.aggregates import sum_by
 from tallymill.operators.joins import lookup
 from tallymill.operators.ranking import top_k
 from tallymill.plans.text.books import book_word_counts
-from tallymill.sources.workspace import materialize, materialize_counted
+from tallymill.session import shuffle_partitions
+from tallymill.sources.workspace import materialize_counted, scratch_path
 
-N_FEATURE_WORDS = 5_000
+N_FEATURE_WORDS = 2_000
+MIN_WORD_WEIGHT = 0.001
 N_LEADING_WORDS = 10
 N_STEPS = 20
 BOOKS_PER_STEP = 20_000
@@ -32,10 +35,12 @@ def learn(lines: DataFrame, n_topics: int = 8) -> tuple[DataFrame, DataFrame]:
     """
     spark = lines.sparkSession
     counts = book_word_counts(lines)
-    features, n_features = materialize_counted(_telling_words(counts), "feature-words")
+    lengths = sum_by(counts.select("book_id", F.col("n").alias("length")), "book_id")
+    lengths, n_books = materialize_counted(lengths, "book-lengths")
+    features, n_features = materialize_counted(_telling_words(counts, lengths, n_books), "features")
     if not n_features:
         return spark.createDataFrame([], TOPIC_SCHEMA), spark.createDataFrame([], MIXTURE_SCHEMA)
-    books, n_books = materialize_counted(_book_vectors(counts, features, n_features), "book-vectors")
+    books = _book_vectors(counts, features, n_features)
     model = LDA(
         k=n_topics,
         maxIter=N_STEPS,
@@ -57,29 +62,44 @@ def learn(lines: DataFrame, n_topics: int = 8) -> tuple[DataFrame, DataFrame]:
     return leading_words, mixtures.select("book_id", F.posexplode(shares).alias("topic", "share"))
 
 
-def _telling_words(counts: DataFrame) -> DataFrame:
-    """`word` and `feature` number of the words that are spread most unevenly over the books.
+def _telling_words(counts: DataFrame, lengths: DataFrame, n_books: int) -> DataFrame:
+    """`word`, `feature` number and `weight` of the words that tell books apart best.
 
-    Unevenness is the word's G statistic against an even spread, less the one degree of freedom per
-    holder that chance alone gives it. Common words that every book uses alike come last.
+    The weight is how unevenly a word is spread: its chi-square against the books' lengths, beyond
+    what chance gives, per occurrence and up to 1. Words that all books use alike hardly count.
     """
-    lengths = materialize(sum_by(counts.select("book_id", "n"), "book_id"), "book-lengths")
-    corpus_length = lengths.select(F.sum("n")).scalar()
+    corpus_length = lengths.select(F.sum("length")).scalar()
     n = F.col("n")
     spread = (
-        lookup(counts, lengths.toDF("book_id", "length"), "book_id")
+        lookup(counts, lengths, "book_id")
         .groupBy("word")
-        .agg(F.sum(n), F.sum(n * F.ln(n / F.col("length"))), F.count("*"))
-        .toDF("word", "n", "log_likelihood", "n_holders")
+        .agg(F.sum(n).alias("n"), F.sum(n / F.col("length") * n).alias("squares"))
     )
-    g_statistic = 2 * (F.col("log_likelihood") - n * F.ln(n / corpus_length))
-    scored = spread.select("word", (g_statistic - F.col("n_holders")).alias("unevenness"))
-    chosen = top_k(scored, N_FEATURE_WORDS, "unevenness", "word")
-    return chosen.select("word", (F.col("place") - 1).alias("feature"))
+    chi_square = F.col("squares") * corpus_length / n - n
+    weight = F.greatest(F.least((chi_square - (n_books - 1)) / n, F.lit(1.0)), F.lit(MIN_WORD_WEIGHT))
+    weighted = spread.select("word", "n", weight.alias("weight"))
+    chosen = top_k(weighted, N_FEATURE_WORDS, n * F.col("weight"), "word")
+    return chosen.select("word", (F.col("place") - 1).alias("feature"), "weight")
 
 
 def _book_vectors(counts: DataFrame, features: DataFrame, n_features: int) -> DataFrame:
-    as_vector = F.udf(lambda entries: SparseVector(n_features, entries), VectorUDT())
-    entries = F.map_from_entries(F.collect_list(F.struct("feature", "n")))
-    books = lookup(counts, features, "word").groupBy("book_id").agg(entries.alias("entries"))
-    return books.select("book_id", as_vector("entries").alias("features"))
+    """A stored table of `book_id` and its weighted counts as the sparse vector `features`."""
+    spark = counts.sparkSession
+    entry = F.struct("feature", (F.col("n") * F.col("weight")).alias("amount"))
+    books = (
+        lookup(counts, features, "word")
+        .repartition(shuffle_partitions(spark), "book_id")
+        .groupBy("book_id")
+        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    )
+    # No built-in function makes a sparse vector, but this is the form in which Parquet holds one.
+    sparse = F.struct(
+        F.lit(0).cast("tinyint").alias("type"),
+        F.lit(n_features).alias("size"),
+        F.col("entries.feature").alias("indices"),
+        F.col("entries.amount").alias("values"),
+    )
+    path = scratch_path(spark, "book-vectors")
+    books.select("book_id", sparse.alias("features")).write.parquet(path)
+    schema = StructType().add("book_id", "long").add("features", VectorUDT())
+    return spark.read.schema(schema).parquet(path)

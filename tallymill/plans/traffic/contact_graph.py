@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.clock import format_micros
 from tallymill.operators.edges import undirected
-from tallymill.operators.iteration import spread_minimum
-from tallymill.operators.joins import SaltedTable
+from tallymill.operators.iteration import SaltedTable, spread_minimum
 from tallymill.operators.overlap import jaccard, overlapping_sets
 from tallymill.operators.packets import tcp_rows, timed_tcp_rows
-from tallymill.operators.ranking import top_k
+from tallymill.operators.ranking import greatest_first
 from tallymill.operators.triangles import triangles_per_vertex
 from tallymill.sources.workspace import materialize
 
@@ -49,18 +48,18 @@ def exposure(trace: DataFrame) -> DataFrame:
     Each packet of a chain leaves the host that the one before it reached, strictly later.
     """
     packets = timed_tcp_rows(trace).select(F.col("src_ip").alias("host"), "dst_ip", "time_us")
-    packets = materialize(packets, "packets")
+    packets = materialize(packets.distinct(), "packets")
     reach = packets.groupBy("host").agg(F.count_distinct("dst_ip").alias("n"))
-    from_the_start = F.lit(BEFORE_MIDNIGHT).cast("bigint").alias("exposed_us")
-    origin = materialize(top_k(reach, 1, "n", "host").select("host", from_the_start), "origin")
+    origin = reach.orderBy(greatest_first("n", "host")).limit(1).select("host").scalar()
+    hosts = packets.select(F.explode(F.array("host", "dst_ip")).alias("host")).distinct()
+    from_the_start = F.when(F.col("host") == origin, F.lit(BEFORE_MIDNIGHT).cast("bigint"))
+    is_later = F.col("time_us") > F.col("exposed_us")
 
     with SaltedTable(packets, "host") as sent:
-
-        def onward(hosts: DataFrame) -> DataFrame:
-            later = sent.join(hosts.where("changed")).where(F.col("time_us") > F.col("exposed_us"))
-            return later.select("dst_ip", "time_us")
-
-        exposed = spread_minimum(origin, onward, "exposure")
+        exposed = spread_minimum(
+            hosts.withColumn("exposed_us", from_the_start),
+            lambda reached: sent.join(reached).where(is_later).select("dst_ip", "time_us"),
+        )
     return exposed.where(F.col("exposed_us") != BEFORE_MIDNIGHT).select(
         "host", format_micros(F.col("exposed_us")).alias("exposed_time")
     )

@@ -9,10 +9,14 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymill.sources.files import total_bytes
 from tallymill.sources.lines import parse_delimited, parse_edges, parse_key_value
 
 Paths = str | Sequence[str]
 
+MIN_BYTES_TO_SPREAD = 1 << 20
+MAX_BYTES_TO_SPREAD = 256 << 20
+
 
 def is_table(path: str) -> bool:
     """Whether a path names a Parquet table."""
@@ -31,18 +35,30 @@ def read_delimited(
     return parse_delimited(read_lines(spark, paths), schema, separator)
 
 
+def _spread_if_narrow(rows: DataFrame, paths: Sequence[str]) -> DataFrame:
+    """Deal a few medium-sized files out to all cores; one row group or gzip file is one task."""
+    spark = rows.sparkSession
+    n_cores = spark.sparkContext.defaultParallelism
+    if len(rows.inputFiles()) >= n_cores:
+        return rows
+    size = sum(total_bytes(spark, path) for path in paths)
+    return rows.repartition(n_cores) if MIN_BYTES_TO_SPREAD <= size <= MAX_BYTES_TO_SPREAD else rows
+
+
 @dataclass(frozen=True)
 class Dataset:
     """A kind of input.
 
     `columns` stand in a text line, cut at `separator`; without one, the line is the only column.
-    `origin` lists the further columns of the table form.
+    `origin` lists the further columns of the table form. `is_prose` marks an input that costs far
+    more to tokenize than to read.
     """
 
     name: str
     columns: Mapping[str, str]
     separator: str | None = None
     origin: Mapping[str, str] = field(default_factory=dict)
+    is_prose: bool = False
 
     @property
     def schema(self) -> str:
@@ -61,10 +77,12 @@ class Dataset:
         """Read one or more paths, which are either all tables or all text."""
         paths = [paths] if isinstance(paths, str) else list(paths)
         if all(map(is_table, paths)):
-            return spark.read.schema(self.schema).parquet(*paths)
-        if any(map(is_table, paths)):
+            rows = spark.read.schema(self.schema).parquet(*paths)
+        elif any(map(is_table, paths)):
             raise ValueError(f"cannot read tables and text together: {', '.join(paths)}")
-        return self._parse(read_lines(spark, paths))
+        else:
+            rows = self._parse(read_lines(spark, paths))
+        return _spread_if_narrow(rows, paths) if self.is_prose else rows
 
     def read_stream(
         self, spark: SparkSession, folder: str, files_per_batch: int | None = None
@@ -92,8 +110,10 @@ def _strings(*names: str) -> dict[str, str]:
 _LINE = _strings("line")
 _BLOCK = {"file_path": "string", "byte_offset": "bigint", "payload": "binary"}
 
-CORPUS_LINES = Dataset("corpus_lines", _LINE, origin={"book_id": "bigint", "line_no": "bigint"})
-DOCUMENTS = Dataset("documents", _strings("text", "lang"))
+CORPUS_LINES = Dataset(
+    "corpus_lines", _LINE, origin={"book_id": "bigint", "line_no": "bigint"}, is_prose=True
+)
+DOCUMENTS = Dataset("documents", _strings("text", "lang"), is_prose=True)
 RECORD_LINES = Dataset("record_lines", _LINE)
 TRACT_LINES = Dataset("tract_lines", _LINE)
 REPO_LINES = Dataset("repo_lines", _LINE)

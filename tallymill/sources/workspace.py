@@ -16,20 +16,26 @@ from tallymill.sources.files import OwnFolder
 from tallymill.sources.sinks import write_table
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that `spark.checkpoint.dir` names, made ready for checkpoints.
+
+    Only a local session that names none falls back to a temporary folder.
+    """
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if context.master.split("[")[0] != "local":
-        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallymill-"))
-    return context.getCheckpointDir()
+    in_use = context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
+    if not folder:
+        if context.master.split("[")[0] != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+        folder = tempfile.mkdtemp(prefix="tallymill-")
+    if not in_use:
+        context.setCheckpointDir(folder)
+    return folder
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing uses yet."""
-    return OwnFolder(spark, _shared_folder(spark), label).path
+    return OwnFolder(spark, shared_folder(spark), label).path
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -43,7 +49,7 @@ def temporary(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
 
     A streaming batch belongs to a session without adaptive execution; this brings it back.
     """
-    folder = OwnFolder(spark, _shared_folder(spark), "batch")
+    folder = OwnFolder(spark, shared_folder(spark), "batch")
     try:
         rows.write.parquet(folder.path)
         yield spark.read.schema(rows.schema).parquet(folder.path)
@@ -80,7 +86,7 @@ class LoopState:
         The previous state is removed, so plans that read it must not run again.
         """
         spark = rows.sparkSession
-        folder = OwnFolder(spark, _shared_folder(spark), self._label)
+        folder = OwnFolder(spark, shared_folder(spark), self._label)
         saved = _write_measured(rows, folder.path, measure)
         if self._folder is not None:
             self._folder.remove()

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.addresses import host_by_protocol
 from tallymill.operators.aggregates import count_by, sum_by
-from tallymill.operators.joins import SaltedTable
+from tallymill.operators.iteration import SaltedTable
 from tallymill.operators.ranking import top_k
 from tallymill.plans.firewall.decisions import blocks
 from tallymill.plans.firewall.log import log_entries
