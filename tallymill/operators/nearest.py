@@ -60,7 +60,12 @@ def _cell_centers(vectors: DataFrame) -> np.ndarray | None:
     if n_cells < 2:
         return None
     k_means = KMeans(
-        k=n_cells, distanceMeasure="cosine", initMode="random", maxIter=K_MEANS_STEPS, seed=0
+        k=n_cells,
+        distanceMeasure="cosine",
+        initMode="random",
+        maxIter=K_MEANS_STEPS,
+        solver="row",
+        seed=0,
     )
     model = k_means.fit(vectors.select(array_to_vector("vector").alias("features")))
     return np.array(model.clusterCenters(), np.float32)

@@ -15,9 +15,7 @@ from tallymill.sources.sinks import write_lines, write_quarantine
 def sort_records(spark: SparkSession, records_path: str, output_dir: str) -> DataFrame:
     """Sort records into ten fixed key ranges, dropping those whose key and value are both wrong."""
     require_new(spark, output_dir)
-    bucketed = ordering.with_bucket(ordering.sortable(read_records(spark, records_path)))
-    ordering.write_sorted(bucketed, output_dir)
-    return bucketed
+    return ordering.write_sorted(ordering.sortable(read_records(spark, records_path)), output_dir)
 
 
 def sort_records_balanced(
@@ -26,9 +24,8 @@ def sort_records_balanced(
     """Sort records into key ranges of about equal size, with boundaries found from the data."""
     require_new(spark, output_dir)
     records = ordering.sortable(read_records(spark, records_path))
-    bucketed = ordering.with_bucket(records, balanced_boundaries(records, "rec_key", n_ranges))
-    ordering.write_sorted(bucketed, output_dir)
-    return bucketed
+    boundaries = balanced_boundaries(records, "rec_key", n_ranges)
+    return ordering.write_sorted(records, output_dir, boundaries)
 
 
 def verify_sorted_output(spark: SparkSession, records_path: str, sorted_dir: str) -> DataFrame:

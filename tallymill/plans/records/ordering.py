@@ -45,12 +45,19 @@ def with_bucket(records: DataFrame, boundaries: Sequence[str] = FIXED_BOUNDARIES
     return records.select(bucket, "rec_key", "rec_value")
 
 
-def write_sorted(bucketed: DataFrame, path: str) -> None:
+def write_sorted(
+    records: DataFrame, path: str, boundaries: Sequence[str] = FIXED_BOUNDARIES
+) -> DataFrame:
     """Write `key TAB value` lines to `bucket=N` folders whose part files concatenate in key order.
 
     Tasks follow the data, not the buckets, so a crowded bucket or key is sorted by many of them.
+    Returns the records with their buckets.
     """
-    write_lines(total_sort(bucketed, "bucket", "rec_key", "rec_value"), path, partition_by=["bucket"])
+    bucketed = with_bucket(records, boundaries)
+    folder_name = F.lpad(F.col("bucket").cast("string"), len(str(len(boundaries))), "0")
+    in_order = total_sort(bucketed.withColumn("bucket", folder_name), *bucketed.columns)
+    write_lines(in_order, path, partition_by=["bucket"])
+    return bucketed
 
 
 def sorted_table(spark: SparkSession, path: str) -> MergedTable:

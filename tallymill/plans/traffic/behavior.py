@@ -28,6 +28,7 @@ def _with_points(sources: DataFrame) -> DataFrame:
 def fit(sources: DataFrame, k: int = 5) -> KMeansModel:
     """Fit k-means to the logarithms of the measures. Equal hosts enter once, with a weight."""
     # Each seeding step all but surely adds a new point, so `k` steps leave no cluster unused.
+    # The block solver fails when all points are equal.
     k_means = KMeans(
         k=k,
         featuresCol="point",
@@ -36,6 +37,7 @@ def fit(sources: DataFrame, k: int = 5) -> KMeansModel:
         initSteps=k,
         maxIter=100,
         tol=1e-3,
+        solver="row",
         seed=0,
     )
     return k_means.fit(_with_points(count_by(sources, *MEASURES)))

@@ -1,5 +1,6 @@
 """Positional reads of real files on the executors. Spark's own source can only load files whole."""
 
+import errno
 from collections.abc import Iterator
 from itertools import groupby
 from urllib.parse import quote, unquote
@@ -46,6 +47,10 @@ def _open(path: str) -> tuple[pa.NativeFile | None, str | None]:
         return None, "denied"
     except pa.ArrowInvalid:
         return None, "no_file"
+    except OSError as error:
+        if error.errno != errno.ENAMETOOLONG:
+            raise
+        return None, "no_file"
 
 
 def _answers(batch: pa.RecordBatch) -> Iterator[tuple[bytes | None, str | None]]:

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from tallymill.session import build_session
+from tallymill.session import build_session, settings
 
 
 @pytest.fixture(scope="session")
@@ -29,3 +29,10 @@ def data_root():
 @pytest.fixture(scope="session")
 def data_dir(data_root):
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture
+def many_part_files(spark):
+    """Keep small shuffles in several partitions, so that the order between files is tested."""
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield

@@ -62,6 +62,12 @@ def read_text(folder):
     return "".join(part.read_text(encoding="utf-8") for part in parts).split("\n")[:-1]
 
 
+def read_parquet_in_order(folder):
+    """The rows of a folder's Parquet part files, concatenated in the order of their paths."""
+    parts = sorted(Path(folder).rglob("part-*"))
+    return [tuple(row.values()) for part in parts for row in pq.read_table(part).to_pylist()]
+
+
 def tuples(result):
     """The rows of a DataFrame or an Arrow table, in a fixed order with nulls first."""
     table = result if isinstance(result, pa.Table) else result.toArrow()
