@@ -48,7 +48,8 @@ def with_ends(
 ) -> DataFrame:
     """Add the columns of `vertices` for each end of an edge, as `v1_degree` and the like."""
     attributes = [name for name in vertices.columns if name != "vertex"]
+    joined = edges
     for end in ends:
         names = {"vertex": end} | {name: f"{end}_{name}" for name in attributes}
-        edges = lookup(edges, vertices.withColumnsRenamed(names), end)
-    return edges
+        joined = lookup(joined, vertices.withColumnsRenamed(names), end, sample_from=edges)
+    return joined

@@ -4,19 +4,17 @@ The arcs are shuffled once and cached. The state is checkpointed after every ste
 executor costs at most that step, and it keeps its partitioning, so only the messages ever move.
 """
 
-import math
 from collections.abc import Callable
-from itertools import chain, count
+from itertools import count
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tallymill.operators.aggregates import count_by
+from tallymill.operators.joins import Salt, hot_keys
 from tallymill.session import settings, shuffle_partitions
 from tallymill.sources.workspace import shared_folder
 
-MIN_ROWS_PER_SHARD = 10_000
 STEPS_PER_SHORTCUT = 4
 
 # A checkpoint remembers its partitioning only if its plan is not adaptive. Nothing is broadcast,
@@ -30,29 +28,17 @@ Step = Callable[[DataFrame], DataFrame]
 
 
 class SaltedTable:
-    """A stored table that is joined on the same key again and again. Use it in a `with` block.
+    """A stored table that is joined on the same keys again and again. Use it in a `with` block.
 
-    A key with more than half a partition's share of the rows is salted over several shards. There
-    are fewer such keys than twice the number of partitions, which bounds the list collected here.
-    Cached partitions that are lost with an executor are rebuilt from the stored table.
+    It is shuffled once, with its hot keys salted. Cached partitions that are lost with an executor
+    are rebuilt from the stored table.
     """
 
-    def __init__(self, rows: DataFrame, key: str):
-        n_partitions = shuffle_partitions(rows.sparkSession)
-        n_rows = rows.count()
-        shard_rows = max(MIN_ROWS_PER_SHARD, math.ceil(n_rows / (2 * n_partitions)))
-        self.shards_by_key = {}
-        if n_rows > shard_rows:
-            hot = count_by(rows, key).where(F.col("n") > shard_rows).dropna().collect()
-            self.shards_by_key = {row[key]: math.ceil(row.n / shard_rows) for row in hot}
-        self._keys = [key]
-        if self.shards_by_key:
-            shards = F.create_map(*map(F.lit, chain.from_iterable(self.shards_by_key.items())))
-            is_hot = F.col(key).isin(*self.shards_by_key)
-            self._n_shards = F.when(is_hot, F.element_at(shards, F.col(key))).otherwise(1)
-            self._keys.append("_shard")
-            rows = rows.withColumn("_shard", F.pmod(F.hash(*rows.columns), self._n_shards))
-        self.rows = rows.repartition(n_partitions, *self._keys).sortWithinPartitions(*self._keys)
+    def __init__(self, rows: DataFrame, *keys: str):
+        self.salt = Salt(keys, hot_keys(rows, keys))
+        self.keys = [*keys, *self.salt.columns]
+        placed = self.salt.deal(rows).repartition(shuffle_partitions(rows.sparkSession), *self.keys)
+        self.rows = placed.sortWithinPartitions(*self.keys)
 
     def __enter__(self) -> "SaltedTable":
         with settings(self.rows.sparkSession, _KEEP_PARTITIONS):
@@ -64,10 +50,7 @@ class SaltedTable:
 
     def join(self, state: DataFrame) -> DataFrame:
         """The inner join with a table that has one row per key."""
-        if not self.shards_by_key:
-            return self.rows.join(state, self._keys)
-        every_shard = F.explode(F.sequence(F.lit(0), self._n_shards - 1))
-        return self.rows.join(state.withColumn("_shard", every_shard), self._keys).drop("_shard")
+        return self.rows.join(self.salt.copy(state), self.keys)
 
 
 def checkpointed(state: DataFrame) -> DataFrame:

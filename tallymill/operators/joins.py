@@ -1,23 +1,119 @@
-"""An equi-join that stays parallel when one key holds much of a table."""
+"""Equi-joins that stay parallel when one key holds much of a table.
 
-from collections.abc import Sequence
+If a side is small enough by its measured size, Spark broadcasts it. Otherwise the hot keys are
+found from a sample and salted. Adaptive execution alone is not relied on: it does not split a join
+whose side comes from an aggregate, and it overlooks repeated rows because they compress so well.
+"""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from itertools import chain
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.operators.aggregates import count_by
+from tallymill.session import fits_broadcast, shuffle_partitions
+
+SAMPLE_FRACTION = 0.01
+MIN_ROWS_PER_SHARD = 5_000
+SHARDS_PER_PARTITION = 4
+
+Keys = str | Sequence[str]
+
+
+def _as_list(keys: Keys) -> list[str]:
+    return [keys] if isinstance(keys, str) else list(keys)
+
+
+def hot_keys(rows: DataFrame, keys: Keys) -> dict[int, int]:
+    """The hash of each key with more than one shard's worth of rows, and the shards it needs.
+
+    A shard is a fixed share of all rows, so the result has fewer entries than there are shards,
+    however large the table is. A table that is small enough to broadcast has no hot keys.
+    """
+    if fits_broadcast(rows):
+        return {}
+    sample = rows.select(F.xxhash64(*_as_list(keys)).alias("key")).sample(SAMPLE_FRACTION, seed=0)
+    counts = count_by(sample, "key")
+    n_shards = SHARDS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    per_shard = F.greatest(F.sum("n") / n_shards, F.lit(MIN_ROWS_PER_SHARD * SAMPLE_FRACTION))
+    needs = counts.select("key", F.ceil(F.col("n") / counts.select(per_shard).scalar()).alias("n"))
+    return dict(needs.where(F.col("n") > 1).collect())
+
+
+@dataclass(frozen=True)
+class Salt:
+    """An extra join column that deals the rows of each hot key out to several shards."""
+
+    keys: Keys
+    shards_by_hash: Mapping[int, int]
+    name: str = "_salt"
+
+    @property
+    def columns(self) -> list[str]:
+        """What to add to the join keys: nothing if no key is hot."""
+        return [self.name] if self.shards_by_hash else []
+
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """Put each row into one shard of its key; a task that is run again picks the same."""
+        if not self.shards_by_hash:
+            return rows
+        ticket = F.hash(*rows.columns, F.spark_partition_id())
+        return rows.withColumn(self.name, self._if_hot(F.pmod(ticket, self._n_shards())))
+
+    def copy(self, rows: DataFrame) -> DataFrame:
+        """Put a copy of each row into every shard of its key."""
+        if not self.shards_by_hash:
+            return rows
+        last_shard = self._if_hot(self._n_shards() - 1)
+        return rows.withColumn(self.name, F.explode(F.sequence(F.lit(0), last_shard)))
+
+    def _key_hash(self) -> Column:
+        return F.xxhash64(*_as_list(self.keys))
+
+    def _if_hot(self, value: Column) -> Column:
+        return F.when(self._key_hash().isin(*self.shards_by_hash), value).otherwise(0)
+
+    def _n_shards(self) -> Column:
+        shards = F.create_map(*map(F.lit, chain.from_iterable(self.shards_by_hash.items())))
+        return F.element_at(shards.cast("map<bigint, int>"), self._key_hash())
+
 
 def lookup(
-    facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    dimension: DataFrame,
+    on: Keys,
+    how: str = "inner",
+    sample_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Join many facts per key to few dimension rows per key. Null keys match nothing.
+    """Join many facts per key to few dimension rows per key, by an inner or a left join.
 
-    Spark broadcasts the dimension if its measured size allows. Otherwise adaptive execution
-    splits the facts of a hot key over many tasks, but only for a join that shuffles both sides
-    itself: not if a side comes straight from an aggregate on the key, or if the next step relies
-    on the key's partitioning. Joining on a hash of the key as well rules out both cases.
+    `sample_from` is a table with the facts' keys that is cheaper to read than they are.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    key_hash = F.hash(*keys)
-    hashed_facts = facts.withColumn("_key_hash", key_hash)
-    hashed_dimension = dimension.withColumn("_key_hash", key_hash)
-    return hashed_facts.join(hashed_dimension, [*keys, "_key_hash"], how).drop("_key_hash")
+    if fits_broadcast(dimension):
+        return facts.join(F.broadcast(dimension), _as_list(on), how)
+    salt = Salt(on, hot_keys(facts if sample_from is None else sample_from, on))
+    joined = salt.deal(facts).join(salt.copy(dimension), _as_list(on) + salt.columns, how)
+    return joined.drop(salt.name)
+
+
+def salted_join(
+    left: DataFrame,
+    right: DataFrame,
+    on: Keys,
+    hot_left: Mapping[int, int],
+    hot_right: Mapping[int, int],
+) -> DataFrame:
+    """An inner join of batches or streams, given the `hot_keys` of each side."""
+    rows, columns = Salt(on, hot_left, "_row"), Salt(on, hot_right, "_column")
+    keys = _as_list(on) + rows.columns + columns.columns
+    joined = columns.copy(rows.deal(left)).join(rows.copy(columns.deal(right)), keys)
+    return joined.drop(rows.name, columns.name)
+
+
+def many_to_many(left: DataFrame, right: DataFrame, on: Keys) -> DataFrame:
+    """An inner join in which a key may be hot on either side, or on both."""
+    if fits_broadcast(right) or fits_broadcast(left):
+        return left.join(right, _as_list(on))
+    return salted_join(left, right, on, hot_keys(left, on), hot_keys(right, on))

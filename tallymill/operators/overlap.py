@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.operators.aggregates import count_by, sum_by
-from tallymill.operators.joins import lookup
+from tallymill.operators.joins import lookup, many_to_many
 from tallymill.sources.workspace import materialize
 
 # Up to this many holders, counting an item directly is cheaper than setting it aside.
@@ -38,18 +38,18 @@ def overlapping_sets(
     """
     leveled = _with_popularity(members)
     profiles = _profiles(leveled, least_overlap).where(F.col("size") >= min_size)
-    items = materialize(lookup(leveled, profiles, "set_id"), "profiled-items")
+    items = materialize(lookup(leveled, profiles, "set_id", sample_from=members), "profiled-items")
     is_aside = F.col("level") >= F.col("cutoff")
     candidates = materialize(_candidates(items.where(~is_aside), required_overlap), "set-pairs")
 
     aside = items.where(is_aside).select(F.col("set_id").alias("asker"), "item")
     popular = items.where(F.col("level") > 0).select(F.col("set_id").alias("asked"), "item")
-    questions = candidates.select(
+    roles = candidates.select(
         *_PAIR,
         F.when(F.col("a_asks"), F.col("a")).otherwise(F.col("b")).alias("asker"),
         F.when(F.col("a_asks"), F.col("b")).otherwise(F.col("a")).alias("asked"),
-    ).join(aside, "asker")
-    also_shared = lookup(questions, popular, ["asked", "item"], "left_semi")
+    )
+    also_shared = many_to_many(roles, aside, "asker").join(popular, ["asked", "item"], "left_semi")
 
     shared = candidates.select(*_PAIR, "n_common").union(also_shared.select(*_PAIR, F.lit(1)))
     required = required_overlap(F.col("size_a"), F.col("size_b"))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.operators.aggregates import count_by
+from tallymill.session import shuffle_partitions
 from tallymill.sources.workspace import materialize
 
 SAMPLE_KEYS_PER_RANGE = 10_000
@@ -15,9 +16,13 @@ def total_sort(rows: DataFrame, *order: str | Column) -> DataFrame:
     """Sort across all partitions, even if a large share of the rows tie.
 
     A range shuffle sends equal sort keys to one task. Breaking ties by the partition that a row
-    comes from lets them span several, and stays the same when a task is run again.
+    comes from lets them span several, and stays the same when a task is run again. The number of
+    partitions is fixed, or those full of well-compressed copies would be merged back into one.
     """
-    return rows.withColumn("_from", F.spark_partition_id()).orderBy(*order, "_from").drop("_from")
+    n_partitions = shuffle_partitions(rows.sparkSession)
+    traced = rows.withColumn("_from", F.spark_partition_id())
+    ranges = traced.repartitionByRange(n_partitions, *order, "_from").drop("_from")
+    return ranges.sortWithinPartitions(*order)
 
 
 def range_bucket(key: Column, boundaries: Sequence[str]) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallymill.operators.aggregates import count_by
 from tallymill.operators.edges import both_ways, degrees, with_ends
-from tallymill.operators.joins import lookup
+from tallymill.operators.joins import lookup, many_to_many
 from tallymill.sources.workspace import materialize
 
 
@@ -58,12 +58,16 @@ def closed_wedges(edges: DataFrame, vertex_degrees: DataFrame | None = None) ->
     return close_wedges(wedges(neighbors), neighbors)
 
 
+def in_order(rows: DataFrame, *corners: str) -> DataFrame:
+    """Three columns of corners as `v1 <= v2 <= v3`, so that equal triangles are equal rows."""
+    triples = rows.select(F.sort_array(F.array(*corners)).alias("corners"))
+    return triples.selectExpr("corners[0] AS v1", "corners[1] AS v2", "corners[2] AS v3")
+
+
 def list_triangles(edges: DataFrame, vertex_degrees: DataFrame | None = None) -> DataFrame:
     """Every triangle once, as `v1 < v2 < v3`."""
-    bundles = closed_wedges(edges, vertex_degrees)
-    found = bundles.select("center", "middle", F.explode("tops").alias("top"))
-    corners = found.select(F.sort_array(F.array("center", "middle", "top")).alias("corners"))
-    return corners.select(*(F.col("corners")[i].alias(f"v{i + 1}") for i in range(3)))
+    found = closed_wedges(edges, vertex_degrees).withColumn("top", F.explode("tops"))
+    return in_order(found, "center", "middle", "top")
 
 
 def count_triangles(edges: DataFrame) -> DataFrame:
@@ -80,13 +84,14 @@ def triangles_per_vertex(edges: DataFrame) -> DataFrame:
     return vertex_degrees.join(counts, "vertex", "left").fillna({"n_triangles": 0})
 
 
+def sides(triangles: DataFrame) -> DataFrame:
+    """The three sides `v1 < v2` of each listed triangle, each with the opposite `apex`."""
+    return triangles.selectExpr("stack(3, v1, v2, v3, v1, v3, v2, v2, v3, v1) AS (v1, v2, apex)")
+
+
 def triangles_per_edge(triangles: DataFrame) -> DataFrame:
     """The sides of listed triangles, each with its `support`: the triangles that it lies in."""
-    sides = [
-        F.struct(F.col(one).alias("v1"), F.col(other).alias("v2"))
-        for one, other in (("v1", "v2"), ("v1", "v3"), ("v2", "v3"))
-    ]
-    return count_by(triangles.select(F.inline(F.array(*sides))), "v1", "v2", name="support")
+    return count_by(sides(triangles), "v1", "v2", name="support")
 
 
 def added_triangles_per_vertex(old_edges: DataFrame, new_edges: DataFrame) -> DataFrame:
@@ -104,11 +109,9 @@ def added_triangles_per_vertex(old_edges: DataFrame, new_edges: DataFrame) -> Da
         "touched-arcs",
     )
     arc_degrees = count_by(arcs, F.col("src").alias("vertex"), name="degree")
-    found = (
-        _pointing_up(new_edges, arc_degrees)
-        .join(arcs.toDF("low", "third", "low_side_new"), "low")
-        .join(arcs.toDF("high", "third", "high_side_new"), ["high", "third"])
-    )
+    pointed = materialize(_pointing_up(new_edges, arc_degrees), "new-edges")
+    open_wedges = many_to_many(pointed, arcs.toDF("low", "third", "low_side_new"), "low")
+    found = open_wedges.join(arcs.toDF("high", "third", "high_side_new"), ["high", "third"])
     # A triangle is found once per new side, so each find is worth a whole, a half or a third.
     sixths = (6 / (1 + F.col("low_side_new") + F.col("high_side_new"))).cast("int")
     corner = F.explode(F.array("low", "high", "third")).alias("vertex")

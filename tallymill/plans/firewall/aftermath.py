@@ -47,16 +47,17 @@ def leaks(
     That is the hosts' running total at the end of the period less the one at its start.
     """
     hosts = ["src_ip", "dst_ip"]
-    blocks = only_blocked(timed_tcp_rows(trace), decisions).select("time_text", *hosts, "time_us")
-    blocks = materialize(blocks.distinct(), "blocks")
+    attempts = timed_tcp_rows(trace).select("conn_id", "time_text", *hosts, "time_us")
+    blocks = materialize(only_blocked(attempts, decisions).drop("conn_id").distinct(), "blocks")
 
     def reading(after_us: int, sign: int) -> Column:
         return F.struct((F.col("time_us") + after_us + 1).alias("time_us"), F.lit(sign).alias("sign"))
 
     both_ends = F.array(reading(0, -1), reading(seconds * SECOND, 1))
     readings = blocks.select("time_text", *hosts, F.inline(both_ends))
+    sent = timed_tcp_rows(packets).select(*hosts, "time_us", "n_bytes")
     traffic = (
-        lookup(timed_tcp_rows(packets), blocks.select(*hosts).distinct(), hosts, "left_semi")
+        lookup(sent, blocks.select(*hosts).distinct(), hosts, "left_semi")
         .groupBy(*hosts, "time_us")
         .agg(F.count("*").alias("packets"), F.sum("n_bytes").alias("bytes"))
     )

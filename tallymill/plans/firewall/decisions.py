@@ -14,7 +14,7 @@ ALLOWED = "Allowed"
 
 def blocks(decisions: DataFrame) -> DataFrame:
     """`conn_id` and `verdict` of every decision to block, repeats included."""
-    return decisions.where(F.col("verdict") == BLOCKED).select("conn_id", "verdict")
+    return decisions.where(F.col("verdict") == BLOCKED).select("conn_id", "verdict").dropna()
 
 
 def only_blocked(trace: DataFrame, decisions: DataFrame) -> DataFrame:

@@ -6,11 +6,16 @@ from pyspark.sql import functions as F
 from tallymill.functions.addresses import host_by_last_dot, host_by_protocol, host_by_suffix
 from tallymill.functions.fields import parse_as
 from tallymill.operators.aggregates import count_by
-from tallymill.operators.joins import lookup
+from tallymill.operators.joins import many_to_many
 from tallymill.operators.sorting import total_sort
 from tallymill.plans.firewall.decisions import blocks
 
 
+def loggable(trace: DataFrame) -> DataFrame:
+    """The rows and columns of a trace that the log can use."""
+    return trace.dropna(subset="conn_id").select("time_text", "conn_id", "src", "dst", "protocol")
+
+
 def log_entries(pairs: DataFrame, by_suffix: bool = False) -> DataFrame:
     """The log's five columns from trace rows that are joined with their decisions."""
     hosts = [
@@ -26,7 +31,7 @@ def blocked_log(trace: DataFrame, decisions: DataFrame, by_suffix: bool = False)
 
     Hosts follow the protocol, or with `by_suffix` the numeric suffix alone.
     """
-    return log_entries(lookup(trace, blocks(decisions), "conn_id"), by_suffix)
+    return log_entries(many_to_many(loggable(trace), blocks(decisions), "conn_id"), by_suffix)
 
 
 def in_id_order(log: DataFrame) -> DataFrame:

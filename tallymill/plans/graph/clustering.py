@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators import triangles
+from tallymill.operators.aggregates import count_by
 from tallymill.operators.edges import both_ways, degrees, undirected
+from tallymill.operators.iteration import SaltedTable, until_settled
 from tallymill.operators.joins import lookup
-from tallymill.sources.workspace import LoopState, materialize
+from tallymill.sources.workspace import materialize
 
 FIRST_SAMPLE_WEDGES = 50_000
 SAMPLE_GROWTH = 16
@@ -88,17 +90,26 @@ def _closed_in_sample(neighbors: DataFrame, stride: int) -> tuple[int, int]:
 def truss(edges: DataFrame, min_support: int = 2) -> DataFrame:
     """The largest set of edges that each lie in `min_support` triangles of the set's own edges.
 
-    Triangles are listed once. Then those with a weak side are struck out until none is left.
+    Triangles are listed and counted once. After that, each step drops the edges that have become
+    too weak and takes only their triangles off the `support` of the other sides.
     """
-    triangle_state, support_state = LoopState("truss-triangles"), LoopState("truss-support")
+    listed = materialize(triangles.list_triangles(simple_graph(edges)), "triangles")
     is_weak = F.col("support") < min_support
-    remaining = triangles.list_triangles(simple_graph(edges))
-    while True:
-        remaining, _ = triangle_state.save(remaining, F.count("*"))
-        sides = triangles.triangles_per_edge(remaining)
-        sides, n_weak = support_state.save(sides, F.count_if(is_weak))
-        if not n_weak:
-            return sides
-        weak = sides.where(is_weak).select("v1", "v2")
-        for side in (["v1", "v2"], ["v1", "v3"], ["v2", "v3"]):
-            remaining = lookup(remaining, weak.toDF(*side), side, "left_anti")
+    remainder = (F.col("support") - F.zeroifnull("n_lost")).alias("support")
+    side = ["v1", "v2"]
+
+    with SaltedTable(triangles.sides(listed), *side) as by_side:
+
+        def step(state: DataFrame) -> DataFrame:
+            hit = triangles.in_order(by_side.join(state.where("changed")), *side, "apex").distinct()
+            # A triangle that has lost a side in an earlier step must not be taken off again.
+            standing = by_side.salt.deal(triangles.sides(hit)).join(
+                by_side.salt.copy(state), by_side.keys, "left_semi"
+            )
+            whole = count_by(triangles.in_order(standing, *side, "apex"), *side, "v3").where("n = 3")
+            losses = triangles.triangles_per_edge(whole).toDF(*side, "n_lost")
+            kept = state.where("NOT changed").join(losses, side, "left")
+            return kept.select(*side, remainder).withColumn("changed", is_weak)
+
+        start = triangles.triangles_per_edge(listed).withColumn("changed", is_weak)
+        return until_settled(start, step)

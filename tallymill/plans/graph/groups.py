@@ -56,6 +56,7 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
 
     pick = F.least(by_hash("src"), F.min(by_hash("dst")))["name"]
     picks = both_ways(edges).groupBy("src").agg(pick).toDF("vertex", "leader")
+    picks = materialize(picks, "picks")
     return _follow(picks, picks)
 
 
@@ -156,10 +157,11 @@ def communities(edges: DataFrame, n_steps: int = 10) -> DataFrame:
     own_votes = vertex_degrees.select("vertex", "vertex", F.lit(1))
     labels = vertex_degrees.select(F.col("vertex").alias("src"), F.col("vertex").alias("community"))
 
+    ballot = ["dst", "community"]
     winner = arg_max(F.col("community"), F.col("weight"))
     with SaltedTable(materialize(both_ways(weighted).union(own_votes), "votes"), "src") as arcs:
         for _ in range(n_steps):
-            votes = sum_by(arcs.join(labels).drop("src"), "dst", "community")
+            votes = sum_by(arcs.join(labels).select(*ballot, "weight"), *ballot)
             labels = checkpointed(votes.groupBy("dst").agg(winner).toDF("src", "community"))
     sized = lookup(labels, count_by(labels, "community", name="community_size"), "community")
     return sized.select(F.col("src").alias("vertex"), "community", "community_size")

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators.aggregates import arg_max, count_by, sum_by
-from tallymill.operators.joins import lookup
 from tallymill.operators.ranking import top_k_per_group
 from tallymill.sources.lines import field, split_fields
 from tallymill.sources.workspace import materialize
@@ -63,6 +62,6 @@ def shared_owners(repos: DataFrame) -> DataFrame:
     pairs = sum_by(members.select("language_a", later.alias("language_b"), "n_owners"), *pair)
     totals = sum_by(members.select("language_a", "n_owners"), "language_a")
     for language in pair:
-        pairs = lookup(pairs, totals.toDF(language, f"n_{language}"), language)
+        pairs = pairs.join(totals.toDF(language, f"n_{language}"), language)
     either = F.col("n_language_a") + F.col("n_language_b") - F.col("n_owners")
     return pairs.select(*pair, "n_owners", (F.col("n_owners") / either).alias("jaccard"))

@@ -26,7 +26,7 @@ def collocations(lines: DataFrame, min_count: int = 5) -> DataFrame:
     pairs = _pair_counts(lines)
     frequent = pairs.where(F.col("n") >= min_count)
     for word in ("word1", "word2"):
-        frequent = lookup(frequent, _totals(pairs, word), word)
+        frequent = lookup(frequent, _totals(pairs, word), word, sample_from=pairs)
     total = pairs.select(F.sum("n").cast("double")).scalar()
     lift = F.col("n") * total / (F.col("n_word1") * F.col("n_word2"))
     return frequent.select("word1", "word2", "n", lift.alias("lift"))

@@ -9,13 +9,12 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.sources.files import total_bytes
+from tallymill.session import estimated_bytes
 from tallymill.sources.lines import parse_delimited, parse_edges, parse_key_value
 
 Paths = str | Sequence[str]
 
 MIN_BYTES_TO_SPREAD = 1 << 20
-MAX_BYTES_TO_SPREAD = 256 << 20
 
 
 def is_table(path: str) -> bool:
@@ -35,14 +34,11 @@ def read_delimited(
     return parse_delimited(read_lines(spark, paths), schema, separator)
 
 
-def _spread_if_narrow(rows: DataFrame, paths: Sequence[str]) -> DataFrame:
+def _spread(rows: DataFrame, max_bytes: int) -> DataFrame:
     """Deal a few medium-sized files out to all cores; one row group or gzip file is one task."""
-    spark = rows.sparkSession
-    n_cores = spark.sparkContext.defaultParallelism
-    if len(rows.inputFiles()) >= n_cores:
-        return rows
-    size = sum(total_bytes(spark, path) for path in paths)
-    return rows.repartition(n_cores) if MIN_BYTES_TO_SPREAD <= size <= MAX_BYTES_TO_SPREAD else rows
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    is_medium = MIN_BYTES_TO_SPREAD <= estimated_bytes(rows) <= max_bytes
+    return rows.repartition(n_cores) if is_medium and len(rows.inputFiles()) < n_cores else rows
 
 
 @dataclass(frozen=True)
@@ -50,15 +46,15 @@ class Dataset:
     """A kind of input.
 
     `columns` stand in a text line, cut at `separator`; without one, the line is the only column.
-    `origin` lists the further columns of the table form. `is_prose` marks an input that costs far
-    more to tokenize than to read.
+    `origin` lists the further columns of the table form. Prose costs far more to tokenize than
+    to read, so an input of up to `spread_bytes` is first dealt out to all cores.
     """
 
     name: str
     columns: Mapping[str, str]
     separator: str | None = None
     origin: Mapping[str, str] = field(default_factory=dict)
-    is_prose: bool = False
+    spread_bytes: int = 0
 
     @property
     def schema(self) -> str:
@@ -82,7 +78,7 @@ class Dataset:
             raise ValueError(f"cannot read tables and text together: {', '.join(paths)}")
         else:
             rows = self._parse(read_lines(spark, paths))
-        return _spread_if_narrow(rows, paths) if self.is_prose else rows
+        return _spread(rows, self.spread_bytes) if self.spread_bytes else rows
 
     def read_stream(
         self, spark: SparkSession, folder: str, files_per_batch: int | None = None
@@ -111,9 +107,9 @@ _LINE = _strings("line")
 _BLOCK = {"file_path": "string", "byte_offset": "bigint", "payload": "binary"}
 
 CORPUS_LINES = Dataset(
-    "corpus_lines", _LINE, origin={"book_id": "bigint", "line_no": "bigint"}, is_prose=True
+    "corpus_lines", _LINE, origin={"book_id": "bigint", "line_no": "bigint"}, spread_bytes=16 << 20
 )
-DOCUMENTS = Dataset("documents", _strings("text", "lang"), is_prose=True)
+DOCUMENTS = Dataset("documents", _strings("text", "lang"), spread_bytes=256 << 20)
 RECORD_LINES = Dataset("record_lines", _LINE)
 TRACT_LINES = Dataset("tract_lines", _LINE)
 REPO_LINES = Dataset("repo_lines", _LINE)

@@ -35,13 +35,6 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
     return matches[-1].getPath().toString() if matches else None
 
 
-def total_bytes(spark: SparkSession, pattern: str) -> int:
-    """The size of all files at or under the paths that match a glob pattern."""
-    file_system, location = _locate(spark, pattern)
-    matches = file_system.globStatus(location) or []
-    return sum(file_system.getContentSummary(match.getPath()).getLength() for match in matches)
-
-
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
     """Write a small new JSON file, which appears whole or not at all."""
     require_new(spark, path)

@@ -6,34 +6,31 @@ from pyspark.sql import functions as F
 from tallymill.functions.addresses import host_by_protocol
 from tallymill.operators.aggregates import count_by, sum_by
 from tallymill.operators.iteration import SaltedTable
+from tallymill.operators.joins import hot_keys, salted_join
 from tallymill.operators.ranking import top_k
 from tallymill.plans.firewall.decisions import blocks
-from tallymill.plans.firewall.log import log_entries
+from tallymill.plans.firewall.log import log_entries, loggable
 from tallymill.sources.merged_table import Delivery, MergedTable
 from tallymill.sources.workspace import materialize
-from tallymill.streaming.runtime import (
-    appender,
-    apply_batches,
-    fix_parameters,
-    leaderboard,
-    run_to_end,
-)
+from tallymill.streaming.runtime import appender, apply_batches, leaderboard, recorded, run_to_end
 
 
-def continuous_log(trace: DataFrame, decisions: DataFrame, state_dir: str, n_salts: int) -> DataFrame:
+def continuous_log(
+    trace: DataFrame, decisions: DataFrame, state_dir: str, backlog: tuple[DataFrame, DataFrame]
+) -> DataFrame:
     """Join two streams into the log of blocked connections. Rows wait for partners without limit.
 
-    The connections of one id are spread over `n_salts` state partitions, and each block is copied
-    to all of them. Blocks are few and small, which makes that the cheap side to copy.
+    `backlog` holds the same two inputs as they stand now. The ids that are hot in it at the first
+    run are salted over many state partitions, and stay so, because state cannot be dealt anew.
     """
     spark = trace.sparkSession
-    fix_parameters(spark, state_dir, n_salts=n_salts)
-    own_salt = F.pmod(F.hash("time_text", "src", "dst"), F.lit(n_salts))
-    every_salt = F.explode(F.sequence(F.lit(0), F.lit(n_salts - 1)))
-    pairs = trace.withColumn("salt", own_salt).join(
-        blocks(decisions).withColumn("salt", every_salt), ["conn_id", "salt"]
-    )
-    entries = log_entries(pairs)
+
+    def find_hot_ids() -> list[list[tuple[int, int]]]:
+        sides = loggable(backlog[0]), blocks(backlog[1])
+        return [list(hot_keys(side, "conn_id").items()) for side in sides]
+
+    hot_ids = map(dict, recorded(spark, state_dir, "hot_ids", find_hot_ids))
+    entries = log_entries(salted_join(loggable(trace), blocks(decisions), "conn_id", *hot_ids))
     run_to_end(spark, appender(entries, state_dir, "log"))
     return spark.read.schema(entries.schema).parquet(f"{state_dir}/log")
 

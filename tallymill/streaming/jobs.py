@@ -81,16 +81,13 @@ def stream_firewall_log(
     decisions_dir: str,
     state_dir: str,
     *,
-    n_salts: int = 8,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Append blocked connections to a stored log, whether they or their decisions come first.
-
-    `n_salts` is the number of tasks that can share the connections of one much-used id.
-    """
+    """Append blocked connections to a stored log, whether they or their decisions come first."""
     trace = CONN_TRACE.read_stream(spark, trace_dir, files_per_batch)
     decisions = FIREWALL_DECISIONS.read_stream(spark, decisions_dir, files_per_batch)
-    return firewall.continuous_log(trace, decisions, state_dir, n_salts)
+    backlog = CONN_TRACE.read(spark, trace_dir), FIREWALL_DECISIONS.read(spark, decisions_dir)
+    return firewall.continuous_log(trace, decisions, state_dir, backlog)
 
 
 def stream_blocked_sources(

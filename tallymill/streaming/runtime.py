@@ -66,13 +66,19 @@ def apply_batches(
     run_to_end(stream.sparkSession, writer.option("checkpointLocation", f"{state_dir}/checkpoint"))
 
 
+def recorded(spark: SparkSession, state_dir: str, name: str, decide: Callable[[], Any]) -> Any:
+    """What `decide` returned in a job's first run, kept as a small JSON file for all later runs."""
+    path = f"{state_dir}/{name}.json"
+    if not last_match(spark, path):
+        write_json(spark, path, decide())
+    return read_json(spark, path)
+
+
 def fix_parameters(spark: SparkSession, state_dir: str, **parameters: Any) -> None:
     """Record the parameters that shape a job's state, and refuse to resume with others."""
-    path = f"{state_dir}/parameters.json"
-    if not last_match(spark, path):
-        write_json(spark, path, parameters)
-    elif (recorded := read_json(spark, path)) != parameters:
-        raise ValueError(f"{state_dir} was built with {recorded} and cannot go on with {parameters}")
+    original = recorded(spark, state_dir, "parameters", lambda: parameters)
+    if original != parameters:
+        raise ValueError(f"{state_dir} was built with {original}; it cannot go on with {parameters}")
 
 
 class LatestRows:

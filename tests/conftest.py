@@ -36,3 +36,12 @@ def many_part_files(spark):
     """Keep small shuffles in several partitions, so that the order between files is tested."""
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield
+
+
+@pytest.fixture
+def salting(spark, monkeypatch):
+    """Treat small tables as huge ones: broadcast nothing, and salt every key that stands out."""
+    monkeypatch.setattr("tallymill.operators.joins.SAMPLE_FRACTION", 1.0)
+    monkeypatch.setattr("tallymill.operators.joins.MIN_ROWS_PER_SHARD", 1)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield

@@ -7,7 +7,6 @@ from itertools import combinations
 
 import pytest
 
-from tallymill.operators import iteration
 from tallymill.plans.graph import clustering, groups, influence, jobs, structure
 from tests.support import assert_rows, frame, read_text, tuples, write_text
 
@@ -46,9 +45,8 @@ def distances_from(start, neighbors):
 
 
 @pytest.fixture
-def edges(monkeypatch):
-    """The test graph, with shards so small that its hub is salted."""
-    monkeypatch.setattr(iteration, "MIN_ROWS_PER_SHARD", 1)
+def edges(salting):
+    """The test graph, with its hubs salted."""
     return mixed_edges()
 
 

@@ -7,7 +7,7 @@ from tallymill import catalog
 from tallymill.operators import triangles
 from tallymill.operators.aggregates import count_by
 from tallymill.operators.iteration import SaltedTable, checkpointed
-from tallymill.operators.joins import lookup
+from tallymill.operators.joins import lookup, many_to_many
 from tallymill.operators.ranking import top_k, top_k_per_group
 from tallymill.operators.sorting import total_sort
 from tallymill.session import settings
@@ -29,41 +29,53 @@ def largest_share(rows):
     return max(sizes) / sum(sizes)
 
 
+@pytest.fixture
+def no_broadcast(spark):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
+@pytest.mark.usefixtures("no_broadcast", "many_part_files")
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
-def test_a_lookup_in_an_aggregate_splits_the_hot_key(spark, skewed, how):
-    scaled_down = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
-        "spark.sql.shuffle.partitions": "64",
-    }
-    with settings(spark, scaled_down):
-        joined = lookup(skewed, count_by(skewed, "key"), "key", how)
-        per_key = joined.groupBy("key").agg(F.count("*"), *map(F.max, joined.columns[1:]))
-        assert tuples(per_key)[0][:2] == (0, N_ROWS // 3)
-    assert "skew=true" in plan_of(per_key)
+def test_a_lookup_spreads_the_hot_key_and_keeps_every_fact_once(skewed, how):
+    joined = lookup(skewed, count_by(skewed, "key"), "key", how)
+    assert largest_share(joined) < 0.25
+    assert_rows(joined.agg(F.count("*"), F.count_distinct("id")), [(N_ROWS, N_ROWS)])
+
+
+@pytest.mark.usefixtures("no_broadcast", "many_part_files")
+def test_a_left_lookup_spreads_null_keys(skewed):
+    facts = skewed.withColumn("key", F.nullifzero("key"))
+    assert largest_share(lookup(facts, count_by(skewed, "key"), "key", "left")) < 0.25
+
+
+@pytest.mark.usefixtures("salting", "many_part_files")
+def test_a_key_that_is_hot_on_both_sides_gives_every_pair_once(spark):
+    left = spark.range(300).withColumn("key", F.least("id", F.lit(200)))
+    joined = many_to_many(left, left.withColumnRenamed("id", "other"), "key")
+    assert largest_share(joined) < 0.25
+    assert_rows(joined.agg(F.count("*"), F.count_distinct("id", "other")), [(10_200, 10_200)])
 
 
+@pytest.mark.usefixtures("no_broadcast")
 def test_a_salted_table_spreads_its_hot_key_and_joins_every_row_once(spark, skewed):
     state = spark.range(2).select(F.col("id").alias("key"), (F.col("id") + 10).alias("value"))
     with SaltedTable(skewed, "key") as table:
-        assert list(table.shards_by_key) == [0]
-        assert largest_share(table.rows) < 0.33
+        assert len(table.salt.shards_by_hash) == 1
+        assert largest_share(table.rows) < 0.25
         assert_rows(count_by(table.join(state), "key", "value"), [(0, 10, N_ROWS // 3), (1, 11, 1)])
 
 
+@pytest.mark.usefixtures("no_broadcast")
 def test_a_checkpointed_state_is_joined_without_a_shuffle(spark, skewed):
     arcs = skewed.toDF("src", "dst")
     state = checkpointed(count_by(arcs, "src"))
-    no_broadcast = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with settings(spark, no_broadcast), SaltedTable(arcs, "src") as table:
+    with SaltedTable(arcs, "src") as table:
         assert "ENSURE_REQUIREMENTS" not in plan_of(table.join(state))
 
 
-def test_a_total_sort_spreads_equal_keys(spark, skewed):
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        stored = materialize(total_sort(skewed.select("key"), "key"), "sorted")
+def test_a_total_sort_spreads_equal_keys(skewed):
+    stored = materialize(total_sort(skewed.select("key"), "key"), "sorted")
     assert max(n for _, n in tuples(count_by(stored, "_metadata.file_name"))) < N_ROWS / 5
 
 
