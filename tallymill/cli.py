@@ -13,6 +13,7 @@ from tallymill.plans.records.verification import VerificationError
 from tallymill.session import build_session
 from tallymill.sources.files import require_new
 from tallymill.sources.sinks import write_table
+from tallymill.sources.workspace import scratch_scope
 
 
 def _query(spark: SparkSession, name: str, data_dir: str, output_dir: str) -> DataFrame:
@@ -20,43 +21,46 @@ def _query(spark: SparkSession, name: str, data_dir: str, output_dir: str) -> Da
     return write_table(catalog.queries()[name](spark, data_dir), output_dir)
 
 
+def _add_command(
+    commands: argparse.Action, name: str, run: Callable[..., DataFrame], about: str
+) -> argparse.ArgumentParser:
+    command = commands.add_parser(
+        name,
+        help=about.splitlines()[0],
+        description=about,
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
+    command.add_argument("--show", type=int, metavar="N", help="print N rows of the result")
+    command.set_defaults(run=run)
+    return command
+
+
 def _add_parameters(command: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
     """A job's parameters after the session become arguments, and its keyword-only ones options."""
     for name, parameter in list(inspect.signature(job).parameters.items())[1:]:
         option = f"--{name.replace('_', '-')}"
+        is_list = parameter.annotation in (list[str], Sequence[str])
+        shape = {"nargs": "+"} if is_list else {"type": parameter.annotation}
         if parameter.kind != parameter.KEYWORD_ONLY:
-            command.add_argument(name, nargs="+" if parameter.annotation == list[str] else None)
+            command.add_argument(name, **shape)
         elif parameter.annotation is bool:
             command.add_argument(option, action="store_true")
         else:
-            command.add_argument(
-                option, type=parameter.annotation, default=parameter.default, help="default: %(default)s"
-            )
+            default = parameter.default
+            command.add_argument(option, default=default, help=f"default: {default!r}", **shape)
 
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all sub-commands."""
     parser = argparse.ArgumentParser(prog="tallymill")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-
-    def add_command(name: str, run: Callable[..., DataFrame], about: str) -> argparse.ArgumentParser:
-        command = commands.add_parser(
-            name,
-            help=about.splitlines()[0],
-            description=about,
-            formatter_class=argparse.RawDescriptionHelpFormatter,
-        )
-        command.add_argument("--show", type=int, metavar="N", help="print N rows of the result")
-        command.set_defaults(run=run)
-        return command
-
     for name, job in catalog.jobs().items():
-        _add_parameters(add_command(name, job, inspect.getdoc(job)), job)
+        _add_parameters(_add_command(commands, name, job, inspect.getdoc(job)), job)
 
     queries = catalog.queries()
     menu = "\n".join(f"  {name}: {inspect.getdoc(query)}" for name, query in queries.items())
     about = f"Compute a named result from a folder of tables and write it as a table.\n\n{menu}"
-    command = add_command("query", _query, about)
+    command = _add_command(commands, "query", _query, about)
     command.add_argument("name", choices=queries, metavar="name")
     command.add_argument("data_dir")
     command.add_argument("output_dir")
@@ -67,11 +71,13 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run a command. The exit status is 0 on success, 1 on failure and 2 for wrong arguments."""
     arguments = vars(build_parser().parse_args(argv))
     run, n_shown = arguments.pop("run"), arguments.pop("show")
+    spark = build_session()
     try:
-        result = run(build_session(), **arguments)
+        with scratch_scope(spark):
+            result = run(spark, **arguments)
+            if n_shown:
+                result.show(n_shown, truncate=False)
     except (AnalysisException, FileExistsError, ValueError, VerificationError) as error:
         print(f"tallymill: {error}", file=sys.stderr)
         return 1
-    if n_shown:
-        result.show(n_shown, truncate=False)
     return 0

@@ -22,6 +22,13 @@ def parse_as(text: Column, data_type: str) -> Column:
     return F.when(text.rlike(INTEGER), text.try_cast(data_type))
 
 
+def parse_strictly(text: Column, data_type: str) -> Column:
+    """`parse_as`, but text that is neither empty nor of that type fails the job."""
+    value = parse_as(text, data_type)
+    failure = F.raise_error(F.concat(F.lit(f"not a valid {data_type}: "), text))
+    return F.when(value.isNull() & (text != ""), failure).otherwise(value)
+
+
 def parse_count(text: Column) -> Column:
     """Text as an unsigned number of at most 18 digits; otherwise null."""
     return F.when(text.rlike(COUNT), text.try_cast("bigint"))

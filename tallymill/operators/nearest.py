@@ -13,6 +13,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from tallymill.functions.matrices import as_lists, as_matrix
 from tallymill.operators.joins import lookup
 from tallymill.operators.ranking import top_k_per_group
 from tallymill.sources.workspace import materialize
@@ -45,8 +46,9 @@ def nearest_neighbors(vectors: DataFrame, k: int, n_probes: int = 16) -> DataFra
         F.ceil(F.count_if(is_member) / MEMBERS_PER_TILE).alias("n_columns"),
     )
     visits = lookup(visits, materialize(grids.where(F.col("n_columns") > 0), "grids"), "cell")
-    tiles = _tiled(visits, "row", "column").cogroup(_tiled(visits.where(is_member), "column", "row"))
-    best = tiles.applyInArrow(
+    visitor_tiles = _tiled(visits, own="row", every="column")
+    member_tiles = _tiled(visits.where(is_member), own="column", every="row")
+    best = visitor_tiles.cogroup(member_tiles).applyInArrow(
         lambda visitors, members: _best_matches(visitors, members, k + 1),
         "name string, neighbor string, similarity double",
     )
@@ -82,10 +84,6 @@ def _tiled(visits: DataFrame, own: str, every: str) -> GroupedData:
     )
 
 
-def _matrix(vectors: pa.Array) -> np.ndarray:
-    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
-
-
 def _greatest_per_row(values: np.ndarray, n: int) -> np.ndarray:
     n = min(n, values.shape[1])
     return np.argpartition(values, -n, axis=1)[:, -n:]
@@ -94,18 +92,17 @@ def _greatest_per_row(values: np.ndarray, n: int) -> np.ndarray:
 def _nearest_cells(centers: np.ndarray | None, n_probes: int, vectors: pa.Array) -> pa.Array:
     if centers is None:
         return pa.array([[0]] * len(vectors), pa.list_(pa.int32()))
-    closeness = _matrix(vectors) @ centers.T
+    closeness = as_matrix(vectors) @ centers.T
     near = _greatest_per_row(closeness, n_probes)
     nearest_first = np.argsort(-np.take_along_axis(closeness, near, axis=1), axis=1)
-    cells = np.take_along_axis(near, nearest_first, axis=1).astype(np.int32)
-    return pa.FixedSizeListArray.from_arrays(cells.ravel(), cells.shape[1]).cast(pa.list_(pa.int32()))
+    return as_lists(np.take_along_axis(near, nearest_first, axis=1).astype(np.int32))
 
 
 def _best_matches(visitors: pa.Table, members: pa.Table, n: int) -> pa.Table:
     if not visitors.num_rows or not members.num_rows:
-        names = pa.array([], pa.string())
-        return pa.table({"name": names, "neighbor": names, "similarity": pa.array([], pa.float64())})
-    asking, offered = (_matrix(side["vector"].combine_chunks()) for side in (visitors, members))
+        no_names = pa.array([], pa.string())
+        return pa.table({"name": no_names, "neighbor": no_names, "similarity": np.empty(0)})
+    asking, offered = (as_matrix(side["vector"].combine_chunks()) for side in (visitors, members))
     similarity = asking @ offered.T
     best = _greatest_per_row(similarity, n)
     return pa.table(

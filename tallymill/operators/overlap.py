@@ -65,7 +65,8 @@ def _with_popularity(members: DataFrame) -> DataFrame:
     """Add each item's `level`: 0 for a plain item, and from there on logarithmic in its holders."""
     level = F.ceil(F.log2("n") * LEVELS_PER_DOUBLING).cast("int").alias("level")
     popular = count_by(members, "item").where(F.col("n") > MAX_PLAIN_HOLDERS).select("item", level)
-    return lookup(members, materialize(popular, "popular-items"), "item", "left").fillna({"level": 0})
+    leveled = lookup(members, materialize(popular, "popular-items"), "item", "left")
+    return leveled.fillna({"level": 0})
 
 
 def _profiles(leveled: DataFrame, least_overlap: Callable[[Column], Column]) -> DataFrame:

@@ -9,7 +9,8 @@ from tallymill.operators.aggregates import count_by
 from tallymill.session import shuffle_partitions
 from tallymill.sources.workspace import materialize
 
-SAMPLE_KEYS_PER_RANGE = 10_000
+# With this many sampled keys, the size of a range has a standard error of 3% of its target.
+SAMPLE_KEYS_PER_RANGE = 1_000
 
 
 def total_sort(rows: DataFrame, *order: str | Column) -> DataFrame:

@@ -10,18 +10,28 @@ from tallymill.sources.sinks import write_ranking, write_table
 from tallymill.sources.workspace import materialize
 
 
-def load_tracts(spark: SparkSession, tracts_path: str, table_dir: str) -> DataFrame:
-    """Store census tracts as a typed table of ten columns; bad fields become null."""
+def load_tracts(
+    spark: SparkSession, tracts_path: str, table_dir: str, *, strict: bool = False
+) -> DataFrame:
+    """Store census tracts as a typed table of ten columns.
+
+    Bad fields become null, or with `strict` fail the job.
+    """
     require_new(spark, table_dir)
-    return write_table(tracts.parse_tracts(TRACT_LINES.read(spark, tracts_path)), table_dir)
+    return write_table(tracts.parse_tracts(TRACT_LINES.read(spark, tracts_path), strict), table_dir)
 
 
 def top_land_area(
-    spark: SparkSession, tracts_path: str, output_dir: str, *, k: int = 10
+    spark: SparkSession,
+    tracts_path: str,
+    output_dir: str,
+    *,
+    k: int = 10,
+    skip_header: bool = False,
 ) -> DataFrame:
     """Write the `k` states with the most land as `usps TAB total` lines, in order."""
     require_new(spark, output_dir)
-    states = tracts.land_per_state(TRACT_LINES.read(spark, tracts_path))
+    states = tracts.land_per_state(TRACT_LINES.read(spark, tracts_path), skip_header)
     ranking = materialize(top_k(states, k, "total_aland", "usps"), "top-land-area")
     write_ranking(ranking, output_dir)
     return ranking

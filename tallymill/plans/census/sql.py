@@ -20,7 +20,8 @@ SELECT nullif(f[1], '') AS usps, nullif(f[2], '') AS geoid,
 FROM {_FIELDS} WHERE line <> '' AND f[1] <> 'USPS'"""
 
 TOP_LAND_AREA = f"""
-SELECT (row_number() OVER (ORDER BY total_aland DESC NULLS LAST, usps NULLS FIRST))::INTEGER place, *
+SELECT (row_number() OVER (ORDER BY total_aland DESC NULLS LAST, usps NULLS FIRST))::INTEGER place,
+    usps, total_aland
 FROM (SELECT nullif(f[1], '') AS usps, sum({integer("f[5]")})::BIGINT AS total_aland
     FROM {_FIELDS} GROUP BY usps)
 QUALIFY place <= 10"""

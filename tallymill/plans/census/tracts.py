@@ -28,21 +28,24 @@ QUANTILE_SKETCH_SIZE = 4096
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
-def parse_tracts(lines: DataFrame) -> DataFrame:
-    """The typed tracts, without empty lines and headers. A bad field is null and harms no other."""
-    tracts = parse_delimited(lines.where(F.col("line") != ""), TRACT_FIELDS, "\t")
-    return tracts.where(~F.col("usps").eqNullSafe(HEADER_USPS))
+def parse_tracts(lines: DataFrame, strict: bool = False) -> DataFrame:
+    """The typed tracts, without empty lines and headers.
 
+    A bad field is null and harms no other, unless `strict` makes it fail the job.
+    """
+    filled = lines.where(F.col("line") != "")
+    return parse_delimited(filled, TRACT_FIELDS, header=HEADER_USPS, strict=strict)
 
-def land_per_state(lines: DataFrame) -> DataFrame:
-    """`usps` and `total_aland` over all lines; a header is a state without readable land."""
-    tracts = parse_delimited(lines, TRACT_FIELDS, "\t")
+
+def land_per_state(lines: DataFrame, skip_header: bool = False) -> DataFrame:
+    """`usps` and `total_aland`. A header that is not skipped is a state without readable land."""
+    tracts = parse_delimited(lines, TRACT_FIELDS, header=HEADER_USPS if skip_header else None)
     return tracts.groupBy("usps").agg(F.sum("aland").alias("total_aland"))
 
 
 def land_quantiles(lines: DataFrame) -> DataFrame:
     """Each state's number of measured tracts and approximate `QUANTILES` of their land."""
-    tracts = parse_delimited(lines, TRACT_FIELDS, "\t").dropna(subset=["usps", "aland"])
+    tracts = parse_delimited(lines, TRACT_FIELDS).dropna(subset=["usps", "aland"])
     states = tracts.groupBy("usps").agg(
         F.count("*").alias("n_tracts"),
         F.kll_sketch_agg_bigint("aland", QUANTILE_SKETCH_SIZE).alias("sketch"),
@@ -56,7 +59,7 @@ def land_quantiles(lines: DataFrame) -> DataFrame:
 
 def rollup(lines: DataFrame) -> DataFrame:
     """Tracts, people, land and density per county, per state and for the nation."""
-    tracts = parse_delimited(lines, TRACT_FIELDS | {"pop10": "bigint"}, "\t")
+    tracts = parse_delimited(lines, TRACT_FIELDS | {"pop10": "bigint"})
     counties = (
         tracts.where(F.isnotnull("usps") & F.col("geoid").rlike(r"\A[0-9]{11}\z"))
         .groupBy("usps", F.substring("geoid", 1, COUNTY_DIGITS).alias("county"))

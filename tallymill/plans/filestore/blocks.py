@@ -12,17 +12,13 @@ def block_end() -> Column:
     return F.col("byte_offset") + F.length("payload")
 
 
-def overlaps(start: Column, end: Column) -> Column:
-    """Whether a block has a byte in the positions from `start` up to but excluding `end`."""
-    return F.greatest("byte_offset", start) < F.least(block_end(), end)
-
-
 def clipped(blocks: DataFrame, start: Column, end: Column) -> DataFrame:
     """The parts of the blocks that lie from `start` up to but excluding `end`."""
-    first = F.greatest("byte_offset", start)
-    index, length = first - F.col("byte_offset") + 1, F.least(block_end(), end) - first
-    payload = F.substring("payload", index.try_cast("int"), length.try_cast("int"))
-    inside = blocks.where((F.col("byte_offset") < end) & overlaps(start, end))
+    first, stop = F.greatest("byte_offset", start), F.least(block_end(), end)
+    index = first - F.col("byte_offset") + 1
+    payload = F.substring("payload", index.try_cast("int"), (stop - first).try_cast("int"))
+    # The first test follows from the second, but is simple enough to reach the scan.
+    inside = blocks.where((F.col("byte_offset") < end) & (first < stop))
     return inside.withColumns({"byte_offset": first, "payload": payload})
 
 
@@ -41,9 +37,8 @@ def paged(blocks: DataFrame, page_bits: int) -> DataFrame:
 
 def gathered() -> Column:
     """Aggregate: a group's blocks in order, for `assembled`."""
-    return F.sort_array(
-        F.collect_list(F.when(F.isnotnull("payload"), F.struct(block_end().alias("end"), "payload")))
-    )
+    piece = F.struct(block_end().alias("end"), "payload")
+    return F.sort_array(F.collect_list(F.when(F.isnotnull("payload"), piece)))
 
 
 def assembled(pieces: Column, start: Column, length: Column) -> Column:

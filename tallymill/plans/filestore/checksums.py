@@ -6,15 +6,12 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.binary import pair_xor, xor_bytes
 from tallymill.plans.filestore.blocks import assembled, block_end, clipped, gathered, paged
-from tallymill.session import shuffle_partitions
-from tallymill.sources.binary_files import read_file_ranges
 
 # The range that is checked unless another is asked for.
 DEFAULT_OFFSET = 1_000_000_000
 DEFAULT_LENGTH = 1_000
 
 PAIR_PAGE_BITS = 10
-BYTES_PER_READ = 16 << 20
 
 
 def _require_range(offset: int, length: int) -> None:
@@ -33,7 +30,7 @@ def manifest(blocks: DataFrame) -> DataFrame:
 
 
 def compare_stores(blocks: DataFrame, mirror_blocks: DataFrame) -> DataFrame:
-    """Every file of either store with both sizes and checksums, and a `status` that compares them."""
+    """Every file of either store with both sizes and checksums, and their verdict as `status`."""
     columns = ["file_path", "file_size", "checksum"]
     mirror = manifest(mirror_blocks).select(*columns)
     mirror = mirror.toDF("file_path", "mirror_size", "mirror_checksum")
@@ -59,23 +56,6 @@ def range_checksums(
     return with_all_files.groupBy("file_path").agg(F.bit_xor("checksum").alias("checksum"))
 
 
-def file_range_checksums(
-    files: DataFrame, offset: int = DEFAULT_OFFSET, length: int = DEFAULT_LENGTH
-) -> DataFrame:
-    """`range_checksums` of real files. Only the range is read, a long one by many tasks.
-
-    The checksum of a file that cannot be read is null.
-    """
-    _require_range(offset, length)
-    start, end = F.lit(offset).cast("bigint"), F.lit(offset + length).cast("bigint")
-    starts = F.sequence(start, F.greatest(start, end - 1), F.lit(BYTES_PER_READ))
-    n_bytes = F.least(end - F.col("byte_offset"), F.lit(BYTES_PER_READ))
-    reads = files.withColumn("byte_offset", F.explode(starts)).withColumn("n_bytes", n_bytes)
-    spread = reads.repartition(shuffle_partitions(files.sparkSession), "file_path", "byte_offset")
-    checksum = F.when(F.count("problem") == 0, F.bit_xor(xor_bytes(F.col("content"))))
-    return read_file_ranges(spread).groupBy("file_path").agg(checksum.alias("checksum"))
-
-
 def pair_values(
     blocks: DataFrame, offset: int = DEFAULT_OFFSET, length: int = DEFAULT_LENGTH
 ) -> DataFrame:

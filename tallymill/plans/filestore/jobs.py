@@ -1,15 +1,24 @@
-"""Entry points for a store of binary files: either real files, or a `.parquet` table of blocks."""
+"""Entry points for a store of binary files: real files, or a `.parquet` table of blocks."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.plans.filestore import checksums, reads
 from tallymill.plans.filestore.checksums import DEFAULT_LENGTH, DEFAULT_OFFSET
-from tallymill.sources.binary_files import list_files
+from tallymill.sources.binary_files import read_as_blocks
 from tallymill.sources.datasets import BYTE_RANGES, FILE_BLOCKS, is_table
-from tallymill.sources.files import qualified, require_new
+from tallymill.sources.files import require_new
 from tallymill.sources.sinks import write_table
 
 
+def _blocks(
+    spark: SparkSession, path: str, offset: int = 0, length: int | None = None
+) -> DataFrame:
+    """The blocks of a store. Of real files, only those in the given range."""
+    if is_table(path):
+        return FILE_BLOCKS.read(spark, path)
+    return read_as_blocks(spark, path, offset, length)
+
+
 def xor_checksum(
     spark: SparkSession,
     store_path: str,
@@ -23,17 +32,37 @@ def xor_checksum(
     Bytes past the end of a file count as zero.
     """
     require_new(spark, output_dir)
-    if is_table(store_path):
-        result = checksums.range_checksums(FILE_BLOCKS.read(spark, store_path), offset, length)
-    else:
-        result = checksums.file_range_checksums(list_files(spark, store_path), offset, length)
-    return write_table(result, output_dir)
+    blocks = _blocks(spark, store_path, offset, length)
+    return write_table(checksums.range_checksums(blocks, offset, length), output_dir)
 
 
-def file_checksums(spark: SparkSession, blocks_table: str, manifest_dir: str) -> DataFrame:
+def pair_xors(
+    spark: SparkSession,
+    store_path: str,
+    output_dir: str,
+    *,
+    offset: int = DEFAULT_OFFSET,
+    length: int = DEFAULT_LENGTH,
+) -> DataFrame:
+    """Write the XOR of each two neighbouring bytes in a range of every file, as a table."""
+    require_new(spark, output_dir)
+    blocks = _blocks(spark, store_path, offset, length)
+    return write_table(checksums.pair_values(blocks, offset, length), output_dir)
+
+
+def file_checksums(spark: SparkSession, store_path: str, manifest_dir: str) -> DataFrame:
     """Write a manifest with the size and XOR checksum of every whole file, as a table."""
     require_new(spark, manifest_dir)
-    return write_table(checksums.manifest(FILE_BLOCKS.read(spark, blocks_table)), manifest_dir)
+    return write_table(checksums.manifest(_blocks(spark, store_path)), manifest_dir)
+
+
+def verify_mirror(
+    spark: SparkSession, store_path: str, mirror_path: str, output_dir: str
+) -> DataFrame:
+    """Write which files of a store are the same in its mirror, or damaged, missing or extra."""
+    require_new(spark, output_dir)
+    compared = checksums.compare_stores(_blocks(spark, store_path), _blocks(spark, mirror_path))
+    return write_table(compared, output_dir)
 
 
 def read_byte_ranges(
@@ -45,5 +74,5 @@ def read_byte_ranges(
     if is_table(store_path):
         answers = reads.from_blocks(requests, FILE_BLOCKS.read(spark, store_path))
     else:
-        answers = reads.from_files(requests, qualified(spark, store_path))
+        answers = reads.from_files(requests, store_path)
     return write_table(answers, output_dir)

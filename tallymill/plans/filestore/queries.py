@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.plans.filestore import checksums, jobs
+from tallymill.plans.filestore import checksums, jobs, reads
+from tallymill.sources.binary_files import read_as_blocks
 from tallymill.sources.datasets import BYTE_RANGES, FILE_BLOCKS, MIRROR_BLOCKS
 from tallymill.sources.workspace import scratch_path
 
@@ -22,6 +23,12 @@ def file_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.file_checksums(spark, FILE_BLOCKS.path(data_dir), scratch_path(spark, "manifest"))
 
 
+def table_file_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size and checksum of the real files that hold the tables, to check a copy of them by."""
+    manifest = checksums.manifest(read_as_blocks(spark, data_dir))
+    return manifest.select("file_path", "file_size", "checksum")
+
+
 def verify_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files of the store and of its mirror, and which are damaged, missing or extra."""
     stores = FILE_BLOCKS.load(spark, data_dir), MIRROR_BLOCKS.load(spark, data_dir)
@@ -30,5 +37,4 @@ def verify_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_byte_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer to every positional read request."""
-    inputs = BYTE_RANGES.path(data_dir), FILE_BLOCKS.path(data_dir)
-    return jobs.read_byte_ranges(spark, *inputs, scratch_path(spark, "answers"))
+    return reads.from_blocks(BYTE_RANGES.load(spark, data_dir), FILE_BLOCKS.load(spark, data_dir))

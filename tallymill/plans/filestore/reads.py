@@ -16,8 +16,7 @@ from tallymill.plans.filestore.blocks import (
     paged,
     pages_between,
 )
-from tallymill.session import shuffle_partitions
-from tallymill.sources.binary_files import read_file_ranges
+from tallymill.sources.binary_files import read_ranges
 from tallymill.sources.workspace import materialize
 
 PAGE_BITS = 12
@@ -56,25 +55,20 @@ def from_blocks(requests: DataFrame, blocks: DataFrame) -> DataFrame:
     wanted = reads.where(length > 0).withColumn("page", pages)
     met = lookup(wanted, paged(blocks, PAGE_BITS), ["file_path", "page"])
     pieces = clipped(met, start, start + length).unionByName(reads, allowMissingColumns=True)
-    return (
-        pieces.groupBy("range_id", "status", "start", "length")
-        .agg(gathered().alias("pieces"))
-        .select("range_id", "status", assembled(F.col("pieces"), start, length).alias("content_hex"))
-    )
+    answers = pieces.groupBy("range_id", "status", start, length).agg(gathered().alias("pieces"))
+    content_hex = assembled(F.col("pieces"), start, length)
+    return answers.select("range_id", "status", content_hex.alias("content_hex"))
 
 
-def from_files(requests: DataFrame, root: str) -> DataFrame:
-    """Serve requests from the real files under `root`, reading only the bytes asked for.
+def from_files(requests: DataFrame, folder: str) -> DataFrame:
+    """Serve requests from the real files in a folder, reading only the bytes asked for.
 
-    A path that would climb out of `root` is `invalid`; a file that may not be read is `denied`.
+    A path that would climb out of the folder is `invalid`; a file that may not be read is `denied`.
     """
     valid = _is_valid() & ~F.array_contains(F.split("file_path", "/"), "..")
-    full_path = F.concat(F.lit(f"{root.rstrip('/')}/"), "file_path")
-    located = requests.where(valid).withColumn("file_path", full_path)
-    spread = located.repartition(shuffle_partitions(requests.sparkSession), "range_id")
-    answers = read_file_ranges(spread).select(
+    answers = read_ranges(requests.where(valid), folder).select(
         "range_id",
-        F.coalesce("problem", _status(F.length("content"))).alias("status"),
-        F.hex("content").alias("content_hex"),
+        F.coalesce("problem", _status(F.length("payload"))).alias("status"),
+        F.hex("payload").alias("content_hex"),
     )
     return answers.union(requests.where(~valid).select("range_id", F.lit("invalid"), F.lit(None)))

@@ -46,7 +46,8 @@ WITH requests AS (
     SELECT *, CASE
         WHEN file_path IS NULL OR coalesce(byte_offset, -1) < 0 OR coalesce(n_bytes, -1) < 0
         THEN 'invalid' WHEN file_size IS NULL THEN 'no_file' END AS refusal
-    FROM byte_ranges LEFT JOIN (SELECT file_path, file_size FROM ({FILE_CHECKSUMS})) USING (file_path)),
+    FROM byte_ranges
+    LEFT JOIN (SELECT file_path, file_size FROM ({FILE_CHECKSUMS})) USING (file_path)),
 wanted AS (
     SELECT range_id, file_path,
         byte_offset + unnest(range(least(n_bytes, file_size - byte_offset))) AS position

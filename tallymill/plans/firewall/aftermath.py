@@ -51,7 +51,8 @@ def leaks(
     blocks = materialize(only_blocked(attempts, decisions).drop("conn_id").distinct(), "blocks")
 
     def reading(after_us: int, sign: int) -> Column:
-        return F.struct((F.col("time_us") + after_us + 1).alias("time_us"), F.lit(sign).alias("sign"))
+        just_after = F.col("time_us") + after_us + 1
+        return F.struct(just_after.alias("time_us"), F.lit(sign).alias("sign"))
 
     both_ends = F.array(reading(0, -1), reading(seconds * SECOND, 1))
     readings = blocks.select("time_text", *hosts, F.inline(both_ends))

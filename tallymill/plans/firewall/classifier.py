@@ -15,7 +15,8 @@ from tallymill.plans.firewall.decisions import with_outcome
 from tallymill.sources.workspace import materialize_measured
 
 CATEGORIES = ["protocol", "dst_port", "src_host", "src_network"]
-MIN_FEATURE_BITS, MAX_FEATURE_BITS = 10, 20
+MIN_FEATURES, MAX_FEATURES = 2**13, 2**18
+ROWS_PER_FEATURE = 4
 
 # Connections whose ids end in these digits are held out of training.
 TEST_ID_ENDINGS = ["0", "5"]
@@ -49,9 +50,10 @@ def fit(training: DataFrame) -> LogisticRegressionModel:
     """Fit the model. Connections that are alike in all categories enter once, with a weight."""
     examples = count_by(with_prior(_with_categories(training), "blocked"), *CATEGORIES, "blocked")
     examples, n_rows = materialize_measured(examples, "block-examples", F.sum("n"))
-    n_features = 2 ** min(MAX_FEATURE_BITS, max(MIN_FEATURE_BITS, n_rows.bit_length()))
+    enough = 2 ** (n_rows // ROWS_PER_FEATURE).bit_length()
+    n_features = min(MAX_FEATURES, max(MIN_FEATURES, enough))
     regression = LogisticRegression(
-        weightCol="n", regParam=1 / n_rows, standardization=False, maxIter=50, tol=1e-4
+        weightCol="n", regParam=1 / n_rows, standardization=False, maxIter=30, tol=1e-4
     )
     labeled = examples.withColumn("label", F.col("blocked").cast("double"))
     return regression.fit(_with_features(labeled, n_features))

@@ -9,7 +9,6 @@ from tallymill.operators.ranking import greatest_first
 from tallymill.plans.firewall import classifier, decisions, log
 from tallymill.sources.datasets import CONN_TRACE, FIREWALL_DECISIONS
 from tallymill.sources.files import require_new, write_json
-from tallymill.sources.merged_table import Delivery
 from tallymill.sources.sinks import write_lines, write_table
 from tallymill.sources.workspace import materialize
 
@@ -35,7 +34,6 @@ def firewall_log(
     """Write the blocked connections, with protocol-aware hosts, as five tab-separated fields."""
     require_new(spark, log_dir)
     entries = _blocked_log(spark, trace_path, decisions_path, by_suffix=False)
-    entries = materialize(entries, "firewall-log")
     write_lines(entries, log_dir)
     return entries
 
@@ -48,7 +46,9 @@ def blocked_sources(
     Entries without a time are logged but not counted.
     """
     require_new(spark, log_dir, ranking_dir)
-    entries = firewall_log(spark, trace_path, decisions_path, log_dir)
+    entries = _blocked_log(spark, trace_path, decisions_path, by_suffix=False)
+    entries = materialize(entries, "firewall-log")
+    write_lines(entries, log_dir)
     return _write_sources(log.blocks_per_source(entries, timed_only=True), ranking_dir, TABS)
 
 
@@ -78,9 +78,8 @@ def export_trace_lines(spark: SparkSession, trace_path: str, output_dir: str) ->
     trace = CONN_TRACE.read(spark, trace_path)
     for name, style in EXPORT_STYLES.items():
         write_lines(trace, f"{output_dir}/{name}", style)
-    return trace.select(
-        *(style.render(trace.columns).alias(f"{name}_line") for name, style in EXPORT_STYLES.items())
-    )
+    lines = trace.select(*(style.render(trace.columns) for style in EXPORT_STYLES.values()))
+    return lines.toDF(*(f"{name}_line" for name in EXPORT_STYLES))
 
 
 def upsert_latest_verdicts(spark: SparkSession, deliveries: list[str], table_dir: str) -> DataFrame:
@@ -89,10 +88,9 @@ def upsert_latest_verdicts(spark: SparkSession, deliveries: list[str], table_dir
     A delivery is known by its path and applied only once.
     """
     table = decisions.verdict_table(spark, table_dir)
-    for path in deliveries:
-        if not table.holds(Delivery(path)):
-            delivered = FIREWALL_DECISIONS.read(spark, path)
-            table.merge(decisions.latest_verdicts(delivered), Delivery(path))
+    for delivery in table.pending(deliveries):
+        delivered = FIREWALL_DECISIONS.read(spark, delivery.source)
+        table.merge(decisions.latest_verdicts(delivered), delivery)
     return table.read()
 
 

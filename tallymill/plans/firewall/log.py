@@ -55,6 +55,6 @@ def rule_differences(trace: DataFrame) -> DataFrame:
         host_by_protocol(address, F.col("protocol")).alias("by_protocol"),
         host_by_suffix(address).alias("by_suffix"),
     )
-    by_protocol = F.col("by_protocol")
-    agree = by_protocol.eqNullSafe(F.col("by_last_dot")) & by_protocol.eqNullSafe(F.col("by_suffix"))
+    first, second, third = map(F.col, hosts.columns)
+    agree = first.eqNullSafe(second) & second.eqNullSafe(third)
     return count_by(hosts.where(~agree), *hosts.columns, name="n_addresses")

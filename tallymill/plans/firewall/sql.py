@@ -95,7 +95,8 @@ ASOF LEFT JOIN (SELECT * FROM attempts WHERE allowed AND NOT blocked) p
 PACKETS_AFTER_BLOCK = f"""
 SELECT b.time_text, b.src_ip, b.dst_ip, count(p.us) AS n_packets,
     coalesce(sum(p.bytes), 0)::BIGINT AS n_bytes
-FROM (SELECT DISTINCT time_text, src_ip, dst_ip, us FROM {tcp_rows(_OUTCOMES, True)} WHERE blocked) b
+FROM (SELECT DISTINCT time_text, src_ip, dst_ip, us
+    FROM {tcp_rows(_OUTCOMES, True)} WHERE blocked) b
 LEFT JOIN {tcp_rows("packet_trace", True)} p
     ON b.src_ip = p.src_ip AND b.dst_ip = p.dst_ip AND p.us - b.us BETWEEN 1 AND 300000000
 GROUP BY ALL"""

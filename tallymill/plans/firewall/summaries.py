@@ -55,5 +55,6 @@ def top_ports_by_hour(trace: DataFrame, decisions: DataFrame, k: int = 3) -> Dat
     attempts = usable.select(
         "conn_id", hour_of(time).alias("hour_of_day"), port_of(dst).alias("dst_port")
     )
-    counts = count_by(only_blocked(attempts, decisions), "hour_of_day", "dst_port", name="n_blocked")
+    blocked = only_blocked(attempts, decisions)
+    counts = count_by(blocked, "hour_of_day", "dst_port", name="n_blocked")
     return top_k_per_group(counts, ["hour_of_day"], k, "n_blocked", "dst_port")

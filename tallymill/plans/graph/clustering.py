@@ -42,18 +42,17 @@ def all_triangles(edges: DataFrame, loops: bool = False) -> DataFrame:
 
 def local_clustering(graph: DataFrame) -> DataFrame:
     """For each vertex of a `simple_graph`, the share of its neighbours' pairs that are joined."""
-    n_wedges = _n_pairs(F.col("degree"))
-    clustering = F.zeroifnull(F.try_divide("n_triangles", n_wedges))
-    return triangles.triangles_per_vertex(graph).select(
-        "vertex", "degree", n_wedges.alias("n_wedges"), "n_triangles", clustering.alias("clustering")
+    vertices = triangles.triangles_per_vertex(graph).select(
+        "vertex", "degree", _n_pairs(F.col("degree")).alias("n_wedges"), "n_triangles"
     )
+    return vertices.withColumn("clustering", F.zeroifnull(F.try_divide("n_triangles", "n_wedges")))
 
 
 def estimate_triangles(edges: DataFrame, standard_error: float = 0.02) -> DataFrame:
     """One row with the exact edges and wedges, and the estimated triangles and transitivity.
 
-    Only every so-manieth wedge is shuffled and tested. The sample grows until its own variance
-    shows the wanted relative error; for a graph with few triangles it ends as an exact count.
+    Only a sample of the wedges is shuffled and tested. It grows until its own variance shows the
+    wanted relative error; for a graph with few triangles it ends as an exact count.
     """
     graph = simple_graph(edges)
     vertex_degrees = materialize(degrees(graph), "degrees")
@@ -82,8 +81,8 @@ def _closed_in_sample(neighbors: DataFrame, stride: int) -> tuple[int, int]:
     bundles = triangles.wedges(neighbors).withColumn("start", start)
     sample = bundles.where(F.col("start") < F.size("tops")).withColumn("tops", chosen)
     n_closed = F.size("tops").cast("bigint")
-    sums = triangles.close_wedges(sample, neighbors).agg(F.sum(n_closed), F.sum(n_closed * n_closed))
-    total, squares = sums.first()
+    closed = triangles.close_wedges(sample, neighbors)
+    total, squares = closed.agg(F.sum(n_closed), F.sum(n_closed * n_closed)).first()
     return total or 0, squares or 0
 
 
@@ -106,8 +105,8 @@ def truss(edges: DataFrame, min_support: int = 2) -> DataFrame:
             standing = by_side.salt.deal(triangles.sides(hit)).join(
                 by_side.salt.copy(state), by_side.keys, "left_semi"
             )
-            whole = count_by(triangles.in_order(standing, *side, "apex"), *side, "v3").where("n = 3")
-            losses = triangles.triangles_per_edge(whole).toDF(*side, "n_lost")
+            n_standing = count_by(triangles.in_order(standing, *side, "apex"), "v1", "v2", "v3")
+            losses = triangles.triangles_per_edge(n_standing.where("n = 3")).toDF(*side, "n_lost")
             kept = state.where("NOT changed").join(losses, side, "left")
             return kept.select(*side, remainder).withColumn("changed", is_weak)
 

@@ -18,7 +18,7 @@ from tallymill.sources.workspace import materialize
 
 
 def pagerank(edges: DataFrame, n_steps: int = 20, damping: float = 0.85) -> DataFrame:
-    """Every vertex's `score`. One that cites nothing shares its score with all, so they sum to 1."""
+    """Every vertex's `score`. They sum to 1: a vertex that cites nothing shares with all."""
     citations = materialize(directed(edges), "citations")
     cites_nothing = F.col("n_out") == 0
     vertices, (n_vertices, n_dead_ends) = checkpointed_measured(
@@ -79,7 +79,8 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     summed = F.map_zip_with(
         "tally", "corrections", lambda _, n, change: F.zeroifnull(n) + F.zeroifnull(change)
     )
-    corrected = F.when(untouched, F.col("tally")).otherwise(F.map_filter(summed, lambda _, n: n > 0))
+    still_held = F.map_filter(summed, lambda _, n: n > 0)
+    corrected = F.when(untouched, F.col("tally")).otherwise(still_held)
     estimates = {
         "previous": F.col("core"),
         "core": F.when(untouched, F.col("core")).otherwise(_h_index(F.col("tally"))),

@@ -43,7 +43,9 @@ def triangle_count(spark: SparkSession, edges_path: str, output_dir: str) -> Dat
     return total
 
 
-def fit_link_model(spark: SparkSession, edges_path: str, model_dir: str, *, k: int = 5) -> DataFrame:
+def fit_link_model(
+    spark: SparkSession, edges_path: str, model_dir: str, *, k: int = 5
+) -> DataFrame:
     """Learn which close pairs of vertices are linked; store the model and its held-out error.
 
     The result is each vertex's `k` likeliest missing links.

@@ -46,7 +46,7 @@ def adjacency_lists(edges: DataFrame) -> DataFrame:
     The lists are put together from sorted runs, so a hub's neighbours are gathered only in the
     result row itself. Where a list could outgrow a row, use `adjacency_pages`.
     """
-    arcs = materialize(both_ways(edges, ("src", "dst")), "arcs").repartitionByRange("src", "dst")
+    arcs = both_ways(edges, ("src", "dst")).repartitionByRange("src", "dst")
     runs = (
         arcs.select(F.col("src").alias("vertex"), F.spark_partition_id().alias("run"), "dst")
         .groupBy("vertex", "run")
@@ -60,7 +60,7 @@ def adjacency_lists(edges: DataFrame) -> DataFrame:
 
 
 def degree_histograms(edges: DataFrame) -> DataFrame:
-    """How many vertices have each degree, for the kinds `in`, `out` and `any`. Loops are skipped."""
+    """How many vertices have each degree, for the kinds `in`, `out` and `any`, without loops."""
     forward, backward = ((F.col(n) > 0).cast("int") for n in ("n_forward", "n_backward"))
     ends = [
         F.struct(F.col("v1").alias("vertex"), backward.alias("in"), forward.alias("out")),

@@ -1,5 +1,7 @@
 """Entry points for `key TAB value` records."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,14 +10,27 @@ from tallymill.plans.records import ordering, verification
 from tallymill.sources.datasets import RECORD_LINES, read_records
 from tallymill.sources.files import require_new
 from tallymill.sources.lines import parse_key_value
-from tallymill.sources.merged_table import Delivery
 from tallymill.sources.sinks import write_lines, write_quarantine
 
 
-def sort_records(spark: SparkSession, records_path: str, output_dir: str) -> DataFrame:
-    """Sort records into ten fixed key ranges, dropping those whose key and value are both wrong."""
+def sort_records(
+    spark: SparkSession,
+    records_path: str,
+    output_dir: str,
+    *,
+    boundaries: Sequence[str] = ordering.FIXED_BOUNDARIES,
+    strict: bool = False,
+    drop_range: Sequence[str] = (),
+) -> DataFrame:
+    """Sort records into fixed key ranges, dropping those whose key and value are both wrong.
+
+    `boundaries` are the inclusive upper ends of all ranges but the last. `strict` also drops the
+    records with one wrong length. `drop_range` takes two keys and leaves out the keys above the
+    first, up to the second.
+    """
     require_new(spark, output_dir)
-    return ordering.write_sorted(ordering.sortable(read_records(spark, records_path)), output_dir)
+    records = ordering.sortable(read_records(spark, records_path), strict, drop_range)
+    return ordering.write_sorted(records, output_dir, boundaries)
 
 
 def sort_records_balanced(
@@ -29,7 +44,7 @@ def sort_records_balanced(
 
 
 def verify_sorted_output(spark: SparkSession, records_path: str, sorted_dir: str) -> DataFrame:
-    """Fail unless the output of `sort_records` is in order and holds all records of its input."""
+    """Fail unless the output of a plain `sort_records` is in order and holds its whole input."""
     bucketed = ordering.with_bucket(ordering.sortable(read_records(spark, records_path)))
     return verification.verified_manifest(bucketed, sorted_dir)
 
@@ -54,7 +69,6 @@ def merge_sorted_records(spark: SparkSession, deliveries: list[str], table_dir:
     A delivery is known by its path and merged only once.
     """
     table = ordering.sorted_table(spark, table_dir)
-    for path in deliveries:
-        if not table.holds(Delivery(path)):
-            table.rewrite(ordering.sortable(read_records(spark, path)), Delivery(path))
+    for delivery in table.pending(deliveries):
+        table.rewrite(ordering.sortable(read_records(spark, delivery.source)), delivery)
     return with_places(table.read())

@@ -21,10 +21,16 @@ def _lengths_right() -> tuple[Column, Column]:
     return F.length("rec_key") == KEY_LENGTH, F.length("rec_value") == VALUE_LENGTH
 
 
-def sortable(records: DataFrame) -> DataFrame:
-    """The records in which the key or the value has the right length."""
+def sortable(records: DataFrame, strict: bool = False, drop_range: Sequence[str] = ()) -> DataFrame:
+    """The records in which the key or the value has the right length; with `strict`, both.
+
+    `drop_range` is a pair of keys. Those above the first, up to the second, are left out.
+    """
+    if drop_range:
+        above, through = drop_range
+        records = records.where((F.col("rec_key") <= above) | (F.col("rec_key") > through))
     key_right, value_right = _lengths_right()
-    return records.where(key_right | value_right)
+    return records.where(key_right & value_right if strict else key_right | value_right)
 
 
 def with_status(records: DataFrame) -> DataFrame:

@@ -34,6 +34,6 @@ def validate_records_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_sorted_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each record's place in the sorted table after the input has been delivered in several lots."""
+    """Each record's place in the sorted table after the input has come in several lots."""
     deliveries = as_deliveries(spark, RECORD_LINES, data_dir)
     return jobs.merge_sorted_records(spark, deliveries, scratch_path(spark, "sorted-table"))

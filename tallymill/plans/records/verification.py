@@ -28,10 +28,10 @@ def _fail_on_any(offenders: DataFrame, problem: str) -> None:
 
 
 def _split_summaries(spark: SparkSession, sorted_dir: str) -> DataFrame:
-    files = spark.read.schema("value string, bucket int").text(sorted_dir)
-    lines = files.select(
+    bucket = F.regexp_extract("_metadata.file_path", r"/bucket=([0-9]+)/[^/]+\z", 1)
+    lines = spark.read.text(sorted_dir, recursiveFileLookup=True).select(
         F.col("value").alias("line"),
-        "bucket",
+        bucket.try_cast("int").alias("bucket"),
         "_metadata.file_name",
         "_metadata.file_block_start",
         F.monotonically_increasing_id().alias("position"),

@@ -14,7 +14,12 @@ from tallymill.sources.workspace import materialize
 
 
 def load_repos(
-    spark: SparkSession, repos_path: str, table_dir: str, quarantine_dir: str, *, strict: bool = False
+    spark: SparkSession,
+    repos_path: str,
+    table_dir: str,
+    quarantine_dir: str,
+    *,
+    strict: bool = False,
 ) -> DataFrame:
     """Store the well-formed repositories as a table and quarantine the other lines.
 
@@ -31,7 +36,7 @@ def load_repos(
 
 
 def language_summary(spark: SparkSession, repos_path: str, output_dir: str) -> DataFrame:
-    """Write `language n repo stars` lines: each language's size and top repository, largest first."""
+    """Write `language n repo stars` lines: languages by size, each with its top repository."""
     require_new(spark, output_dir)
     repos = listing.parse_repos(REPO_LINES.read(spark, repos_path))
     summary = materialize(listing.summarize_languages(repos), "languages")

@@ -15,11 +15,10 @@ N_FIELDS = 13
 
 
 def parse_repos(lines: DataFrame) -> DataFrame:
-    """Each `line` with its `repo`, `language`, `stars` and `status`: `ok`, `short` or `bad_stars`."""
+    """Each `line` with `repo`, `language`, `stars` and `status`: `ok`, `short` or `bad_stars`."""
     stars = field(STARS, "bigint")
-    status = (
-        F.when(F.size("fields") < N_FIELDS, "short").when(stars.isNull(), "bad_stars").otherwise("ok")
-    )
+    is_short = F.size("fields") < N_FIELDS
+    status = F.when(is_short, "short").when(stars.isNull(), "bad_stars").otherwise("ok")
     return split_fields(lines, ",", N_FIELDS).select(
         field(REPO).alias("repo"),
         field(LANGUAGE).alias("language"),

@@ -13,7 +13,8 @@ SELECT language, count(*) AS n_repos, first(repo ORDER BY stars DESC NULLS LAST,
 FROM ({LOAD_REPOS}) GROUP BY language"""
 
 TOP_REPOS_PER_LANGUAGE = f"""
-SELECT language, (row_number() OVER (PARTITION BY language ORDER BY stars DESC, repo))::INTEGER place,
+SELECT language,
+    (row_number() OVER (PARTITION BY language ORDER BY stars DESC, repo))::INTEGER AS place,
     repo, stars
 FROM (SELECT language, repo, max(stars) AS stars FROM ({LOAD_REPOS})
     WHERE repo <> '' AND language <> '' AND stars IS NOT NULL GROUP BY language, repo)

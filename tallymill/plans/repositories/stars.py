@@ -23,7 +23,7 @@ class StarModel:
 
 
 def parse_activity(lines: DataFrame) -> DataFrame:
-    """`repo`, `stars` and the activity counts of the lines in which all of the latter are readable."""
+    """`repo`, `stars` and the activity counts, for the lines whose activity is all readable."""
     positions = {"stars": STARS, **ACTIVITY}
     counts = [parse_count(field(position)).alias(name) for name, position in positions.items()]
     repos = split_fields(lines, ",", N_FIELDS).select(field(REPO).alias("repo"), *counts)

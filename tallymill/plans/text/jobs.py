@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.functions.fields import TUPLE
+from tallymill.operators.joins import lookup
 from tallymill.operators.ranking import greatest_first, top_k
 from tallymill.plans.text import counts, index, phrases, topics, vectors
 from tallymill.sources.datasets import CORPUS_LINES, read_delimited
 from tallymill.sources.files import require_new
-from tallymill.sources.merged_table import Delivery
 from tallymill.sources.sinks import write_lines, write_ranking, write_table
 from tallymill.sources.workspace import materialize
 
@@ -35,7 +35,9 @@ def bigram_counts(spark: SparkSession, text_paths: list[str], output_dir: str) -
     return read_delimited(spark, output_dir, BIGRAM_COUNT_FIELDS)
 
 
-def rank_bigrams(spark: SparkSession, counts_dir: str, output_dir: str, *, k: int = 10) -> DataFrame:
+def rank_bigrams(
+    spark: SparkSession, counts_dir: str, output_dir: str, *, k: int = 10
+) -> DataFrame:
     """Write the `k` most frequent bigrams of stored counts as `bigram TAB n` lines, in order."""
     require_new(spark, output_dir)
     stored = read_delimited(spark, counts_dir, BIGRAM_COUNT_FIELDS)
@@ -59,10 +61,9 @@ def merge_bigram_counts(spark: SparkSession, deliveries: list[str], table_dir: s
     Each delivery is a table of whole books. It is known by its path and counted only once.
     """
     table = counts.bigram_table(spark, table_dir)
-    for path in deliveries:
-        if not table.holds(Delivery(path)):
-            books = CORPUS_LINES.read(spark, path)
-            table.merge(counts.count_bigrams_and_books(books), Delivery(path))
+    for delivery in table.pending(deliveries):
+        books = CORPUS_LINES.read(spark, delivery.source)
+        table.merge(counts.count_bigrams_and_books(books), delivery)
     return table.read()
 
 
@@ -72,13 +73,17 @@ def word_index(spark: SparkSession, corpus_table: str, index_dir: str) -> DataFr
     return write_table(index.index_pages(CORPUS_LINES.read(spark, corpus_table)), index_dir)
 
 
-def search_index(spark: SparkSession, index_dir: str, words: list[str], output_dir: str) -> DataFrame:
+def search_index(
+    spark: SparkSession, index_dir: str, words: list[str], output_dir: str
+) -> DataFrame:
     """Look words up in a stored index and write the books and lines that hold them."""
     require_new(spark, output_dir)
     return write_table(index.search(spark, index_dir, words), output_dir)
 
 
-def next_word_model(spark: SparkSession, text_path: str, model_dir: str, *, k: int = 3) -> DataFrame:
+def next_word_model(
+    spark: SparkSession, text_path: str, model_dir: str, *, k: int = 3
+) -> DataFrame:
     """Fit and store a bigram model of each word's `k` likeliest next words."""
     require_new(spark, model_dir)
     return write_table(phrases.fit_next_words(CORPUS_LINES.read(spark, text_path), k), model_dir)
@@ -90,7 +95,8 @@ def suggest_next_words(
     """Suggest how each line of a text goes on, by a stored next-word model."""
     require_new(spark, output_dir)
     model = phrases.load_next_words(spark, model_dir)
-    return write_table(phrases.continuations(CORPUS_LINES.read(spark, text_path), model), output_dir)
+    lines = CORPUS_LINES.read(spark, text_path)
+    return write_table(phrases.continuations(lines, model), output_dir)
 
 
 def word_vectors(
@@ -111,4 +117,4 @@ def book_topics(
     leading_words, mixtures = topics.learn(CORPUS_LINES.read(spark, corpus_table), n_topics)
     leading_words = write_table(leading_words, f"{model_dir}/topics")
     mixtures = write_table(mixtures, f"{model_dir}/mixtures")
-    return mixtures.join(leading_words, "topic").select("book_id", "topic", "share", "leading_words")
+    return lookup(mixtures, leading_words, "topic").select(*mixtures.columns, "leading_words")

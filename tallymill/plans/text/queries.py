@@ -84,7 +84,7 @@ def approx_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each word's five nearest words, by vectors learned from the words around it."""
-    return jobs.word_vectors(spark, CORPUS_LINES.path(data_dir), scratch_path(spark, "word-vectors"))
+    return jobs.word_vectors(spark, CORPUS_LINES.path(data_dir), scratch_path(spark, "vectors"))
 
 
 def book_topics(spark: SparkSession, data_dir: str) -> DataFrame:

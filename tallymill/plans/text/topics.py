@@ -76,7 +76,8 @@ def _telling_words(counts: DataFrame, lengths: DataFrame, n_books: int) -> DataF
         .agg(F.sum(n).alias("n"), F.sum(n / F.col("length") * n).alias("squares"))
     )
     chi_square = F.col("squares") * corpus_length / n - n
-    weight = F.greatest(F.least((chi_square - (n_books - 1)) / n, F.lit(1.0)), F.lit(MIN_WORD_WEIGHT))
+    unevenness = (chi_square - (n_books - 1)) / n
+    weight = F.greatest(F.least(unevenness, F.lit(1.0)), F.lit(MIN_WORD_WEIGHT))
     weighted = spread.select("word", "n", weight.alias("weight"))
     chosen = top_k(weighted, N_FEATURE_WORDS, n * F.col("weight"), "word")
     return chosen.select("word", (F.col("place") - 1).alias("feature"), "weight")

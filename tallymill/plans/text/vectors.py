@@ -17,6 +17,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.functions.matrices import as_lists
 from tallymill.functions.text import alnum_tokens
 from tallymill.operators.aggregates import count_by, sum_by
 from tallymill.operators.edges import both_ways, with_ends
@@ -48,7 +49,8 @@ def _neighbor_counts(lines: DataFrame, window: int) -> DataFrame:
     pairs = F.concat(*(F.arrays_zip("word", others) for others in shifted))
     tokenized = lines.select(alnum_tokens(F.col("line")).alias("word"))
     near = tokenized.select(F.inline(pairs)).dropna()
-    return count_by(near, F.least("word", "other").alias("v1"), F.greatest("word", "other").alias("v2"))
+    ends = F.least("word", "other").alias("v1"), F.greatest("word", "other").alias("v2")
+    return count_by(near, *ends)
 
 
 def _context_profiles(lines: DataFrame, window: int, min_contexts: int) -> DataFrame:
@@ -57,7 +59,8 @@ def _context_profiles(lines: DataFrame, window: int, min_contexts: int) -> DataF
     totals = sum_by(both_ways(counts).select("src", "n"), "src").toDF("vertex", "total")
     smoothed_sum = F.sum(F.col("total") ** CONTEXT_SMOOTHING)
     totals, all_contexts = materialize_measured(totals, "word-totals", smoothed_sum)
-    known = with_ends(both_ways(counts), totals.where(F.col("total") >= min_contexts), ("src", "dst"))
+    vocabulary = totals.where(F.col("total") >= min_contexts)
+    known = with_ends(both_ways(counts), vocabulary, ("src", "dst"))
 
     context_share = F.col("dst_total") ** CONTEXT_SMOOTHING / F.lit(all_contexts).cast("double")
     information = F.ln(F.col("n") / F.col("src_total") / context_share)
@@ -82,7 +85,7 @@ def _partial_gram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         rows = _unit_rows(batch["profile"])
         gram += rows.T @ rows
-    yield pa.record_batch({"bucket": np.arange(N_BUCKETS), "products": pa.array(list(gram))})
+    yield pa.record_batch({"bucket": np.arange(N_BUCKETS), "products": as_lists(gram)})
 
 
 def _gram_matrix(profiles: DataFrame) -> np.ndarray:
@@ -100,7 +103,4 @@ def _projected(axes: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[
         lengths = np.linalg.norm(vectors, axis=1)
         placed = lengths > 0
         unit = (vectors[placed] / lengths[placed, None]).astype(np.float32)
-        listed = pa.FixedSizeListArray.from_arrays(unit.ravel(), axes.shape[1])
-        yield pa.record_batch(
-            {"word": batch["word"].filter(placed), "vector": listed.cast(pa.list_(pa.float32()))}
-        )
+        yield pa.record_batch({"word": batch["word"].filter(placed), "vector": as_lists(unit)})

@@ -25,7 +25,7 @@ def peer_triangles(trace: DataFrame) -> DataFrame:
 def similar_source_pairs(
     trace: DataFrame, min_percent: int = 70, min_destinations: int = 10
 ) -> DataFrame:
-    """All pairs of sources whose destinations have a Jaccard similarity of `min_percent` or more."""
+    """All pairs of sources that share `min_percent` or more of their joint destinations."""
 
     def least_overlap(size: Column) -> Column:
         return F.ceil(size * min_percent / 100)

@@ -12,7 +12,7 @@ SKETCH_SCHEMA = "capture_id bigint, src_ip string, sketch binary"
 
 
 def fanout(trace: DataFrame, protocol: str = TCP) -> DataFrame:
-    """`src_ip` and its exact `n_destinations`. Sources without a readable host form a null group."""
+    """`src_ip` and its exact `n_destinations`. Sources without a host form a null group."""
     return (
         trace.where(F.col("protocol") == protocol)
         .groupBy(host_by_last_dot(F.col("src")).alias("src_ip"))

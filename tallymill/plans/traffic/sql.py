@@ -90,7 +90,8 @@ GROUP BY src_a, src_b, a.size, b.size HAVING 10 * n_common >= 7 * (a.size + b.si
 CONTACT_EXPOSURE = f"""
 WITH RECURSIVE packets AS (SELECT DISTINCT src_ip, dst_ip, time_text FROM {_TIMED_PACKETS}),
 origin AS (
-    SELECT src_ip FROM packets GROUP BY src_ip ORDER BY count(DISTINCT dst_ip) DESC, src_ip LIMIT 1),
+    SELECT src_ip FROM packets GROUP BY src_ip
+    ORDER BY count(DISTINCT dst_ip) DESC, src_ip LIMIT 1),
 arrivals (host, arrival) AS (
     SELECT src_ip, '' FROM origin
     UNION

@@ -57,7 +57,8 @@ def spikes(
     """
     minute = minute_of(F.col("time_text")).alias("minute_of_day")
     minutes = count_by(timed_tcp_rows(trace), "dst_ip", minute, name="n_packets")
-    before = Window.partitionBy("dst_ip").orderBy("minute_of_day").rangeBetween(-lookback_minutes, -1)
+    in_time = Window.partitionBy("dst_ip").orderBy("minute_of_day")
+    before = in_time.rangeBetween(-lookback_minutes, -1)
     return minutes.withColumn("n_before", F.zeroifnull(F.sum("n_packets").over(before))).where(
         (F.col("minute_of_day") >= lookback_minutes)
         & (F.col("n_packets") >= min_packets)

@@ -2,81 +2,122 @@
 
 import errno
 from collections.abc import Iterator
+from functools import partial
 from itertools import groupby
-from urllib.parse import quote, unquote
+from urllib.parse import quote, unquote, urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import BinaryType, StringType, StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
-from tallymill.sources.datasets import Paths
+from tallymill.session import shuffle_partitions
+from tallymill.sources.files import qualified
 
+BYTES_PER_BLOCK = 4 << 20
 BYTES_PER_BATCH = 32 << 20
 
+_ANSWER = pa.struct({"payload": pa.binary(), "file_size": pa.int64(), "problem": pa.string()})
+_ANSWER_FIELDS = [
+    StructField("payload", BinaryType()),
+    StructField("file_size", LongType()),
+    StructField("problem", StringType()),
+]
 
-def list_files(spark: SparkSession, paths: Paths) -> DataFrame:
-    """The `file_path` of every file under the paths, empty ones included, by Spark's listing."""
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
-    found = pa.array([unquote(uri) for uri in listing.inputFiles()], pa.string())
-    return spark.createDataFrame(pa.table({"file_path": found}))
 
+def read_ranges(requests: DataFrame, folder: str) -> DataFrame:
+    """Add `payload`, the `n_bytes` at `byte_offset` of each `file_path`, and the `file_size`.
+
+    Paths are relative to a folder on any file system that Arrow can open, and numbers are not
+    negative. A payload is cut at the end of its file. If the file does not exist or may not be
+    read, `problem` says `no_file` or `denied`. Any other failure fails the task, so that Spark
+    tries it again.
+    """
+    spark = requests.sparkSession
+    position = ["file_path", "byte_offset"]
+    spread = requests.repartition(shuffle_partitions(spark), *requests.columns)
+    return spread.sortWithinPartitions(*position).mapInArrow(
+        partial(_read_batches, _uri(spark, folder)), StructType([*requests.schema, *_ANSWER_FIELDS])
+    )
 
-def read_file_ranges(requests: DataFrame) -> DataFrame:
-    """Add `content`: the `n_bytes` at `byte_offset` of each `file_path`, cut at the file's end.
 
-    Paths are absolute or carry a scheme that Arrow can open, and numbers are not negative. If a
-    file does not exist or may not be read, `content` is null and `problem` says `no_file` or
-    `denied`. Any other failure fails the task, so that Spark tries it again.
+def read_as_blocks(
+    spark: SparkSession, path: str, offset: int = 0, length: int | None = None
+) -> DataFrame:
+    """A file, or all files under a folder, as blocks: `file_path`, `byte_offset` and `payload`.
+
+    Only the given range is read, and a long one by many tasks. Every file has at least one block,
+    which may be empty. As in all of Spark, names that start with `.` or `_` are skipped.
     """
-    added = [StructField("content", BinaryType()), StructField("problem", StringType())]
-    by_file = requests.sortWithinPartitions("file_path", "byte_offset")
-    return by_file.mapInArrow(_read_batches, StructType([*requests.schema, *added]))
+    folder, files = _list_files(spark, path)
+    sized = read_ranges(files.withColumns({"byte_offset": F.lit(0), "n_bytes": F.lit(0)}), folder)
+    start = F.lit(offset).cast("bigint")
+    range_end = F.lit(None if length is None else offset + length)
+    end = F.greatest(start, F.least(F.zeroifnull("file_size"), range_end))
+    starts = F.sequence(start, F.greatest(start, end - 1), F.lit(BYTES_PER_BLOCK))
+    n_bytes = F.least(end - F.col("byte_offset"), F.lit(BYTES_PER_BLOCK)).alias("n_bytes")
+    wanted = sized.withColumn("byte_offset", F.explode(starts))
+    blocks = read_ranges(wanted.select("file_path", "byte_offset", n_bytes), folder)
+    failure = F.raise_error(F.format_string("cannot read %s: %s", "file_path", "problem"))
+    payload = F.coalesce("payload", failure)
+    return blocks.select("file_path", "byte_offset", payload.alias("payload"))
+
+
+def _uri(spark: SparkSession, path: str) -> str:
+    return quote(qualified(spark, path), safe=":/@")
+
+
+def _list_files(spark: SparkSession, path: str) -> tuple[str, DataFrame]:
+    """The folder that holds the files at a path, and each `file_path` within it."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    files = [unquote(urlsplit(uri).path) for uri in listing.inputFiles()]
+    folder, root = qualified(spark, path), unquote(urlsplit(_uri(spark, path)).path)
+    if files == [root]:
+        folder, root = folder.rpartition("/")[0], root.rpartition("/")[0]
+    names = pa.array([file.removeprefix(f"{root}/") for file in files], pa.string())
+    return folder, spark.createDataFrame(pa.table({"file_path": names}))
 
 
-def _open(path: str) -> tuple[pa.NativeFile | None, str | None]:
+def _open(file_system: fs.FileSystem, path: str) -> tuple[pa.NativeFile | None, str | None]:
     try:
-        if path.startswith("/"):
-            file_system, inner_path = fs.LocalFileSystem(), path
-        else:
-            file_system, inner_path = fs.FileSystem.from_uri(quote(path, safe=":/@"))
-        if file_system.get_file_info(inner_path).type != fs.FileType.File:
-            return None, "no_file"
-        return file_system.open_input_file(inner_path), None
+        if file_system.get_file_info(path).type == fs.FileType.File:
+            return file_system.open_input_file(path), None
     except PermissionError:
         return None, "denied"
     except pa.ArrowInvalid:
-        return None, "no_file"
+        pass
     except OSError as error:
         if error.errno != errno.ENAMETOOLONG:
             raise
-        return None, "no_file"
+    return None, "no_file"
 
 
-def _answers(batch: pa.RecordBatch) -> Iterator[tuple[bytes | None, str | None]]:
+def _answers(folder_uri: str, batch: pa.RecordBatch) -> Iterator[dict]:
+    file_system, folder = fs.FileSystem.from_uri(folder_uri)
     asked = zip(*(batch[name].to_pylist() for name in ("file_path", "byte_offset", "n_bytes")))
-    for path, ranges in groupby(asked, key=lambda request: request[0]):
-        file, problem = _open(path)
+    for name, ranges in groupby(asked, key=lambda request: request[0]):
+        file, problem = _open(file_system, f"{folder}/{name}")
         if file is None:
-            yield from ((None, problem) for _ in ranges)
+            yield from ({"problem": problem} for _ in ranges)
             continue
         with file:
             size = file.size()
             for _, offset, n_bytes in ranges:
                 n_present = min(n_bytes, size - offset)
-                yield file.read_at(n_present, offset) if n_present > 0 else b"", None
+                payload = file.read_at(n_present, offset) if n_present > 0 else b""
+                yield {"payload": payload, "file_size": size}
 
 
-def _read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_batches(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Answer batches of requests, handing the answers on before they grow large."""
     for batch in batches:
-        contents, problems, n_held = [], [], 0
-        for n_done, (content, problem) in enumerate(_answers(batch), 1):
-            contents.append(content)
-            problems.append(problem)
-            n_held += len(content or b"")
-            if n_held >= BYTES_PER_BATCH or n_done == batch.num_rows:
-                done = batch.slice(n_done - len(contents), len(contents))
-                done = done.append_column("content", pa.array(contents, pa.binary()))
-                yield done.append_column("problem", pa.array(problems, pa.string()))
-                contents, problems, n_held = [], [], 0
+        held, n_bytes_held = [], 0
+        for n_done, answer in enumerate(_answers(folder_uri, batch), 1):
+            held.append(answer)
+            n_bytes_held += len(answer.get("payload", b""))
+            if n_bytes_held >= BYTES_PER_BATCH or n_done == batch.num_rows:
+                answered = batch.slice(n_done - len(held), len(held))
+                columns = answered.columns + pa.array(held, _ANSWER).flatten()
+                yield pa.record_batch(columns, batch.schema.names + _ANSWER.names)
+                held, n_bytes_held = [], 0

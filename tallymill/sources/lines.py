@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.fields import parse_as
+from tallymill.functions.fields import parse_as, parse_strictly
 from tallymill.functions.text import whitespace_tokens
 
 _REGEX_SYMBOLS = r".$|()[]{}^?*+\\"
@@ -32,19 +32,25 @@ def field(position: int, data_type: str = "string") -> Column:
 
 
 def parse_delimited(
-    lines: DataFrame, schema: Mapping[str, str], separator: str, keep: Sequence[str] = ()
+    lines: DataFrame,
+    schema: Mapping[str, str],
+    separator: str = "\t",
+    header: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
-    """Typed columns for the leading fields, as `schema` names them.
+    """Typed columns for the leading fields, as `schema` names them; further fields are dropped.
 
-    Empty, missing and malformed fields become null, and further fields are dropped.
+    Empty and missing fields become null. So do malformed ones, unless `strict` makes them fail
+    the job. Lines whose first field is `header` are skipped.
     """
-
-    def column(position: int, data_type: str) -> Column:
-        value = field(position, data_type)
-        return F.when(value != "", value) if data_type == "string" else value
-
-    columns = [column(i, data_type).alias(name) for i, (name, data_type) in enumerate(schema.items())]
-    return split_fields(lines, separator, len(schema)).select(*columns, *keep)
+    parse = parse_strictly if strict else parse_as
+    columns = []
+    for position, (name, data_type) in enumerate(schema.items()):
+        text = field(position)
+        value = F.when(text != "", text) if data_type == "string" else parse(text, data_type)
+        columns.append(value.alias(name))
+    rows = split_fields(lines, separator, len(schema))
+    return (rows if header is None else rows.where(field(0) != header)).select(*columns)
 
 
 def parse_key_value(lines: DataFrame, separator: str = "\t", keep: Sequence[str] = ()) -> DataFrame:

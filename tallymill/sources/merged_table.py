@@ -5,13 +5,13 @@ folders and the deliveries they hold. An update that stops before that leaves th
 in force and can simply be rerun. One writer at a time is assumed.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.sources.files import OwnFolder, last_match, read_json, write_json
+from tallymill.sources.files import OwnFolder, last_match, qualified, read_json, write_json
 
 Fold = Callable[[DataFrame], DataFrame]
 
@@ -59,6 +59,11 @@ class MergedTable:
         """Whether the delivery has been applied."""
         return self._version().last_batch_by_source.get(delivery.source, -1) >= delivery.batch
 
+    def pending(self, paths: Iterable[str]) -> Iterator[Delivery]:
+        """A delivery for each input path that has not been applied, named by its absolute path."""
+        deliveries = (Delivery(qualified(self.spark, path)) for path in paths)
+        return (delivery for delivery in deliveries if not self.holds(delivery))
+
     def merge(self, changes: DataFrame, delivery: Delivery) -> None:
         """Apply already folded `changes`, unless the delivery has been applied before.
 

@@ -13,7 +13,7 @@ N_DELIVERIES = 3
 def _deal(spark: SparkSession, dataset: Dataset, path: str, together: str | None) -> str:
     rows = dataset.read(spark, path)
     ticket = F.monotonically_increasing_id() if together is None else F.xxhash64(together)
-    folder = scratch_path(spark, f"{dataset.name}-deliveries")
+    folder = dataset.path(scratch_path(spark, "deliveries"))
     dealt = rows.withColumn("delivery", F.pmod(ticket, F.lit(N_DELIVERIES)))
     dealt.write.partitionBy("delivery").parquet(folder)
     return folder
@@ -41,5 +41,5 @@ def as_feed(spark: SparkSession, dataset: Dataset, data_dir: str) -> tuple[str,
     if n_files < N_DELIVERIES:
         copy = _deal(spark, dataset, folder, together=None)
         n_files = len(spark.read.schema(dataset.schema).parquet(copy).inputFiles())
-        folder = f"{copy}/*/*.parquet"
+        folder = f"{copy}/*/*.parquet" if n_files else copy
     return folder, max(1, n_files // N_DELIVERIES)

@@ -12,9 +12,12 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.session import settings
 from tallymill.sources.files import OwnFolder
 from tallymill.sources.sinks import write_table
 
+_SCOPE_SETTING = "tallymill.scratch.scope"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that `spark.checkpoint.dir` names, made ready for checkpoints.
@@ -33,9 +36,28 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+def _new_folder(spark: SparkSession, label: str) -> OwnFolder:
+    return OwnFolder(spark, spark.conf.get(_SCOPE_SETTING, None) or shared_folder(spark), label)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that are made inside a `with` block when it ends.
+
+    Results read those tables lazily, so use them up within the block. Outside any such block,
+    scratch tables stay in the shared folder.
+    """
+    folder = _new_folder(spark, "run")
+    try:
+        with settings(spark, {_SCOPE_SETTING: folder.path}):
+            yield
+    finally:
+        folder.remove()
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing uses yet."""
-    return OwnFolder(spark, shared_folder(spark), label).path
+    return _new_folder(spark, label).path
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -49,7 +71,7 @@ def temporary(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
 
     A streaming batch belongs to a session without adaptive execution; this brings it back.
     """
-    folder = OwnFolder(spark, shared_folder(spark), "batch")
+    folder = _new_folder(spark, "batch")
     try:
         rows.write.parquet(folder.path)
         yield spark.read.schema(rows.schema).parquet(folder.path)
@@ -85,8 +107,7 @@ class LoopState:
 
         The previous state is removed, so plans that read it must not run again.
         """
-        spark = rows.sparkSession
-        folder = OwnFolder(spark, shared_folder(spark), self._label)
+        folder = _new_folder(rows.sparkSession, self._label)
         saved = _write_measured(rows, folder.path, measure)
         if self._folder is not None:
             self._folder.remove()

@@ -59,7 +59,8 @@ def stream_word_counts(
     spark: SparkSession, text_dir: str, state_dir: str, *, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Keep a stored table of every word's running total."""
-    return text.running_totals(CORPUS_LINES.read_stream(spark, text_dir, files_per_batch), state_dir)
+    lines = CORPUS_LINES.read_stream(spark, text_dir, files_per_batch)
+    return text.running_totals(lines, state_dir)
 
 
 def stream_heavy_bigrams(
@@ -108,8 +109,8 @@ def stream_trace_ingest(
     spark: SparkSession, trace_table: str, state_dir: str, *, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Store each captured line once, by hour, and quarantine the bad ones."""
-    stored = traffic.ingest(PACKET_TRACE.read_stream(spark, trace_table, files_per_batch), state_dir)
-    return count_by(stored, "hour_of_day", "status", name="n_lines")
+    packets = PACKET_TRACE.read_stream(spark, trace_table, files_per_batch)
+    return count_by(traffic.ingest(packets, state_dir), "hour_of_day", "status", name="n_lines")
 
 
 def stream_fanout_alerts(
@@ -160,7 +161,11 @@ def stream_triangle_counts(
 
 
 def stream_file_checksums(
-    spark: SparkSession, blocks_table: str, state_dir: str, *, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    blocks_table: str,
+    state_dir: str,
+    *,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep a stored manifest of running checksums while blocks arrive in any order."""
     blocks = FILE_BLOCKS.read_stream(spark, blocks_table, files_per_batch)

@@ -39,8 +39,9 @@ def run_to_end(spark: SparkSession, *writers: DataStreamWriter) -> None:
 
 def appender(stream: DataFrame, state_dir: str, name: str) -> DataStreamWriter:
     """A writer that appends each row exactly once to the Parquet table `name` in `state_dir`."""
-    locations = {"path": f"{state_dir}/{name}", "checkpointLocation": f"{state_dir}/checkpoint/{name}"}
-    return stream.writeStream.format("parquet").options(**locations)
+    return stream.writeStream.format("parquet").options(
+        path=f"{state_dir}/{name}", checkpointLocation=f"{state_dir}/checkpoint/{name}"
+    )
 
 
 def apply_batches(
@@ -78,7 +79,7 @@ def fix_parameters(spark: SparkSession, state_dir: str, **parameters: Any) -> No
     """Record the parameters that shape a job's state, and refuse to resume with others."""
     original = recorded(spark, state_dir, "parameters", lambda: parameters)
     if original != parameters:
-        raise ValueError(f"{state_dir} was built with {original}; it cannot go on with {parameters}")
+        raise ValueError(f"{state_dir} began with {original} and cannot go on with {parameters}")
 
 
 class LatestRows:

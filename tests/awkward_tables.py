@@ -10,27 +10,27 @@ from tests.support import write_parquet
 
 WORDS = [
     *"a b c the The end. (open 'quoted' snake_case -- x1 42 été naïve 漢字 😀 _ ...x a.b".split(),
-    "no break",
+    "no\u00a0break",
     "form\ffeed",
     "vertical\v(tab",
     "next\u0085line",
-    "Kelvin",
+    "\u212aelvin",
 ]
 HOSTS = ["10.0.0.1", "10.0.0.2", "10.0.1.1", "010.0.0.1", "1000.0.0.1", "fe80::1", "gateway", "é.x"]
-ODD_ADDRESSES = [None, "nodot", "nodot:", ".80", "host.", ":", "a.b.80::", "a.80: ", "a.٣"]
+ODD_ADDRESSES = [None, "nodot", "nodot:", ".80", "host.", ":", "a.b.80::", "a.80:\u2028", "a.٣"]
 ODD_TIMES = [None, "24:00:00.000000", "1:00:00.000000", "10:60:00.000000", "10:00:00.000000\u0085"]
 PROTOCOLS = ["tcp"] * 12 + ["UDP,", "UDP", "ICMP", "TCP", None]
 DETAILS = ["0", "1460", "007", "999999999", "1000000000", "-1", "length", None]
 IDS = [*map(str, range(60)), "007", "x9", "99999999999999999999", None]
 VERDICTS = ["Blocked"] * 4 + ["Allowed"] * 6 + ["blocked", "Blocked\t", None]
-INTEGERS = ["0", "7", " 7 ", "+7", "-7", "007", "3000000000", "9223372036854775808", "7 "]
+INTEGERS = ["0", "7", " 7 ", "+7", "-7", "007", "3000000000", "9223372036854775808", "7\u00a0"]
 NON_INTEGERS = ["", " ", "N/A", "3.2k", "1.5", "1.", ".5", "1e3", "1e999", "NaN", "1d", "0x10", "٣"]
-VERTICES = ["1", "2", "3", "9", "10", "07", "7", "a,b", "é", "￿", "😀", "x", "y", "z"]
+VERTICES = ["1", "2", "3", "9", "10", "07", "7", "a,b", "é", "\uffff", "😀", "x", "y", "z"]
 FILES = ["a.bin", "A.bin", "with space/é.bin", "c.bin"]
 
 
 def _time(rng):
-    """Times on a coarse grid, a microsecond apart at most, so that gaps hit their limits exactly."""
+    """Times on a coarse grid, or a microsecond off it, so that gaps hit their limits exactly."""
     if rng.random() < 0.05:
         return rng.choice(ODD_TIMES)
     minutes = rng.choice([0, 1, 2, 5, 6, 10, 29, 30, 31, 60, 61, 66, 1434, 1439])
@@ -49,7 +49,8 @@ def _traffic(rng):
 
 
 def _packets(rng):
-    lines = [(_time(rng), rng.choice(["IP", "IP6", "ARP,", None]), *_traffic(rng)) for _ in range(700)]
+    kinds = ["IP", "IP6", "ARP,", None]
+    lines = [(_time(rng), rng.choice(kinds), *_traffic(rng)) for _ in range(700)]
     for n in range(25):
         lines.append(("01:00:30.000000", "IP", "scanner.1", ">", f"target.{n}:", "tcp", "0"))
         for sweeper in ("s1", "s2", "s3")[: 1 + n // 4]:
@@ -74,13 +75,14 @@ def _corpus(rng):
 
 
 def _documents(rng):
-    texts = ["".join(_prose(rng) + rng.choice(["\n", "\r", "\r\n"]) for _ in range(9)) for _ in range(20)]
+    line_ends = ["\n", "\r", "\r\n"]
+    texts = ["".join(_prose(rng) + rng.choice(line_ends) for _ in range(9)) for _ in range(20)]
     rows = [(text, rng.choice(["en", "EN", None])) for text in texts]
     return [*rows, (None, "en"), (None, "silent"), ("...", "wordless")]
 
 
 def _records(rng):
-    keys = ["", "A", "D", "D ", "I", "J", "bad", *(start * 15 for start in "0ADHIJz é￿😀")]
+    keys = ["", "A", "D", "D ", "I", "J", "bad", *(start * 15 for start in "0ADHIJz é\uffff😀")]
     values = ["v" * 40, "a;b\t" * 10, '"' * 40, "😀" * 40, "😀" * 20, "short", ""]
     lines = [f"{rng.choice(keys)}\t{rng.choice(values)}" for _ in range(200)]
     return [*lines, "", "k" * 15, "no tab"]
@@ -112,7 +114,7 @@ def _citations(rng):
         tokens = rng.choices(VERTICES, k=rng.choice([0, 1, 2, 2, 2, 2, 3]))
         return rng.choice(["", " "]) + rng.choice([" ", "\t", "\v", " \f "]).join(tokens)
 
-    return [line() for _ in range(90)] + ["lonely lonely", "no edge"]
+    return [line() for _ in range(90)] + ["lonely lonely", "no\u00a0edge"]
 
 
 def _blocks(rng):
@@ -144,7 +146,8 @@ def write_tables(folder, seed=0, empty=False):
     rng = random.Random(seed)
     blocks = _blocks(rng)
     connections = [(_time(rng), rng.choice(IDS), *_traffic(rng)) for _ in range(400)]
-    decisions = [(n, rng.choice(IDS), rng.choice(VERDICTS)) for n in rng.sample(range(-50, 500), 110)]
+    line_ids = rng.sample(range(-50, 500), 110)
+    decisions = [(line_id, rng.choice(IDS), rng.choice(VERDICTS)) for line_id in line_ids]
     tables = [
         (datasets.PACKET_TRACE, _packets(rng)),
         (datasets.CONN_TRACE, connections + connections[:20]),

@@ -2,6 +2,8 @@ import math
 import random
 from bisect import bisect_left, bisect_right
 
+import pytest
+
 from tallymill.plans.census import jobs, tracts
 from tests.support import assert_rows, frame, read_text, write_text
 
@@ -15,6 +17,8 @@ def test_top_land_area_counts_a_header_as_a_state_without_land(spark, tmp_path):
     path = write_text(tmp_path / "in", [tract(*area) for area in areas])
     jobs.top_land_area(spark, path, f"{tmp_path}/out")
     assert read_text(tmp_path / "out") == ["AA\t3000000005", "BB\t7", "CC\t7", "USPS\t"]
+    jobs.top_land_area(spark, path, f"{tmp_path}/states", skip_header=True)
+    assert read_text(tmp_path / "states") == read_text(tmp_path / "out")[:-1]
 
 
 def test_a_bad_field_does_not_affect_the_others(spark, tmp_path):
@@ -24,6 +28,14 @@ def test_a_bad_field_does_not_affect_the_others(spark, tmp_path):
     assert_rows(spark.read.parquet(f"{tmp_path}/table"), expected)
 
 
+def test_a_strict_load_accepts_headers_and_gaps_but_no_bad_field(spark, tmp_path):
+    path = write_text(tmp_path / "good", [tract("USPS", "ALAND"), tract("AA", "")])
+    assert jobs.load_tracts(spark, path, f"{tmp_path}/table", strict=True).count() == 1
+    path = write_text(tmp_path / "bad", [tract("AA", "1,234")])
+    with pytest.raises(Exception, match="not a valid bigint: 1,234"):
+        jobs.load_tracts(spark, path, f"{tmp_path}/other", strict=True)
+
+
 def test_quantiles_are_areas_of_the_state_within_half_a_percent_of_their_rank(spark):
     rng = random.Random(0)
     areas = {
@@ -36,7 +48,8 @@ def test_quantiles_are_areas_of_the_state_within_half_a_percent_of_their_rank(sp
     rows = tracts.land_quantiles(frame(spark, lines, "line string")).collect()
     assert {row.usps: row.n_tracts for row in rows} == {state: len(areas[state]) for state in areas}
     for row in rows:
+        ranked = areas[row.usps]
         for name, rank in tracts.QUANTILES.items():
-            assert row[name] in areas[row.usps]
-            assert bisect_right(areas[row.usps], row[name]) >= math.floor((rank - 0.005) * row.n_tracts)
-            assert bisect_left(areas[row.usps], row[name]) <= math.ceil((rank + 0.005) * row.n_tracts)
+            assert row[name] in ranked
+            assert bisect_right(ranked, row[name]) >= math.floor((rank - 0.005) * len(ranked))
+            assert bisect_left(ranked, row[name]) <= math.ceil((rank + 0.005) * len(ranked))

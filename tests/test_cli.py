@@ -9,7 +9,7 @@ pytestmark = pytest.mark.usefixtures("spark")
 
 def test_a_job_runs_with_its_options_and_refuses_to_overwrite(tmp_path, capsys):
     text = write_text(tmp_path / "text", ["a b a b c"])
-    command = ["top_bigrams", text, f"{tmp_path}/counts", f"{tmp_path}/top", "--k", "1", "--show", "5"]
+    command = ["top_bigrams", text, f"{tmp_path}/counts", f"{tmp_path}/top", "--k=1", "--show=5"]
     assert main(command) == 0
     assert read_text(tmp_path / "top") == ["a b\t2"]
     assert "a b" in capsys.readouterr().out
@@ -23,6 +23,15 @@ def test_a_job_takes_several_inputs(tmp_path):
     assert read_text(tmp_path / "out") == ["a b\t2"]
 
 
+def test_options_can_be_flags_and_lists(tmp_path):
+    lines = [f"{letter * 15}\t{'v' * 40}" for letter in "AIZ"]
+    records = write_text(tmp_path / "in", [*lines, "B" * 15])
+    options = "--strict --drop-range I J --boundaries M".split()
+    assert main(["sort_records", records, f"{tmp_path}/out", *options]) == 0
+    assert read_text(tmp_path / "out" / "bucket=0") == [lines[0]]
+    assert read_text(tmp_path / "out" / "bucket=1") == [lines[2]]
+
+
 def test_a_missing_input_is_a_failure(tmp_path):
     assert main(["sort_records", f"{tmp_path}/missing", f"{tmp_path}/out"]) == 1
 
@@ -32,12 +41,10 @@ def test_a_query_is_written_as_a_table(spark, tmp_path, data_dir):
     assert spark.read.parquet(f"{tmp_path}/out").count() == 10
 
 
-@pytest.mark.parametrize(
-    "command", [[], ["word_count", "in"], ["word_count", "in", "out", "extra"], ["query", "x", "a", "b"]]
-)
+@pytest.mark.parametrize("command", ["", "word_count in", "word_count in out more", "query x a b"])
 def test_wrong_arguments_exit_with_status_two(command):
     with pytest.raises(SystemExit, match="2"):
-        main(command)
+        main(command.split())
 
 
 @pytest.mark.parametrize("name", [*catalog.jobs(), "query"])

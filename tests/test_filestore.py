@@ -1,11 +1,10 @@
 import random
 from functools import reduce
 from operator import xor
-from pathlib import Path
 
 import pytest
 
-from tallymill.plans.filestore import checksums, jobs
+from tallymill.plans.filestore import checksums, jobs, queries
 from tallymill.sources.datasets import BYTE_RANGES, FILE_BLOCKS
 from tests.support import assert_rows, frame, tuples, write_parquet
 
@@ -40,9 +39,15 @@ def store(spark, request, tmp_path):
 
 
 def test_range_checksums(spark, tmp_path, store):
-    rows = tuples(jobs.xor_checksum(spark, store, f"{tmp_path}/out"))
-    expected = {"plain.bin": 15, "é 100%.bin": -127, "short.bin": 0, "empty.bin": 0}
-    assert {Path(path).name: checksum for path, checksum in rows} == expected
+    expected = {"plain.bin": 15, "sub dir/é 100%.bin": -127, "short.bin": 0, "empty.bin": 0}
+    assert_rows(jobs.xor_checksum(spark, store, f"{tmp_path}/out"), expected.items())
+
+
+def test_pair_values(spark, tmp_path, store):
+    pairs = jobs.pair_xors(spark, store, f"{tmp_path}/out")
+    assert pairs.count() == 2 * 500
+    expected = [("plain.bin", 0, 3), ("plain.bin", 499, 12), ("sub dir/é 100%.bin", 0, -127)]
+    assert_rows(pairs.where("pair_xor != 0"), expected)
 
 
 def test_bad_requests_do_not_fail_the_others(spark, tmp_path, store):
@@ -70,18 +75,44 @@ def test_bad_requests_do_not_fail_the_others(spark, tmp_path, store):
 def test_a_request_cannot_leave_the_store(spark, tmp_path):
     (tmp_path / "store").mkdir()
     (tmp_path / "outside.bin").write_bytes(b"x")
-    requests = write_parquet(tmp_path / "r.parquet", [(1, "../outside.bin", 0, 1)], BYTE_RANGES.schema)
+    rows = [(1, "../outside.bin", 0, 1)]
+    requests = write_parquet(tmp_path / "requests.parquet", rows, BYTE_RANGES.schema)
     answers = jobs.read_byte_ranges(spark, requests, f"{tmp_path}/store", f"{tmp_path}/out")
     assert_rows(answers, [(1, "invalid", None)])
 
 
 def test_a_long_range_is_read_in_pieces(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(checksums, "BYTES_PER_READ", 64)
+    monkeypatch.setattr("tallymill.sources.binary_files.BYTES_PER_BLOCK", 64)
     monkeypatch.setattr("tallymill.sources.binary_files.BYTES_PER_BATCH", 100)
     content = random.Random(0).randbytes(5000)
     (tmp_path / "file.bin").write_bytes(content)
-    result = jobs.xor_checksum(spark, f"{tmp_path}/file.bin", f"{tmp_path}/out", offset=7, length=4001)
-    assert result.first().checksum == signed_xor(content[7:4008])
+    paths = f"{tmp_path}/file.bin", f"{tmp_path}/out"
+    result = jobs.xor_checksum(spark, *paths, offset=7, length=4001)
+    assert_rows(result, [("file.bin", signed_xor(content[7:4008]))])
+
+
+def test_checksums_of_the_files_that_hold_the_tables(spark, data_root):
+    folder = data_root / "sf0.001"
+    contents = {path.name: path.read_bytes() for path in folder.iterdir()}
+    expected = [(name, len(content), signed_xor(content)) for name, content in contents.items()]
+    assert_rows(queries.table_file_checksums(spark, str(folder)), expected)
+
+
+def test_real_files_are_compared_with_a_table_of_blocks(spark, tmp_path):
+    blocks = [("same", 2, b"ab"), ("flipped", 0, b"\x01"), ("lost", 0, b"x"), ("empty", 0, b"")]
+    store = write_parquet(tmp_path / "store.parquet", blocks, FILE_BLOCKS.schema)
+    mirror = tmp_path / "my mirror #1"
+    mirror.mkdir()
+    for name, content in {"same": b"\0\0ab", "flipped": b"\x03", "empty": b"", "new": b""}.items():
+        (mirror / name).write_bytes(content)
+    compared = jobs.verify_mirror(spark, store, str(mirror), f"{tmp_path}/out")
+    assert dict(tuples(compared.select("file_path", "status"))) == {
+        "same": "same",
+        "empty": "same",
+        "flipped": "checksum_differs",
+        "lost": "missing",
+        "new": "extra",
+    }
 
 
 def test_pairs_of_an_odd_range_span_blocks_holes_and_pages(spark):

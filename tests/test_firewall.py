@@ -77,15 +77,16 @@ def test_an_exported_trace_reads_back_as_the_same_rows(spark, tmp_path, data_dir
     jobs.export_trace_lines(spark, CONN_TRACE.path(data_dir), f"{tmp_path}/out")
     original = tuples(CONN_TRACE.load(spark, data_dir))
     assert_rows(CONN_TRACE.read(spark, f"{tmp_path}/out/space"), original)
-    assert [len(read_text(tmp_path / "out" / name)) for name in ("tab", "tuple")] == [len(original)] * 2
+    for style in ("tab", "tuple"):
+        assert len(read_text(tmp_path / "out" / style)) == len(original)
 
 
 def test_a_late_or_repeated_delivery_does_not_replace_a_newer_verdict(spark, tmp_path):
-    schema = FIREWALL_DECISIONS.schema
-    new = write_parquet(tmp_path / "new.parquet", [(5, "7", "Allowed"), (6, "7", None)], schema)
-    old = write_parquet(tmp_path / "old.parquet", [(1, "7", "Blocked"), (2, "07", "Blocked")], schema)
+    rows = [(1, "7", "Blocked"), (2, "07", "Blocked"), (5, "7", "Allowed"), (6, "7", None)]
+    old = write_parquet(tmp_path / "old.parquet", rows[:2], FIREWALL_DECISIONS.schema)
+    new = write_parquet(tmp_path / "new.parquet", rows[2:], FIREWALL_DECISIONS.schema)
     jobs.upsert_latest_verdicts(spark, [new], f"{tmp_path}/table")
-    table = jobs.upsert_latest_verdicts(spark, [old, new], f"{tmp_path}/table")
+    table = jobs.upsert_latest_verdicts(spark, [old, f"file:{new}"], f"{tmp_path}/table")
     assert_rows(table, [("7", "Allowed", 5, 2), ("07", "Blocked", 2, 1)])
 
 

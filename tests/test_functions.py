@@ -28,7 +28,7 @@ def evaluate(spark, expression, values, schema="x string"):
         ("un été chaud", "un|été|chaud", "un|t|chaud", "un t|t chaud", "t chaud"),
         (" a b ", "|a|b", "a|b", "a b", "a b"),
         ("a\v(b", "a|(b", "a|b", "a b", "a b"),
-        ("a b", "a b", "a|b", "a b", "a b"),
+        ("a\u00a0b", "a\u00a0b", "a|b", "a b", "a b"),
         ("one", "one", "one", "", ""),
         ("  ", "", "", "", ""),
     ],
@@ -67,14 +67,16 @@ def test_host_rules_and_port(spark, address, protocol, expected):
         addresses.host_by_suffix(x),
         addresses.port_of(x),
     )
-    assert evaluate(spark, results, [(address, protocol)], "x string, protocol string") == [expected]
+    schema = "x string, protocol string"
+    assert evaluate(spark, results, [(address, protocol)], schema) == [expected]
 
 
 @few_examples
 @given(st.lists(st.times(), min_size=1, max_size=40))
 def test_times_survive_the_way_to_microseconds_and_back(spark, times):
     texts = [time.isoformat("microseconds") for time in times] + ["23:59:59.999999"]
-    back = F.when(clock.is_time_of_day(F.col("x")), clock.format_micros(clock.micros_of(F.col("x"))))
+    x = F.col("x")
+    back = F.when(clock.is_time_of_day(x), clock.format_micros(clock.micros_of(x)))
     assert evaluate(spark, back, texts) == texts
 
 

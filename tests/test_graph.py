@@ -18,7 +18,7 @@ def mixed_edges():
     rng = random.Random(1)
     edges = [(str(rng.randrange(40)), str(rng.randrange(40))) for _ in range(70)]
     edges += [(str(n), "hub") for n in range(0, 40, 2)] + [("hub", f"leaf{n}") for n in range(25)]
-    edges += combinations(["07", "7", "10", "9", "é", "￿", "😀"], 2)
+    edges += combinations(["07", "7", "10", "9", "é", "\uffff", "😀"], 2)
     for ring in "pq":
         edges += [(f"{ring}{n}", f"{ring}{(n + 1) % 5}") for n in range(5)]
     edges += [(f"c{n + 1}", f"c{n}") for n in range(5)] + [("c0", "hub"), ("p0", "q0")]
@@ -132,7 +132,7 @@ def test_truss_follows_a_cascade_of_weak_edges(spark, edges):
     edges = [*edges, *strip, ("s0", "7"), ("s0", "9"), ("s1", "9")]
     neighbors = neighbors_of(edges)
     while True:
-        support = {(a, b): len(neighbors[a] & neighbors[b]) for a in neighbors for b in neighbors[a]}
+        support = {(a, b): len(near & neighbors[b]) for a, near in neighbors.items() for b in near}
         if min(support.values()) >= 2:
             break
         neighbors = neighbors_of([edge for edge, n in support.items() if n >= 2])
@@ -200,7 +200,7 @@ def test_the_triangle_count_of_a_complete_graph(spark, tmp_path, n_vertices, exp
 def test_the_link_model_finds_edges_held_out_of_dense_families(spark, tmp_path):
     families = [[f"f{family}_{n}" for n in range(8)] for family in range(12)]
     held_out = {(family[0], family[1]) for family in families}
-    edges = [pair for family in families for pair in combinations(family, 2) if pair not in held_out]
+    edges = sorted({pair for family in families for pair in combinations(family, 2)} - held_out)
     # These share three neighbours with each other as well, but are never linked.
     edges += [(f"reader{n}", f"classic{k}") for n in range(25) for k in range(3)]
     path = write_text(tmp_path / "edges", [" ".join(edge) for edge in edges])

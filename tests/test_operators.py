@@ -28,13 +28,15 @@ def test_rankings_put_null_measures_last_and_break_ties_by_key_null_first(spark)
 
 
 def test_arg_max_copes_with_ties_nulls_and_the_least_integer(spark):
-    rows = [(1, "b", 5), (1, "a", 5), (2, "a", None), (2, "b", -(2**63)), (3, "b", None), (3, "a", None)]
+    rows = [(1, "b", 5), (1, "a", 5), (2, "a", None), (2, "b", -(2**63))]
+    rows += [(3, "b", None), (3, "a", None)]
     groups = frame(spark, rows, "id int, label string, value bigint").groupBy("id")
     assert_rows(groups.agg(arg_max(F.col("label"), F.col("value"))), [(1, "a"), (2, "b"), (3, "a")])
 
 
 def test_latest_by_key_keeps_the_whole_latest_row(spark):
-    updates = frame(spark, [("a", 9, 0), ("a", None, 1), ("b", 1, 0)], "key string, n int, batch int")
+    rows = [("a", 9, 0), ("a", None, 1), ("b", 1, 0)]
+    updates = frame(spark, rows, "key string, n int, batch int")
     assert_rows(latest_by_key(updates, ["key"], "batch"), [("a", None, 1), ("b", 1, 0)])
 
 
@@ -69,7 +71,8 @@ def test_sessions_merge_the_same_in_one_step_or_two(spark):
         return merge_spans(spans, ["key"], 10)
 
     assert_rows(sessions(times), expected)
-    assert_rows(merge_spans(sessions(times[:150]).union(sessions(times[150:])), ["key"], 10), expected)
+    in_two_lots = sessions(times[:150]).union(sessions(times[150:]))
+    assert_rows(merge_spans(in_two_lots, ["key"], 10), expected)
 
 
 def test_places_run_on_across_partitions_and_files(spark):

@@ -1,10 +1,10 @@
-"""Every query with an SQL statement gives the same columns, types and rows as DuckDB."""
+"""Queries give the same columns, types and rows as their SQL, and cope with empty tables."""
 
 import pytest
 
 from tallymill import catalog
 from tests.awkward_tables import write_tables
-from tests.support import assert_matches_sql, plan_of, sql_by_query
+from tests.support import assert_matches_sql, assert_rows, plan_of, sql_by_query
 
 STATEMENTS = sql_by_query()
 
@@ -14,6 +14,11 @@ def awkward_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(scope="module")
+def empty_dir(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), empty=True)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_query_matches_sql(spark, data_dir, name):
     result = catalog.queries()[name](spark, data_dir)
@@ -26,3 +31,9 @@ def test_query_matches_sql(spark, data_dir, name):
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_query_matches_sql_on_awkward_rows_with_salted_joins(spark, awkward_dir, name):
     assert_matches_sql(catalog.queries()[name](spark, awkward_dir), awkward_dir, STATEMENTS[name])
+
+
+@pytest.mark.parametrize("name", sorted(catalog.queries().keys() - {"table_file_checksums"}))
+def test_empty_tables_give_no_rows_or_one_row_of_zeros(spark, empty_dir, name):
+    totals = {"triangle_count": [(0,)], "approx_triangle_count": [(0, 0, 0, 0.0)]}
+    assert_rows(catalog.queries()[name](spark, empty_dir), totals.get(name, []))

@@ -3,7 +3,6 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from tallymill.operators import sorting
 from tallymill.plans.records import jobs, ordering
 from tallymill.plans.records.verification import VerificationError
 from tests.support import assert_rows, read_parquet_in_order, read_text, tuples, write_text
@@ -16,7 +15,7 @@ VALUE = "v" * 40
 def random_lines(n_lines, seed=0):
     """Well-formed records of which a third share one key."""
     rng = random.Random(seed)
-    keys = ["".join(rng.choices("09ADEIJaz é￿😀", k=15)) for _ in range(n_lines)]
+    keys = ["".join(rng.choices("09ADEIJaz é\uffff😀", k=15)) for _ in range(n_lines)]
     return [f"{'E' * 15 if n % 3 == 0 else key}\t{VALUE}" for n, key in enumerate(keys)]
 
 
@@ -29,7 +28,8 @@ def test_records_go_to_their_fixed_buckets_unchanged(spark, tmp_path):
         9: [f"{'I' * 15}\t{VALUE}", f"J\t{VALUE}", f"{'z' * 15}\t{VALUE}"],
     }
     lines = [line for lines in lines_by_bucket.values() for line in lines]
-    jobs.sort_records(spark, write_text(tmp_path / "in", ["bad\tbad", *lines[::-1]]), f"{tmp_path}/out")
+    path = write_text(tmp_path / "in", ["bad\tbad", *reversed(lines)])
+    jobs.sort_records(spark, path, f"{tmp_path}/out")
     assert read_text(tmp_path / "out") == lines
     for bucket, expected in lines_by_bucket.items():
         assert read_text(tmp_path / "out" / f"bucket={bucket}") == expected
@@ -51,8 +51,7 @@ def test_any_number_of_ranges_keeps_the_order(spark, tmp_path, n_ranges):
 
 
 @pytest.mark.parametrize("n_lines", [3, 17, 40_000])
-def test_balanced_buckets_hold_at_most_an_eighth_and_one_key(spark, tmp_path, monkeypatch, n_lines):
-    monkeypatch.setattr(sorting, "SAMPLE_KEYS_PER_RANGE", 1000)
+def test_balanced_buckets_hold_at_most_an_eighth_and_one_key(spark, tmp_path, n_lines):
     path = write_text(tmp_path / "in", random_lines(n_lines))
     buckets = defaultdict(Counter)
     for bucket, key, _ in tuples(jobs.sort_records_balanced(spark, path, f"{tmp_path}/out")):

@@ -33,7 +33,7 @@ def test_the_star_model_is_the_least_squares_fit_and_applies_to_new_rows(spark,
     design = np.column_stack([np.ones(len(counts)), np.log1p(counts[:, :4])])
     fitted = np.exp(design @ np.linalg.lstsq(design[10:], np.log1p(counts[10:, 4]))[0])
     stars = [None] * 10 + counts[10:, 4].tolist()
-    lines = [repo(n, "Go", "-1" if stars[n] is None else stars[n], counts[n, :4]) for n in range(60)]
+    lines = [repo(n, "Go", -1 if stars[n] is None else stars[n], counts[n, :4]) for n in range(60)]
     expected = [(str(n), stars[n], float(fitted[n])) for n in range(60)]
 
     unusable = ["", repo("x", "Go", 5, (1, "+1", 1, 1)), repo("y", "Go", 5, (1, 1, 1, "1" * 19))]
@@ -54,5 +54,6 @@ def test_the_star_model_is_the_least_squares_fit_and_applies_to_new_rows(spark,
 )
 def test_without_a_unique_fit_nothing_is_expected(spark, tmp_path, activities):
     lines = [repo(n, "Go", n, activity) for n, activity in enumerate(activities)]
-    result = jobs.fit_star_model(spark, write_text(tmp_path / "in", lines), f"{tmp_path}/model.json")
+    path = write_text(tmp_path / "in", lines)
+    result = jobs.fit_star_model(spark, path, f"{tmp_path}/model.json")
     assert [row[2] for row in tuples(result)] == [None] * len(lines)

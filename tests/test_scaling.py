@@ -99,4 +99,5 @@ def test_filters_and_column_choices_reach_the_scan(spark, data_dir):
 
 
 def test_a_line_is_cut_only_once_however_many_fields_are_filtered(spark, data_dir):
-    assert plan_of(catalog.queries()["top_repos_per_language"](spark, data_dir)).count("split(") == 1
+    plan = plan_of(catalog.queries()["top_repos_per_language"](spark, data_dir))
+    assert plan.count("split(") == 1

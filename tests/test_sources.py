@@ -74,6 +74,15 @@ def test_a_cluster_without_a_shared_folder_is_refused(master):
         workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_scratch_scope_removes_its_own_tables_and_no_others(spark):
+    outside = workspace.materialize(spark.range(3), "outside")
+    with workspace.scratch_scope(spark):
+        inside_file = workspace.materialize(outside, "inside").inputFiles()[0]
+        assert files.last_match(spark, inside_file)
+    assert files.last_match(spark, inside_file) is None
+    assert outside.count() == 3
+
+
 def test_a_loop_keeps_only_its_latest_state(spark):
     loop = workspace.LoopState("numbers")
     first, _ = loop.save(spark.range(3), F.count("*"))

@@ -100,9 +100,10 @@ def test_heavy_bigrams_meet_their_bounds_with_bounded_state(spark, tmp_path):
     files = [[f"x w{n}" for n in rng.choices(range(2000), popularity, k=3000)] for _ in range(3)]
     files[0] += ["only early"] * 600
     files[2] += ["only late"] * 600
+    folders = f"{tmp_path}/feed", f"{tmp_path}/state"
     for number, lines in enumerate(files):
         write_text(tmp_path / "feed" / f"{number}.txt", lines)
-        heavy = jobs.stream_heavy_bigrams(spark, f"{tmp_path}/feed", f"{tmp_path}/state", one_in=one_in)
+        heavy = jobs.stream_heavy_bigrams(spark, *folders, one_in=one_in)
         forget_last_commit(tmp_path / "state")
         n_stored = spark.read.parquet(*heavy.inputFiles()).count()
         assert n_stored <= 1 + text.COUNTERS_PER_HEAVY_TERM * one_in

@@ -82,7 +82,8 @@ def test_a_stored_next_word_model_continues_new_lines(spark, tmp_path):
         ("unknown", "unknown", None, None, None),
         ("", None, None, None, None),
     ]
-    assert_rows(jobs.suggest_next_words(spark, f"{tmp_path}/model", new, f"{tmp_path}/out"), expected)
+    suggested = jobs.suggest_next_words(spark, f"{tmp_path}/model", new, f"{tmp_path}/out")
+    assert_rows(suggested, expected)
 
 
 def test_vocabulary_estimates_are_within_five_percent(spark):
@@ -103,7 +104,8 @@ def test_vocabulary_estimates_are_within_five_percent(spark):
 
 def test_the_nearest_words_are_those_of_the_same_subject(spark, tmp_path, subject_books):
     neighbors = defaultdict(list)
-    for word, _, neighbor, _ in tuples(jobs.word_vectors(spark, subject_books, f"{tmp_path}/model")):
+    nearest = jobs.word_vectors(spark, subject_books, f"{tmp_path}/model")
+    for word, _, neighbor, _ in tuples(nearest):
         neighbors[word].append(neighbor[:3])
     for subject in SUBJECTS:
         assert [neighbors[f"{subject}{n}"] for n in range(12)] == [[subject] * 5] * 12
@@ -113,7 +115,8 @@ def test_the_nearest_words_are_those_of_the_same_subject(spark, tmp_path, subjec
 
 def test_the_main_topic_of_a_book_is_its_subject(spark, tmp_path, subject_books):
     mixtures = defaultdict(list)
-    for book, _, share, words in tuples(jobs.book_topics(spark, subject_books, f"{tmp_path}/model")):
+    shares = jobs.book_topics(spark, subject_books, f"{tmp_path}/model")
+    for book, _, share, words in tuples(shares):
         mixtures[book].append((share, words))
     assert [share for share, _ in mixtures.pop(99)] == [1 / 8] * 8
     assert len(mixtures) == 30

@@ -42,15 +42,16 @@ def test_stored_sketches_of_overlapping_captures_merge(spark, tmp_path):
 
 def test_exposure_follows_strictly_later_packets_and_takes_the_earliest_chain(spark):
     rows = [packet("origin", host, second) for host, second in [("a", 1), ("c", 9), ("x", 30)]]
-    rows += [packet("a", "b", 2), packet("b", "c", 3), packet("c", "d", 4), packet("d", "origin", 5)]
-    rows += [packet("a", "same_time", 1), packet("x", "too_early", 29)]
+    rows += [packet("a", "b", 2), packet("b", "c", 3), packet("c", "d", 4)]
+    rows += [packet("a", "same_time", 1), packet("x", "too_early", 29), packet("d", "origin", 5)]
     seconds = {"a": 1, "b": 2, "c": 3, "d": 4, "x": 30}
     expected = [(host, f"00:00:{second:02}.000000") for host, second in seconds.items()]
     assert_rows(contact_graph.exposure(frame(spark, rows, PACKET_TRACE.schema)), expected)
 
 
 def test_a_similarity_exactly_at_the_threshold_counts(spark):
-    reached = {"a": range(17), "b": range(3, 20), "c": range(4, 21), "few": range(9), "few2": range(9)}
+    reached = {"a": range(17), "b": range(3, 20), "c": range(4, 21)}
+    reached |= {"too_few": range(9), "too_few_as_well": range(9)}
     rows = [packet(source, host) for source, hosts in reached.items() for host in hosts]
     pairs = contact_graph.similar_source_pairs(frame(spark, rows, PACKET_TRACE.schema))
     assert_rows(pairs, [("a", "b", 14, 0.7), ("b", "c", 16, 16 / 18)])
@@ -71,7 +72,8 @@ def test_host_clusters_are_tight_and_the_stored_model_repeats_them(spark, tmp_pa
     assert (nearest == clusters).mean() >= 0.95
     by_packets = np.array_split(np.argsort(points[:, 0], kind="stable"), 5)
     assert spread(points, members) <= spread(points, by_packets)
-    assert_rows(jobs.assign_host_clusters(spark, f"{tmp_path}/model", trace, f"{tmp_path}/out"), rows)
+    assigned = jobs.assign_host_clusters(spark, f"{tmp_path}/model", trace, f"{tmp_path}/out")
+    assert_rows(assigned, rows)
 
 
 @pytest.mark.parametrize("sizes", [[5], [0, 1000, 1001, 1002, 999_999_999]])
