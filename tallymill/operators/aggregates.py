@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+N_LANES = 512
+
 
 def count_by(rows: DataFrame, *keys: str | Column, name: str = "n") -> DataFrame:
     """The number of rows per key. Null is a key like any other."""
@@ -31,3 +33,11 @@ def arg_max(label: Column, value: Column) -> Column:
     # The complement reverses the order of integers and, unlike negation, cannot overflow.
     ordering = F.struct(value.isNull(), F.bitwise_not(value), label.alias("label"))
     return F.min(ordering)["label"]
+
+
+def lane() -> Column:
+    """An extra grouping key, to merge the large sketches of a few groups in two steps.
+
+    Otherwise one task would merge a sketch from every task that read the input.
+    """
+    return F.pmod(F.spark_partition_id(), F.lit(N_LANES)).alias("lane")

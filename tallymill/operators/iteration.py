@@ -4,7 +4,9 @@ The arcs are shuffled once and cached. The state is checkpointed after every ste
 executor costs at most that step, and it keeps its partitioning, so only the messages ever move.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 from itertools import count
 from typing import Any
 
@@ -12,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallymill.operators.joins import Salt, hot_keys
-from tallymill.session import settings, shuffle_partitions
+from tallymill.session import partitions_for, settings, shuffling_into
 from tallymill.sources.workspace import shared_folder
 
 STEPS_PER_SHORTCUT = 4
@@ -27,32 +29,40 @@ _KEEP_PARTITIONS = {
 Step = Callable[[DataFrame], DataFrame]
 
 
-class SaltedTable:
-    """A stored table that is joined on the same keys again and again. Use it in a `with` block.
+@dataclass(frozen=True)
+class PlacedTable:
+    """Cached rows that are partitioned and sorted by `keys`, which include the salt if any."""
 
-    It is shuffled once, with its hot keys salted. Cached partitions that are lost with an executor
-    are rebuilt from the stored table.
-    """
-
-    def __init__(self, rows: DataFrame, *keys: str):
-        self.salt = Salt(keys, hot_keys(rows, keys))
-        self.keys = [*keys, *self.salt.columns]
-        placed = self.salt.deal(rows).repartition(shuffle_partitions(rows.sparkSession), *self.keys)
-        self.rows = placed.sortWithinPartitions(*self.keys)
-
-    def __enter__(self) -> "SaltedTable":
-        with settings(self.rows.sparkSession, _KEEP_PARTITIONS):
-            self.rows.persist()
-        return self
-
-    def __exit__(self, *error: object) -> None:
-        self.rows.unpersist()
+    rows: DataFrame
+    keys: list[str]
+    salt: Salt
 
     def join(self, state: DataFrame) -> DataFrame:
         """The inner join with a table that has one row per key."""
         return self.rows.join(self.salt.copy(state), self.keys)
 
 
+@contextmanager
+def placed(rows: DataFrame, *keys: str) -> Iterator[PlacedTable]:
+    """Shuffle a stored table once, with its hot keys salted, to join it many times in a block.
+
+    The block's other shuffles use the same number of partitions, so make the state inside it.
+    Cached partitions that are lost with an executor are rebuilt from the stored table.
+    """
+    spark, n_partitions = rows.sparkSession, partitions_for(rows)
+    salt = Salt(keys, hot_keys(rows, keys))
+    salted_keys = [*keys, *salt.columns]
+    cached = salt.deal(rows).repartition(n_partitions, *salted_keys)
+    cached = cached.sortWithinPartitions(salted_keys)
+    with settings(spark, _KEEP_PARTITIONS):
+        cached.persist()
+    try:
+        with shuffling_into(spark, n_partitions):
+            yield PlacedTable(cached, salted_keys, salt)
+    finally:
+        cached.unpersist()
+
+
 def checkpointed(state: DataFrame) -> DataFrame:
     """Save a state to the shared checkpoint folder, with its partitioning."""
     shared_folder(state.sparkSession)

@@ -26,6 +26,13 @@ def _as_list(keys: Keys) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
+def _require_same_types(left: DataFrame, right: DataFrame, keys: Keys) -> None:
+    """Hot keys are known by their hash, which differs between equal values of different types."""
+    for key in _as_list(keys):
+        if left.schema[key].dataType != right.schema[key].dataType:
+            raise TypeError(f"the join key {key} must have the same type on both sides")
+
+
 def hot_keys(rows: DataFrame, keys: Keys) -> dict[int, int]:
     """The hash of each key with more than one shard's worth of rows, and the shards it needs.
 
@@ -91,6 +98,7 @@ def lookup(
 
     `sample_from` is a table with the facts' keys that is cheaper to read than they are.
     """
+    _require_same_types(facts, dimension, on)
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), _as_list(on), how)
     salt = Salt(on, hot_keys(facts if sample_from is None else sample_from, on))
@@ -106,6 +114,7 @@ def salted_join(
     hot_right: Mapping[int, int],
 ) -> DataFrame:
     """An inner join of batches or streams, given the `hot_keys` of each side."""
+    _require_same_types(left, right, on)
     rows, columns = Salt(on, hot_left, "_row"), Salt(on, hot_right, "_column")
     keys = _as_list(on) + rows.columns + columns.columns
     joined = columns.copy(rows.deal(left)).join(rows.copy(columns.deal(right)), keys)

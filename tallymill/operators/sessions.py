@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallymill.functions.clock import format_micros
+
 
 def merge_spans(spans: DataFrame, keys: Sequence[str], gap: int) -> DataFrame:
     """Merge a key's time spans (`first_us`, `last_us`) that lie at most `gap` apart.
@@ -33,3 +35,10 @@ def merge_spans(spans: DataFrame, keys: Sequence[str], gap: int) -> DataFrame:
         .agg(*combined)
         .drop("session")
     )
+
+
+def with_clock_times(spans: DataFrame) -> DataFrame:
+    """The spans with their ends as times of day, `first_time` and `last_time`."""
+    names = {"first_us": "first_time", "last_us": "last_time"}
+    formatted = spans.withColumns({name: format_micros(F.col(name)) for name in names})
+    return formatted.withColumnsRenamed(names)

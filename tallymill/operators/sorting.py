@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.operators.aggregates import count_by
-from tallymill.session import shuffle_partitions
+from tallymill.session import partitions_for
 from tallymill.sources.workspace import materialize
 
 # With this many sampled keys, the size of a range has a standard error of 3% of its target.
@@ -20,9 +20,8 @@ def total_sort(rows: DataFrame, *order: str | Column) -> DataFrame:
     comes from lets them span several, and stays the same when a task is run again. The number of
     partitions is fixed, or those full of well-compressed copies would be merged back into one.
     """
-    n_partitions = shuffle_partitions(rows.sparkSession)
     traced = rows.withColumn("_from", F.spark_partition_id())
-    ranges = traced.repartitionByRange(n_partitions, *order, "_from").drop("_from")
+    ranges = traced.repartitionByRange(partitions_for(rows), *order, "_from").drop("_from")
     return ranges.sortWithinPartitions(*order)
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.operators.aggregates import lane
 from tallymill.sources.lines import parse_delimited
 
 # The tab-separated fields of a census gazetteer's tract file, and the first field of its header.
@@ -46,10 +47,14 @@ def land_per_state(lines: DataFrame, skip_header: bool = False) -> DataFrame:
 def land_quantiles(lines: DataFrame) -> DataFrame:
     """Each state's number of measured tracts and approximate `QUANTILES` of their land."""
     tracts = parse_delimited(lines, TRACT_FIELDS).dropna(subset=["usps", "aland"])
-    states = tracts.groupBy("usps").agg(
+    lanes = tracts.groupBy("usps", lane()).agg(
         F.count("*").alias("n_tracts"),
         F.kll_sketch_agg_bigint("aland", QUANTILE_SKETCH_SIZE).alias("sketch"),
     )
+    states = lanes.groupBy("usps").agg(
+        F.sum("n_tracts").alias("n_tracts"),
+        F.kll_merge_agg_bigint("sketch", QUANTILE_SKETCH_SIZE).alias("sketch"),
+    )
     quantiles = [
         F.kll_sketch_get_quantile_bigint("sketch", F.lit(rank)).alias(name)
         for name, rank in QUANTILES.items()

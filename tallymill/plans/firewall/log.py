@@ -10,6 +10,8 @@ from tallymill.operators.joins import many_to_many
 from tallymill.operators.sorting import total_sort
 from tallymill.plans.firewall.decisions import blocks
 
+LOG_COLUMNS = ("time_text", "conn_id", "src_ip", "dst_ip", "verdict")
+
 
 def loggable(trace: DataFrame) -> DataFrame:
     """The rows and columns of a trace that the log can use."""
@@ -22,8 +24,7 @@ def log_entries(pairs: DataFrame, by_suffix: bool = False) -> DataFrame:
         host_by_suffix(F.col(end)) if by_suffix else host_by_protocol(F.col(end), F.col("protocol"))
         for end in ("src", "dst")
     ]
-    entries = pairs.select("time_text", "conn_id", *hosts, "verdict")
-    return entries.toDF("time_text", "conn_id", "src_ip", "dst_ip", "verdict")
+    return pairs.select("time_text", "conn_id", *hosts, "verdict").toDF(*LOG_COLUMNS)
 
 
 def blocked_log(trace: DataFrame, decisions: DataFrame, by_suffix: bool = False) -> DataFrame:

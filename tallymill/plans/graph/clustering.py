@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallymill.operators import triangles
 from tallymill.operators.aggregates import count_by
 from tallymill.operators.edges import both_ways, degrees, undirected
-from tallymill.operators.iteration import SaltedTable, until_settled
+from tallymill.operators.iteration import placed, until_settled
 from tallymill.operators.joins import lookup
 from tallymill.sources.workspace import materialize
 
@@ -97,7 +97,7 @@ def truss(edges: DataFrame, min_support: int = 2) -> DataFrame:
     remainder = (F.col("support") - F.zeroifnull("n_lost")).alias("support")
     side = ["v1", "v2"]
 
-    with SaltedTable(triangles.sides(listed), *side) as by_side:
+    with placed(triangles.sides(listed), *side) as by_side:
 
         def step(state: DataFrame) -> DataFrame:
             hit = triangles.in_order(by_side.join(state.where("changed")), *side, "apex").distinct()

@@ -14,7 +14,7 @@ from tallymill.operators.edges import (
     undirected,
     with_ends,
 )
-from tallymill.operators.iteration import SaltedTable, checkpointed, spread_minimum
+from tallymill.operators.iteration import checkpointed, placed, spread_minimum
 from tallymill.operators.joins import lookup
 from tallymill.operators.sorting import with_places
 from tallymill.operators.triangles import list_triangles, triangles_per_edge
@@ -122,7 +122,7 @@ def _first_relatives(edges: DataFrame) -> DataFrame:
     against = F.struct((dst + 1).alias("node"), (src + 1).alias("next_node"))
     doubled = edges.select(F.inline(F.array(along, against)))
     nodes = doubled.select(F.explode(F.array("node", "next_node")).alias("node")).distinct()
-    with SaltedTable(doubled, "node") as arcs:
+    with placed(doubled, "node") as arcs:
         labels = spread_minimum(
             nodes.withColumn("label", F.col("node")),
             lambda lowered: arcs.join(lowered).select("next_node", "label"),
@@ -139,9 +139,11 @@ def _first_relatives(edges: DataFrame) -> DataFrame:
 
 def _skip_ahead(state: DataFrame) -> DataFrame:
     """Give every node its label's label, so that a long path takes logarithmically many steps."""
-    followed = lookup(state, state.select("node", "label").toDF("label", "its_label"), "label")
+    stored = materialize(state, "labels")
+    followed = lookup(stored, stored.select("node", "label").toDF("label", "its_label"), "label")
     changed = F.col("changed") | (F.col("its_label") < F.col("label"))
-    return materialize(followed.select("node", "its_label", changed).toDF(*state.columns), "labels")
+    skipped = followed.select("node", "its_label", changed).toDF(*state.columns)
+    return checkpointed(skipped.repartition("node"))
 
 
 def communities(edges: DataFrame, n_steps: int = 10) -> DataFrame:
@@ -159,7 +161,7 @@ def communities(edges: DataFrame, n_steps: int = 10) -> DataFrame:
 
     ballot = ["dst", "community"]
     winner = arg_max(F.col("community"), F.col("weight"))
-    with SaltedTable(materialize(both_ways(weighted).union(own_votes), "votes"), "src") as arcs:
+    with placed(materialize(both_ways(weighted).union(own_votes), "votes"), "src") as arcs:
         for _ in range(n_steps):
             votes = sum_by(arcs.join(labels).select(*ballot, "weight"), *ballot)
             labels = checkpointed(votes.groupBy("dst").agg(winner).toDF("src", "community"))

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from tallymill.operators.aggregates import sum_by
 from tallymill.operators.edges import both_ways, degrees, directed, directed_degrees
 from tallymill.operators.iteration import (
-    SaltedTable,
     checkpointed,
     checkpointed_measured,
+    placed,
     spread_minimum,
     until_settled,
 )
@@ -21,18 +21,18 @@ def pagerank(edges: DataFrame, n_steps: int = 20, damping: float = 0.85) -> Data
     """Every vertex's `score`. They sum to 1: a vertex that cites nothing shares with all."""
     citations = materialize(directed(edges), "citations")
     cites_nothing = F.col("n_out") == 0
-    vertices, (n_vertices, n_dead_ends) = checkpointed_measured(
-        directed_degrees(citations).select(F.col("vertex").alias("src"), "n_out"),
-        F.array(F.greatest(F.count("*"), F.lit(1)), F.count_if(cites_nothing)),
-    )
-    scores = vertices.withColumn("score", F.lit(1 / n_vertices))
-    unassigned = n_dead_ends / n_vertices
-
     receiver = F.col("dst").alias("src")
     inflow = F.sum(F.col("score") / F.col("n_out")).alias("inflow")
     passed_on = damping * F.zeroifnull("inflow")
     dead_end_total = F.zeroifnull(F.sum(F.when(cites_nothing, F.col("score"))))
-    with SaltedTable(citations, "src") as arcs:
+
+    with placed(citations, "src") as arcs:
+        vertices, (n_vertices, n_dead_ends) = checkpointed_measured(
+            directed_degrees(citations).select(F.col("vertex").alias("src"), "n_out"),
+            F.array(F.greatest(F.count("*"), F.lit(1)), F.count_if(cites_nothing)),
+        )
+        scores = vertices.withColumn("score", F.lit(1 / n_vertices))
+        unassigned = n_dead_ends / n_vertices
         for _ in range(n_steps):
             base = (1 - damping + damping * unassigned) / n_vertices
             received = scores.join(arcs.join(scores).groupBy(receiver).agg(inflow), "src", "left")
@@ -87,7 +87,7 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     }
     fell = F.col("core") < F.col("previous")
 
-    with SaltedTable(both_ways(graph), "src") as arcs:
+    with placed(both_ways(graph), "src") as arcs:
 
         def step(state: DataFrame) -> DataFrame:
             senders = state.where("changed").select("src", "previous", "core")
@@ -111,15 +111,15 @@ def generations(edges: DataFrame) -> DataFrame:
     `via` is the smallest cited vertex that is one generation closer.
     """
     citations = materialize(directed(edges), "citations")
-    vertices = checkpointed(directed_degrees(citations).withColumnRenamed("vertex", "dst"))
-    root = vertices.orderBy(greatest_first("n_in", "dst")).limit(1).select("dst").scalar()
 
     def route(generation: Column, via: Column) -> Column:
         return F.struct(generation.alias("generation"), via.cast("string").alias("via"))
 
-    at_root = F.when(F.col("dst") == root, route(F.lit(0), F.lit(None)))
     one_more = route(F.col("route.generation") + 1, F.col("dst"))
-    with SaltedTable(citations, "dst") as cited_by:
+    with placed(citations, "dst") as cited_by:
+        vertices = checkpointed(directed_degrees(citations).withColumnRenamed("vertex", "dst"))
+        root = vertices.orderBy(greatest_first("n_in", "dst")).limit(1).select("dst").scalar()
+        at_root = F.when(F.col("dst") == root, route(F.lit(0), F.lit(None)))
         routes = spread_minimum(
             vertices.select("dst", at_root.alias("route")),
             lambda reached: cited_by.join(reached).select("src", one_more),

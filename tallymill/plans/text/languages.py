@@ -1,10 +1,10 @@
 """Per-language figures of multi-line documents (`lang`, `text`)."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.text import alnum_tokens, text_lines
-from tallymill.operators.aggregates import count_by
+from tallymill.operators.aggregates import count_by, lane
 from tallymill.operators.ranking import top_k_per_group
 from tallymill.operators.terms import bigrams
 
@@ -27,15 +27,16 @@ def estimate_vocabulary(documents: DataFrame) -> DataFrame:
 
     One pass over the text; only a fixed-size sketch per language and task is shuffled.
     """
-
-    def distinct(value: Column) -> Column:
-        return F.hll_sketch_estimate(F.hll_sketch_agg(value, SKETCH_BITS))
-
     tokenized = _lines(documents).select("lang", alnum_tokens(F.col("line")).alias("word"))
     following = F.slice("word", 2, F.size("word")).alias("next_word")
     occurrences = tokenized.select("lang", F.inline_outer(F.arrays_zip("word", following)))
-    return occurrences.groupBy("lang").agg(
+    lanes = occurrences.groupBy("lang", lane()).agg(
         F.count("word").alias("n_words"),
-        distinct(F.col("word")).alias("est_words"),
-        distinct(F.concat("word", F.lit(" "), "next_word")).alias("est_bigrams"),
+        F.hll_sketch_agg("word", SKETCH_BITS).alias("words"),
+        F.hll_sketch_agg(F.concat("word", F.lit(" "), "next_word"), SKETCH_BITS).alias("bigrams"),
+    )
+    return lanes.groupBy("lang").agg(
+        F.sum("n_words").alias("n_words"),
+        F.hll_sketch_estimate(F.hll_union_agg("words")).alias("est_words"),
+        F.hll_sketch_estimate(F.hll_union_agg("bigrams")).alias("est_bigrams"),
     )

@@ -1,7 +1,7 @@
 """The topics of a corpus, by latent Dirichlet allocation over per-book word counts.
 
-The model's features are a fixed number of telling words, which bounds both the model and the
-vector of the longest book.
+The most telling words each have a feature of their own, and all others are hashed into shared ones.
+So every word counts, while the model and the vector of the longest book have a fixed size.
 """
 
 from pyspark.ml.clustering import LDA
@@ -15,10 +15,11 @@ from tallymill.operators.aggregates import sum_by
 from tallymill.operators.joins import lookup
 from tallymill.operators.ranking import top_k
 from tallymill.plans.text.books import book_word_counts
-from tallymill.session import shuffle_partitions
-from tallymill.sources.workspace import materialize_counted, scratch_path
+from tallymill.session import partitions_for
+from tallymill.sources.workspace import materialize, materialize_counted, scratch_path
 
-N_FEATURE_WORDS = 2_000
+N_NAMED_FEATURES = 2_000
+N_SHARED_FEATURES = 256
 MIN_WORD_WEIGHT = 0.001
 N_LEADING_WORDS = 10
 N_STEPS = 20
@@ -31,16 +32,19 @@ MIXTURE_SCHEMA = "book_id bigint, topic int, share double"
 def learn(lines: DataFrame, n_topics: int = 8) -> tuple[DataFrame, DataFrame]:
     """Each topic's `leading_words`, and each book's `share` of each topic.
 
-    A book without any feature word has an equal share of all. Without words there are no topics.
+    A book without words has an equal share of all. A corpus without words has no topics.
     """
     spark = lines.sparkSession
     counts = book_word_counts(lines)
     lengths = sum_by(counts.select("book_id", F.col("n").alias("length")), "book_id")
     lengths, n_books = materialize_counted(lengths, "book-lengths")
-    features, n_features = materialize_counted(_telling_words(counts, lengths, n_books), "features")
-    if not n_features:
+    if not n_books:
         return spark.createDataFrame([], TOPIC_SCHEMA), spark.createDataFrame([], MIXTURE_SCHEMA)
-    books = _book_vectors(counts, features, n_features)
+    weights = materialize(_word_weights(counts, lengths, n_books), "word-weights")
+    telling = top_k(weights, N_NAMED_FEATURES, F.col("n") * F.col("weight"), "word")
+    own_feature = (N_SHARED_FEATURES - 1 + F.col("place")).alias("feature")
+    named, n_named = materialize_counted(telling.select("word", own_feature), "named-features")
+    books = _book_vectors(counts, weights, named, N_SHARED_FEATURES + n_named)
     model = LDA(
         k=n_topics,
         maxIter=N_STEPS,
@@ -49,11 +53,12 @@ def learn(lines: DataFrame, n_topics: int = 8) -> tuple[DataFrame, DataFrame]:
         seed=0,
     ).fit(books)
 
-    ranked = model.describeTopics(N_LEADING_WORDS).select(
+    ranked = model.describeTopics(N_SHARED_FEATURES + N_LEADING_WORDS).select(
         "topic", F.posexplode("termIndices").alias("rank", "feature")
     )
-    in_order = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"].alias("leading_words")
-    leading_words = ranked.join(features, "feature").groupBy("topic").agg(in_order)
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
+    leading = F.slice(in_order, 1, N_LEADING_WORDS).alias("leading_words")
+    leading_words = ranked.join(named, "feature").groupBy("topic").agg(leading)
 
     inferred = model.transform(books).select("book_id", vector_to_array("topicDistribution"))
     all_books = lines.select("book_id").distinct()
@@ -62,11 +67,12 @@ def learn(lines: DataFrame, n_topics: int = 8) -> tuple[DataFrame, DataFrame]:
     return leading_words, mixtures.select("book_id", F.posexplode(shares).alias("topic", "share"))
 
 
-def _telling_words(counts: DataFrame, lengths: DataFrame, n_books: int) -> DataFrame:
-    """`word`, `feature` number and `weight` of the words that tell books apart best.
+def _word_weights(counts: DataFrame, lengths: DataFrame, n_books: int) -> DataFrame:
+    """Each `word` with its count `n` and a `weight` for how well it tells books apart.
 
     The weight is how unevenly a word is spread: its chi-square against the books' lengths, beyond
-    what chance gives, per occurrence and up to 1. Words that all books use alike hardly count.
+    what chance gives, per occurrence and up to 1. Words that all books use alike hardly count, and
+    neither do words that are too rare to tell.
     """
     corpus_length = lengths.select(F.sum("length")).scalar()
     n = F.col("n")
@@ -76,22 +82,27 @@ def _telling_words(counts: DataFrame, lengths: DataFrame, n_books: int) -> DataF
         .agg(F.sum(n).alias("n"), F.sum(n / F.col("length") * n).alias("squares"))
     )
     chi_square = F.col("squares") * corpus_length / n - n
-    unevenness = (chi_square - (n_books - 1)) / n
+    unevenness = (chi_square - (n_books - 1)) / (n + n_books)
     weight = F.greatest(F.least(unevenness, F.lit(1.0)), F.lit(MIN_WORD_WEIGHT))
-    weighted = spread.select("word", "n", weight.alias("weight"))
-    chosen = top_k(weighted, N_FEATURE_WORDS, n * F.col("weight"), "word")
-    return chosen.select("word", (F.col("place") - 1).alias("feature"), "weight")
+    return spread.select("word", "n", weight.alias("weight"))
 
 
-def _book_vectors(counts: DataFrame, features: DataFrame, n_features: int) -> DataFrame:
+def _book_vectors(
+    counts: DataFrame, weights: DataFrame, named: DataFrame, n_features: int
+) -> DataFrame:
     """A stored table of `book_id` and its weighted counts as the sparse vector `features`."""
     spark = counts.sparkSession
-    entry = F.struct("feature", (F.col("n") * F.col("weight")).alias("amount"))
+    weighted = lookup(counts, weights.drop("n"), "word")
+    amounts = lookup(weighted, named, "word", "left", sample_from=counts).select(
+        "book_id",
+        F.coalesce("feature", F.pmod(F.hash("word"), F.lit(N_SHARED_FEATURES))).alias("feature"),
+        (F.col("n") * F.col("weight")).alias("amount"),
+    )
     books = (
-        lookup(counts, features, "word")
-        .repartition(shuffle_partitions(spark), "book_id")
+        sum_by(amounts, "book_id", "feature")
+        .repartition(partitions_for(counts), "book_id")
         .groupBy("book_id")
-        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+        .agg(F.sort_array(F.collect_list(F.struct("feature", "amount"))).alias("entries"))
     )
     # No built-in function makes a sparse vector, but this is the form in which Parquet holds one.
     sparse = F.struct(

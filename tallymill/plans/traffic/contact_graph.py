@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.clock import format_micros
 from tallymill.operators.edges import undirected
-from tallymill.operators.iteration import SaltedTable, spread_minimum
+from tallymill.operators.iteration import placed, spread_minimum
 from tallymill.operators.overlap import jaccard, overlapping_sets
 from tallymill.operators.packets import tcp_rows, timed_tcp_rows
 from tallymill.operators.ranking import greatest_first
@@ -55,7 +55,7 @@ def exposure(trace: DataFrame) -> DataFrame:
     from_the_start = F.when(F.col("host") == origin, F.lit(BEFORE_MIDNIGHT).cast("bigint"))
     is_later = F.col("time_us") > F.col("exposed_us")
 
-    with SaltedTable(packets, "host") as sent:
+    with placed(packets, "host") as sent:
         exposed = spread_minimum(
             hosts.withColumn("exposed_us", from_the_start),
             lambda reached: sent.join(reached).where(is_later).select("dst_ip", "time_us"),

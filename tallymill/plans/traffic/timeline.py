@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.addresses import port_of, strip_trailing_colon
-from tallymill.functions.clock import SECOND, format_micros, minute_of
+from tallymill.functions.clock import SECOND, minute_of
 from tallymill.operators.aggregates import count_by
 from tallymill.operators.packets import timed_tcp_rows
-from tallymill.operators.sessions import merge_spans
+from tallymill.operators.sessions import merge_spans, with_clock_times
 
 
 def flows(trace: DataFrame, idle_seconds: int = 60) -> DataFrame:
@@ -25,15 +25,7 @@ def flows(trace: DataFrame, idle_seconds: int = 60) -> DataFrame:
         F.when(from_a, F.col("n_bytes")).otherwise(0).alias("bytes_from_a"),
         F.when(from_a, 0).otherwise(F.col("n_bytes")).alias("bytes_from_b"),
     )
-    return merge_spans(spans, ["end_a", "end_b"], idle_seconds * SECOND).select(
-        "end_a",
-        "end_b",
-        format_micros(F.col("first_us")).alias("first_time"),
-        format_micros(F.col("last_us")).alias("last_time"),
-        "n_packets",
-        "bytes_from_a",
-        "bytes_from_b",
-    )
+    return with_clock_times(merge_spans(spans, ["end_a", "end_b"], idle_seconds * SECOND))
 
 
 def scans(trace: DataFrame, min_ports: int = 20) -> DataFrame:

@@ -1,7 +1,7 @@
 """Spark sessions and the settings that the jobs run best with."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +18,10 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# Stored bytes that are worth a core, and that are worth a further partition once all are busy.
+BYTES_PER_CORE = 128 << 10
+BYTES_PER_PARTITION = 2 << 20
+
 
 def build_session(name: str = "tallymill", extra: Mapping[str, str] | None = None) -> SparkSession:
     """Return the running session, or start one. The master comes from the launcher or `extra`."""
@@ -40,6 +44,16 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def partitions_for(rows: DataFrame) -> int:
+    """The session's shuffle partitions, or fewer for rows that could not fill them.
+
+    This is for the shuffles that adaptive execution may not resize.
+    """
+    spark, size = rows.sparkSession, estimated_bytes(rows)
+    n_busy_cores = min(spark.sparkContext.defaultParallelism, size // BYTES_PER_CORE)
+    return min(shuffle_partitions(spark), max(2, n_busy_cores, size // BYTES_PER_PARTITION))
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside a `with` block and put the previous ones back afterwards."""
@@ -54,3 +68,8 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def shuffling_into(spark: SparkSession, n_partitions: int) -> AbstractContextManager:
+    """Shuffle into this many partitions inside a `with` block."""
+    return settings(spark, {"spark.sql.shuffle.partitions": str(n_partitions)})

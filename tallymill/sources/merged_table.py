@@ -43,7 +43,7 @@ class MergedTable:
     spark: SparkSession
     path: str
     schema: str
-    fold: Fold = lambda rows: rows
+    fold: Fold
 
     def read(self) -> DataFrame:
         """The current content. Later updates do not change what the result reads."""

@@ -66,17 +66,15 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 
 @contextmanager
-def temporary(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
-    """`materialize` for the length of a `with` block, as a table of the session `spark`.
+def batch_table(batch: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
+    """A `scratch_scope` that starts with one batch of a stream as a table of the session `spark`.
 
-    A streaming batch belongs to a session without adaptive execution; this brings it back.
+    A stateful batch must run only once, and its own session has no adaptive execution.
     """
-    folder = _new_folder(spark, "batch")
-    try:
-        rows.write.parquet(folder.path)
-        yield spark.read.schema(rows.schema).parquet(folder.path)
-    finally:
-        folder.remove()
+    with scratch_scope(spark):
+        path = scratch_path(spark, "batch")
+        batch.write.parquet(path)
+        yield spark.read.schema(batch.schema).parquet(path)
 
 
 def _write_measured(rows: DataFrame, path: str, measure: Column) -> tuple[DataFrame, Any]:

@@ -1,6 +1,6 @@
 """Structured Streaming jobs, laid out like the packages in `tallymill.plans`.
 
-Each job keeps its checkpoint and its tables under one `state_dir`, works through the input that is
-there and ends. Run again with the same `state_dir`, it goes on where it stopped. Nothing expires
-and no row is too late, so the result never depends on how the input was cut into batches.
+Each result is a `LiveResult`: `consume` works through the input that is there and ends, and `read`
+gives the current rows at any time, also from another process. Nothing expires and no row is too
+late, so a result never depends on how its input was cut into batches.
 """

@@ -3,13 +3,27 @@
 from pyspark.sql import DataFrame
 
 from tallymill.plans.filestore.checksums import manifest
-from tallymill.streaming.runtime import LatestRows, apply_batches
+from tallymill.sources.merged_table import Delivery, MergedTable
+from tallymill.streaming.runtime import LiveResult, latest, stamped
 
 
-def running_checksums(blocks: DataFrame, state_dir: str) -> DataFrame:
-    """Keep a stored manifest of each file's bytes and checksum, whatever order blocks come in."""
-    schema = "file_path string, n_bytes bigint, checksum int"
-    files = LatestRows(blocks.sparkSession, f"{state_dir}/manifest", "file_path", schema)
-    changes = manifest(blocks).select("file_path", "n_bytes", "checksum")
-    apply_batches(changes, state_dir, files.log, files.upsert)
-    return files.read()
+class RunningChecksums(LiveResult):
+    """A manifest of each file's bytes and XOR checksum, whatever order its blocks come in."""
+
+    @property
+    def _manifest(self) -> MergedTable:
+        schema = "file_path string, n_bytes bigint, checksum int, batch bigint"
+        return self._table("manifest", schema, latest("file_path"))
+
+    def consume(self, blocks: DataFrame) -> DataFrame:
+        """Take in a stream of blocks, and `read`."""
+        totals = manifest(blocks).select("file_path", "n_bytes", "checksum")
+        self._apply_batches(totals, self._store, self._manifest)
+        return self.read()
+
+    def read(self) -> DataFrame:
+        """`file_path`, `n_bytes` and `checksum`."""
+        return self._manifest.read().drop("batch")
+
+    def _store(self, changed: DataFrame, delivery: Delivery) -> None:
+        self._manifest.merge(stamped(changed, delivery), delivery)

@@ -1,60 +1,85 @@
 """The firewall reports, kept current as connections and decisions stream in."""
 
+from dataclasses import dataclass
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.addresses import host_by_protocol
 from tallymill.operators.aggregates import count_by, sum_by
-from tallymill.operators.iteration import SaltedTable
+from tallymill.operators.iteration import PlacedTable, placed
 from tallymill.operators.joins import hot_keys, salted_join
 from tallymill.operators.ranking import top_k
 from tallymill.plans.firewall.decisions import blocks
-from tallymill.plans.firewall.log import log_entries, loggable
+from tallymill.plans.firewall.log import LOG_COLUMNS, log_entries, loggable
 from tallymill.sources.merged_table import Delivery, MergedTable
 from tallymill.sources.workspace import materialize
-from tallymill.streaming.runtime import appender, apply_batches, leaderboard, recorded, run_to_end
+from tallymill.streaming.runtime import LiveResult, leaders
 
+_SOURCE_TOTALS = "src_ip string, n_blocked bigint"
 
-def continuous_log(
-    trace: DataFrame, decisions: DataFrame, state_dir: str, backlog: tuple[DataFrame, DataFrame]
-) -> DataFrame:
-    """Join two streams into the log of blocked connections. Rows wait for partners without limit.
 
-    `backlog` holds the same two inputs as they stand now. The ids that are hot in it at the first
-    run are salted over many state partitions, and stay so, because state cannot be dealt anew.
-    """
-    spark = trace.sparkSession
+class FirewallLog(LiveResult):
+    """The log of blocked connections, joined from two streams. Rows wait for partners forever."""
+
+    def consume(
+        self, trace: DataFrame, decisions: DataFrame, backlog: tuple[DataFrame, DataFrame]
+    ) -> DataFrame:
+        """Take in both streams, and `read`.
 
-    def find_hot_ids() -> list[list[tuple[int, int]]]:
-        sides = loggable(backlog[0]), blocks(backlog[1])
-        return [list(hot_keys(side, "conn_id").items()) for side in sides]
+        `backlog` holds the same two inputs as they stand now. The ids that are hot in it at the
+        first run are salted over many state partitions. That choice is final, because stored state
+        cannot be dealt out anew.
+        """
 
-    hot_ids = map(dict, recorded(spark, state_dir, "hot_ids", find_hot_ids))
-    entries = log_entries(salted_join(loggable(trace), blocks(decisions), "conn_id", *hot_ids))
-    run_to_end(spark, appender(entries, state_dir, "log"))
-    return spark.read.schema(entries.schema).parquet(f"{state_dir}/log")
+        def find_hot_ids() -> list[list[tuple[int, int]]]:
+            sides = loggable(backlog[0]), blocks(backlog[1])
+            return [list(hot_keys(side, "conn_id").items()) for side in sides]
 
+        hot_ids = map(dict, self._recorded("hot_ids", find_hot_ids))
+        pairs = salted_join(loggable(trace), blocks(decisions), "conn_id", *hot_ids)
+        self._run(self._appender(log_entries(pairs), "log"))
+        return self.read()
 
-def most_blocked(trace: DataFrame, decisions: DataFrame, state_dir: str, k: int) -> DataFrame:
-    """Rank the sources of a stored trace by their blocks, anew after each batch of decisions.
+    def read(self) -> DataFrame:
+        """The `LOG_COLUMNS`."""
+        schema = ", ".join(f"{name} string" for name in LOG_COLUMNS)
+        return self.spark.read.schema(schema).parquet(f"{self.state_dir}/log")
+
+
+@dataclass(frozen=True)
+class MostBlocked(LiveResult):
+    """The `k` most blocked sources of a stored trace, ranked anew after each batch of decisions.
 
     Both sides are counted per id before they meet, so repeats multiply as numbers, not as rows.
     """
-    spark = trace.sparkSession
-    schema = "src_ip string, n_blocked bigint"
-    totals = MergedTable(spark, f"{state_dir}/totals", schema, lambda rows: sum_by(rows, "src_ip"))
-    leaders = leaderboard(spark, state_dir, "src_ip", "n_blocked", k)
-    src_ip = host_by_protocol(F.col("src"), F.col("protocol")).alias("src_ip")
-    attempts = trace.groupBy("conn_id", src_ip).agg(F.count("time_text").alias("n_timed"))
-    attempts = materialize(attempts.dropna(subset="conn_id"), "attempts")
-
-    with SaltedTable(attempts, "conn_id") as sources:
-
-        def add(batch: DataFrame, delivery: Delivery) -> None:
-            met = sources.join(count_by(batch, "conn_id"))
-            added = met.select("src_ip", (F.col("n_timed") * F.col("n")).alias("n_blocked"))
-            totals.merge(sum_by(added, "src_ip"), delivery)
-            leaders.rewrite(totals.read(), delivery)
-
-        apply_batches(blocks(decisions), state_dir, leaders, add)
-    return top_k(leaders.read(), k, "n_blocked", "src_ip")
+
+    k: int = 10
+
+    @property
+    def _totals(self) -> MergedTable:
+        return self._table("totals", _SOURCE_TOTALS, lambda rows: sum_by(rows, "src_ip"))
+
+    @property
+    def _leaders(self) -> MergedTable:
+        return self._table("leaders", _SOURCE_TOTALS, leaders("src_ip", "n_blocked", self.k))
+
+    def consume(self, trace: DataFrame, decisions: DataFrame) -> DataFrame:
+        """Take in a stream of decisions on a stored trace, and `read`."""
+        src_ip = host_by_protocol(F.col("src"), F.col("protocol")).alias("src_ip")
+        n_timed = F.count("time_text").alias("n_timed")
+        attempts = materialize(loggable(trace).groupBy("conn_id", src_ip).agg(n_timed), "attempts")
+        with placed(attempts, "conn_id") as sources:
+            self._apply_batches(blocks(decisions), partial(self._add, sources), self._leaders)
+        return self.read()
+
+    def read(self) -> DataFrame:
+        """`place`, `src_ip` and `n_blocked`."""
+        return top_k(self._leaders.read(), self.k, "n_blocked", "src_ip")
+
+    def _add(self, sources: PlacedTable, batch: DataFrame, delivery: Delivery) -> None:
+        met = sources.join(count_by(batch, "conn_id"))
+        added = met.select("src_ip", (F.col("n_timed") * F.col("n")).alias("n_blocked"))
+        self._totals.merge(sum_by(added, "src_ip"), delivery)
+        self._leaders.rewrite(self._totals.read(), delivery)

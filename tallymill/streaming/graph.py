@@ -6,25 +6,38 @@ from tallymill.operators.aggregates import sum_by
 from tallymill.operators.edges import undirected
 from tallymill.operators.triangles import added_triangles_per_vertex
 from tallymill.sources.merged_table import Delivery, MergedTable
-from tallymill.sources.workspace import temporary
-from tallymill.streaming.runtime import apply_batches
+from tallymill.sources.workspace import batch_table
+from tallymill.streaming.runtime import LiveResult
 
 
-def running_triangles(edges: DataFrame, state_dir: str) -> DataFrame:
-    """Keep each vertex's `n_triangles` current by adding only the triangles that a batch closes.
+class TriangleCounts(LiveResult):
+    """Each vertex's triangles, kept current by adding only those that a batch closes.
 
     The stream passes every edge on once, however often and in whichever direction it is listed.
     """
-    spark = edges.sparkSession
-    graph = MergedTable(spark, f"{state_dir}/edges", "v1 string, v2 string")
-    schema = "vertex string, n_triangles bigint"
-    counts = MergedTable(spark, f"{state_dir}/counts", schema, lambda rows: sum_by(rows, "vertex"))
-
-    def add(batch: DataFrame, delivery: Delivery) -> None:
-        # The counts go first: if they are not in yet, the graph is still the one before the batch.
-        with temporary(batch, spark) as new_edges:
-            counts.merge(added_triangles_per_vertex(graph.read(), new_edges), delivery)
-            graph.merge(new_edges, delivery)
-
-    apply_batches(undirected(edges), state_dir, graph, add)
-    return counts.read()
+
+    @property
+    def _edges(self) -> MergedTable:
+        return self._table("edges", "v1 string, v2 string", lambda rows: rows)
+
+    @property
+    def _counts(self) -> MergedTable:
+        schema = "vertex string, n_triangles bigint"
+        return self._table("counts", schema, lambda rows: sum_by(rows, "vertex"))
+
+    def consume(self, edges: DataFrame) -> DataFrame:
+        """Take in a stream of edges, and `read`."""
+        self._apply_batches(undirected(edges), self._add, self._edges)
+        return self.read()
+
+    def read(self) -> DataFrame:
+        """`vertex` and `n_triangles`, for the vertices that lie in a triangle."""
+        return self._counts.read()
+
+    def _add(self, batch: DataFrame, delivery: Delivery) -> None:
+        with batch_table(batch, self.spark) as new_edges:
+            # The counts go first: until they are in, the stored edges are those before the batch.
+            if not self._counts.holds(delivery):
+                added = added_triangles_per_vertex(self._edges.read(), new_edges)
+                self._counts.merge(added, delivery)
+            self._edges.merge(new_edges, delivery)

@@ -33,7 +33,7 @@ def stream_top_words(
     """Keep running word counts, and write the `k` most frequent as `(word,n)` lines, in order."""
     require_new(spark, output_dir)
     lines = CORPUS_LINES.read_stream(spark, text_dir, files_per_batch)
-    ranking = text.top_terms(words(lines), state_dir, k)
+    ranking = text.TopTerms(spark, state_dir, "word", k).consume(words(lines))
     write_ranking(ranking, output_dir, TUPLE)
     return ranking
 
@@ -50,7 +50,7 @@ def stream_top_bigrams(
     """Keep running bigram counts, and write the `k` most frequent as `(bigram,n)` lines."""
     require_new(spark, output_dir)
     lines = CORPUS_LINES.read_stream(spark, text_dir, files_per_batch)
-    ranking = text.top_terms(bigrams(lines), state_dir, k)
+    ranking = text.TopTerms(spark, state_dir, "bigram", k).consume(bigrams(lines))
     write_ranking(ranking, output_dir, TUPLE)
     return ranking
 
@@ -60,7 +60,7 @@ def stream_word_counts(
 ) -> DataFrame:
     """Keep a stored table of every word's running total."""
     lines = CORPUS_LINES.read_stream(spark, text_dir, files_per_batch)
-    return text.running_totals(lines, state_dir)
+    return text.WordTotals(spark, state_dir).consume(lines)
 
 
 def stream_heavy_bigrams(
@@ -73,7 +73,7 @@ def stream_heavy_bigrams(
 ) -> DataFrame:
     """Find the bigrams that make up one in `one_in` or more, with state of a fixed size."""
     lines = CORPUS_LINES.read_stream(spark, text_dir, files_per_batch)
-    return text.heavy_bigrams(lines, state_dir, one_in)
+    return text.HeavyBigrams(spark, state_dir, one_in).consume(lines)
 
 
 def stream_firewall_log(
@@ -88,7 +88,7 @@ def stream_firewall_log(
     trace = CONN_TRACE.read_stream(spark, trace_dir, files_per_batch)
     decisions = FIREWALL_DECISIONS.read_stream(spark, decisions_dir, files_per_batch)
     backlog = CONN_TRACE.read(spark, trace_dir), FIREWALL_DECISIONS.read(spark, decisions_dir)
-    return firewall.continuous_log(trace, decisions, state_dir, backlog)
+    return firewall.FirewallLog(spark, state_dir).consume(trace, decisions, backlog)
 
 
 def stream_blocked_sources(
@@ -102,7 +102,8 @@ def stream_blocked_sources(
 ) -> DataFrame:
     """Keep a live ranking of the `k` most blocked sources of a stored trace."""
     decisions = FIREWALL_DECISIONS.read_stream(spark, decisions_dir, files_per_batch)
-    return firewall.most_blocked(CONN_TRACE.read(spark, trace_path), decisions, state_dir, k)
+    trace = CONN_TRACE.read(spark, trace_path)
+    return firewall.MostBlocked(spark, state_dir, k).consume(trace, decisions)
 
 
 def stream_trace_ingest(
@@ -110,7 +111,8 @@ def stream_trace_ingest(
 ) -> DataFrame:
     """Store each captured line once, by hour, and quarantine the bad ones."""
     packets = PACKET_TRACE.read_stream(spark, trace_table, files_per_batch)
-    return count_by(traffic.ingest(packets, state_dir), "hour_of_day", "status", name="n_lines")
+    stored = traffic.PacketArchive(spark, state_dir).consume(packets)
+    return count_by(stored, "hour_of_day", "status", name="n_lines")
 
 
 def stream_fanout_alerts(
@@ -123,7 +125,7 @@ def stream_fanout_alerts(
 ) -> DataFrame:
     """Keep a stored table of the sources that have reached `threshold` distinct hosts."""
     packets = PACKET_TRACE.read_stream(spark, trace_dir, files_per_batch)
-    return traffic.sweep_alerts(packets, state_dir, threshold)
+    return traffic.SweepAlerts(spark, state_dir, threshold).consume(packets)
 
 
 def stream_traffic_windows(
@@ -136,7 +138,7 @@ def stream_traffic_windows(
 ) -> DataFrame:
     """Keep a stored table of TCP load in windows of `minutes` that slide by one minute."""
     packets = PACKET_TRACE.read_stream(spark, trace_dir, files_per_batch)
-    return traffic.sliding_load(packets, state_dir, minutes)
+    return traffic.SlidingLoad(spark, state_dir, minutes).consume(packets)
 
 
 def stream_host_sessions(
@@ -149,7 +151,7 @@ def stream_host_sessions(
 ) -> DataFrame:
     """Keep a stored table of each source's sessions, which end after `idle_seconds` of silence."""
     packets = PACKET_TRACE.read_stream(spark, trace_dir, files_per_batch)
-    return traffic.host_sessions(packets, state_dir, idle_seconds)
+    return traffic.HostSessions(spark, state_dir, idle_seconds).consume(packets)
 
 
 def stream_triangle_counts(
@@ -157,7 +159,7 @@ def stream_triangle_counts(
 ) -> DataFrame:
     """Keep a stored table of every vertex's triangles, without recounting the whole graph."""
     edges = parse_edges(CITATION_LINES.read_stream(spark, edges_dir, files_per_batch))
-    return graph.running_triangles(edges, state_dir)
+    return graph.TriangleCounts(spark, state_dir).consume(edges)
 
 
 def stream_file_checksums(
@@ -169,4 +171,4 @@ def stream_file_checksums(
 ) -> DataFrame:
     """Keep a stored manifest of running checksums while blocks arrive in any order."""
     blocks = FILE_BLOCKS.read_stream(spark, blocks_table, files_per_batch)
-    return filestore.running_checksums(blocks, state_dir)
+    return filestore.RunningChecksums(spark, state_dir).consume(blocks)

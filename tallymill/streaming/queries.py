@@ -1,9 +1,11 @@
 """The streaming jobs as backfills: each replays whole tables of a folder, in several batches."""
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymill.session import partitions_for, shuffling_into
 from tallymill.sources.datasets import (
     CITATION_LINES,
     CONN_TRACE,
@@ -18,12 +20,18 @@ from tallymill.sources.workspace import scratch_path
 from tallymill.streaming import jobs
 
 
+def _sized_for(spark: SparkSession, table: Dataset, data_dir: str) -> AbstractContextManager:
+    """A backfill knows its whole input, so its state needs no more partitions than that fills."""
+    return shuffling_into(spark, partitions_for(table.load(spark, data_dir)))
+
+
 def _replay(
     job: Callable[..., DataFrame], spark: SparkSession, table: Dataset, data_dir: str, *outputs: str
 ) -> DataFrame:
     feed, files_per_batch = as_feed(spark, table, data_dir)
     state_dir = scratch_path(spark, job.__name__)
-    return job(spark, feed, state_dir, *outputs, files_per_batch=files_per_batch)
+    with _sized_for(spark, table, data_dir):
+        return job(spark, feed, state_dir, *outputs, files_per_batch=files_per_batch)
 
 
 def stream_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,9 +61,10 @@ def stream_firewall_log(spark: SparkSession, data_dir: str) -> DataFrame:
     trace, n_trace_files = as_feed(spark, CONN_TRACE, data_dir)
     decisions, n_decision_files = as_feed(spark, FIREWALL_DECISIONS, data_dir)
     state_dir = scratch_path(spark, "stream_firewall_log")
-    return jobs.stream_firewall_log(
-        spark, trace, decisions, state_dir, files_per_batch=min(n_trace_files, n_decision_files)
-    )
+    with _sized_for(spark, CONN_TRACE, data_dir):
+        return jobs.stream_firewall_log(
+            spark, trace, decisions, state_dir, files_per_batch=min(n_trace_files, n_decision_files)
+        )
 
 
 def stream_blocked_sources(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """Running a stream to the end of its input, and applying each batch exactly once."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable
+from dataclasses import dataclass, fields
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +13,7 @@ from tallymill.operators.aggregates import latest_by_key
 from tallymill.operators.ranking import greatest_first
 from tallymill.session import settings
 from tallymill.sources.files import last_match, read_json, write_json
-from tallymill.sources.merged_table import Delivery, MergedTable
+from tallymill.sources.merged_table import Delivery, Fold, MergedTable
 
 # State grows with the number of keys, so it lives on disk, and only its changes are uploaded.
 STATE_SETTINGS = {
@@ -20,97 +22,99 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # One store per partition of a join instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 
-def run_to_end(spark: SparkSession, *writers: DataStreamWriter) -> None:
-    """Run streams side by side until they have worked through the input that is there now."""
-    queries = []
-    try:
-        with settings(spark, STATE_SETTINGS):
-            for writer in writers:
-                queries.append(writer.trigger(availableNow=True).start())
-        for query in queries:
-            query.awaitTermination()
-    finally:
-        for query in queries:
-            query.stop()
-
-
-def appender(stream: DataFrame, state_dir: str, name: str) -> DataStreamWriter:
-    """A writer that appends each row exactly once to the Parquet table `name` in `state_dir`."""
-    return stream.writeStream.format("parquet").options(
-        path=f"{state_dir}/{name}", checkpointLocation=f"{state_dir}/checkpoint/{name}"
-    )
-
-
-def apply_batches(
-    stream: DataFrame,
-    state_dir: str,
-    last_table: MergedTable,
-    apply: Callable[[DataFrame, Delivery], None],
-) -> None:
-    """Call `apply` with the new or changed rows of each batch that `last_table` does not hold yet.
-
-    `last_table` is the table that `apply` updates last.
-    """
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        delivery = Delivery("stream", batch_id)
-        if last_table.holds(delivery):
-            # A replayed batch must still run, or the state behind it would not be saved.
-            batch.write.format("noop").mode("append").save()
-        else:
-            apply(batch, delivery)
-
-    writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
-    run_to_end(stream.sparkSession, writer.option("checkpointLocation", f"{state_dir}/checkpoint"))
-
-
-def recorded(spark: SparkSession, state_dir: str, name: str, decide: Callable[[], Any]) -> Any:
-    """What `decide` returned in a job's first run, kept as a small JSON file for all later runs."""
-    path = f"{state_dir}/{name}.json"
-    if not last_match(spark, path):
-        write_json(spark, path, decide())
-    return read_json(spark, path)
-
-
-def fix_parameters(spark: SparkSession, state_dir: str, **parameters: Any) -> None:
-    """Record the parameters that shape a job's state, and refuse to resume with others."""
-    original = recorded(spark, state_dir, "parameters", lambda: parameters)
-    if original != parameters:
-        raise ValueError(f"{state_dir} began with {original} and cannot go on with {parameters}")
+@dataclass(frozen=True)
+class LiveResult(ABC):
+    """A result that a stream keeps current. Its checkpoint and its tables lie under `state_dir`.
 
+    Further fields of a subclass shape its state. They are recorded by the first run, and later
+    runs refuse to go on with other values.
+    """
 
-class LatestRows:
-    """A table of each key's latest row, stored as a log of the rows that each batch changed."""
-
-    def __init__(self, spark: SparkSession, path: str, key: str, schema: str):
-        self.log = MergedTable(
-            spark, path, f"{schema}, batch bigint", lambda rows: latest_by_key(rows, [key], "batch")
-        )
-
-    def upsert(self, changed: DataFrame, delivery: Delivery) -> None:
-        """Store the new rows of the keys that a batch changed."""
-        self.log.merge(changed.withColumn("batch", F.lit(delivery.batch).cast("bigint")), delivery)
+    spark: SparkSession
+    state_dir: str
 
+    @abstractmethod
     def read(self) -> DataFrame:
-        """The latest row of every key."""
-        return self.log.read().drop("batch")
-
-
-def leaderboard(spark: SparkSession, state_dir: str, key: str, total: str, k: int) -> MergedTable:
-    """A table of the `k` greatest totals, to `rewrite` with the totals that each batch changed.
-
-    Totals only grow, so the new leaders are among the old leaders and the changed keys, and the
-    other keys never have to be looked at.
+        """The result as of the last finished batch."""
+
+    def _table(self, name: str, schema: str, fold: Fold) -> MergedTable:
+        return MergedTable(self.spark, f"{self.state_dir}/{name}", schema, fold)
+
+    def _recorded(self, name: str, decide: Callable[[], Any]) -> Any:
+        """What `decide` returned in the first run, kept as a small JSON file for all later runs."""
+        path = f"{self.state_dir}/{name}.json"
+        if not last_match(self.spark, path):
+            write_json(self.spark, path, decide())
+        return read_json(self.spark, path)
+
+    def _appender(self, stream: DataFrame, name: str) -> DataStreamWriter:
+        """A writer that appends each row exactly once to the Parquet table `name`."""
+        checkpoint = f"{self.state_dir}/checkpoint/{name}"
+        writer = stream.writeStream.format("parquet").option("checkpointLocation", checkpoint)
+        return writer.option("path", f"{self.state_dir}/{name}")
+
+    def _apply_batches(
+        self, stream: DataFrame, apply: Callable[[DataFrame, Delivery], None], last: MergedTable
+    ) -> None:
+        """Call `apply` with each batch's new or changed rows. It must update `last` last."""
+
+        def on_batch(batch: DataFrame, batch_id: int) -> None:
+            delivery = Delivery("stream", batch_id)
+            if last.holds(delivery):
+                # A replayed batch must still run, or the state behind it would not be saved.
+                batch.write.format("noop").mode("append").save()
+            else:
+                apply(batch, delivery)
+
+        writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
+        self._run(writer.option("checkpointLocation", f"{self.state_dir}/checkpoint"))
+
+    def _run(self, *writers: DataStreamWriter) -> None:
+        """Run streams side by side until they have worked through the input that is there now."""
+        self._require_original_parameters()
+        queries = []
+        try:
+            with settings(self.spark, STATE_SETTINGS):
+                for writer in writers:
+                    queries.append(writer.trigger(availableNow=True).start())
+            for query in queries:
+                query.awaitTermination()
+        finally:
+            for query in queries:
+                query.stop()
+
+    def _require_original_parameters(self) -> None:
+        own_fields = fields(self)[len(fields(LiveResult)) :]
+        given = {field.name: getattr(self, field.name) for field in own_fields}
+        if given and (original := self._recorded("parameters", lambda: given)) != given:
+            raise ValueError(f"{self.state_dir} began with {original}; cannot go on with {given}")
+
+
+def stamped(changed: DataFrame, delivery: Delivery) -> DataFrame:
+    """A batch's changed rows with its number as `batch`, for a table that folds by `latest`."""
+    return changed.withColumn("batch", F.lit(delivery.batch).cast("bigint"))
+
+
+def latest(key: str) -> Fold:
+    """Fold a log of `stamped` rows into each key's latest one."""
+    return lambda rows: latest_by_key(rows, [key], "batch")
+
+
+def leaders(key: str, total: str, k: int) -> Fold:
+    """Fold the stored leaders and one batch's changed totals into the `k` greatest totals.
+
+    Totals only grow, so the keys that are among neither never have to be looked at.
     """
-    fix_parameters(spark, state_dir, k=k)
 
-    def leaders(rows: DataFrame) -> DataFrame:
+    def fold(rows: DataFrame) -> DataFrame:
         # A key comes at most twice, with its old and its new total.
         best = rows.orderBy(greatest_first(total, key)).limit(2 * k)
         current = best.groupBy(key).agg(F.max(total).alias(total))
         return current.orderBy(greatest_first(total, key)).limit(k)
 
-    return MergedTable(spark, f"{state_dir}/leaders", f"{key} string, {total} bigint", leaders)
+    return fold

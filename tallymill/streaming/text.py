@@ -1,5 +1,7 @@
 """Running word and bigram counts over a stream of lines."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,53 +9,88 @@ from tallymill.operators.aggregates import count_by, sum_by
 from tallymill.operators.ranking import greatest_first, top_k
 from tallymill.operators.terms import bigrams, words
 from tallymill.sources.merged_table import Delivery, MergedTable
-from tallymill.streaming.runtime import LatestRows, apply_batches, fix_parameters, leaderboard
+from tallymill.streaming.runtime import LiveResult, latest, leaders, stamped
 
 COUNTERS_PER_HEAVY_TERM = 4
 
 
-def running_totals(lines: DataFrame, state_dir: str) -> DataFrame:
-    """Keep every word's running total in a table that each batch adds its changed words to."""
-    totals = LatestRows(lines.sparkSession, f"{state_dir}/totals", "word", "word string, n bigint")
-    apply_batches(count_by(words(lines), "word"), state_dir, totals.log, totals.upsert)
-    return totals.read()
+class WordTotals(LiveResult):
+    """Every word's running total. A batch stores only the totals that it changed."""
+
+    @property
+    def _totals(self) -> MergedTable:
+        return self._table("totals", "word string, n bigint, batch bigint", latest("word"))
+
+    def consume(self, lines: DataFrame) -> DataFrame:
+        """Take in a stream of lines, and `read`."""
+        self._apply_batches(count_by(words(lines), "word"), self._store, self._totals)
+        return self.read()
+
+    def read(self) -> DataFrame:
+        """`word` and `n`."""
+        return self._totals.read().drop("batch")
+
+    def _store(self, changed: DataFrame, delivery: Delivery) -> None:
+        self._totals.merge(stamped(changed, delivery), delivery)
+
+
+@dataclass(frozen=True)
+class TopTerms(LiveResult):
+    """The `k` most frequent values of the column `term`, from a running total of each value."""
 
+    term: str
+    k: int
 
-def top_terms(terms: DataFrame, state_dir: str, k: int) -> DataFrame:
-    """Keep running counts of a stream's only column, and return its `k` most frequent values."""
-    (term,) = terms.columns
-    leaders = leaderboard(terms.sparkSession, state_dir, term, "n", k)
-    apply_batches(count_by(terms, term), state_dir, leaders, leaders.rewrite)
-    return top_k(leaders.read(), k, "n", term)
+    @property
+    def _leaders(self) -> MergedTable:
+        schema = f"{self.term} string, n bigint"
+        return self._table("leaders", schema, leaders(self.term, "n", self.k))
 
+    def consume(self, terms: DataFrame) -> DataFrame:
+        """Take in a stream of terms, and `read`."""
+        self._apply_batches(count_by(terms, self.term), self._leaders.rewrite, self._leaders)
+        return self.read()
 
-def heavy_bigrams(lines: DataFrame, state_dir: str, one_in: int = 1000) -> DataFrame:
-    """The frequent bigrams with `est_n`, from state that does not grow with the vocabulary.
+    def read(self) -> DataFrame:
+        """`place`, the term and `n`."""
+        return top_k(self._leaders.read(), self.k, "n", self.term)
+
+
+@dataclass(frozen=True)
+class HeavyBigrams(LiveResult):
+    """The frequent bigrams, from state that does not grow with the vocabulary.
 
     Every bigram that makes up one in `one_in` occurrences is reported, and none that is less than
     half as frequent. The state is a mergeable Misra-Gries summary (Agarwal and others, "Mergeable
     Summaries", 2012): with `c` counters, a count is too low by less than one `c`-th of the total.
     The total itself is kept in the same table, under the null bigram.
     """
-    spark = lines.sparkSession
-    fix_parameters(spark, state_dir, one_in=one_in)
-    n_rows = 1 + COUNTERS_PER_HEAVY_TERM * one_in
-    is_total = F.isnull("bigram")
-    everything = Window.partitionBy()
 
-    def shrink(counts: DataFrame) -> DataFrame:
-        best = sum_by(counts, "bigram").orderBy(greatest_first("n", "bigram")).limit(n_rows + 1)
-        is_over = F.count("*").over(everything) > n_rows
-        toll = F.when(is_over & ~is_total, F.min("n").over(everything)).otherwise(0)
-        return best.withColumn("n", F.col("n") - toll).where(F.col("n") > 0)
+    one_in: int = 1000
 
-    summary = MergedTable(spark, f"{state_dir}/summary", "bigram string, n bigint", shrink)
-    also_as_total = F.explode(F.array("bigram", F.lit(None))).alias("bigram")
+    @property
+    def _summary(self) -> MergedTable:
+        return self._table("summary", "bigram string, n bigint", self._shrink)
 
-    def add(batch: DataFrame, delivery: Delivery) -> None:
-        summary.rewrite(batch.select(also_as_total, F.lit(1).alias("n")), delivery)
+    def consume(self, lines: DataFrame) -> DataFrame:
+        """Take in a stream of lines, and `read`."""
+        also_as_total = F.explode(F.array("bigram", F.lit(None))).alias("bigram")
+        occurrences = bigrams(lines).select(also_as_total, F.lit(1).alias("n"))
+        self._apply_batches(occurrences, self._summary.rewrite, self._summary)
+        return self.read()
 
-    apply_batches(bigrams(lines), state_dir, summary, add)
-    counters = summary.read().withColumn("total", F.max("n").over(everything))
-    heavy = counters.where(~is_total & (F.col("n") * 2 * one_in >= F.col("total")))
-    return heavy.select("bigram", F.col("n").alias("est_n"))
+    def read(self) -> DataFrame:
+        """`bigram` and `est_n`."""
+        counters = self._summary.read()
+        total = counters.select(F.max("n")).scalar()
+        heavy = counters.dropna().where(F.col("n") * 2 * self.one_in >= total)
+        return heavy.withColumnRenamed("n", "est_n")
+
+    def _shrink(self, counts: DataFrame) -> DataFrame:
+        """Keep the greatest counts, each less the greatest one that did not get a counter."""
+        n_rows = 1 + COUNTERS_PER_HEAVY_TERM * self.one_in
+        best = sum_by(counts, "bigram").orderBy(greatest_first("n", "bigram")).limit(n_rows + 1)
+        all_best = Window.partitionBy()
+        is_over = F.count("*").over(all_best) > n_rows
+        toll = F.when(is_over & F.isnotnull("bigram"), F.min("n").over(all_best)).otherwise(0)
+        return best.withColumn("n", F.col("n") - toll).where(F.col("n") > 0)

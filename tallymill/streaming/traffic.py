@@ -1,147 +1,172 @@
 """Ingesting and watching a stream of packets."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.clock import SECOND, format_micros, minute_of
 from tallymill.operators.packets import timed_tcp_rows
 from tallymill.operators.ranking import top_k_per_group
-from tallymill.operators.sessions import merge_spans
+from tallymill.operators.sessions import merge_spans, with_clock_times
 from tallymill.plans.traffic.captures import with_status
+from tallymill.sources.datasets import PACKET_TRACE
 from tallymill.sources.merged_table import Delivery, MergedTable
-from tallymill.sources.workspace import temporary
-from tallymill.streaming.runtime import (
-    LatestRows,
-    appender,
-    apply_batches,
-    fix_parameters,
-    run_to_end,
-)
+from tallymill.sources.workspace import batch_table
+from tallymill.streaming.runtime import LiveResult, latest, stamped
+
+
+class PacketArchive(LiveResult):
+    """Each captured line once: good ones by hour in `packets`, the others in `quarantine`."""
+
+    def consume(self, packets: DataFrame) -> DataFrame:
+        """Take in a stream of packets, and `read`."""
+        checked = with_status(packets)
+        is_ok = F.col("status") == "ok"
+        line = ["capture_id", "line_no"]
+        good = self._appender(checked.where(is_ok).dropDuplicates(line), "packets")
+        bad = self._appender(checked.where(~is_ok).dropDuplicates(line), "quarantine")
+        self._run(good.partitionBy("hour_of_day"), bad)
+        return self.read()
+
+    def read(self) -> DataFrame:
+        """The lines of both tables, with their `hour_of_day` and `status`."""
+        reader = self.spark.read.schema(f"{PACKET_TRACE.schema}, hour_of_day int, status string")
+        good = reader.parquet(f"{self.state_dir}/packets")
+        return good.unionByName(reader.parquet(f"{self.state_dir}/quarantine"))
+
+
+def _load_per_start(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("start_minute").agg(
+        F.sum("n_packets").alias("n_packets"),
+        F.sum("n_bytes").alias("n_bytes"),
+        F.max("max_bytes").alias("max_bytes"),
+    )
 
 
-def ingest(packets: DataFrame, state_dir: str) -> DataFrame:
-    """Store each captured line once: good ones by hour in `packets`, the others in `quarantine`.
+@dataclass(frozen=True)
+class SlidingLoad(LiveResult):
+    """TCP load in windows of `minutes` that start at every minute; late packets correct them.
 
-    Returns the rows of both tables.
+    Packets are totalled per minute before they are spread over windows. A day's windows are few,
+    so each batch stores all of them anew.
     """
-    spark = packets.sparkSession
-    checked = with_status(packets)
-    is_ok = F.col("status") == "ok"
-    line = ["capture_id", "line_no"]
-    good = appender(checked.where(is_ok).dropDuplicates(line), state_dir, "packets")
-    bad = appender(checked.where(~is_ok).dropDuplicates(line), state_dir, "quarantine")
-    run_to_end(spark, good.partitionBy("hour_of_day"), bad)
-    stored, quarantined = (
-        spark.read.schema(checked.schema).parquet(f"{state_dir}/{name}")
-        for name in ("packets", "quarantine")
-    )
-    return stored.unionByName(quarantined)
 
+    minutes: int = 5
 
-def sliding_load(packets: DataFrame, state_dir: str, minutes: int = 5) -> DataFrame:
-    """TCP load in windows of `minutes` that start at every minute; late packets correct them.
+    @property
+    def _windows(self) -> MergedTable:
+        schema = "start_minute int, n_packets bigint, n_bytes bigint, max_bytes bigint"
+        return self._table("windows", schema, _load_per_start)
 
-    Packets are totalled per minute before they are spread over windows, and a day's windows are
-    few, so each batch stores all of them anew.
-    """
-    spark = packets.sparkSession
-    fix_parameters(spark, state_dir, minutes=minutes)
-
-    def totals(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("start_minute").agg(
-            F.sum("n_packets").alias("n_packets"),
-            F.sum("n_bytes").alias("n_bytes"),
-            F.max("max_bytes").alias("max_bytes"),
+    def consume(self, packets: DataFrame) -> DataFrame:
+        """Take in a stream of packets, and `read`."""
+        single_packets = timed_tcp_rows(packets).select(
+            minute_of(F.col("time_text")).alias("start_minute"),
+            F.lit(1).alias("n_packets"),
+            "n_bytes",
+            F.col("n_bytes").alias("max_bytes"),
         )
+        self._apply_batches(single_packets, self._add, self._windows)
+        return self.read()
 
-    schema = "start_minute int, n_packets bigint, n_bytes bigint, max_bytes bigint"
-    windows = MergedTable(spark, f"{state_dir}/windows", schema, totals)
-    starts = F.explode(F.sequence(F.col("start_minute") - (minutes - 1), "start_minute"))
-
-    def add(batch: DataFrame, delivery: Delivery) -> None:
-        windows.rewrite(totals(batch).withColumn("start_minute", starts), delivery)
+    def read(self) -> DataFrame:
+        """`start_minute`, `n_packets`, `n_bytes` and `max_bytes`."""
+        return self._windows.read()
 
-    single_packets = timed_tcp_rows(packets).select(
-        minute_of(F.col("time_text")).alias("start_minute"),
-        F.lit(1).alias("n_packets"),
-        "n_bytes",
-        F.col("n_bytes").alias("max_bytes"),
-    )
-    apply_batches(single_packets, state_dir, windows, add)
-    return windows.read()
+    def _add(self, batch: DataFrame, delivery: Delivery) -> None:
+        starts = F.explode(F.sequence(F.col("start_minute") - (self.minutes - 1), "start_minute"))
+        self._windows.rewrite(_load_per_start(batch).withColumn("start_minute", starts), delivery)
 
 
-def host_sessions(packets: DataFrame, state_dir: str, idle_seconds: int = 300) -> DataFrame:
+@dataclass(frozen=True)
+class HostSessions(LiveResult):
     """Each source's sessions of TCP activity. A late packet can join two sessions into one."""
-    spark = packets.sparkSession
-    fix_parameters(spark, state_dir, idle_seconds=idle_seconds)
-
-    def merged(spans: DataFrame) -> DataFrame:
-        return merge_spans(spans, ["src_ip"], idle_seconds * SECOND)
-
-    schema = "src_ip string, first_us bigint, last_us bigint, n_packets bigint"
-    sessions = MergedTable(spark, f"{state_dir}/sessions", schema, merged)
-    instants = timed_tcp_rows(packets).select("src_ip", "time_us", "time_us", F.lit(1))
-    apply_batches(
-        instants.toDF("src_ip", "first_us", "last_us", "n_packets"),
-        state_dir,
-        sessions,
-        lambda batch, delivery: sessions.merge(merged(batch), delivery),
-    )
-    return sessions.read().select(
-        "src_ip",
-        format_micros(F.col("first_us")).alias("first_time"),
-        format_micros(F.col("last_us")).alias("last_time"),
-        "n_packets",
-    )
 
+    idle_seconds: int = 300
 
-def _first_contacts(packets: DataFrame) -> DataFrame:
-    """A stream of host pairs with their earliest time, and whether this batch saw them first."""
-    # Within a stream, the current timestamp is that of the batch, also when it is replayed.
-    pairs = timed_tcp_rows(packets).withColumn("batch_time", F.current_timestamp())
-    return pairs.groupBy("src_ip", "dst_ip").agg(
-        F.min("time_us").alias("time_us"),
-        (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-    )
+    @property
+    def _sessions(self) -> MergedTable:
+        schema = "src_ip string, first_us bigint, last_us bigint, n_packets bigint"
+        return self._table("sessions", schema, self._merged)
+
+    def consume(self, packets: DataFrame) -> DataFrame:
+        """Take in a stream of packets, and `read`."""
+        instants = timed_tcp_rows(packets).select("src_ip", "time_us", "time_us", F.lit(1))
+        spans = instants.toDF("src_ip", "first_us", "last_us", "n_packets")
+        self._apply_batches(spans, self._add, self._sessions)
+        return self.read()
+
+    def read(self) -> DataFrame:
+        """`src_ip`, `first_time`, `last_time` and `n_packets`."""
+        return with_clock_times(self._sessions.read())
+
+    def _merged(self, spans: DataFrame) -> DataFrame:
+        return merge_spans(spans, ["src_ip"], self.idle_seconds * SECOND)
 
+    def _add(self, batch: DataFrame, delivery: Delivery) -> None:
+        self._sessions.merge(self._merged(batch), delivery)
 
-def sweep_alerts(packets: DataFrame, state_dir: str, threshold: int = 20) -> DataFrame:
+
+@dataclass(frozen=True)
+class SweepAlerts(LiveResult):
     """Sources with at least `threshold` TCP destinations, and the time they reached that number.
 
-    State is keyed by pair of hosts, so a sweeping source spreads over all partitions. Per source
+    State is keyed by pair of hosts, so a sweeping source spreads over all partitions. Per source,
     only a count and the `threshold` earliest first contacts are kept.
     """
-    spark = packets.sparkSession
-    fix_parameters(spark, state_dir, threshold=threshold)
 
-    def combined(summaries: DataFrame) -> DataFrame:
+    threshold: int = 20
+
+    @property
+    def _sources(self) -> MergedTable:
+        contacts = "array<struct<time_us bigint, dst_ip string>>"
+        schema = f"src_ip string, n_destinations bigint, earliest {contacts}"
+        return self._table("sources", schema, self._combined)
+
+    @property
+    def _alerts(self) -> MergedTable:
+        schema = "src_ip string, n_destinations bigint, alert_time string, batch bigint"
+        return self._table("alerts", schema, latest("src_ip"))
+
+    def consume(self, packets: DataFrame) -> DataFrame:
+        """Take in a stream of packets, and `read`."""
+        # Within a stream, the current timestamp is that of the batch, also when it is replayed.
+        timed = timed_tcp_rows(packets).withColumn("batch_time", F.current_timestamp())
+        first_contacts = timed.groupBy("src_ip", "dst_ip").agg(
+            F.min("time_us").alias("time_us"),
+            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+        )
+        self._apply_batches(first_contacts, self._add, self._alerts)
+        return self.read()
+
+    def read(self) -> DataFrame:
+        """`src_ip`, `n_destinations` and `alert_time`."""
+        return self._alerts.read().drop("batch")
+
+    def _summarized(self, contacts: DataFrame) -> DataFrame:
+        n_new = contacts.groupBy("src_ip").agg(F.count_if("is_new").alias("n_destinations"))
+        earliest = (
+            top_k_per_group(contacts, ["src_ip"], self.threshold, -F.col("time_us"), "dst_ip")
+            .groupBy("src_ip")
+            .agg(F.sort_array(F.collect_list(F.struct("time_us", "dst_ip"))).alias("earliest"))
+        )
+        return n_new.join(earliest, "src_ip")
+
+    def _combined(self, summaries: DataFrame) -> DataFrame:
         pooled = summaries.groupBy("src_ip").agg(
             F.sum("n_destinations").alias("n_destinations"),
             F.sort_array(F.flatten(F.collect_list("earliest"))).alias("earliest"),
         )
         hosts = F.col("earliest.dst_ip")
         once_each = F.filter("earliest", lambda c, i: F.array_position(hosts, c.dst_ip) == i + 1)
-        return pooled.withColumn("earliest", F.slice(once_each, 1, threshold))
-
-    counted = "src_ip string, n_destinations bigint"
-    summary_schema = f"{counted}, earliest array<struct<time_us bigint, dst_ip string>>"
-    sources = MergedTable(spark, f"{state_dir}/sources", summary_schema, combined)
-    alerts = LatestRows(spark, f"{state_dir}/alerts", "src_ip", f"{counted}, alert_time string")
-    alert_time = format_micros(F.get("earliest.time_us", threshold - 1)).alias("alert_time")
-
-    def add(batch: DataFrame, delivery: Delivery) -> None:
-        with temporary(batch, spark) as contacts:
-            n_new = contacts.groupBy("src_ip").agg(F.count_if("is_new").alias("n_destinations"))
-            earliest = (
-                top_k_per_group(contacts, ["src_ip"], threshold, -F.col("time_us"), "dst_ip")
-                .groupBy("src_ip")
-                .agg(F.sort_array(F.collect_list(F.struct("time_us", "dst_ip"))).alias("earliest"))
-            )
-            sources.merge(n_new.join(earliest, "src_ip"), delivery)
-            touched = sources.read().join(n_new, "src_ip", "left_semi")
-            flagged = touched.where(F.col("n_destinations") >= threshold)
-            alerts.upsert(flagged.select("src_ip", "n_destinations", alert_time), delivery)
-
-    apply_batches(_first_contacts(packets), state_dir, alerts.log, add)
-    return alerts.read()
+        return pooled.withColumn("earliest", F.slice(once_each, 1, self.threshold))
+
+    def _add(self, batch: DataFrame, delivery: Delivery) -> None:
+        with batch_table(batch, self.spark) as contacts:
+            self._sources.merge(self._summarized(contacts), delivery)
+            flagged = self._sources.read().where(F.col("n_destinations") >= self.threshold)
+            touched = flagged.join(contacts.select("src_ip").distinct(), "src_ip", "left_semi")
+            alert_time = format_micros(F.get("earliest.time_us", self.threshold - 1))
+            alerts = touched.select("src_ip", "n_destinations", alert_time.alias("alert_time"))
+            self._alerts.merge(stamped(alerts, delivery), delivery)

@@ -32,8 +32,9 @@ def data_dir(data_root):
 
 
 @pytest.fixture
-def many_part_files(spark):
-    """Keep small shuffles in several partitions, so that the order between files is tested."""
+def many_part_files(spark, monkeypatch):
+    """Keep small shuffles in many partitions, so that what happens between them is tested."""
+    monkeypatch.setattr("tallymill.session.BYTES_PER_PARTITION", 1)
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield
 

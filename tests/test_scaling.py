@@ -1,18 +1,21 @@
 """Plans stay parallel when one key holds a third of the rows, and read no more than they need."""
 
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
 from tallymill import catalog
 from tallymill.operators import triangles
 from tallymill.operators.aggregates import count_by
-from tallymill.operators.iteration import SaltedTable, checkpointed
+from tallymill.operators.iteration import placed
 from tallymill.operators.joins import lookup, many_to_many
 from tallymill.operators.ranking import top_k, top_k_per_group
 from tallymill.operators.sorting import total_sort
+from tallymill.plans.graph import influence
 from tallymill.session import settings
 from tallymill.sources.workspace import materialize
-from tests.support import assert_rows, plan_of, tuples
+from tests.support import assert_rows, frame, plan_of, tuples
 
 N_ROWS = 90_000
 
@@ -57,25 +60,38 @@ def test_a_key_that_is_hot_on_both_sides_gives_every_pair_once(spark):
     assert_rows(joined.agg(F.count("*"), F.count_distinct("id", "other")), [(10_200, 10_200)])
 
 
-@pytest.mark.usefixtures("no_broadcast")
-def test_a_salted_table_spreads_its_hot_key_and_joins_every_row_once(spark, skewed):
+def test_keys_of_different_types_are_refused(skewed):
+    with pytest.raises(TypeError, match="same type"):
+        lookup(skewed, skewed.select(F.col("key").cast("int")), "key")
+
+
+@pytest.mark.usefixtures("no_broadcast", "many_part_files")
+def test_a_placed_table_spreads_its_hot_key_and_joins_every_row_once(spark, skewed):
     state = spark.range(2).select(F.col("id").alias("key"), (F.col("id") + 10).alias("value"))
-    with SaltedTable(skewed, "key") as table:
+    with placed(skewed, "key") as table:
         assert len(table.salt.shards_by_hash) == 1
         assert largest_share(table.rows) < 0.25
         assert_rows(count_by(table.join(state), "key", "value"), [(0, 10, N_ROWS // 3), (1, 11, 1)])
 
 
-@pytest.mark.usefixtures("no_broadcast")
-def test_a_checkpointed_state_is_joined_without_a_shuffle(spark, skewed):
-    arcs = skewed.toDF("src", "dst")
-    state = checkpointed(count_by(arcs, "src"))
-    with SaltedTable(arcs, "src") as table:
-        assert "ENSURE_REQUIREMENTS" not in plan_of(table.join(state))
+@pytest.mark.parametrize("job", [partial(influence.pagerank, n_steps=2), influence.generations])
+def test_a_step_of_an_iteration_shuffles_only_its_messages(spark, monkeypatch, job):
+    edges = frame(spark, [("c", "b"), ("b", "a")], "src string, dst string")
+    checkpoint, plans = type(edges).checkpoint, []
+
+    def recording_checkpoint(state):
+        plans.append(plan_of(state))
+        return checkpoint(state)
+
+    monkeypatch.setattr(type(edges), "checkpoint", recording_checkpoint)
+    job(edges)
+    assert plans[-1].count("ENSURE_REQUIREMENTS") == 1
 
 
-def test_a_total_sort_spreads_equal_keys(skewed):
-    stored = materialize(total_sort(skewed.select("key"), "key"), "sorted")
+@pytest.mark.usefixtures("many_part_files")
+def test_a_total_sort_spreads_equal_keys(spark, skewed):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "true"}):
+        stored = materialize(total_sort(skewed.select("key"), "key"), "sorted")
     assert max(n for _, n in tuples(count_by(stored, "_metadata.file_name"))) < N_ROWS / 5
 
 

@@ -88,7 +88,8 @@ def test_streamed_bigrams_pair_across_punctuation(spark, tmp_path):
 def test_a_batch_stores_only_the_totals_that_it_changed(spark, tmp_path):
     for number, line in enumerate(["a b a once", "b a c"]):
         write_text(tmp_path / "feed" / f"{number}.txt", [line])
-        totals = jobs.stream_word_counts(spark, f"{tmp_path}/feed", f"{tmp_path}/state")
+        jobs.stream_word_counts(spark, f"{tmp_path}/feed", f"{tmp_path}/state")
+    totals = text.WordTotals(spark, f"{tmp_path}/state").read()
     assert_rows(totals, [("a", 3), ("b", 2), ("c", 1), ("once", 1)])
     log = spark.read.parquet(*totals.inputFiles())
     assert_rows(log.where("batch = 1").drop("batch"), [("a", 3), ("b", 2), ("c", 1)])
