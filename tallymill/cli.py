@@ -1,4 +1,4 @@
-"""The command line: one sub-command per job, and `query` for results from a folder of tables."""
+"""The command line: one sub-command per job, and `import` and `query` for a folder of tables."""
 
 import argparse
 import inspect
@@ -9,12 +9,22 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill import catalog
+from tallymill.plans.importing import as_table
 from tallymill.plans.records.verification import VerificationError
 from tallymill.session import build_session
+from tallymill.sources.datasets import TEXT_DATASETS
 from tallymill.sources.files import require_new
 from tallymill.sources.sinks import write_table
 from tallymill.sources.workspace import scratch_scope
 
+_IMPORTABLE = {dataset.name: dataset for dataset in TEXT_DATASETS}
+
+
+def _import(spark: SparkSession, table: str, text_paths: list[str], data_dir: str) -> DataFrame:
+    dataset = _IMPORTABLE[table]
+    require_new(spark, dataset.path(data_dir))
+    return write_table(as_table(spark, dataset, text_paths), dataset.path(data_dir))
+
 
 def _query(spark: SparkSession, name: str, data_dir: str, output_dir: str) -> DataFrame:
     require_new(spark, output_dir)
@@ -57,6 +67,12 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in catalog.jobs().items():
         _add_parameters(_add_command(commands, name, job, inspect.getdoc(job)), job)
 
+    about = "Store text files in a folder of tables, with their files and lines numbered."
+    command = _add_command(commands, "import", _import, about)
+    command.add_argument("table", choices=_IMPORTABLE)
+    command.add_argument("text_paths", nargs="+")
+    command.add_argument("data_dir")
+
     queries = catalog.queries()
     menu = "\n".join(f"  {name}: {inspect.getdoc(query)}" for name, query in queries.items())
     about = f"Compute a named result from a folder of tables and write it as a table.\n\n{menu}"

@@ -17,6 +17,7 @@ from tallymill.sources.files import qualified
 
 BYTES_PER_BLOCK = 4 << 20
 BYTES_PER_BATCH = 32 << 20
+TASKS_PER_CORE = 4
 
 _ANSWER = pa.struct({"payload": pa.binary(), "file_size": pa.int64(), "problem": pa.string()})
 _ANSWER_FIELDS = [
@@ -35,9 +36,9 @@ def read_ranges(requests: DataFrame, folder: str) -> DataFrame:
     tries it again.
     """
     spark = requests.sparkSession
-    position = ["file_path", "byte_offset"]
-    spread = requests.repartition(shuffle_partitions(spark), *requests.columns)
-    return spread.sortWithinPartitions(*position).mapInArrow(
+    n_tasks = min(shuffle_partitions(spark), TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    spread = requests.repartition(n_tasks, *requests.columns)
+    return spread.sortWithinPartitions("file_path", "byte_offset").mapInArrow(
         partial(_read_batches, _uri(spark, folder)), StructType([*requests.schema, *_ANSWER_FIELDS])
     )
 

@@ -77,7 +77,7 @@ class Dataset:
         elif any(map(is_table, paths)):
             raise ValueError(f"cannot read tables and text together: {', '.join(paths)}")
         else:
-            rows = self._parse(read_lines(spark, paths))
+            rows = self.parse(read_lines(spark, paths))
         return _spread(rows, self.spread_bytes) if self.spread_bytes else rows
 
     def read_stream(
@@ -89,9 +89,10 @@ class Dataset:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         if is_table(folder):
             return reader.schema(self.schema).parquet(folder)
-        return self._parse(reader.text(folder).select("value").toDF("line"))
+        return self.parse(reader.text(folder).select("value").toDF("line"))
 
-    def _parse(self, lines: DataFrame) -> DataFrame:
+    def parse(self, lines: DataFrame) -> DataFrame:
+        """Replace the column `line` by the `columns` that stand in it."""
         if self.separator is not None:
             return parse_delimited(lines, self.columns, self.separator)
         if self.columns != _LINE:
@@ -138,6 +139,17 @@ BYTE_RANGES = Dataset(
     {"range_id": "bigint", "file_path": "string", "byte_offset": "bigint", "n_bytes": "int"},
 )
 
+TEXT_DATASETS = (
+    CORPUS_LINES,
+    RECORD_LINES,
+    TRACT_LINES,
+    REPO_LINES,
+    CITATION_LINES,
+    PACKET_TRACE,
+    CONN_TRACE,
+    FIREWALL_DECISIONS,
+)
+
 
 def read_edges(spark: SparkSession, paths: Paths) -> DataFrame:
     """`src` and `dst` of an edge list. Empty and one-token lines are skipped."""

@@ -38,13 +38,13 @@ def parse_delimited(
     header: str | None = None,
     strict: bool = False,
 ) -> DataFrame:
-    """Typed columns for the leading fields, as `schema` names them; further fields are dropped.
+    """Replace `line` by its leading fields, typed and named by `schema`; the rest are dropped.
 
     Empty and missing fields become null. So do malformed ones, unless `strict` makes them fail
     the job. Lines whose first field is `header` are skipped.
     """
     parse = parse_strictly if strict else parse_as
-    columns = []
+    columns = [F.col(name) for name in lines.columns if name != "line"]
     for position, (name, data_type) in enumerate(schema.items()):
         text = field(position)
         value = F.when(text != "", text) if data_type == "string" else parse(text, data_type)

@@ -2,7 +2,9 @@ import pytest
 
 from tallymill import catalog
 from tallymill.cli import main
-from tests.support import read_text, write_text
+from tallymill.session import settings
+from tallymill.sources.datasets import CORPUS_LINES
+from tests.support import assert_rows, read_text, write_text
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -36,6 +38,28 @@ def test_a_missing_input_is_a_failure(tmp_path):
     assert main(["sort_records", f"{tmp_path}/missing", f"{tmp_path}/out"]) == 1
 
 
+def test_imported_lines_are_numbered_across_splits_and_files(spark, tmp_path):
+    books = [[f"line {n} of book {book}" for n in range(200)] + [""] for book in (1, 2)]
+    paths = [write_text(tmp_path / f"{number}.txt", lines) for number, lines in enumerate(books)]
+    small_splits = {
+        "spark.sql.files.maxPartitionBytes": "1000",
+        "spark.sql.files.openCostInBytes": "1",
+    }
+    with settings(spark, small_splits):
+        assert main(["import", "corpus_lines", *paths, f"{tmp_path}/tables"]) == 0
+    expected = [(b, n, line) for b, lines in enumerate(books, 1) for n, line in enumerate(lines, 1)]
+    assert_rows(CORPUS_LINES.load(spark, f"{tmp_path}/tables"), expected)
+
+
+def test_imported_decisions_keep_the_order_of_their_log_files(spark, tmp_path):
+    write_text(tmp_path / "log" / "day1", ["7 Blocked", "8 Blocked"])
+    write_text(tmp_path / "log" / "day2", ["7 Allowed"])
+    assert main(["import", "firewall_decisions", f"{tmp_path}/log", f"{tmp_path}/tables"]) == 0
+    assert main(["query", "upsert_latest_verdicts", f"{tmp_path}/tables", f"{tmp_path}/out"]) == 0
+    expected = [("7", "Allowed", 3, 2), ("8", "Blocked", 2, 1)]
+    assert_rows(spark.read.parquet(f"{tmp_path}/out"), expected)
+
+
 def test_a_query_is_written_as_a_table(spark, tmp_path, data_dir):
     assert main(["query", "top_land_area", data_dir, f"{tmp_path}/out"]) == 0
     assert spark.read.parquet(f"{tmp_path}/out").count() == 10
@@ -47,7 +71,7 @@ def test_wrong_arguments_exit_with_status_two(command):
         main(command.split())
 
 
-@pytest.mark.parametrize("name", [*catalog.jobs(), "query"])
+@pytest.mark.parametrize("name", [*catalog.jobs(), "import", "query"])
 def test_every_command_explains_itself(name, capsys):
     with pytest.raises(SystemExit, match="0"):
         main([name, "--help"])
