@@ -1,4 +1,4 @@
-"""Iterations that pass values along a fixed table of arcs, at one shuffle per step.
+"""Iterations that pass values along a fixed table of arcs.
 
 The arcs are shuffled once and cached. The state is checkpointed after every step, so a lost
 executor costs at most that step, and it keeps its partitioning, so only the messages ever move.

@@ -5,9 +5,10 @@ found from a sample and salted. Adaptive execution alone is not relied on: it do
 whose side comes from an aggregate, and it overlooks repeated rows because they compress so well.
 """
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import chain
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,10 @@ def _as_list(keys: Keys) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
+def _key_hash(keys: Keys) -> Column:
+    return F.xxhash64(*_as_list(keys))
+
+
 def _require_same_types(left: DataFrame, right: DataFrame, keys: Keys) -> None:
     """Hot keys are known by their hash, which differs between equal values of different types."""
     for key in _as_list(keys):
@@ -41,7 +46,7 @@ def hot_keys(rows: DataFrame, keys: Keys) -> dict[int, int]:
     """
     if fits_broadcast(rows):
         return {}
-    sample = rows.select(F.xxhash64(*_as_list(keys)).alias("key")).sample(SAMPLE_FRACTION, seed=0)
+    sample = rows.select(_key_hash(keys).alias("key")).sample(SAMPLE_FRACTION, seed=0)
     counts = count_by(sample, "key")
     n_shards = SHARDS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     per_shard = F.greatest(F.sum("n") / n_shards, F.lit(MIN_ROWS_PER_SHARD * SAMPLE_FRACTION))
@@ -67,24 +72,25 @@ class Salt:
         if not self.shards_by_hash:
             return rows
         ticket = F.hash(*rows.columns, F.spark_partition_id())
-        return rows.withColumn(self.name, self._if_hot(F.pmod(ticket, self._n_shards())))
+        return rows.withColumn(self.name, self._if_hot(F.pmod(ticket, self._n_shards)))
 
     def copy(self, rows: DataFrame) -> DataFrame:
         """Put a copy of each row into every shard of its key."""
         if not self.shards_by_hash:
             return rows
-        last_shard = self._if_hot(self._n_shards() - 1)
+        last_shard = self._if_hot(self._n_shards - 1)
         return rows.withColumn(self.name, F.explode(F.sequence(F.lit(0), last_shard)))
 
-    def _key_hash(self) -> Column:
-        return F.xxhash64(*_as_list(self.keys))
-
     def _if_hot(self, value: Column) -> Column:
-        return F.when(self._key_hash().isin(*self.shards_by_hash), value).otherwise(0)
+        return F.when(_key_hash(self.keys).isin(*self.shards_by_hash), value).otherwise(0)
 
+    @cached_property
     def _n_shards(self) -> Column:
-        shards = F.create_map(*map(F.lit, chain.from_iterable(self.shards_by_hash.items())))
-        return F.element_at(shards.cast("map<bigint, int>"), self._key_hash())
+        """A hot key's shards, raised to a power of two so that a few set tests find the number."""
+        tiers = defaultdict(list)
+        for key_hash, n_shards in self.shards_by_hash.items():
+            tiers[1 << (n_shards - 1).bit_length()].append(key_hash)
+        return F.coalesce(*(F.when(_key_hash(self.keys).isin(tiers[n]), n) for n in tiers))
 
 
 def lookup(

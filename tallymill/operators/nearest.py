@@ -75,13 +75,14 @@ def _cell_centers(vectors: DataFrame) -> np.ndarray | None:
 
 def _tiled(visits: DataFrame, own: str, every: str) -> GroupedData:
     """Put each vector into one line of its cell's grid, in every tile along that line."""
-    return (
+    tile = ["cell", "row", "column"]
+    copies = (
         visits.withColumn(own, F.pmod(F.xxhash64("name"), f"n_{own}s"))
         .withColumn(every, F.explode(F.sequence(F.lit(0), F.col(f"n_{every}s") - 1)))
-        .select("cell", "row", "column", "name", "vector")
-        .toDF("cell", "row", "column", "name", "vector")
-        .groupBy("cell", "row", "column")
+        .select(*tile, "name", "vector")
     )
+    # Both sides of the cogroup come from one table; renaming gives each its own columns.
+    return copies.toDF(*copies.columns).groupBy(*tile)
 
 
 def _greatest_per_row(values: np.ndarray, n: int) -> np.ndarray:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallymill.operators.aggregates import count_by, sum_by
 from tallymill.operators.joins import lookup, many_to_many
+from tallymill.session import partitions_for
 from tallymill.sources.workspace import materialize
 
 # Up to this many holders, counting an item directly is cheaper than setting it aside.
@@ -101,8 +102,10 @@ def _candidates(kept: DataFrame, required_overlap: Callable[[Column, Column], Co
     profile = F.struct("set_id", "size", "cutoff", "n_aside", "n_popular")
     own_tile = F.pmod(F.hash("set_id"), F.col("n_tiles")).alias("tile")
     every_tile = F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)).alias("tile")
-    meetings = tiled.select("item", own_tile, profile.alias("x")).join(
-        tiled.select("item", every_tile, profile.alias("y")), ["item", "tile"]
+    meetings = (
+        tiled.select("item", own_tile, profile.alias("x"))
+        .repartition(partitions_for(kept), "item", "tile")
+        .join(tiled.select("item", every_tile, profile.alias("y")), ["item", "tile"])
     )
 
     x, y = F.col("x"), F.col("y")

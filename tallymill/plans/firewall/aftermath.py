@@ -25,12 +25,14 @@ def retries(trace: DataFrame, decisions: DataFrame) -> DataFrame:
 
     route = ["src_ip", "service"]
     instants = decided.groupBy(*route, "time_us").agg(
-        F.min(F.when(~F.col("blocked"), F.col("time_us"))).alias("passed_us")
+        F.min(F.when(~F.col("blocked"), F.col("time_us"))).alias("passed_us"),
+        F.bool_or("blocked").alias("has_block"),
     )
     backwards = instants.withColumn("countdown", -F.col("time_us"))
     next_pass = {"next_us": running_min("passed_us")}
     outlook = with_running(backwards, route, "countdown", TIME_BLOCK_BITS, next_pass)
-    return lookup(decided.where("blocked"), outlook, [*route, "time_us"]).select(
+    answers = outlook.where("has_block").select(*route, "time_us", "next_us")
+    return lookup(decided.where("blocked"), answers, [*route, "time_us"]).select(
         "conn_id",
         "time_text",
         *route,

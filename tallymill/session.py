@@ -1,4 +1,4 @@
-"""Spark sessions and the settings that the jobs run best with."""
+"""Spark sessions, the settings that the jobs run best with, and what Spark knows of sizes."""
 
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
@@ -39,6 +39,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def count_files(rows: DataFrame) -> int:
+    """The number of files behind a result, without fetching their names."""
+    return len(rows._jdf.inputFiles())
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether a result is within the size up to which the session broadcasts a side of a join."""
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -9,13 +9,16 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.session import estimated_bytes
+from tallymill.session import count_files, estimated_bytes
 from tallymill.sources.lines import parse_delimited, parse_edges, parse_key_value
 
 Paths = str | Sequence[str]
 
 MIN_BYTES_TO_SPREAD = 1 << 20
 
+# By default a stream silently skips a new file that is a week older than the newest it has seen.
+MAX_FILE_AGE = "36500d"
+
 
 def is_table(path: str) -> bool:
     """Whether a path names a Parquet table."""
@@ -38,7 +41,7 @@ def _spread(rows: DataFrame, max_bytes: int) -> DataFrame:
     """Deal a few medium-sized files out to all cores; one row group or gzip file is one task."""
     n_cores = rows.sparkSession.sparkContext.defaultParallelism
     is_medium = MIN_BYTES_TO_SPREAD <= estimated_bytes(rows) <= max_bytes
-    return rows.repartition(n_cores) if is_medium and len(rows.inputFiles()) < n_cores else rows
+    return rows.repartition(n_cores) if is_medium and count_files(rows) < n_cores else rows
 
 
 @dataclass(frozen=True)
@@ -84,7 +87,7 @@ class Dataset:
         self, spark: SparkSession, folder: str, files_per_batch: int | None = None
     ) -> DataFrame:
         """Read the files of a folder as a stream, oldest first."""
-        reader = spark.readStream
+        reader = spark.readStream.option("maxFileAge", MAX_FILE_AGE)
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         if is_table(folder):

@@ -3,6 +3,7 @@
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.session import count_files
 from tallymill.sources.datasets import Dataset
 from tallymill.sources.files import last_match
 from tallymill.sources.workspace import scratch_path
@@ -37,9 +38,9 @@ def as_feed(spark: SparkSession, dataset: Dataset, data_dir: str) -> tuple[str,
     A table of many files is streamed where it lies; only one of few files is copied.
     """
     folder = dataset.path(data_dir)
-    n_files = len(dataset.read(spark, folder).inputFiles())
+    n_files = count_files(dataset.read(spark, folder))
     if n_files < N_DELIVERIES:
         copy = _deal(spark, dataset, folder, together=None)
-        n_files = len(spark.read.schema(dataset.schema).parquet(copy).inputFiles())
+        n_files = count_files(dataset.read(spark, copy))
         folder = f"{copy}/*/*.parquet" if n_files else copy
     return folder, max(1, n_files // N_DELIVERIES)

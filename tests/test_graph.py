@@ -50,6 +50,22 @@ def edges(salting):
     return mixed_edges()
 
 
+@pytest.fixture
+def losing_executors(spark, monkeypatch):
+    """After every checkpoint, lose all cached blocks and shuffle files, as with an executor."""
+    frame_type, context = type(spark.range(0)), spark.sparkContext._jsc
+    checkpoint, environment = frame_type.checkpoint, context.env()
+
+    def checkpoint_and_lose(state):
+        saved = checkpoint(state)
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for cached_id in context.getPersistentRDDs():
+            environment.blockManager().master().removeRdd(cached_id, True)
+        return saved
+
+    monkeypatch.setattr(frame_type, "checkpoint", checkpoint_and_lose)
+
+
 def test_connected_components(spark, edges):
     neighbors = neighbors_of(edges)
     reached = {vertex: distances_from(vertex, neighbors) for vertex in neighbors}
@@ -93,6 +109,7 @@ def test_communities(spark, edges):
     assert_rows(groups.communities(frame(spark, edges, EDGES)), expected)
 
 
+@pytest.mark.usefixtures("losing_executors")
 def test_pagerank(spark, edges):
     cited = neighbors_of(edges, backward=False)
     scores = dict.fromkeys(cited, 1 / len(cited))
@@ -117,6 +134,7 @@ def test_core_numbers(spark, edges):
     assert_rows(influence.core_numbers(frame(spark, edges, EDGES)), expected)
 
 
+@pytest.mark.usefixtures("losing_executors")
 def test_generations(spark, edges):
     citing, cited = neighbors_of(edges, forward=False), neighbors_of(edges, backward=False)
     steps = distances_from(min(citing, key=lambda vertex: (-len(citing[vertex]), vertex)), citing)

@@ -1,6 +1,8 @@
 """Streams give the same result after a stop, a replayed batch and late rows."""
 
+import os
 import random
+import time
 from collections import Counter
 from itertools import count
 from pathlib import Path
@@ -95,6 +97,15 @@ def test_a_batch_stores_only_the_totals_that_it_changed(spark, tmp_path):
     assert_rows(log.where("batch = 1").drop("batch"), [("a", 3), ("b", 2), ("c", 1)])
 
 
+def test_a_file_with_an_old_date_is_not_skipped(spark, tmp_path):
+    folders = f"{tmp_path}/feed", f"{tmp_path}/state"
+    write_text(tmp_path / "feed" / "new.txt", ["a"])
+    jobs.stream_word_counts(spark, *folders)
+    a_year_ago = time.time() - 365 * 86_400
+    os.utime(write_text(tmp_path / "feed" / "restored.txt", ["a"]), (a_year_ago, a_year_ago))
+    assert_rows(jobs.stream_word_counts(spark, *folders), [("a", 2)])
+
+
 def test_heavy_bigrams_meet_their_bounds_with_bounded_state(spark, tmp_path):
     rng, one_in = random.Random(0), 20
     popularity = [1 / rank for rank in range(1, 2001)]
