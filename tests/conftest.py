@@ -4,6 +4,10 @@ from pathlib import Path
 import pytest
 
 from tallymill.session import build_session, settings
+from tests.support import NO_BROADCAST, salt_small_keys
+
+# Tests run too briefly for Java's optimizing compiler to pay off.
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session")
@@ -13,6 +17,7 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": QUICK_COMPILER,
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
         },
@@ -40,9 +45,12 @@ def many_part_files(spark, monkeypatch):
 
 
 @pytest.fixture
-def salting(spark, monkeypatch):
-    """Treat small tables as huge ones: broadcast nothing, and salt every key that stands out."""
-    monkeypatch.setattr("tallymill.operators.joins.SAMPLE_FRACTION", 1.0)
-    monkeypatch.setattr("tallymill.operators.joins.MIN_ROWS_PER_SHARD", 1)
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+def no_broadcast(spark):
+    with settings(spark, NO_BROADCAST):
         yield
+
+
+@pytest.fixture
+def salting(no_broadcast, monkeypatch):
+    """Treat small tables as huge ones: broadcast nothing, and salt every key that stands out."""
+    salt_small_keys(monkeypatch)

@@ -12,6 +12,14 @@ from pyspark.sql.types import StructType
 
 from tallymill import catalog
 
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+
+def salt_small_keys(monkeypatch):
+    """Make every key hot that stands out, however few rows it has."""
+    monkeypatch.setattr("tallymill.operators.joins.SAMPLE_FRACTION", 1.0)
+    monkeypatch.setattr("tallymill.operators.joins.MIN_ROWS_PER_SHARD", 1)
+
 
 def sql_by_query():
     """The SQL statement of every query that has one: the constant with its name, beside it."""
@@ -68,10 +76,13 @@ def read_parquet_in_order(folder):
     return [tuple(row.values()) for part in parts for row in pq.read_table(part).to_pylist()]
 
 
+def _as_table(result):
+    return result if isinstance(result, pa.Table) else result.toArrow()
+
+
 def tuples(result):
     """The rows of a DataFrame or an Arrow table, in a fixed order with nulls first."""
-    table = result if isinstance(result, pa.Table) else result.toArrow()
-    return in_order(zip(*(column.to_pylist() for column in table.columns)))
+    return in_order(zip(*(column.to_pylist() for column in _as_table(result).columns)))
 
 
 def in_order(rows):
@@ -101,7 +112,7 @@ def _column_types(table):
 
 
 def assert_matches_sql(result, data_dir, statement):
-    actual, expected = result.toArrow(), run_sql(data_dir, statement)
+    actual, expected = _as_table(result), run_sql(data_dir, statement)
     assert _column_types(actual) == _column_types(expected)
     assert_rows(actual, tuples(expected))
 

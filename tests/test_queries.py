@@ -1,39 +1,81 @@
-"""Queries give the same columns, types and rows as their SQL, and cope with empty tables."""
+"""Queries give the same columns, types and rows as their SQL, and cope with empty tables.
+
+On small tables a query mostly waits for planning, so they run side by side, each in its own
+session, and every test then checks the outcome of its own.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tallymill import catalog
+from tallymill.session import settings
 from tests.awkward_tables import write_tables
-from tests.support import assert_matches_sql, assert_rows, plan_of, sql_by_query
+from tests.support import (
+    NO_BROADCAST,
+    assert_matches_sql,
+    assert_rows,
+    plan_of,
+    salt_small_keys,
+    sql_by_query,
+)
 
+QUERIES = catalog.queries()
 STATEMENTS = sql_by_query()
 
 
+def run_selected(spark, request, folder, options=None):
+    """A future of the rows and the plan of each query that a selected test asks the fixture for."""
+
+    def run(session, name):
+        with settings(session, options or {}):
+            result = QUERIES[name](session, folder)
+            return result.toArrow(), plan_of(result)
+
+    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    names = [test.callspec.params["name"] for test in tests]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {name: pool.submit(run, spark.newSession(), name) for name in names}
+
+
 @pytest.fixture(scope="module")
 def awkward_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"))
 
 
 @pytest.fixture(scope="module")
-def empty_dir(spark, tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), empty=True)
+def on_given_tables(spark, request, data_dir):
+    return run_selected(spark, request, data_dir)
+
+
+@pytest.fixture(scope="module")
+def on_awkward_tables(spark, request, awkward_dir):
+    with pytest.MonkeyPatch.context() as monkeypatch:
+        salt_small_keys(monkeypatch)
+        return run_selected(spark, request, awkward_dir, NO_BROADCAST)
+
+
+@pytest.fixture(scope="module")
+def on_empty_tables(spark, request, tmp_path_factory):
+    return run_selected(spark, request, write_tables(tmp_path_factory.mktemp("empty"), empty=True))
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_sql(spark, data_dir, name):
-    result = catalog.queries()[name](spark, data_dir)
-    assert_matches_sql(result, data_dir, STATEMENTS[name])
+def test_query_matches_sql(on_given_tables, data_dir, name):
+    rows, plan = on_given_tables[name].result()
+    assert_matches_sql(rows, data_dir, STATEMENTS[name])
     for slow_operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert slow_operator not in plan_of(result)
+        assert slow_operator not in plan
 
 
-@pytest.mark.usefixtures("salting")
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_sql_on_awkward_rows_with_salted_joins(spark, awkward_dir, name):
-    assert_matches_sql(catalog.queries()[name](spark, awkward_dir), awkward_dir, STATEMENTS[name])
+def test_query_matches_sql_on_awkward_rows_with_salted_joins(on_awkward_tables, awkward_dir, name):
+    rows, _ = on_awkward_tables[name].result()
+    assert_matches_sql(rows, awkward_dir, STATEMENTS[name])
 
 
-@pytest.mark.parametrize("name", sorted(catalog.queries().keys() - {"table_file_checksums"}))
-def test_empty_tables_give_no_rows_or_one_row_of_zeros(spark, empty_dir, name):
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - {"table_file_checksums"}))
+def test_empty_tables_give_no_rows_or_one_row_of_zeros(on_empty_tables, name):
     totals = {"triangle_count": [(0,)], "approx_triangle_count": [(0, 0, 0, 0.0)]}
-    assert_rows(catalog.queries()[name](spark, empty_dir), totals.get(name, []))
+    rows, _ = on_empty_tables[name].result()
+    assert_rows(rows, totals.get(name, []))

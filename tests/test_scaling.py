@@ -32,12 +32,6 @@ def largest_share(rows):
     return max(sizes) / sum(sizes)
 
 
-@pytest.fixture
-def no_broadcast(spark):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        yield
-
-
 @pytest.mark.usefixtures("no_broadcast", "many_part_files")
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_a_lookup_spreads_the_hot_key_and_keeps_every_fact_once(skewed, how):
