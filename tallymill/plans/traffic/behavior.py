@@ -10,6 +10,9 @@ from tallymill.plans.traffic.hosts import contacts
 
 MEASURES = ["n_packets", "n_bytes", "n_destinations"]
 
+# Now and then a centre loses all its points; the fit is then repeated from other seeds.
+MAX_FITS = 5
+
 
 def source_measures(trace: DataFrame) -> DataFrame:
     """`src_ip` and the `MEASURES` of its TCP traffic."""
@@ -27,8 +30,8 @@ def _with_points(sources: DataFrame) -> DataFrame:
 
 def fit(sources: DataFrame, k: int = 5) -> KMeansModel:
     """Fit k-means to the logarithms of the measures. Equal hosts enter once, with a weight."""
-    # Each seeding step all but surely adds a new point, so `k` steps leave no cluster unused.
-    # The block solver fails when all points are equal.
+    # Each seeding step all but surely adds a new point, so `k` steps find `k` centres if there are
+    # that many points. The block solver would fail when all points are equal.
     k_means = KMeans(
         k=k,
         featuresCol="point",
@@ -38,9 +41,13 @@ def fit(sources: DataFrame, k: int = 5) -> KMeansModel:
         maxIter=100,
         tol=1e-3,
         solver="row",
-        seed=0,
     )
-    return k_means.fit(_with_points(count_by(sources, *MEASURES)))
+    points = _with_points(count_by(sources, *MEASURES))
+    for seed in range(MAX_FITS):
+        model = k_means.setSeed(seed).fit(points)
+        if all(model.summary.clusterSizes[: len(model.clusterCenters())]):
+            break
+    return model
 
 
 def assign(sources: DataFrame, model: KMeansModel) -> DataFrame:

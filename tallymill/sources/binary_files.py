@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
 from tallymill.session import shuffle_partitions
 from tallymill.sources.files import qualified
@@ -19,16 +19,12 @@ BYTES_PER_BLOCK = 4 << 20
 BYTES_PER_BATCH = 32 << 20
 TASKS_PER_CORE = 4
 
-_ANSWER = pa.struct({"payload": pa.binary(), "file_size": pa.int64(), "problem": pa.string()})
-_ANSWER_FIELDS = [
-    StructField("payload", BinaryType()),
-    StructField("file_size", LongType()),
-    StructField("problem", StringType()),
-]
+_ANSWER = pa.struct({"payload": pa.binary(), "problem": pa.string()})
+_ANSWER_FIELDS = [StructField("payload", BinaryType()), StructField("problem", StringType())]
 
 
 def read_ranges(requests: DataFrame, folder: str) -> DataFrame:
-    """Add `payload`, the `n_bytes` at `byte_offset` of each `file_path`, and the `file_size`.
+    """Add `payload`: the `n_bytes` at `byte_offset` of each `file_path`.
 
     Paths are relative to a folder on any file system that Arrow can open, and numbers are not
     negative. A payload is cut at the end of its file. If the file does not exist or may not be
@@ -52,13 +48,12 @@ def read_as_blocks(
     which may be empty. As in all of Spark, names that start with `.` or `_` are skipped.
     """
     folder, files = _list_files(spark, path)
-    sized = read_ranges(files.withColumns({"byte_offset": F.lit(0), "n_bytes": F.lit(0)}), folder)
     start = F.lit(offset).cast("bigint")
     range_end = F.lit(None if length is None else offset + length)
-    end = F.greatest(start, F.least(F.zeroifnull("file_size"), range_end))
+    end = F.greatest(start, F.least("file_size", range_end))
     starts = F.sequence(start, F.greatest(start, end - 1), F.lit(BYTES_PER_BLOCK))
     n_bytes = F.least(end - F.col("byte_offset"), F.lit(BYTES_PER_BLOCK)).alias("n_bytes")
-    wanted = sized.withColumn("byte_offset", F.explode(starts))
+    wanted = files.withColumn("byte_offset", F.explode(starts))
     blocks = read_ranges(wanted.select("file_path", "byte_offset", n_bytes), folder)
     failure = F.raise_error(F.format_string("cannot read %s: %s", "file_path", "problem"))
     payload = F.coalesce("payload", failure)
@@ -70,14 +65,17 @@ def _uri(spark: SparkSession, path: str) -> str:
 
 
 def _list_files(spark: SparkSession, path: str) -> tuple[str, DataFrame]:
-    """The folder that holds the files at a path, and each `file_path` within it."""
+    """The folder that holds the files at a path, and their `file_path` in it and `file_size`."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
     files = [unquote(urlsplit(uri).path) for uri in listing.inputFiles()]
     folder, root = qualified(spark, path), unquote(urlsplit(_uri(spark, path)).path)
     if files == [root]:
         folder, root = folder.rpartition("/")[0], root.rpartition("/")[0]
+    sizes = listing.select(F.substr("path", F.lit(len(folder) + 2)).alias("file_path"), "length")
+    # The scan has no rows for empty files; only the list of its inputs names them.
     names = pa.array([file.removeprefix(f"{root}/") for file in files], pa.string())
-    return folder, spark.createDataFrame(pa.table({"file_path": names}))
+    sized = spark.createDataFrame(pa.table({"file_path": names})).join(sizes, "file_path", "left")
+    return folder, sized.select("file_path", F.zeroifnull("length").alias("file_size"))
 
 
 def _open(file_system: fs.FileSystem, path: str) -> tuple[pa.NativeFile | None, str | None]:
@@ -106,8 +104,7 @@ def _answers(folder_uri: str, batch: pa.RecordBatch) -> Iterator[dict]:
             size = file.size()
             for _, offset, n_bytes in ranges:
                 n_present = min(n_bytes, size - offset)
-                payload = file.read_at(n_present, offset) if n_present > 0 else b""
-                yield {"payload": payload, "file_size": size}
+                yield {"payload": file.read_at(n_present, offset) if n_present > 0 else b""}
 
 
 def _read_batches(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
