@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallymill.operators.aggregates import count_by
 from tallymill.operators.edges import both_ways, degrees, with_ends
 from tallymill.operators.joins import lookup, many_to_many
+from tallymill.session import partitions_for
 from tallymill.sources.workspace import materialize
 
 
@@ -29,8 +30,10 @@ def higher_neighbors(edges: DataFrame, vertex_degrees: DataFrame | None = None)
     if vertex_degrees is None:
         vertex_degrees = materialize(degrees(edges), "degrees")
     by_rank = F.sort_array(F.collect_list(F.struct("high_degree", "high")))
-    lists = _pointing_up(edges, vertex_degrees).groupBy(F.col("low").alias("vertex"))
-    return materialize(lists.agg(by_rank["high"].alias("higher")), "higher-neighbors")
+    # Partial lists would be no smaller than their rows, so the rows are shuffled as they are.
+    arcs = _pointing_up(edges, vertex_degrees).repartition(partitions_for(edges), "low")
+    lists = arcs.groupBy("low").agg(by_rank["high"]).toDF("vertex", "higher")
+    return materialize(lists, "higher-neighbors")
 
 
 def wedges(neighbors: DataFrame) -> DataFrame:

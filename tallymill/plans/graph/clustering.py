@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators import triangles
-from tallymill.operators.aggregates import count_by
+from tallymill.operators.aggregates import count_by, sum_by
 from tallymill.operators.edges import both_ways, degrees, undirected
 from tallymill.operators.iteration import placed, until_settled
 from tallymill.operators.joins import lookup
@@ -25,6 +25,13 @@ def _n_pairs(n: Column) -> Column:
     return F.shiftright(n.cast("bigint") * (n - 1), 1)
 
 
+def _loop_triangles(edges: DataFrame, graph: DataFrame) -> DataFrame:
+    looped = edges.where(F.col("src") == F.col("dst")).select("src", "dst").distinct()
+    looped = materialize(looped, "loops")
+    spokes = lookup(both_ways(graph), looped.select("src"), "src", "left_semi").unionByName(looped)
+    return spokes.select(F.least("src", "dst"), "src", F.greatest("src", "dst"))
+
+
 def all_triangles(edges: DataFrame, loops: bool = False) -> DataFrame:
     """Every triangle once, with its vertices in order.
 
@@ -32,12 +39,14 @@ def all_triangles(edges: DataFrame, loops: bool = False) -> DataFrame:
     """
     graph = simple_graph(edges)
     proper = triangles.list_triangles(graph)
-    if not loops:
-        return proper
-    looped = edges.where(F.col("src") == F.col("dst")).select("src", "dst").distinct()
-    looped = materialize(looped, "loops")
-    spokes = lookup(both_ways(graph), looped.select("src"), "src", "left_semi").unionByName(looped)
-    return proper.union(spokes.select(F.least("src", "dst"), "src", F.greatest("src", "dst")))
+    return proper.union(_loop_triangles(edges, graph)) if loops else proper
+
+
+def count_all_triangles(edges: DataFrame, loops: bool = False) -> DataFrame:
+    """One row with `n_triangles`, the number of `all_triangles`."""
+    graph = simple_graph(edges)
+    proper = triangles.count_triangles(graph)
+    return sum_by(proper.union(count_by(_loop_triangles(edges, graph)))) if loops else proper
 
 
 def local_clustering(graph: DataFrame) -> DataFrame:

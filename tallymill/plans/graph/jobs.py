@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.functions.fields import LineStyle
 from tallymill.operators.logistic import prediction_error
-from tallymill.operators.triangles import count_triangles
 from tallymill.plans.graph import clustering, links, structure
 from tallymill.sources.datasets import read_edges
 from tallymill.sources.files import require_new, write_json
@@ -34,11 +33,16 @@ def triangles(
     return found
 
 
-def triangle_count(spark: SparkSession, edges_path: str, output_dir: str) -> DataFrame:
-    """Write the number of triangles of the undirected graph as one bare integer."""
+def triangle_count(
+    spark: SparkSession, edges_path: str, output_dir: str, *, loops: bool = False
+) -> DataFrame:
+    """Write the number of triangles of the undirected graph as one bare integer.
+
+    `loops` also counts the degenerate triangles that a self-loop makes.
+    """
     require_new(spark, output_dir)
-    graph = clustering.simple_graph(read_edges(spark, edges_path))
-    total = materialize(count_triangles(graph), "triangle-count")
+    total = clustering.count_all_triangles(read_edges(spark, edges_path), loops)
+    total = materialize(total, "triangle-count")
     write_lines(total, output_dir)
     return total
 

@@ -203,9 +203,11 @@ def test_a_hub_has_the_same_neighbors_whole_and_in_pages(spark):
         (["1 1", "1 2"], True, ["t3=(1,1,1)", "t3=(1,1,2)"]),
     ],
 )
-def test_triangle_lines(spark, tmp_path, lines, loops, expected):
+def test_triangle_lines_and_their_count(spark, tmp_path, lines, loops, expected):
     jobs.triangles(spark, write_text(tmp_path / "edges", lines), f"{tmp_path}/out", loops=loops)
     assert sorted(read_text(tmp_path / "out")) == expected
+    jobs.triangle_count(spark, f"{tmp_path}/edges", f"{tmp_path}/count", loops=loops)
+    assert read_text(tmp_path / "count") == [str(len(expected))]
 
 
 @pytest.mark.parametrize("n_vertices, expected", [(2, "0"), (6, "20")])
