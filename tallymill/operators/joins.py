@@ -1,6 +1,6 @@
 """Equi-joins that stay parallel when one key holds much of a table.
 
-If a side is small enough by its measured size, Spark broadcasts it. Otherwise the hot keys are
+A side within the session's size limit for broadcasts is broadcast. Otherwise the hot keys are
 found from a sample and salted. Adaptive execution alone is not relied on: it does not split a join
 whose side comes from an aggregate, and it overlooks repeated rows because they compress so well.
 """
@@ -104,6 +104,8 @@ def lookup(
 
     `sample_from` is a table with the facts' keys that is cheaper to read than they are.
     """
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"a lookup cannot be a {how} join, since it may copy dimension rows")
     _require_same_types(facts, dimension, on)
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), _as_list(on), how)

@@ -1,6 +1,6 @@
 """What the models of yes-or-no outcomes have in common."""
 
-from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,17 @@ def with_prior(examples: DataFrame, outcome: str) -> DataFrame:
     return examples.unionByName(both, allowMissingColumns=True)
 
 
+def fit_and_store(
+    regression: LogisticRegression, examples: DataFrame, outcome: str, path: str
+) -> LogisticRegressionModel:
+    """Fit a model of a boolean outcome on the column `features`, and return it as stored.
+
+    A freshly fitted model holds on to its session, which cannot always be sent to executors.
+    """
+    regression.fit(examples.withColumn("label", F.col(outcome).cast("double"))).save(path)
+    return LogisticRegressionModel.load(path)
+
+
 def with_probability(rows: DataFrame, model: LogisticRegressionModel, name: str) -> DataFrame:
     """Replace the column `features` by the model's probability of a yes."""
     kept = [column for column in rows.columns if column != "features"]

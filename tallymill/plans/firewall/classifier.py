@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.addresses import host_by_protocol, port_of
 from tallymill.operators.aggregates import count_by
-from tallymill.operators.logistic import with_prior, with_probability
+from tallymill.operators.logistic import fit_and_store, with_prior, with_probability
 from tallymill.plans.firewall.decisions import with_outcome
 from tallymill.sources.workspace import materialize_measured
 
@@ -46,8 +46,8 @@ def _with_features(rows: DataFrame, n_features: int) -> DataFrame:
     return hasher.transform(rows)
 
 
-def fit(training: DataFrame) -> LogisticRegressionModel:
-    """Fit the model. Connections that are alike in all categories enter once, with a weight."""
+def fit(training: DataFrame, path: str) -> LogisticRegressionModel:
+    """Fit and store the model. Connections alike in all categories enter once, with a weight."""
     examples = count_by(with_prior(_with_categories(training), "blocked"), *CATEGORIES, "blocked")
     examples, n_rows = materialize_measured(examples, "block-examples", F.sum("n"))
     enough = 2 ** (n_rows // ROWS_PER_FEATURE).bit_length()
@@ -55,8 +55,7 @@ def fit(training: DataFrame) -> LogisticRegressionModel:
     regression = LogisticRegression(
         weightCol="n", regParam=1 / n_rows, standardization=False, maxIter=30, tol=1e-4
     )
-    labeled = examples.withColumn("label", F.col("blocked").cast("double"))
-    return regression.fit(_with_features(labeled, n_features))
+    return fit_and_store(regression, _with_features(examples, n_features), "blocked", path)
 
 
 def score(connections: DataFrame, model: LogisticRegressionModel) -> DataFrame:

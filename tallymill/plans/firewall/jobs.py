@@ -102,8 +102,8 @@ def fit_block_classifier(
     trace = CONN_TRACE.read(spark, trace_path)
     folds = classifier.with_folds(trace, FIREWALL_DECISIONS.read(spark, decisions_path))
     folds = materialize(folds, "labeled-connections")
-    classifier.fit(folds.where(folds.fold == "train")).save(f"{model_dir}/model")
-    scored = classifier.score(folds, LogisticRegressionModel.load(f"{model_dir}/model"))
+    model = classifier.fit(folds.where(folds.fold == "train"), f"{model_dir}/model")
+    scored = classifier.score(folds, model)
     error = prediction_error(scored.where(scored.fold == "test"), "blocked", "p_blocked")
     write_json(spark, f"{model_dir}/test_error.json", error)
     return scored.select("conn_id", "dst", "protocol", "blocked", "fold", "p_blocked")

@@ -1,4 +1,4 @@
-"""Triangles and how tightly they knit a graph. Every function takes raw edges."""
+"""Triangles and how tightly they knit a graph. `edges` are raw; a `graph` is a `simple_graph`."""
 
 import math
 

@@ -49,8 +49,8 @@ def _h_index(tally: Column) -> Column:
         return F.struct(n.alias("n"), F.greatest(so_far["h"], F.least(n, entry["key"])).alias("h"))
 
     zero = F.lit(0).cast("bigint")
-    greatest_first = F.sort_array(F.map_entries(tally), asc=False)
-    return F.aggregate(greatest_first, F.struct(zero.alias("n"), zero.alias("h")), add)["h"]
+    descending = F.sort_array(F.map_entries(tally), asc=False)
+    return F.aggregate(descending, F.struct(zero.alias("n"), zero.alias("h")), add)["h"]
 
 
 def core_numbers(edges: DataFrame) -> DataFrame:

@@ -56,9 +56,8 @@ def fit_link_model(
     """
     require_new(spark, model_dir)
     graph = clustering.simple_graph(read_edges(spark, edges_path))
-    pairs = materialize(links.labeled_pairs(graph), "close-pairs")
-    links.fit(pairs.where(~pairs.is_test)).save(f"{model_dir}/model")
-    scored = links.score(pairs, LogisticRegressionModel.load(f"{model_dir}/model"))
+    pairs = materialize(links.labeled_pairs(graph), "labeled-pairs")
+    scored = links.score(pairs, links.fit(pairs.where(~pairs.is_test), f"{model_dir}/model"))
     error = prediction_error(scored.where(scored.is_test), "linked", "p_link")
     write_json(spark, f"{model_dir}/test_error.json", error)
     return links.suggestions(scored, k)

@@ -54,7 +54,9 @@ def test_a_key_that_is_hot_on_both_sides_gives_every_pair_once(spark):
     assert_rows(joined.agg(F.count("*"), F.count_distinct("id", "other")), [(10_200, 10_200)])
 
 
-def test_keys_of_different_types_are_refused(skewed):
+def test_joins_that_salting_would_get_wrong_are_refused(skewed):
+    with pytest.raises(ValueError, match="full join"):
+        lookup(skewed, skewed.select("key"), "key", "full")
     with pytest.raises(TypeError, match="same type"):
         lookup(skewed, skewed.select(F.col("key").cast("int")), "key")
 
