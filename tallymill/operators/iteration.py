@@ -4,10 +4,10 @@ The arcs are shuffled once and cached. The state is checkpointed after every ste
 executor costs at most that step, and it keeps its partitioning, so only the messages ever move.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from itertools import count
+from itertools import chain, cycle, repeat
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from tallymill.operators.joins import Salt, hot_keys
 from tallymill.session import partitions_for, settings, shuffling_into
-from tallymill.sources.workspace import shared_folder
+from tallymill.sources.workspace import materialize, shared_folder
 
-STEPS_PER_SHORTCUT = 4
+STEPS_PER_FAR_STEP = 4
 
 # A checkpoint remembers its partitioning only if its plan is not adaptive. Nothing is broadcast,
 # because both sides of every join are in place already.
@@ -77,34 +77,42 @@ def checkpointed_measured(state: DataFrame, measure: Column) -> tuple[DataFrame,
     return saved, observation.get["measure"]
 
 
-def until_settled(state: DataFrame, step: Step, shortcut: Step | None = None) -> DataFrame:
-    """Apply `step` until no row is marked in its boolean column `changed`, however long it takes.
-
-    `shortcut` is a costlier step that is put in between every few others to speed them up.
-    """
+def until_settled(state: DataFrame, steps: Iterable[Step]) -> DataFrame:
+    """Apply steps from an endless supply until no row is marked in the column `changed`."""
     n_changed = F.count_if("changed")
     state = checkpointed(state)
-    for n_steps in count(1):
+    for step in steps:
         state, changes = checkpointed_measured(step(state), n_changed)
         if not changes:
-            return state.drop("changed")
-        if shortcut and n_steps % STEPS_PER_SHORTCUT == 0:
-            state = shortcut(state)
+            break
+    return state.drop("changed")
 
 
-def spread_minimum(start: DataFrame, offers: Step, shortcut: Step | None = None) -> DataFrame:
+def spread_minimum(
+    start: DataFrame, offers: Step, far_offers: Step | None = None, patience: int = 0
+) -> DataFrame:
     """Lower each key's value by offers until no offer is better, as in a shortest-path search.
 
     `start` has two columns: every key, and its value or null. `offers` gets the rows that the last
-    step lowered and returns rows like those of `start`.
+    step lowered and returns rows like those of `start`. `far_offers` is a costlier way to skip
+    ahead. It gets all rows, and joins in on every few steps after the first `patience`.
     """
     key, value = start.columns
     best_offer = F.min("offer").alias("offer")
     lowest = F.least(value, "offer")
     outcome = [key, lowest.alias(value), (~lowest.eqNullSafe(F.col(value))).alias("changed")]
 
+    def lowered(state: DataFrame, offered: DataFrame) -> DataFrame:
+        best = offered.toDF(key, "offer").groupBy(key).agg(best_offer)
+        return state.join(best, key, "left").select(*outcome)
+
     def step(state: DataFrame) -> DataFrame:
-        offered = offers(state.where("changed")).toDF(key, "offer").groupBy(key).agg(best_offer)
-        return state.join(offered, key, "left").select(*outcome)
+        return lowered(state, offers(state.where("changed")))
+
+    def far_step(state: DataFrame) -> DataFrame:
+        from_afar = far_offers(materialize(state.select(key, value), "state"))
+        return lowered(state, offers(state.where("changed")).union(from_afar))
 
-    return until_settled(start.withColumn("changed", F.isnotnull(value)), step, shortcut)
+    later = [step] if far_offers is None else [step] * (STEPS_PER_FAR_STEP - 1) + [far_step]
+    steps = chain(repeat(step, patience), cycle(later))
+    return until_settled(start.withColumn("changed", F.isnotnull(value)), steps)

@@ -1,6 +1,7 @@
 """Triangles and how tightly they knit a graph. `edges` are raw; a `graph` is a `simple_graph`."""
 
 import math
+from itertools import repeat
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -120,4 +121,4 @@ def truss(edges: DataFrame, min_support: int = 2) -> DataFrame:
             return kept.select(*side, remainder).withColumn("changed", is_weak)
 
         start = triangles.triangles_per_edge(listed).withColumn("changed", is_weak)
-        return until_settled(start, step)
+        return until_settled(start, repeat(step))

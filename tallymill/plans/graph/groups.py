@@ -126,7 +126,7 @@ def _first_relatives(edges: DataFrame) -> DataFrame:
         labels = spread_minimum(
             nodes.withColumn("label", F.col("node")),
             lambda lowered: arcs.join(lowered).select("next_node", "label"),
-            _skip_ahead,
+            _labels_of_labels,
         )
     is_even = F.col("node") % 2 == 0
     relative = F.shiftright("label", 1)
@@ -137,13 +137,9 @@ def _first_relatives(edges: DataFrame) -> DataFrame:
     return materialize(paired, "relatives")
 
 
-def _skip_ahead(state: DataFrame) -> DataFrame:
-    """Give every node its label's label, so that a long path takes logarithmically many steps."""
-    stored = materialize(state, "labels")
-    followed = lookup(stored, stored.select("node", "label").toDF("label", "its_label"), "label")
-    changed = F.col("changed") | (F.col("its_label") < F.col("label"))
-    skipped = followed.select("node", "its_label", changed).toDF(*state.columns)
-    return checkpointed(skipped.repartition("node"))
+def _labels_of_labels(labels: DataFrame) -> DataFrame:
+    """Offer every node its label's label, so that a long path takes logarithmically many steps."""
+    return lookup(labels, labels.toDF("label", "its_label"), "label").select("node", "its_label")
 
 
 def communities(edges: DataFrame, n_steps: int = 10) -> DataFrame:

@@ -1,5 +1,8 @@
 """How central a vertex is: PageRank, core numbers and generations. Functions take raw edges."""
 
+from collections.abc import Iterator
+from itertools import repeat
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,10 +15,15 @@ from tallymill.operators.iteration import (
     spread_minimum,
     until_settled,
 )
+from tallymill.operators.joins import lookup
 from tallymill.operators.ranking import greatest_first
 from tallymill.plans.graph.clustering import simple_graph
 from tallymill.sources.workspace import materialize
 
+# A search that is still going after this many generations is taken to be following long chains.
+ORDINARY_DEPTH = 24
+MAX_LEAP = 1 << 29
+
 
 def pagerank(edges: DataFrame, n_steps: int = 20, damping: float = 0.85) -> DataFrame:
     """Every vertex's `score`. They sum to 1: a vertex that cites nothing shares with all."""
@@ -101,28 +109,49 @@ def core_numbers(edges: DataFrame) -> DataFrame:
                 .drop("corrections")
             )
 
-        settled = until_settled(start, step)
+        settled = until_settled(start, repeat(step))
     return settled.select(F.col("src").alias("vertex"), "degree", F.col("core").cast("int"))
 
 
+def _leaps(citations: DataFrame) -> Iterator[DataFrame]:
+    """Tables of ever longer leaps along chains of vertices that each cite only one.
+
+    The only way on from `src` starts with `via` and is at `dst` after `length` citations.
+    """
+    cited = citations.groupBy("src").agg(F.count("*").alias("n"), F.min("dst").alias("dst"))
+    leaps = cited.where("n = 1").selectExpr("src", "dst AS via", "dst", "1 AS length")
+    leaps = materialize(leaps, "leaps")
+    while True:
+        onward = leaps.selectExpr("src AS dst", "dst AS further", "length AS more")
+        joined = lookup(leaps.where(F.col("length") < MAX_LEAP), onward, "dst", "left")
+        doubled = joined.select(
+            "src", "via", F.coalesce("further", "dst"), F.col("length") + F.zeroifnull("more")
+        )
+        leaps = materialize(doubled.toDF(*leaps.columns), "leaps")
+        yield leaps
+
+
+def _route(generation: Column, via: Column) -> Column:
+    return F.struct(generation.alias("generation"), via.cast("string").alias("via"))
+
+
 def generations(edges: DataFrame) -> DataFrame:
     """How many citations lie between each vertex and the most-cited one, if a path leads there.
 
     `via` is the smallest cited vertex that is one generation closer.
     """
     citations = materialize(directed(edges), "citations")
-
-    def route(generation: Column, via: Column) -> Column:
-        return F.struct(generation.alias("generation"), via.cast("string").alias("via"))
-
-    one_more = route(F.col("route.generation") + 1, F.col("dst"))
+    leaps = _leaps(citations)
+    by_step = _route(F.col("route.generation") + 1, F.col("dst"))
+    by_leap = _route(F.col("route.generation") + F.col("length"), F.col("via"))
     with placed(citations, "dst") as cited_by:
         vertices = checkpointed(directed_degrees(citations).withColumnRenamed("vertex", "dst"))
         root = vertices.orderBy(greatest_first("n_in", "dst")).limit(1).select("dst").scalar()
-        at_root = F.when(F.col("dst") == root, route(F.lit(0), F.lit(None)))
+        at_root = F.when(F.col("dst") == root, _route(F.lit(0), F.lit(None)))
         routes = spread_minimum(
             vertices.select("dst", at_root.alias("route")),
-            lambda reached: cited_by.join(reached).select("src", one_more),
+            lambda lowered: cited_by.join(lowered).select("src", by_step),
+            lambda state: lookup(next(leaps), state.dropna(), "dst").select("src", by_leap),
+            patience=ORDINARY_DEPTH,
         )
-    reached = routes.where(F.isnotnull("route"))
-    return reached.select(F.col("dst").alias("vertex"), "route.generation", "route.via")
+    return routes.dropna().select(F.col("dst").alias("vertex"), "route.generation", "route.via")

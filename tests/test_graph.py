@@ -134,15 +134,28 @@ def test_core_numbers(spark, edges):
     assert_rows(influence.core_numbers(frame(spark, edges, EDGES)), expected)
 
 
-@pytest.mark.usefixtures("losing_executors")
-def test_generations(spark, edges):
+def generations_of(edges):
     citing, cited = neighbors_of(edges, forward=False), neighbors_of(edges, backward=False)
     steps = distances_from(min(citing, key=lambda vertex: (-len(citing[vertex]), vertex)), citing)
-    expected = [
+    return [
         (vertex, n, min((via for via in cited[vertex] if steps.get(via) == n - 1), default=None))
         for vertex, n in steps.items()
     ]
-    assert_rows(influence.generations(frame(spark, edges, EDGES)), expected)
+
+
+@pytest.mark.usefixtures("losing_executors")
+def test_generations(spark, edges):
+    assert_rows(influence.generations(frame(spark, edges, EDGES)), generations_of(edges))
+
+
+def test_generations_leap_along_chains_and_still_find_the_shortest_way(spark, monkeypatch):
+    monkeypatch.setattr(influence, "ORDINARY_DEPTH", 0)
+    edges = [(f"c{n + 1}", f"c{n}") for n in range(1000)] + [(f"fan{n}", "c0") for n in range(3)]
+    # No leap crosses this ladder, so the chain reaches `both` first, though by a longer way.
+    edges += [(f"{a}{n + 1}", f"{b}{n}") for n in range(22) for a in "lr" for b in "lr"]
+    edges += [("l0", "c0"), ("both", "l22"), ("both", "c30"), ("next", "both"), ("last", "next")]
+    edges += [("ring0", "ring1"), ("ring1", "ring0")]
+    assert_rows(influence.generations(frame(spark, edges, EDGES)), generations_of(edges))
 
 
 def test_truss_follows_a_cascade_of_weak_edges(spark, edges):
