@@ -1,4 +1,4 @@
-"""What the operators share on the Spark side: the identity of rows, and shuffled running sums."""
+"""What the operators share on the Spark side: ids, classes and shuffled running sums."""
 
 from collections.abc import Sequence
 
@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tallymill.operators.aggregates import count_by
 from tallymill.operators.joins import lookup
 from tallymill.operators.running import running_sum, with_running
-from tallymill.sources.workspace import materialize_counted
+from tallymill.plans.graph.groups import connected_components
+from tallymill.sources.workspace import materialize, materialize_counted
 
 # A 64-bit hash without its lowest 52 bits names one of 4,096 blocks.
 _HASH_BLOCK_BITS = 52
@@ -36,6 +37,14 @@ def identified(docs: DataFrame, *more: str) -> DataFrame:
     return one_row_per_id(docs.select(doc_id, text, *more), "doc_id")
 
 
+def merged_classes(rows: DataFrame, column: str, links: DataFrame) -> DataFrame:
+    """Replace each class in a column by the smallest that the two columns of `links` connect it to."""
+    components = connected_components(links.toDF("src", "dst")).select("vertex", "component")
+    renames = materialize(components.toDF(column, "_merged"), "merged-classes")
+    merged = lookup(rows, renames, column, "left").withColumn(column, F.coalesce("_merged", column))
+    return materialize(merged.select(*rows.columns), "classes")
+
+
 def uniform(*columns: str | Column) -> Column:
     """A number in [0, 1) that looks random but depends only on the values."""
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(1 << 53)
