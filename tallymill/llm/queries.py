@@ -3,7 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.llm.decontamination import find_contamination
+from tallymill.llm.embedding_duplicates import embedding_classes
+from tallymill.llm.likelihood import score_documents, train_language_model
 from tallymill.llm.mixing import cyclic_weights, mix_sources
+from tallymill.llm.near_duplicates import near_duplicate_classes
+from tallymill.llm.quality import classify_quality, fit_quality_model
+from tallymill.llm.repeated_spans import remove_repeats
 from tallymill.llm.secret_scan import SHAPES, scan_secrets
 from tallymill.llm.sharding import shard_documents
 from tallymill.llm.url_filter import (
@@ -30,6 +36,17 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links to near copies with its label, its component, and the audited recall."""
+    found = embedding_classes(_table(spark, data_dir, "embeddings"))
+    return found.vectors.withColumn("audited_recall", F.lit(found.recall))
+
+
+def text_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies, and whether it is the one of them to keep."""
+    return near_duplicate_classes(_table(spark, data_dir, "documents"))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block each page. The pages that a host rule decides teach the rules for the rest."""
     pages = _table(spark, data_dir, "pages")
@@ -44,6 +61,12 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return places.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, by a classifier that learns from heuristics alone."""
+    docs = _table(spark, data_dir, "documents")
+    return classify_quality(docs, fit_quality_model(docs))
+
+
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets: counts and a digest of those of known shapes, and all spans."""
 
@@ -63,7 +86,33 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to passages that stand earlier, and a digest of the rest."""
+    cleaned = remove_repeats(_table(spark, data_dir, "documents"))
+    digest = F.sha2("text", 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", "n_removed", digest)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words taken from each document when the sources weigh 5, 2, 1 in turn."""
     mix = mix_sources(_table(spark, data_dir, "documents"), cyclic_weights(SOURCE_WEIGHTS))
     return mix.documents.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def pseudo_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well a model of the whole corpus predicts each document's words from both sides."""
+    docs = _table(spark, data_dir, "documents")
+    return score_documents(docs, train_language_model(docs))
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document stand in a passage of the benchmark, and of which items."""
+    docs, benchmark = (_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return find_contamination(docs, benchmark).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
