@@ -118,9 +118,10 @@ def mutual_similarities(bags: Bags) -> np.ndarray:
 
     n_bags = len(bags.sizes)
     width = max(1, min(len(starts), _MATRIX_CELLS // n_bags))
-    overlaps = np.diag(bags.sizes).astype(np.float64)
+    overlaps = np.zeros((n_bags, n_bags))
     for start, length in zip(*runs(columns // width)):
         holds = np.zeros((n_bags, width), np.float32)
         holds[holders[start : start + length], columns[start : start + length] % width] = 1
         overlaps += holds @ holds.T
+    np.fill_diagonal(overlaps, bags.sizes)
     return overlaps / np.maximum(bags.sizes[:, None] + bags.sizes - overlaps, 1)

@@ -62,7 +62,7 @@ ALLOW_LIST = (
     r"(?i)example|placeholder|changeme|dummy|xxxxxx",
     r"(?i)abcdefgh|01234567|qwertyui",  # alphabets
     r"^(?![a-fA-F]+$)([A-Z]+|([A-Z]?[a-z]{2,}(?![a-z]))+)$",  # words, also in camel case
-    r"^[/_-]*(([A-Z]?[a-z]+|[A-Z]+|[0-9]+)([/_-]+|$)){2,}$",  # paths and names made of words
+    r"^[/_-]*(([A-Z]?[a-z]+|[A-Z]+|[0-9])[0-9]*([/_-]+|$)){2,}$",  # paths made of words
 )
 
 _SPAN = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
