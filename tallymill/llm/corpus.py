@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators.aggregates import count_by
+from tallymill.operators.components import connected_components
 from tallymill.operators.joins import lookup
 from tallymill.operators.running import running_sum, with_running
-from tallymill.plans.graph.groups import connected_components
 from tallymill.sources.workspace import materialize, materialize_counted
 
 # A 64-bit hash without its lowest 52 bits names one of 4,096 blocks.
