@@ -15,6 +15,7 @@ from tallymill.sources.lines import parse_delimited, parse_edges, parse_key_valu
 Paths = str | Sequence[str]
 
 MIN_BYTES_TO_SPREAD = 1 << 20
+BYTES_PER_SPLIT = 128 << 20
 
 # By default a stream silently skips a new file that is a week older than the newest it has seen.
 MAX_FILE_AGE = "36500d"
@@ -37,11 +38,16 @@ def read_delimited(
     return parse_delimited(read_lines(spark, paths), schema, separator)
 
 
-def _spread(rows: DataFrame, max_bytes: int) -> DataFrame:
-    """Deal a few medium-sized files out to all cores; one row group or gzip file is one task."""
-    n_cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_medium = MIN_BYTES_TO_SPREAD <= estimated_bytes(rows) <= max_bytes
-    return rows.repartition(n_cores) if is_medium and count_files(rows) < n_cores else rows
+def _spread(rows: DataFrame) -> DataFrame:
+    """Deal rows out to all cores if they come in fewer files and splits than there are cores.
+
+    A gzip file is one split however large it is, and a Parquet file has at most one per row group.
+    """
+    n_cores, size = rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(rows)
+    if size < MIN_BYTES_TO_SPREAD or count_files(rows) >= n_cores:
+        return rows
+    is_splittable = not any(name.endswith(".gz") for name in rows.inputFiles())
+    return rows if is_splittable and size >= n_cores * BYTES_PER_SPLIT else rows.repartition(n_cores)
 
 
 @dataclass(frozen=True)
@@ -50,14 +56,14 @@ class Dataset:
 
     `columns` stand in a text line, cut at `separator`; without one, the line is the only column.
     `origin` lists the further columns of the table form. Prose costs far more to tokenize than
-    to read, so an input of up to `spread_bytes` is first dealt out to all cores.
+    to read, so if the input `is_prose` and has few splits, it is first dealt out to all cores.
     """
 
     name: str
     columns: Mapping[str, str]
     separator: str | None = None
     origin: Mapping[str, str] = field(default_factory=dict)
-    spread_bytes: int = 0
+    is_prose: bool = False
 
     @property
     def schema(self) -> str:
@@ -81,7 +87,7 @@ class Dataset:
             raise ValueError(f"cannot read tables and text together: {', '.join(paths)}")
         else:
             rows = self.parse(read_lines(spark, paths))
-        return _spread(rows, self.spread_bytes) if self.spread_bytes else rows
+        return _spread(rows) if self.is_prose else rows
 
     def read_stream(
         self, spark: SparkSession, folder: str, files_per_batch: int | None = None
@@ -111,9 +117,9 @@ _LINE = _strings("line")
 _BLOCK = {"file_path": "string", "byte_offset": "bigint", "payload": "binary"}
 
 CORPUS_LINES = Dataset(
-    "corpus_lines", _LINE, origin={"book_id": "bigint", "line_no": "bigint"}, spread_bytes=16 << 20
+    "corpus_lines", _LINE, origin={"book_id": "bigint", "line_no": "bigint"}, is_prose=True
 )
-DOCUMENTS = Dataset("documents", _strings("text", "lang"), spread_bytes=256 << 20)
+DOCUMENTS = Dataset("documents", _strings("text", "lang"), is_prose=True)
 RECORD_LINES = Dataset("record_lines", _LINE)
 TRACT_LINES = Dataset("tract_lines", _LINE)
 REPO_LINES = Dataset("repo_lines", _LINE)

@@ -12,6 +12,25 @@ def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+class OwnPath:
+    """A file or folder that this run has made. The library removes nothing else."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark, self.path = spark, path
+
+    def remove(self) -> None:
+        """Remove it and what was written to it."""
+        file_system, location = _locate(self._spark, self.path)
+        file_system.delete(location, True)
+
+
+class OwnFolder(OwnPath):
+    """A new, uniquely named folder."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}")
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme."""
     file_system, location = _locate(spark, path)
@@ -35,7 +54,7 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
     return matches[-1].getPath().toString() if matches else None
 
 
-def write_json(spark: SparkSession, path: str, content: Any) -> None:
+def write_json(spark: SparkSession, path: str, content: Any) -> OwnPath:
     """Write a small new JSON file, which appears whole or not at all."""
     require_new(spark, path)
     file_system, target = _locate(spark, path)
@@ -47,6 +66,7 @@ def write_json(spark: SparkSession, path: str, content: Any) -> None:
         stream.close()
     if not file_system.rename(draft, target):
         raise OSError(f"could not publish {path}")
+    return OwnPath(spark, path)
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
@@ -57,16 +77,3 @@ def read_json(spark: SparkSession, path: str) -> Any:
         return json.loads(bytes(stream.readAllBytes()))
     finally:
         stream.close()
-
-
-class OwnFolder:
-    """A new, uniquely named folder. These are the only folders that the library removes."""
-
-    def __init__(self, spark: SparkSession, parent: str, label: str):
-        self._spark = spark
-        self.path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
-
-    def remove(self) -> None:
-        """Remove the folder and what was written to it."""
-        file_system, location = _locate(self._spark, self.path)
-        file_system.delete(location, True)

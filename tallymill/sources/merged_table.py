@@ -5,17 +5,24 @@ folders and the deliveries they hold. An update that stops before that leaves th
 in force and can simply be rerun. One writer at a time is assumed.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections import deque
+from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallymill.sources.files import OwnFolder, last_match, qualified, read_json, write_json
+from tallymill.sources.files import OwnFolder, OwnPath, last_match, qualified, read_json, write_json
+from tallymill.sources.workspace import write_measured
 
 Fold = Callable[[DataFrame], DataFrame]
 
 FOLDERS_PER_TIER = 8
+ROWS_PER_BUCKET = 4_000_000
+
+# A writer keeps what this many of its latest versions need, so that readers can finish.
+KEPT_VERSIONS = 10
 
 
 class Delivery(NamedTuple):
@@ -30,27 +37,44 @@ class _Version:
     number: int = 0
     tier_by_folder: dict[str, int] = field(default_factory=dict)
     last_batch_by_source: dict[str, int] = field(default_factory=dict)
+    n_buckets_by_folder: dict[str, int] = field(default_factory=dict)
 
 
-@dataclass(frozen=True)
 class MergedTable:
     """A stored table whose deliveries are combined by `fold`.
 
     `fold` takes rows of `schema` and returns rows of `schema`, such as the sum or the latest row
-    per key. Folding in several steps must give the same result as folding once.
+    per key. Folding in several steps must give the same result as folding once. Large folders are
+    cut into buckets by `keys`, if there are any, so that a few keys can be read without the rest.
+
+    The object removes the folders and version files that it wrote itself once they are out of date.
+    Those of earlier runs stay: whatever `folders` does not list can be cleared away.
     """
 
-    spark: SparkSession
-    path: str
-    schema: str
-    fold: Fold
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, fold: Fold, keys: Iterable[str] = ()
+    ):
+        self.spark, self.path, self.schema = spark, path, schema
+        self.fold, self.keys = fold, list(keys)
+        self._published: deque[tuple[_Version, OwnPath]] = deque()
+        self._own_folders: dict[str, OwnFolder] = {}
 
     def read(self) -> DataFrame:
-        """The current content. Later updates do not change what the result reads."""
+        """The current content, which the next few updates leave readable."""
         folders = list(self._version().tier_by_folder)
         rows = self._scan(folders)
         return self.fold(rows) if len(folders) > 1 else rows
 
+    def read_keys(self, wanted: DataFrame) -> DataFrame:
+        """The current rows of the keys that a stored table has. Only their buckets are read."""
+        version, keys = self._version(), wanted.select(*self.keys).distinct()
+        buckets = []
+        if version.n_buckets_by_folder:
+            finest = self._bucket(max(version.n_buckets_by_folder.values()))
+            buckets = [bucket for (bucket,) in keys.select(finest).distinct().collect()]
+        rows = self._scan(list(version.tier_by_folder), buckets)
+        return self.fold(rows.join(keys, self._equal(rows, keys), "left_semi"))
+
     def folders(self) -> list[str]:
         """The data folders in use. All others may be cleared away once no reader needs them."""
         return [f"{self.path}/{name}" for name in self._version().tier_by_folder]
@@ -59,10 +83,10 @@ class MergedTable:
         """Whether the delivery has been applied."""
         return self._version().last_batch_by_source.get(delivery.source, -1) >= delivery.batch
 
-    def pending(self, paths: Iterable[str]) -> Iterator[Delivery]:
+    def pending(self, paths: Iterable[str]) -> list[Delivery]:
         """A delivery for each input path that has not been applied, named by its absolute path."""
-        deliveries = (Delivery(qualified(self.spark, path)) for path in paths)
-        return (delivery for delivery in deliveries if not self.holds(delivery))
+        deliveries = dict.fromkeys(Delivery(qualified(self.spark, path)) for path in paths)
+        return [delivery for delivery in deliveries if not self.holds(delivery)]
 
     def merge(self, changes: DataFrame, delivery: Delivery) -> None:
         """Apply already folded `changes`, unless the delivery has been applied before.
@@ -81,34 +105,73 @@ class MergedTable:
         absorbed = [name for name in version.tier_by_folder if name not in kept]
         if absorbed:
             changes = self.fold(changes.unionByName(self._scan(absorbed)))
-        self._publish(version, kept | {self._write(changes): tier}, delivery)
+        self._publish(version, kept, changes, tier, [delivery])
 
-    def rewrite(self, changes: DataFrame, delivery: Delivery) -> None:
-        """Fold `changes` and the whole table into one folder, unless the delivery is in already.
+    def rewrite(self, changes: DataFrame, *deliveries: Delivery) -> None:
+        """Fold `changes` and the whole table into one folder, unless the deliveries are in already.
 
         This suits tables of bounded size, and tables whose files must be in one order.
         """
-        if self.holds(delivery):
+        if all(map(self.holds, deliveries)):
             return
         version = self._version()
         if version.tier_by_folder:
             changes = changes.unionByName(self._scan(list(version.tier_by_folder)))
-        self._publish(version, {self._write(self.fold(changes)): 0}, delivery)
+        self._publish(version, {}, self.fold(changes), 0, deliveries)
 
     def _version(self) -> _Version:
+        if self._published:
+            return self._published[-1][0]
         latest = last_match(self.spark, f"{self.path}/_versions/*.json")
         return _Version(**read_json(self.spark, latest)) if latest else _Version()
 
-    def _scan(self, folders: list[str]) -> DataFrame:
-        paths = [f"{self.path}/{name}" for name in folders]
-        return self.spark.read.schema(self.schema).parquet(*paths)
-
-    def _write(self, rows: DataFrame) -> str:
-        folder = OwnFolder(self.spark, self.path, "data").path
-        rows.write.parquet(folder)
-        return folder.rpartition("/")[2]
-
-    def _publish(self, base: _Version, tier_by_folder: dict[str, int], delivery: Delivery) -> None:
-        applied = base.last_batch_by_source | {delivery.source: delivery.batch}
-        version = _Version(base.number + 1, tier_by_folder, applied)
-        write_json(self.spark, f"{self.path}/_versions/{version.number:012}.json", asdict(version))
+    def _bucket(self, n_buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(n_buckets)).alias("_bucket")
+
+    def _equal(self, left: DataFrame, right: DataFrame) -> list[Column]:
+        return [left[key].eqNullSafe(right[key]) for key in self.keys]
+
+    def _scan(self, folders: list[str], buckets: list[int] | None = None) -> DataFrame:
+        sizes = self._version().n_buckets_by_folder
+        whole = [f"{self.path}/{name}" for name in folders if name not in sizes]
+        rows = self.spark.read.schema(self.schema).parquet(*whole)
+        for name in sizes.keys() & folders:
+            part = self.spark.read.schema(self.schema).parquet(f"{self.path}/{name}")
+            if buckets is not None:
+                part = part.where(F.col("_bucket").isin({bucket % sizes[name] for bucket in buckets}))
+            rows = rows.union(part.drop("_bucket"))
+        return rows
+
+    def _write(self, rows: DataFrame) -> tuple[OwnFolder, int]:
+        """A new folder and its number of buckets, a power of two so that buckets of folders nest."""
+        folder = OwnFolder(self.spark, self.path, "data")
+        if not self.keys:
+            rows.write.parquet(folder.path)
+            return folder, 1
+        stored, n_rows = write_measured(rows, folder.path, F.count("*"))
+        n_buckets = 1 << (n_rows // ROWS_PER_BUCKET).bit_length()
+        if n_buckets == 1:
+            return folder, 1
+        bucketed = OwnFolder(self.spark, self.path, "data")
+        dealt = stored.select("*", self._bucket(n_buckets)).hint("rebalance", "_bucket")
+        dealt.write.partitionBy("_bucket").parquet(bucketed.path)
+        folder.remove()
+        return bucketed, n_buckets
+
+    def _publish(
+        self, base: _Version, kept: dict[str, int], rows: DataFrame, tier: int, new: Iterable[Delivery]
+    ) -> None:
+        folder, n_buckets = self._write(rows)
+        name = folder.path.rpartition("/")[2]
+        tiers = kept | {name: tier}
+        sizes = base.n_buckets_by_folder | {name: n_buckets}
+        sizes = {folder_name: n for folder_name, n in sizes.items() if folder_name in tiers and n > 1}
+        version = _Version(base.number + 1, tiers, base.last_batch_by_source | dict(new), sizes)
+        file = write_json(self.spark, f"{self.path}/_versions/{version.number:012}.json", asdict(version))
+        self._own_folders[name] = folder
+        self._published.append((version, file))
+        while len(self._published) > KEPT_VERSIONS:
+            self._published.popleft()[1].remove()
+        in_use = {name for version, _ in self._published for name in version.tier_by_folder}
+        for unused in self._own_folders.keys() - in_use:
+            self._own_folders.pop(unused).remove()

@@ -4,6 +4,8 @@ A written table outlives any executor, cuts the lineage behind it, and gives the
 size, so a later join is broadcast only if the table really is small.
 """
 
+import atexit
+import shutil
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -22,7 +24,7 @@ _SCOPE_SETTING = "tallymill.scratch.scope"
 def shared_folder(spark: SparkSession) -> str:
     """The folder that `spark.checkpoint.dir` names, made ready for checkpoints.
 
-    Only a local session that names none falls back to a temporary folder.
+    Only a local session that names none falls back to a temporary folder, which ends with it.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
@@ -31,6 +33,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.split("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="tallymill-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not in_use:
         context.setCheckpointDir(folder)
     return folder
@@ -77,7 +80,8 @@ def batch_table(batch: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
         yield spark.read.schema(batch.schema).parquet(path)
 
 
-def _write_measured(rows: DataFrame, path: str, measure: Column) -> tuple[DataFrame, Any]:
+def write_measured(rows: DataFrame, path: str, measure: Column) -> tuple[DataFrame, Any]:
+    """`write_table`, and also return an aggregate of the rows, taken while they are written."""
     observation = Observation()
     stored = write_table(rows.observe(observation, measure.alias("measure")), path)
     return stored, observation.get["measure"]
@@ -85,7 +89,7 @@ def _write_measured(rows: DataFrame, path: str, measure: Column) -> tuple[DataFr
 
 def materialize_measured(rows: DataFrame, label: str, measure: Column) -> tuple[DataFrame, Any]:
     """`materialize`, and also return an aggregate of the rows, taken while they are written."""
-    return _write_measured(rows, scratch_path(rows.sparkSession, label), measure)
+    return write_measured(rows, scratch_path(rows.sparkSession, label), measure)
 
 
 def materialize_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
@@ -106,7 +110,7 @@ class LoopState:
         The previous state is removed, so plans that read it must not run again.
         """
         folder = _new_folder(rows.sparkSession, self._label)
-        saved = _write_measured(rows, folder.path, measure)
+        saved = write_measured(rows, folder.path, measure)
         if self._folder is not None:
             self._folder.remove()
         self._folder = folder

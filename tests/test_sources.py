@@ -115,6 +115,19 @@ def test_a_merged_table_folds_full_tiers_and_leaves_earlier_readers_intact(spark
     assert_rows(snapshots[2], [("all", 3)])
 
 
+def test_a_merged_table_removes_what_it_wrote_and_outdated_but_nothing_older(
+    spark, totals, monkeypatch
+):
+    monkeypatch.setattr("tallymill.sources.merged_table.KEPT_VERSIONS", 2)
+    one = frame(spark, [("all", 1)], COUNTS)
+    MergedTable(spark, totals.path, COUNTS, totals.fold).rewrite(one, Delivery("an earlier run"))
+    for batch in range(5):
+        totals.rewrite(one, Delivery("stream", batch))
+    assert_rows(totals.read(), [("all", 6)])
+    assert len(list(Path(totals.path).glob("data-*"))) == 1 + 2
+    assert sorted(int(file.stem) for file in Path(totals.path).glob("_versions/*.json")) == [1, 5, 6]
+
+
 @pytest.mark.parametrize("update", [MergedTable.merge, MergedTable.rewrite])
 def test_an_update_that_stops_midway_changes_nothing_and_can_be_rerun(
     spark, totals, monkeypatch, update
