@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators.aggregates import count_by
-from tallymill.operators.edges import both_ways, degrees, with_ends
-from tallymill.operators.joins import lookup, many_to_many
+from tallymill.operators.edges import degrees, with_ends
+from tallymill.operators.joins import lookup
 from tallymill.session import partitions_for
 from tallymill.sources.workspace import materialize
 
 
-def _pointing_up(edges: DataFrame, vertex_degrees: DataFrame) -> DataFrame:
+def pointing_up(edges: DataFrame, vertex_degrees: DataFrame) -> DataFrame:
+    """Each edge from its `low` end, which has no more neighbours, to its `high` end."""
     rises = F.col("v1_degree") <= F.col("v2_degree")
     return with_ends(edges, vertex_degrees).select(
         F.when(rises, F.col("v1")).otherwise(F.col("v2")).alias("low"),
@@ -31,7 +32,7 @@ def higher_neighbors(edges: DataFrame, vertex_degrees: DataFrame | None = None)
         vertex_degrees = materialize(degrees(edges), "degrees")
     by_rank = F.sort_array(F.collect_list(F.struct("high_degree", "high")))
     # Partial lists would be no smaller than their rows, so the rows are shuffled as they are.
-    arcs = _pointing_up(edges, vertex_degrees).repartition(partitions_for(edges), "low")
+    arcs = pointing_up(edges, vertex_degrees).repartition(partitions_for(edges), "low")
     lists = arcs.groupBy("low").agg(by_rank["high"]).toDF("vertex", "higher")
     return materialize(lists, "higher-neighbors")
 
@@ -49,6 +50,16 @@ def wedges(neighbors: DataFrame) -> DataFrame:
     return spokes.where(n_tops > 0).select("center", "middle", tops.alias("tops"))
 
 
+def sampled_wedges(neighbors: DataFrame, stride: int) -> DataFrame:
+    """Every `stride`-th of each bundle of `wedges`, from a random start. No other is ever built."""
+    spokes = neighbors.select("vertex", "higher", F.posexplode("higher").alias("index", "middle"))
+    first = F.col("index") + 1 + F.pmod(F.xxhash64("vertex", "middle"), F.lit(stride))
+    places = F.sequence(first, F.size("higher") - 1, F.lit(stride))
+    tops = F.transform(places, lambda place: F.col("higher")[place])
+    sampled = spokes.where(first < F.size("higher")).select("vertex", "middle", tops)
+    return sampled.toDF("center", "middle", "tops")
+
+
 def close_wedges(bundles: DataFrame, neighbors: DataFrame) -> DataFrame:
     """Keep those `tops` that are neighbours of the `middle` too, and so complete a triangle."""
     joined = lookup(bundles, neighbors.withColumnRenamed("vertex", "middle"), "middle")
@@ -95,28 +106,3 @@ def sides(triangles: DataFrame) -> DataFrame:
 def triangles_per_edge(triangles: DataFrame) -> DataFrame:
     """The sides of listed triangles, each with its `support`: the triangles that it lies in."""
     return count_by(sides(triangles), "v1", "v2", name="support")
-
-
-def added_triangles_per_vertex(old_edges: DataFrame, new_edges: DataFrame) -> DataFrame:
-    """`vertex` and `n_triangles` for the triangles that `new_edges` add to `old_edges`.
-
-    The tables must have no edge in common. Only edges that touch a new edge take part, and each
-    new edge is followed up from the end that has fewer neighbours.
-    """
-    touched = both_ways(new_edges).select("src").distinct()
-    old_arcs = lookup(both_ways(old_edges), touched, "src", "left_semi")
-    arcs = materialize(
-        old_arcs.withColumn("is_new", F.lit(0)).unionByName(
-            both_ways(new_edges).withColumn("is_new", F.lit(1))
-        ),
-        "touched-arcs",
-    )
-    arc_degrees = count_by(arcs, F.col("src").alias("vertex"), name="degree")
-    pointed = materialize(_pointing_up(new_edges, arc_degrees), "new-edges")
-    open_wedges = many_to_many(pointed, arcs.toDF("low", "third", "low_side_new"), "low")
-    found = open_wedges.join(arcs.toDF("high", "third", "high_side_new"), ["high", "third"])
-    # A triangle is found once per new side, so each find is worth a whole, a half or a third.
-    sixths = (6 / (1 + F.col("low_side_new") + F.col("high_side_new"))).cast("int")
-    corner = F.explode(F.array("low", "high", "third")).alias("vertex")
-    corners = found.select(corner, sixths.alias("sixths"))
-    return corners.groupBy("vertex").agg(F.expr("sum(sixths) div 6").alias("n_triangles"))

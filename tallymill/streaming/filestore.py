@@ -1,5 +1,7 @@
 """Checksums of files whose blocks stream in."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 
 from tallymill.plans.filestore.checksums import manifest
@@ -10,7 +12,7 @@ from tallymill.streaming.runtime import LiveResult, latest, stamped
 class RunningChecksums(LiveResult):
     """A manifest of each file's bytes and XOR checksum, whatever order its blocks come in."""
 
-    @property
+    @cached_property
     def _manifest(self) -> MergedTable:
         schema = "file_path string, n_bytes bigint, checksum int, batch bigint"
         return self._table("manifest", schema, latest("file_path"))

@@ -1,44 +1,45 @@
 """The firewall reports, kept current as connections and decisions stream in."""
 
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.addresses import host_by_protocol
 from tallymill.operators.aggregates import count_by, sum_by
-from tallymill.operators.iteration import PlacedTable, placed
-from tallymill.operators.joins import hot_keys, salted_join
+from tallymill.operators.joins import lookup
 from tallymill.operators.ranking import top_k
 from tallymill.plans.firewall.decisions import blocks
 from tallymill.plans.firewall.log import LOG_COLUMNS, log_entries, loggable
 from tallymill.sources.merged_table import Delivery, MergedTable
-from tallymill.sources.workspace import materialize
+from tallymill.sources.workspace import batch_table, materialize
 from tallymill.streaming.runtime import LiveResult, leaders
 
 _SOURCE_TOTALS = "src_ip string, n_blocked bigint"
 
 
+@dataclass(frozen=True)
 class FirewallLog(LiveResult):
-    """The log of blocked connections, joined from two streams. Rows wait for partners forever."""
+    """The log of blocked connections, joined from two streams. Rows wait for partners forever.
 
-    def consume(
-        self, trace: DataFrame, decisions: DataFrame, backlog: tuple[DataFrame, DataFrame]
-    ) -> DataFrame:
-        """Take in both streams, and `read`.
+    Stored state cannot be dealt out anew when an id turns hot. So the connections of every id are
+    spread over `n_salts` keys from the start, and each decision to block is copied to all of them.
+    """
 
-        `backlog` holds the same two inputs as they stand now. The ids that are hot in it at the
-        first run are salted over many state partitions. That choice is final, because stored state
-        cannot be dealt out anew.
-        """
+    n_salts: int = 8
 
-        def find_hot_ids() -> list[list[tuple[int, int]]]:
-            sides = loggable(backlog[0]), blocks(backlog[1])
-            return [list(hot_keys(side, "conn_id").items()) for side in sides]
+    def salted(self, trace: DataFrame) -> DataFrame:
+        """The loggable connections, each with its `salt`; a task that is run again picks the same."""
+        connections = loggable(trace)
+        ticket = F.hash(*connections.columns, F.spark_partition_id())
+        return connections.withColumn("salt", F.pmod(ticket, F.lit(self.n_salts)))
 
-        hot_ids = map(dict, self._recorded("hot_ids", find_hot_ids))
-        pairs = salted_join(loggable(trace), blocks(decisions), "conn_id", *hot_ids)
+    def consume(self, trace: DataFrame, decisions: DataFrame) -> DataFrame:
+        """Take in both streams, and `read`."""
+        every_salt = F.explode(F.sequence(F.lit(0), F.lit(self.n_salts - 1)))
+        copies = blocks(decisions).withColumn("salt", every_salt)
+        pairs = self.salted(trace).join(copies, ["conn_id", "salt"])
         self._run(self._appender(log_entries(pairs), "log"))
         return self.read()
 
@@ -53,15 +54,21 @@ class MostBlocked(LiveResult):
     """The `k` most blocked sources of a stored trace, ranked anew after each batch of decisions.
 
     Both sides are counted per id before they meet, so repeats multiply as numbers, not as rows.
+    The first run stores the trace's counts by id; a batch reads only those of its own ids.
     """
 
     k: int = 10
 
-    @property
+    @cached_property
+    def _attempts(self) -> MergedTable:
+        schema = "conn_id string, src_ip string, n_timed bigint"
+        return self._table("attempts", schema, lambda rows: rows, "conn_id")
+
+    @cached_property
     def _totals(self) -> MergedTable:
-        return self._table("totals", _SOURCE_TOTALS, lambda rows: sum_by(rows, "src_ip"))
+        return self._table("totals", _SOURCE_TOTALS, lambda rows: sum_by(rows, "src_ip"), "src_ip")
 
-    @property
+    @cached_property
     def _leaders(self) -> MergedTable:
         return self._table("leaders", _SOURCE_TOTALS, leaders("src_ip", "n_blocked", self.k))
 
@@ -69,17 +76,19 @@ class MostBlocked(LiveResult):
         """Take in a stream of decisions on a stored trace, and `read`."""
         src_ip = host_by_protocol(F.col("src"), F.col("protocol")).alias("src_ip")
         n_timed = F.count("time_text").alias("n_timed")
-        attempts = materialize(loggable(trace).groupBy("conn_id", src_ip).agg(n_timed), "attempts")
-        with placed(attempts, "conn_id") as sources:
-            self._apply_batches(blocks(decisions), partial(self._add, sources), self._leaders)
+        attempts = loggable(trace).groupBy("conn_id", src_ip).agg(n_timed)
+        self._attempts.merge(attempts, Delivery("trace"))
+        self._apply_batches(blocks(decisions), self._add, self._leaders)
         return self.read()
 
     def read(self) -> DataFrame:
         """`place`, `src_ip` and `n_blocked`."""
         return top_k(self._leaders.read(), self.k, "n_blocked", "src_ip")
 
-    def _add(self, sources: PlacedTable, batch: DataFrame, delivery: Delivery) -> None:
-        met = sources.join(count_by(batch, "conn_id"))
-        added = met.select("src_ip", (F.col("n_timed") * F.col("n")).alias("n_blocked"))
-        self._totals.merge(sum_by(added, "src_ip"), delivery)
-        self._leaders.rewrite(self._totals.read(), delivery)
+    def _add(self, batch: DataFrame, delivery: Delivery) -> None:
+        with batch_table(count_by(batch, "conn_id"), self.spark) as blocked:
+            met = lookup(self._attempts.read_keys(blocked), blocked, "conn_id")
+            added = met.select("src_ip", (F.col("n_timed") * F.col("n")).alias("n_blocked"))
+            added = materialize(sum_by(added, "src_ip"), "added")
+            self._totals.merge(added, delivery)
+            self._leaders.rewrite(self._totals.read_keys(added), delivery)

@@ -1,33 +1,48 @@
 """Triangle counts of a graph whose edges stream in."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallymill.operators.aggregates import sum_by
-from tallymill.operators.edges import undirected
-from tallymill.operators.triangles import added_triangles_per_vertex
+from tallymill.operators.edges import both_ways, degrees, undirected
+from tallymill.operators.joins import many_to_many
+from tallymill.operators.triangles import pointing_up
 from tallymill.sources.merged_table import Delivery, MergedTable
-from tallymill.sources.workspace import batch_table
-from tallymill.streaming.runtime import LiveResult
+from tallymill.sources.workspace import batch_table, materialize
+from tallymill.streaming.runtime import LiveResult, stamped
 
 
 class TriangleCounts(LiveResult):
     """Each vertex's triangles, kept current by adding only those that a batch closes.
 
-    The stream passes every edge on once, however often and in whichever direction it is listed.
+    The stream passes every edge on once, however often and in whichever direction it is listed. A
+    new edge reads the neighbours of its end that has fewer, and looks up the edge that would close
+    each triangle. So it never reads the neighbours of a hub that it touches.
     """
 
-    @property
+    @cached_property
     def _edges(self) -> MergedTable:
-        return self._table("edges", "v1 string, v2 string", lambda rows: rows)
+        return self._table("edges", "v1 string, v2 string, batch bigint", lambda rows: rows, "v1", "v2")
+
+    @cached_property
+    def _arcs(self) -> MergedTable:
+        return self._table("arcs", "src string, dst string, batch bigint", lambda rows: rows, "src")
 
-    @property
+    @cached_property
+    def _degrees(self) -> MergedTable:
+        schema = "vertex string, degree bigint"
+        return self._table("degrees", schema, lambda rows: sum_by(rows, "vertex"), "vertex")
+
+    @cached_property
     def _counts(self) -> MergedTable:
         schema = "vertex string, n_triangles bigint"
         return self._table("counts", schema, lambda rows: sum_by(rows, "vertex"))
 
     def consume(self, edges: DataFrame) -> DataFrame:
         """Take in a stream of edges, and `read`."""
-        self._apply_batches(undirected(edges), self._add, self._edges)
+        self._apply_batches(undirected(edges), self._add, self._counts)
         return self.read()
 
     def read(self) -> DataFrame:
@@ -36,8 +51,21 @@ class TriangleCounts(LiveResult):
 
     def _add(self, batch: DataFrame, delivery: Delivery) -> None:
         with batch_table(batch, self.spark) as new_edges:
-            # The counts go first: until they are in, the stored edges are those before the batch.
-            if not self._counts.holds(delivery):
-                added = added_triangles_per_vertex(self._edges.read(), new_edges)
-                self._counts.merge(added, delivery)
-            self._edges.merge(new_edges, delivery)
+            self._edges.merge(stamped(new_edges, delivery), delivery)
+            self._arcs.merge(stamped(both_ways(new_edges), delivery), delivery)
+            self._degrees.merge(degrees(new_edges), delivery)
+            self._counts.merge(self._closed_by(new_edges, delivery.batch), delivery)
+
+    def _closed_by(self, new_edges: DataFrame, batch: int) -> DataFrame:
+        """`vertex` and `n_triangles` for the triangles with a side among a batch's stored edges."""
+        is_new = (F.col("batch") == batch).cast("int")
+        pointed = pointing_up(new_edges, self._degrees.read_keys(degrees(new_edges)))
+        pointed = materialize(pointed.select(F.col("low").alias("src"), "high"), "new-edges")
+        wedges = many_to_many(pointed, self._arcs.read_keys(pointed), "src").where("dst != high")
+        closing = {"v1": F.least("high", "dst"), "v2": F.greatest("high", "dst"), "n_new": 1 + is_new}
+        wedges = materialize(wedges.withColumns(closing).select("src", *closing), "wedges")
+        found = wedges.join(self._edges.read_keys(wedges), ["v1", "v2"])
+        # A triangle is found once per new side, so each find is worth a whole, a half or a third.
+        sixths = (6 / (F.col("n_new") + is_new)).cast("int").alias("sixths")
+        corners = found.select(F.explode(F.array("src", "v1", "v2")).alias("vertex"), sixths)
+        return corners.groupBy("vertex").agg(F.expr("sum(sixths) div 6").alias("n_triangles"))

@@ -82,13 +82,16 @@ def stream_firewall_log(
     decisions_dir: str,
     state_dir: str,
     *,
+    n_salts: int = firewall.FirewallLog.n_salts,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Append blocked connections to a stored log, whether they or their decisions come first."""
+    """Append blocked connections to a stored log, whether they or their decisions come first.
+
+    The connections of one id are spread over up to `n_salts` partitions of the stream's state.
+    """
     trace = CONN_TRACE.read_stream(spark, trace_dir, files_per_batch)
     decisions = FIREWALL_DECISIONS.read_stream(spark, decisions_dir, files_per_batch)
-    backlog = CONN_TRACE.read(spark, trace_dir), FIREWALL_DECISIONS.read(spark, decisions_dir)
-    return firewall.FirewallLog(spark, state_dir).consume(trace, decisions, backlog)
+    return firewall.FirewallLog(spark, state_dir, n_salts).consume(trace, decisions)
 
 
 def stream_blocked_sources(

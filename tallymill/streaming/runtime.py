@@ -42,8 +42,8 @@ class LiveResult(ABC):
     def read(self) -> DataFrame:
         """The result as of the last finished batch."""
 
-    def _table(self, name: str, schema: str, fold: Fold) -> MergedTable:
-        return MergedTable(self.spark, f"{self.state_dir}/{name}", schema, fold)
+    def _table(self, name: str, schema: str, fold: Fold, *keys: str) -> MergedTable:
+        return MergedTable(self.spark, f"{self.state_dir}/{name}", schema, fold, keys)
 
     def _recorded(self, name: str, decide: Callable[[], Any]) -> Any:
         """What `decide` returned in the first run, kept as a small JSON file for all later runs."""

@@ -1,6 +1,7 @@
 """Running word and bigram counts over a stream of lines."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ COUNTERS_PER_HEAVY_TERM = 4
 class WordTotals(LiveResult):
     """Every word's running total. A batch stores only the totals that it changed."""
 
-    @property
+    @cached_property
     def _totals(self) -> MergedTable:
         return self._table("totals", "word string, n bigint, batch bigint", latest("word"))
 
@@ -41,7 +42,7 @@ class TopTerms(LiveResult):
     term: str
     k: int
 
-    @property
+    @cached_property
     def _leaders(self) -> MergedTable:
         schema = f"{self.term} string, n bigint"
         return self._table("leaders", schema, leaders(self.term, "n", self.k))
@@ -68,7 +69,7 @@ class HeavyBigrams(LiveResult):
 
     one_in: int = 1000
 
-    @property
+    @cached_property
     def _summary(self) -> MergedTable:
         return self._table("summary", "bigram string, n bigint", self._shrink)
 

@@ -1,6 +1,7 @@
 """Ingesting and watching a stream of packets."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from tallymill.operators.sessions import merge_spans, with_clock_times
 from tallymill.plans.traffic.captures import with_status
 from tallymill.sources.datasets import PACKET_TRACE
 from tallymill.sources.merged_table import Delivery, MergedTable
-from tallymill.sources.workspace import batch_table
+from tallymill.sources.workspace import batch_table, materialize
 from tallymill.streaming.runtime import LiveResult, latest, stamped
 
 
@@ -54,7 +55,7 @@ class SlidingLoad(LiveResult):
 
     minutes: int = 5
 
-    @property
+    @cached_property
     def _windows(self) -> MergedTable:
         schema = "start_minute int, n_packets bigint, n_bytes bigint, max_bytes bigint"
         return self._table("windows", schema, _load_per_start)
@@ -85,7 +86,7 @@ class HostSessions(LiveResult):
 
     idle_seconds: int = 300
 
-    @property
+    @cached_property
     def _sessions(self) -> MergedTable:
         schema = "src_ip string, first_us bigint, last_us bigint, n_packets bigint"
         return self._table("sessions", schema, self._merged)
@@ -108,36 +109,40 @@ class HostSessions(LiveResult):
         self._sessions.merge(self._merged(batch), delivery)
 
 
+def _first_contacts(packets: DataFrame) -> DataFrame:
+    return packets.groupBy("src_ip", "dst_ip").agg(F.min("time_us").alias("time_us"))
+
+
 @dataclass(frozen=True)
 class SweepAlerts(LiveResult):
     """Sources with at least `threshold` TCP destinations, and the time they reached that number.
 
     State is keyed by pair of hosts, so a sweeping source spreads over all partitions. Per source,
-    only a count and the `threshold` earliest first contacts are kept.
+    only a count and the `threshold` earliest first contacts are kept. A batch reads the state of
+    its own pairs and sources and no other.
     """
 
     threshold: int = 20
 
-    @property
+    @cached_property
+    def _contacts(self) -> MergedTable:
+        schema = "src_ip string, dst_ip string, time_us bigint"
+        return self._table("contacts", schema, _first_contacts, "src_ip", "dst_ip")
+
+    @cached_property
     def _sources(self) -> MergedTable:
         contacts = "array<struct<time_us bigint, dst_ip string>>"
         schema = f"src_ip string, n_destinations bigint, earliest {contacts}"
-        return self._table("sources", schema, self._combined)
+        return self._table("sources", schema, self._combined, "src_ip")
 
-    @property
+    @cached_property
     def _alerts(self) -> MergedTable:
         schema = "src_ip string, n_destinations bigint, alert_time string, batch bigint"
         return self._table("alerts", schema, latest("src_ip"))
 
     def consume(self, packets: DataFrame) -> DataFrame:
         """Take in a stream of packets, and `read`."""
-        # Within a stream, the current timestamp is that of the batch, also when it is replayed.
-        timed = timed_tcp_rows(packets).withColumn("batch_time", F.current_timestamp())
-        first_contacts = timed.groupBy("src_ip", "dst_ip").agg(
-            F.min("time_us").alias("time_us"),
-            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-        )
-        self._apply_batches(first_contacts, self._add, self._alerts)
+        self._apply_batches(timed_tcp_rows(packets), self._add, self._contacts)
         return self.read()
 
     def read(self) -> DataFrame:
@@ -163,10 +168,15 @@ class SweepAlerts(LiveResult):
         return pooled.withColumn("earliest", F.slice(once_each, 1, self.threshold))
 
     def _add(self, batch: DataFrame, delivery: Delivery) -> None:
-        with batch_table(batch, self.spark) as contacts:
-            self._sources.merge(self._summarized(contacts), delivery)
-            flagged = self._sources.read().where(F.col("n_destinations") >= self.threshold)
-            touched = flagged.join(contacts.select("src_ip").distinct(), "src_ip", "left_semi")
+        with batch_table(_first_contacts(batch), self.spark) as contacts:
+            known = self._contacts.read_keys(contacts).withColumnRenamed("time_us", "known_us")
+            met = contacts.join(known, ["src_ip", "dst_ip"], "left")
+            news = met.withColumn("is_new", F.isnull("known_us")).where("is_new OR time_us < known_us")
+            news = materialize(news, "news")
+            self._sources.merge(self._summarized(news), delivery)
+            flagged = self._sources.read_keys(news).where(F.col("n_destinations") >= self.threshold)
             alert_time = format_micros(F.get("earliest.time_us", self.threshold - 1))
-            alerts = touched.select("src_ip", "n_destinations", alert_time.alias("alert_time"))
+            alerts = flagged.select("src_ip", "n_destinations", alert_time.alias("alert_time"))
             self._alerts.merge(stamped(alerts, delivery), delivery)
+            # The contacts go last, so that a replayed batch finds the same of them new.
+            self._contacts.merge(news.select(*contacts.columns), delivery)

@@ -4,15 +4,19 @@ import os
 import random
 import time
 from collections import Counter
+from functools import partial
 from itertools import count
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from tallymill.session import settings
 from tallymill.sources import datasets
 from tallymill.sources.merged_table import MergedTable
 from tallymill.streaming import jobs, sql, text
+from tallymill.streaming.runtime import STATE_SETTINGS
 from tests.awkward_tables import write_tables
 from tests.support import assert_matches_sql, assert_rows, read_text, tuples, write_text
 
@@ -169,3 +173,65 @@ def test_a_crash_between_storing_counts_and_edges_counts_no_triangle_twice(
         jobs.stream_triangle_counts(spark, *folders)
     write_text(tmp_path / "feed" / "2.txt", ["b a", "d a", "d b"])
     assert_rows(jobs.stream_triangle_counts(spark, *folders), zip("abcd", (2, 2, 1, 1)))
+
+
+def test_an_id_that_turns_hot_after_an_empty_start_is_spread_and_logged_once(spark, tmp_path):
+    folders = [f"{tmp_path}/{name}" for name in ("trace", "decisions", "state")]
+    for folder in folders:
+        Path(folder).mkdir()
+    assert jobs.stream_firewall_log(spark, *folders).count() == 0
+    ids = [n if n % 3 else 0 for n in range(600)]
+    write_text(f"{folders[0]}/1.txt", [f"t{n} {ids[n]} a.1 > b.2: tcp" for n in range(600)])
+    write_text(f"{folders[1]}/1.txt", ["0 Blocked", "0 Blocked", "1 Blocked"])
+    log = jobs.stream_firewall_log(spark, *folders).select("time_text")
+    assert_rows(log, [(f"t{n}",) for n in [1, *range(0, 600, 3), *range(0, 600, 3)]])
+
+    state = spark.read.format("statestore").option("joinSide", "left")
+    with settings(spark, STATE_SETTINGS):
+        waiting = state.load(f"{folders[2]}/checkpoint/log").where("key.field0 = '0'")
+        per_partition = [n for _, n in waiting.groupBy("partition_id").count().collect()]
+    assert sum(per_partition) == 200 and max(per_partition) <= 100
+
+
+def rows_scanned(table):
+    """How many rows the files hold that are read to compute a table."""
+    with settings(table.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        rows = table.select(F.lit(1))
+        rows.collect()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaves.apply(n) for n in range(leaves.size()) if "Scan" in leaves.apply(n).nodeName()]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
+@pytest.mark.parametrize(
+    "job, line, last_line, expected",
+    [
+        (jobs.stream_triangle_counts, "hub v{}", "v1 v2", [("hub", 1), ("v1", 1), ("v2", 1)]),
+        (partial(jobs.stream_blocked_sources, k=1), "{} Blocked", "7 Blocked", [(1, "h7", 2)]),
+        (
+            partial(jobs.stream_fanout_alerts, threshold=2),
+            packet_line(0).replace("client", "h{}"),
+            packet_line(1, "other").replace("client", "h7"),
+            [("h7", 2, "00:01:00.000000")],
+        ),
+    ],
+)
+def test_a_tiny_batch_reads_little_of_a_large_state(
+    spark, tmp_path, monkeypatch, job, line, last_line, expected
+):
+    monkeypatch.setattr("tallymill.sources.merged_table.ROWS_PER_BUCKET", 200)
+    trace = write_text(tmp_path / "trace", [f"t {n} h{n}.1 > b.2: tcp" for n in range(2000)])
+    paths = [trace] * ("Blocked" in line) + [f"{tmp_path}/feed", f"{tmp_path}/state"]
+    write_text(tmp_path / "feed" / "1.txt", map(line.format, range(2000)))
+    job(spark, *paths)
+
+    read_keys, n_read = MergedTable.read_keys, []
+
+    def counting_read_keys(table, wanted):
+        n_read.append(rows_scanned(rows := read_keys(table, wanted)))
+        return rows
+
+    monkeypatch.setattr(MergedTable, "read_keys", counting_read_keys)
+    write_text(tmp_path / "feed" / "2.txt", [last_line])
+    assert_rows(job(spark, *paths), expected)
+    assert 0 < max(n_read) < 350
