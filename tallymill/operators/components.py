@@ -22,27 +22,29 @@ def named_components(members: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each vertex with the smallest vertex and the size of its connected component.
 
-    Vertices merge into a nearby leader until no edge is left. Leaders are chosen by hash, so each
-    step removes a constant share of the vertices, and even a chain takes logarithmically many.
+    Vertices merge into a nearby leader until no edge is left. Steps take turns to choose leaders
+    by name, which swallows a star around its least vertex at once, and by hash, which removes a
+    constant share of the vertices, so that even a chain takes logarithmically many.
     """
     loop = LoopState("contracted-edges")
     remaining, _ = loop.save(undirected(edges), F.count("*"))
     merges = []
     while True:
-        merges.append(materialize(_leaders(remaining, seed=len(merges)), "leaders"))
+        merges.append(materialize(_leaders(remaining, step=len(merges)), "leaders"))
         between = with_ends(remaining, merges[-1]).select("v1_leader", "v2_leader")
         remaining, n_edges = loop.save(undirected(between.toDF("src", "dst")), F.count("*"))
         if not n_edges:
             return named_components(reduce(_follow, reversed(merges)))
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Each vertex picks the first by hash of itself and its neighbours, then that one's pick."""
+def _leaders(edges: DataFrame, step: int) -> DataFrame:
+    """Each vertex picks the first of itself and its neighbours, then that one's pick."""
 
-    def by_hash(vertex: str) -> Column:
-        return F.struct(F.xxhash64(vertex, F.lit(seed)).alias("hash"), F.col(vertex).alias("name"))
+    def rank(vertex: str) -> Column:
+        lot = F.xxhash64(vertex, F.lit(step)) if step % 2 else F.lit(0)
+        return F.struct(lot.alias("lot"), F.col(vertex).alias("name"))
 
-    pick = F.least(by_hash("src"), F.min(by_hash("dst")))["name"]
+    pick = F.least(rank("src"), F.min(rank("dst")))["name"]
     picks = both_ways(edges).groupBy("src").agg(pick).toDF("vertex", "leader")
     picks = materialize(picks, "picks")
     return _follow(picks, picks)

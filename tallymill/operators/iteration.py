@@ -2,22 +2,26 @@
 
 The arcs are shuffled once and cached. The state is checkpointed after every step, so a lost
 executor costs at most that step, and it keeps its partitioning, so only the messages ever move.
+A long iteration runs in phases, between which all that is settled leaves the state and the arcs.
 """
 
-from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
-from itertools import chain, cycle, repeat
+from functools import partial
+from itertools import cycle, repeat
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tallymill.operators.joins import Salt, hot_keys
+from tallymill.operators.joins import Salt, hot_keys, lookup
 from tallymill.session import partitions_for, settings, shuffling_into
-from tallymill.sources.workspace import materialize, shared_folder
+from tallymill.sources.files import OwnPath
+from tallymill.sources.workspace import LoopState, materialize, scratch_path, shared_folder
 
 STEPS_PER_FAR_STEP = 4
+STEPS_PER_PHASE = 16
 
 # A checkpoint remembers its partitioning only if its plan is not adaptive. Nothing is broadcast,
 # because both sides of every join are in place already.
@@ -63,44 +67,109 @@ def placed(rows: DataFrame, *keys: str) -> Iterator[PlacedTable]:
         cached.unpersist()
 
 
-def checkpointed(state: DataFrame) -> DataFrame:
-    """Save a state to the shared checkpoint folder, with its partitioning."""
-    shared_folder(state.sparkSession)
-    with settings(state.sparkSession, _KEEP_PARTITIONS):
-        return state.checkpoint()
+class Checkpoints(AbstractContextManager):
+    """The states of one iteration. Each is removed once the next is safe, and the last on exit."""
 
+    def __init__(self) -> None:
+        self._latest: OwnPath | None = None
 
-def checkpointed_measured(state: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
-    """`checkpointed`, and also return an aggregate of the rows, taken while they are saved."""
-    observation = Observation()
-    saved = checkpointed(state.observe(observation, measure.alias("measure")))
-    return saved, observation.get["measure"]
+    def save(self, state: DataFrame, measure: Column | None = None) -> tuple[DataFrame, Any]:
+        """Save a state with its partitioning, and return it with an aggregate or count of its rows."""
+        spark, observation = state.sparkSession, Observation()
+        measure = F.count("*") if measure is None else measure
+        shared_folder(spark)
+        with settings(spark, _KEEP_PARTITIONS):
+            saved = state.observe(observation, measure.alias("measure")).checkpoint()
+        self.__exit__()
+        self._latest = OwnPath(spark, saved._jdf.logicalPlan().rdd().getCheckpointFile().get())
+        return saved, observation.get["measure"]
 
+    def __exit__(self, *error: object) -> None:
+        if self._latest is not None:
+            self._latest.remove()
 
-def until_settled(state: DataFrame, steps: Iterable[Step]) -> DataFrame:
-    """Apply steps from an endless supply until no row is marked in the column `changed`."""
-    n_changed = F.count_if("changed")
-    state = checkpointed(state)
-    for step in steps:
-        state, changes = checkpointed_measured(step(state), n_changed)
-        if not changes:
-            break
-    return state.drop("changed")
 
+def _stepped(state: DataFrame, steps: Iterable[Step], stored: LoopState) -> tuple[DataFrame, int]:
+    """Apply steps while any row is marked as `changed`. Returns the state and how many still are."""
+    n_changed = F.count_if("changed")
+    with Checkpoints() as checkpoints:
+        state, _ = checkpoints.save(state)
+        for step in steps:
+            state, changes = checkpoints.save(step(state), n_changed)
+            if not changes:
+                break
+        return stored.save(state, n_changed)
+
+
+def until_settled(
+    state: DataFrame,
+    arcs: DataFrame,
+    keys: Sequence[str],
+    step: Callable[[PlacedTable, DataFrame], DataFrame],
+    narrow: Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame, DataFrame]],
+) -> DataFrame:
+    """Apply a step to the state and its arcs until no row is marked in the column `changed`.
 
-def spread_minimum(
-    start: DataFrame, offers: Step, far_offers: Step | None = None, patience: int = 0
+    After each phase, `narrow` gets both and returns the rows that can change no more, the others,
+    and the arcs that these still need. Settled rows are written once and never read by a step.
+    """
+    spark, states, open_arcs = state.sparkSession, LoopState("state"), LoopState("open-arcs")
+    path = scratch_path(spark, "settled")
+    while True:
+        with placed(arcs, *keys) as table:
+            state, n_changed = _stepped(state, repeat(partial(step, table), STEPS_PER_PHASE), states)
+        if not n_changed:
+            state.write.mode("append").parquet(path)
+            return spark.read.schema(state.drop("changed").schema).parquet(path)
+        settled, state, arcs = narrow(state, arcs)
+        settled.write.mode("append").parquet(path)
+        arcs, _ = open_arcs.save(arcs, F.count("*"))
+
+
+def search(
+    start: DataFrame,
+    arcs: DataFrame,
+    offer: Column,
+    shorten: Callable[[DataFrame, DataFrame], DataFrame] = lambda arcs, reached: arcs,
 ) -> DataFrame:
-    """Lower each key's value by offers until no offer is better, as in a shortest-path search.
+    """The least value that any path from the `start` rows offers each key that it reaches.
+
+    `start` has a key and a value. `arcs` lead from that key to a `target`, and `offer` gives the
+    target's value, which is greater, or null. The state holds only keys that were reached lately.
+    Between phases, `shorten` may replace the open arcs, given those keys.
+    """
+    key, value = start.columns
+    best = F.least(F.min("held"), F.min("offer"))
+    outcome = best.alias(value), (~best.eqNullSafe(F.min("held"))).alias("changed")
+
+    def step(table: PlacedTable, state: DataFrame) -> DataFrame:
+        offers = table.join(state.where("changed")).select("target", offer).toDF(key, "offer")
+        held = state.select(key, F.col(value).alias("held"))
+        return held.unionByName(offers.dropna(), allowMissingColumns=True).groupBy(key).agg(*outcome)
+
+    def narrow(state: DataFrame, arcs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+        least_open = state.where("changed").select(F.min(value)).scalar()
+        is_settled = ~F.col("changed") & (F.col(value) <= least_open)
+        settled, state = state.where(is_settled), state.where(~is_settled)
+        remaining = arcs
+        for end in (key, "target"):
+            remaining = lookup(remaining, settled.select(key).toDF(end), end, "left_anti", arcs)
+        return settled, state, shorten(remaining, state.select(key))
+
+    return until_settled(start.withColumn("changed", F.lit(True)), arcs, [key], step, narrow)
+
+
+def spread_minimum(start: DataFrame, offers: Step, far_offers: Step) -> DataFrame:
+    """Lower each key's value by offers until no offer is better.
 
-    `start` has two columns: every key, and its value or null. `offers` gets the rows that the last
-    step lowered and returns rows like those of `start`. `far_offers` is a costlier way to skip
-    ahead. It gets all rows, and joins in on every few steps after the first `patience`.
+    `start` has two columns: every key and its value. `offers` gets the rows that the last step
+    lowered and returns rows like those of `start`. `far_offers` is a costlier way to skip ahead. It
+    gets all rows, and joins in on every few steps.
     """
     key, value = start.columns
     best_offer = F.min("offer").alias("offer")
     lowest = F.least(value, "offer")
-    outcome = [key, lowest.alias(value), (~lowest.eqNullSafe(F.col(value))).alias("changed")]
+    outcome = [key, lowest.alias(value), (lowest != F.col(value)).alias("changed")]
 
     def lowered(state: DataFrame, offered: DataFrame) -> DataFrame:
         best = offered.toDF(key, "offer").groupBy(key).agg(best_offer)
@@ -113,6 +182,6 @@ def spread_minimum(
         from_afar = far_offers(materialize(state.select(key, value), "state"))
         return lowered(state, offers(state.where("changed")).union(from_afar))
 
-    later = [step] if far_offers is None else [step] * (STEPS_PER_FAR_STEP - 1) + [far_step]
-    steps = chain(repeat(step, patience), cycle(later))
-    return until_settled(start.withColumn("changed", F.isnotnull(value)), steps)
+    steps = cycle([step] * (STEPS_PER_FAR_STEP - 1) + [far_step])
+    settled, _ = _stepped(start.withColumn("changed", F.lit(True)), steps, LoopState("state"))
+    return settled.drop("changed")

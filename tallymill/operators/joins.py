@@ -34,7 +34,7 @@ def _key_hash(keys: Keys) -> Column:
 def _require_same_types(left: DataFrame, right: DataFrame, keys: Keys) -> None:
     """Hot keys are known by their hash, which differs between equal values of different types."""
     for key in _as_list(keys):
-        if left.schema[key].dataType != right.schema[key].dataType:
+        if left.schema[key].simpleString() != right.schema[key].simpleString():
             raise TypeError(f"the join key {key} must have the same type on both sides")
 
 

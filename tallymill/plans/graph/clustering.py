@@ -1,15 +1,15 @@
 """Triangles and how tightly they knit a graph. `edges` are raw; a `graph` is a `simple_graph`."""
 
 import math
-from itertools import repeat
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators import triangles
 from tallymill.operators.aggregates import count_by, sum_by
+from tallymill.operators.components import connected_to
 from tallymill.operators.edges import both_ways, degrees, undirected
-from tallymill.operators.iteration import placed, until_settled
+from tallymill.operators.iteration import PlacedTable, until_settled
 from tallymill.operators.joins import lookup
 from tallymill.sources.workspace import materialize
 
@@ -86,10 +86,7 @@ def estimate_triangles(edges: DataFrame, standard_error: float = 0.02) -> DataFr
 
 def _closed_in_sample(neighbors: DataFrame, stride: int) -> tuple[int, int]:
     """The closed ones among every `stride`-th wedge, and an upper estimate of their variance."""
-    start = F.pmod(F.xxhash64("center", "middle"), F.lit(stride))
-    chosen = F.filter("tops", lambda _, index: index % stride == F.col("start"))
-    bundles = triangles.wedges(neighbors).withColumn("start", start)
-    sample = bundles.where(F.col("start") < F.size("tops")).withColumn("tops", chosen)
+    sample = triangles.sampled_wedges(neighbors, stride)
     n_closed = F.size("tops").cast("bigint")
     closed = triangles.close_wedges(sample, neighbors)
     total, squares = closed.agg(F.sum(n_closed), F.sum(n_closed * n_closed)).first()
@@ -100,25 +97,47 @@ def truss(edges: DataFrame, min_support: int = 2) -> DataFrame:
     """The largest set of edges that each lie in `min_support` triangles of the set's own edges.
 
     Triangles are listed and counted once. After that, each step drops the edges that have become
-    too weak and takes only their triangles off the `support` of the other sides.
+    too weak and takes only their triangles off the `support` of the other sides. Between phases,
+    a cascade through edges with no triangle to spare is followed to its end at once, and the edges
+    that no chain of triangles ties to a weak one are settled.
     """
     listed = materialize(triangles.list_triangles(simple_graph(edges)), "triangles")
     is_weak = F.col("support") < min_support
     remainder = (F.col("support") - F.zeroifnull("n_lost")).alias("support")
     side = ["v1", "v2"]
 
-    with placed(triangles.sides(listed), *side) as by_side:
-
-        def step(state: DataFrame) -> DataFrame:
-            hit = triangles.in_order(by_side.join(state.where("changed")), *side, "apex").distinct()
-            # A triangle that has lost a side in an earlier step must not be taken off again.
-            standing = by_side.salt.deal(triangles.sides(hit)).join(
-                by_side.salt.copy(state), by_side.keys, "left_semi"
-            )
-            n_standing = count_by(triangles.in_order(standing, *side, "apex"), "v1", "v2", "v3")
-            losses = triangles.triangles_per_edge(n_standing.where("n = 3")).toDF(*side, "n_lost")
-            kept = state.where("NOT changed").join(losses, side, "left")
-            return kept.select(*side, remainder).withColumn("changed", is_weak)
-
-        start = triangles.triangles_per_edge(listed).withColumn("changed", is_weak)
-        return until_settled(start, repeat(step))
+    def step(by_side: PlacedTable, state: DataFrame) -> DataFrame:
+        hit = triangles.in_order(by_side.join(state.where("changed")), *side, "apex").distinct()
+        # A triangle that has lost a side in an earlier step must not be taken off again.
+        standing = by_side.salt.deal(triangles.sides(hit)).join(
+            by_side.salt.copy(state), by_side.keys, "left_semi"
+        )
+        losses = triangles.triangles_per_edge(_whole_triangles(standing)).toDF(*side, "n_lost")
+        kept = state.where("NOT changed").join(losses, side, "left")
+        return kept.select(*side, remainder).withColumn("changed", is_weak)
+
+    def narrow(state: DataFrame, sides: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+        standing = _whole_triangles(lookup(sides, state, side, "left_semi"))
+        sides = triangles.sides(materialize(standing, "standing"))
+        weak, tight = state.where("changed"), state.where(F.col("support") <= min_support)
+        exposed = _tied_to(sides, weak)
+        doomed = _tied_to(lookup(sides, tight, side, "left_semi"), weak)
+        unsettled = state.drop("changed").join(exposed, side, "left_semi")
+        unsettled = unsettled.join(doomed.withColumn("changed", F.lit(True)), side, "left")
+        settled = state.join(exposed, side, "left_anti")
+        return settled, unsettled.fillna({"changed": False}), lookup(sides, exposed, side, "left_semi")
+
+    start = triangles.triangles_per_edge(listed).withColumn("changed", is_weak)
+    return until_settled(start, triangles.sides(listed), side, step, narrow)
+
+
+def _whole_triangles(sides: DataFrame) -> DataFrame:
+    n_sides = count_by(triangles.in_order(sides, "v1", "v2", "apex"), "v1", "v2", "v3")
+    return n_sides.where("n = 3").drop("n")
+
+
+def _tied_to(sides: DataFrame, edges: DataFrame) -> DataFrame:
+    """The given edges, and the sides that a chain of shared triangles leads to from them."""
+    edge, triangle = F.array("v1", "v2"), F.sort_array(F.array("v1", "v2", "apex"))
+    tied = connected_to(sides.select(edge.alias("src"), triangle.alias("dst")), edges.select(edge))
+    return tied.where(F.size("vertex") == 2).selectExpr("vertex[0] AS v1", "vertex[1] AS v2")

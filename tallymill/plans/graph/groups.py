@@ -1,69 +1,19 @@
-"""Connected components, cycles and communities. Every function takes raw edges."""
+"""Cycles and communities. Every function takes raw edges."""
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators.aggregates import arg_max, count_by, sum_by
-from tallymill.operators.edges import (
-    both_ways,
-    degrees,
-    directed,
-    directed_degrees,
-    undirected,
-    with_ends,
-)
-from tallymill.operators.iteration import checkpointed, placed, spread_minimum
+from tallymill.operators.components import named_components
+from tallymill.operators.edges import both_ways, degrees, directed, directed_degrees, with_ends
+from tallymill.operators.iteration import Checkpoints, placed, spread_minimum
 from tallymill.operators.joins import lookup
 from tallymill.operators.sorting import with_places
 from tallymill.operators.triangles import list_triangles, triangles_per_edge
 from tallymill.plans.graph.clustering import simple_graph
-from tallymill.sources.workspace import LoopState, materialize, materialize_counted
-
-
-def _named_components(members: DataFrame) -> DataFrame:
-    """Name the components of `vertex` and `leader` rows by their smallest vertex."""
-    members = materialize(members, "component-members")
-    components = members.groupBy("leader").agg(
-        F.min("vertex").alias("component"), F.count("*").alias("component_size")
-    )
-    return lookup(members, components, "leader").select("vertex", "component", "component_size")
-
-
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Each vertex with the smallest vertex and the size of its connected component.
-
-    Vertices merge into a nearby leader until no edge is left. Leaders are chosen by hash, so each
-    step removes a constant share of the vertices, and even a chain takes logarithmically many.
-    """
-    loop = LoopState("contracted-edges")
-    remaining, _ = loop.save(undirected(edges), F.count("*"))
-    merges = []
-    while True:
-        merges.append(materialize(_leaders(remaining, seed=len(merges)), "leaders"))
-        between = with_ends(remaining, merges[-1]).select("v1_leader", "v2_leader")
-        remaining, n_edges = loop.save(undirected(between.toDF("src", "dst")), F.count("*"))
-        if not n_edges:
-            return _named_components(reduce(_follow, reversed(merges)))
-
-
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Each vertex picks the first by hash of itself and its neighbours, then that one's pick."""
-
-    def by_hash(vertex: str) -> Column:
-        return F.struct(F.xxhash64(vertex, F.lit(seed)).alias("hash"), F.col(vertex).alias("name"))
-
-    pick = F.least(by_hash("src"), F.min(by_hash("dst")))["name"]
-    picks = both_ways(edges).groupBy("src").agg(pick).toDF("vertex", "leader")
-    picks = materialize(picks, "picks")
-    return _follow(picks, picks)
-
-
-def _follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Replace each leader in `earlier` by its own leader in `later`, if it has one."""
-    followed = lookup(earlier, later.toDF("leader", "next_leader"), "leader", "left")
-    return followed.select("vertex", F.coalesce("next_leader", "leader").alias("leader"))
+from tallymill.sources.workspace import materialize, materialize_counted
 
 
 def strong_components(edges: DataFrame) -> DataFrame:
@@ -86,7 +36,7 @@ def strong_components(edges: DataFrame) -> DataFrame:
         if not n_edges:
             break
     members = reduce(DataFrame.union, found).toDF("rank", "leader").join(ranks, "rank")
-    return _named_components(members.select("vertex", "leader")).where(F.col("component_size") > 1)
+    return named_components(members.select("vertex", "leader")).where(F.col("component_size") > 1)
 
 
 def _passable(edges: DataFrame) -> DataFrame:
@@ -157,9 +107,11 @@ def communities(edges: DataFrame, n_steps: int = 10) -> DataFrame:
 
     ballot = ["dst", "community"]
     winner = arg_max(F.col("community"), F.col("weight"))
-    with placed(materialize(both_ways(weighted).union(own_votes), "votes"), "src") as arcs:
+    ballots = materialize(both_ways(weighted).union(own_votes), "votes")
+    with placed(ballots, "src") as arcs, Checkpoints() as checkpoints:
         for _ in range(n_steps):
             votes = sum_by(arcs.join(labels).select(*ballot, "weight"), *ballot)
-            labels = checkpointed(votes.groupBy("dst").agg(winner).toDF("src", "community"))
+            labels, _ = checkpoints.save(votes.groupBy("dst").agg(winner).toDF("src", "community"))
+        labels = materialize(labels, "communities")
     sized = lookup(labels, count_by(labels, "community", name="community_size"), "community")
     return sized.select(F.col("src").alias("vertex"), "community", "community_size")

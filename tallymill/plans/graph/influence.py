@@ -1,27 +1,20 @@
 """How central a vertex is: PageRank, core numbers and generations. Functions take raw edges."""
 
-from collections.abc import Iterator
-from itertools import repeat
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.operators.aggregates import sum_by
-from tallymill.operators.edges import both_ways, degrees, directed, directed_degrees
-from tallymill.operators.iteration import (
-    checkpointed,
-    checkpointed_measured,
-    placed,
-    spread_minimum,
-    until_settled,
-)
+from tallymill.operators.aggregates import count_by, sum_by
+from tallymill.operators.components import connected_to
+from tallymill.operators.edges import both_ways, degrees, directed, directed_degrees, with_ends
+from tallymill.operators.iteration import Checkpoints, PlacedTable, placed, search, until_settled
 from tallymill.operators.joins import lookup
 from tallymill.operators.ranking import greatest_first
 from tallymill.plans.graph.clustering import simple_graph
-from tallymill.sources.workspace import materialize
+from tallymill.sources.workspace import LoopState, materialize
+
+DOUBLINGS_PER_PHASE = 5
 
-# A search that is still going after this many generations is taken to be following long chains.
-ORDINARY_DEPTH = 24
+# Arcs in a ring would double in length for ever.
 MAX_LEAP = 1 << 29
 
 
@@ -34,8 +27,8 @@ def pagerank(edges: DataFrame, n_steps: int = 20, damping: float = 0.85) -> Data
     passed_on = damping * F.zeroifnull("inflow")
     dead_end_total = F.zeroifnull(F.sum(F.when(cites_nothing, F.col("score"))))
 
-    with placed(citations, "src") as arcs:
-        vertices, (n_vertices, n_dead_ends) = checkpointed_measured(
+    with placed(citations, "src") as arcs, Checkpoints() as checkpoints:
+        vertices, (n_vertices, n_dead_ends) = checkpoints.save(
             directed_degrees(citations).select(F.col("vertex").alias("src"), "n_out"),
             F.array(F.greatest(F.count("*"), F.lit(1)), F.count_if(cites_nothing)),
         )
@@ -45,8 +38,8 @@ def pagerank(edges: DataFrame, n_steps: int = 20, damping: float = 0.85) -> Data
             base = (1 - damping + damping * unassigned) / n_vertices
             received = scores.join(arcs.join(scores).groupBy(receiver).agg(inflow), "src", "left")
             updated = received.select("src", "n_out", (base + passed_on).alias("score"))
-            scores, unassigned = checkpointed_measured(updated, dead_end_total)
-    return scores.select(F.col("src").alias("vertex"), "score")
+            scores, unassigned = checkpoints.save(updated, dead_end_total)
+        return materialize(scores.select(F.col("src").alias("vertex"), "score"), "scores")
 
 
 def _h_index(tally: Column) -> Column:
@@ -91,48 +84,51 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     corrected = F.when(untouched, F.col("tally")).otherwise(still_held)
     estimates = {
         "previous": F.col("core"),
-        "core": F.when(untouched, F.col("core")).otherwise(_h_index(F.col("tally"))),
+        "core": F.when(untouched, F.col("core")).otherwise(F.least("core", _h_index(F.col("tally")))),
     }
     fell = F.col("core") < F.col("previous")
 
-    with placed(both_ways(graph), "src") as arcs:
-
-        def step(state: DataFrame) -> DataFrame:
-            senders = state.where("changed").select("src", "previous", "core")
-            sent = arcs.join(senders).select(*moves).dropna(subset="estimate")
-            corrections = sum_by(sent, "src", "estimate").groupBy("src").agg(as_map)
-            return (
-                state.join(corrections, "src", "left")
-                .withColumn("tally", corrected)
-                .withColumns(estimates)
-                .withColumn("changed", fell)
-                .drop("corrections")
-            )
-
-        settled = until_settled(start, repeat(step))
+    def step(arcs: PlacedTable, state: DataFrame) -> DataFrame:
+        senders = state.where("changed").select("src", "previous", "core")
+        sent = arcs.join(senders).select(*moves).dropna(subset="estimate")
+        corrections = sum_by(sent, "src", "estimate").groupBy("src").agg(as_map)
+        return (
+            state.join(corrections, "src", "left")
+            .withColumn("tally", corrected)
+            .withColumns(estimates)
+            .withColumn("changed", fell)
+            .drop("corrections")
+        )
+
+    settled = until_settled(start, both_ways(graph), ["src"], step, _open_cores)
     return settled.select(F.col("src").alias("vertex"), "degree", F.col("core").cast("int"))
 
 
-def _leaps(citations: DataFrame) -> Iterator[DataFrame]:
-    """Tables of ever longer leaps along chains of vertices that each cite only one.
+def _open_cores(state: DataFrame, arcs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Set aside the estimates that no fall can reach, and let whole chains fall at once.
 
-    The only way on from `src` starts with `via` and is at `dst` after `length` citations.
+    A fall concerns only the estimates that it passes. A vertex with no neighbour to spare falls
+    with any neighbour of its own estimate, and so do all that such vertices connect to a fallen one.
     """
-    cited = citations.groupBy("src").agg(F.count("*").alias("n"), F.min("dst").alias("dst"))
-    leaps = cited.where("n = 1").selectExpr("src", "dst AS via", "dst", "1 AS length")
-    leaps = materialize(leaps, "leaps")
-    while True:
-        onward = leaps.selectExpr("src AS dst", "dst AS further", "length AS more")
-        joined = lookup(leaps.where(F.col("length") < MAX_LEAP), onward, "dst", "left")
-        doubled = joined.select(
-            "src", "via", F.coalesce("further", "dst"), F.col("length") + F.zeroifnull("more")
-        )
-        leaps = materialize(doubled.toDF(*leaps.columns), "leaps")
-        yield leaps
-
-
-def _route(generation: Column, via: Column) -> Column:
-    return F.struct(generation.alias("generation"), via.cast("string").alias("via"))
+    core, changed = F.col("core"), F.col("changed")
+    bottom, top = state.where(changed).agg(F.min(core), F.max("previous")).first()
+    is_open = changed | core.between(bottom + 1, top)
+    settled, state = state.where(~is_open), state.where(is_open)
+
+    high_enough = F.map_values(F.map_filter("tally", lambda estimate, _: estimate >= core))
+    is_tight = F.aggregate(high_enough, F.lit(0).cast("bigint"), lambda a, b: a + b) == core
+    level = F.when(changed, F.col("previous")).when(is_tight, core).alias("level")
+    arcs = with_ends(arcs, state.select(F.col("src").alias("vertex"), level), ("src", "dst"))
+    falling = connected_to(arcs.where("src_level = dst_level"), state.where(changed).select("src"))
+    falls = F.isnotnull("vertex") & ~changed
+    state = state.join(falling, F.col("src") == F.col("vertex"), "left").withColumns(
+        {
+            "previous": F.when(falls, core).otherwise(F.col("previous")),
+            "core": core - falls.cast("int"),
+            "changed": changed | falls,
+        }
+    )
+    return settled, state.drop("vertex"), arcs.select("src", "dst")
 
 
 def generations(edges: DataFrame) -> DataFrame:
@@ -140,18 +136,32 @@ def generations(edges: DataFrame) -> DataFrame:
 
     `via` is the smallest cited vertex that is one generation closer.
     """
-    citations = materialize(directed(edges), "citations")
-    leaps = _leaps(citations)
-    by_step = _route(F.col("route.generation") + 1, F.col("dst"))
-    by_leap = _route(F.col("route.generation") + F.col("length"), F.col("via"))
-    with placed(citations, "dst") as cited_by:
-        vertices = checkpointed(directed_degrees(citations).withColumnRenamed("vertex", "dst"))
-        root = vertices.orderBy(greatest_first("n_in", "dst")).limit(1).select("dst").scalar()
-        at_root = F.when(F.col("dst") == root, _route(F.lit(0), F.lit(None)))
-        routes = spread_minimum(
-            vertices.select("dst", at_root.alias("route")),
-            lambda lowered: cited_by.join(lowered).select("src", by_step),
-            lambda state: lookup(next(leaps), state.dropna(), "dst").select("src", by_leap),
-            patience=ORDINARY_DEPTH,
-        )
-    return routes.dropna().select(F.col("dst").alias("vertex"), "route.generation", "route.via")
+    citations, loop = materialize(directed(edges), "citations"), LoopState("leaps")
+
+    def route(generation: Column, via: Column) -> Column:
+        return F.struct(generation.alias("generation"), via.cast("string").alias("via"))
+
+    def leap_over_chains(arcs: DataFrame, reached: DataFrame) -> DataFrame:
+        """Let arcs skip the vertices that can be reached in only one way, by pointer doubling."""
+        arcs, total = loop.save(arcs, F.sum("length"))
+        for _ in range(DOUBLINGS_PER_PHASE):
+            ways = arcs.groupBy("target").agg(F.count("*"), F.min("dst"), F.min("length"))
+            ways = ways.toDF("dst", "n", "further", "more").join(reached, "dst", "left_anti")
+            joined = lookup(arcs, ways.where("n = 1"), "dst", "left")
+            length = F.col("length") + F.col("more")
+            leaps = {"dst": F.col("further"), "length": length}
+            leaps = {n: F.when(length < MAX_LEAP, new).otherwise(F.col(n)) for n, new in leaps.items()}
+            before = total
+            arcs, total = loop.save(joined.withColumns(leaps).select(*arcs.columns), F.sum("length"))
+            if total == before:
+                break
+        return arcs
+
+    root = count_by(citations, "dst").orderBy(greatest_first("n", "dst")).limit(1)
+    routes = search(
+        root.select("dst", route(F.lit(0), F.lit(None)).alias("route")),
+        citations.selectExpr("dst", "src AS target", "dst AS via", "1 AS length"),
+        route(F.col("route.generation") + F.col("length"), F.col("via")),
+        leap_over_chains,
+    )
+    return routes.select(F.col("dst").alias("vertex"), "route.generation", "route.via")

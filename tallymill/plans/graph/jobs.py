@@ -28,7 +28,7 @@ def triangles(
     `loops` also lists the degenerate triangles that a self-loop makes.
     """
     require_new(spark, output_dir)
-    found = clustering.all_triangles(read_edges(spark, edges_path), loops)
+    found = materialize(clustering.all_triangles(read_edges(spark, edges_path), loops), "triangles")
     write_lines(found, output_dir, TRIANGLE_LINE)
     return found
 
@@ -56,11 +56,12 @@ def fit_link_model(
     """
     require_new(spark, model_dir)
     graph = clustering.simple_graph(read_edges(spark, edges_path))
-    pairs = materialize(links.labeled_pairs(graph), "labeled-pairs")
+    vertices = links.measured_vertices(graph, k)
+    pairs = materialize(links.labeled_pairs(graph, vertices), "labeled-pairs")
     scored = links.score(pairs, links.fit(pairs.where(~pairs.is_test), f"{model_dir}/model"))
     error = prediction_error(scored.where(scored.is_test), "linked", "p_link")
     write_json(spark, f"{model_dir}/test_error.json", error)
-    return links.suggestions(scored, k)
+    return links.suggestions(scored, vertices, k)
 
 
 def suggest_links(
@@ -69,5 +70,7 @@ def suggest_links(
     """Write each vertex's `k` likeliest missing links, by a stored model."""
     require_new(spark, output_dir)
     model = LogisticRegressionModel.load(f"{model_dir}/model")
-    pairs = links.labeled_pairs(clustering.simple_graph(read_edges(spark, edges_path)))
-    return write_table(links.suggestions(links.score(pairs, model), k), output_dir)
+    graph = clustering.simple_graph(read_edges(spark, edges_path))
+    vertices = links.measured_vertices(graph, k)
+    scored = links.score(links.labeled_pairs(graph, vertices), model)
+    return write_table(links.suggestions(scored, vertices, k), output_dir)

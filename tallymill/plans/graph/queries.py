@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymill.operators import components
 from tallymill.plans.graph import clustering, groups, influence, jobs, links, structure
 from tallymill.sources.datasets import CITATION_LINES, read_edges
 from tallymill.sources.workspace import scratch_path
@@ -74,7 +75,7 @@ def common_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The connected groups of patents."""
-    return groups.connected_components(_citations(spark, data_dir))
+    return components.connected_components(_citations(spark, data_dir))
 
 
 def citation_cycles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.clock import format_micros
 from tallymill.operators.edges import undirected
-from tallymill.operators.iteration import placed, spread_minimum
+from tallymill.operators.iteration import search
 from tallymill.operators.overlap import jaccard, overlapping_sets
 from tallymill.operators.packets import tcp_rows, timed_tcp_rows
 from tallymill.operators.ranking import greatest_first
@@ -47,19 +47,12 @@ def exposure(trace: DataFrame) -> DataFrame:
 
     Each packet of a chain leaves the host that the one before it reached, strictly later.
     """
-    packets = timed_tcp_rows(trace).select(F.col("src_ip").alias("host"), "dst_ip", "time_us")
-    packets = materialize(packets, "packets")
-    reach = packets.groupBy("host").agg(F.count_distinct("dst_ip").alias("n"))
-    origin = reach.orderBy(greatest_first("n", "host")).limit(1).select("host").scalar()
-    hosts = packets.select(F.explode(F.array("host", "dst_ip")).alias("host")).distinct()
-    from_the_start = F.when(F.col("host") == origin, F.lit(BEFORE_MIDNIGHT).cast("bigint"))
-    is_later = F.col("time_us") > F.col("exposed_us")
-
-    with placed(packets, "host") as sent:
-        exposed = spread_minimum(
-            hosts.withColumn("exposed_us", from_the_start),
-            lambda reached: sent.join(reached).where(is_later).select("dst_ip", "time_us"),
-        )
+    packets = timed_tcp_rows(trace).select("src_ip", "dst_ip", "time_us")
+    packets = materialize(packets.toDF("host", "target", "time_us"), "packets")
+    reach = packets.groupBy("host").agg(F.count_distinct("target").alias("n"))
+    origin = reach.orderBy(greatest_first("n", "host")).limit(1)
+    start = origin.select("host", F.lit(BEFORE_MIDNIGHT).cast("bigint").alias("exposed_us"))
+    exposed = search(start, packets, F.when(F.col("time_us") > F.col("exposed_us"), F.col("time_us")))
     return exposed.where(F.col("exposed_us") != BEFORE_MIDNIGHT).select(
         "host", format_micros(F.col("exposed_us")).alias("exposed_time")
     )

@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from tallymill.operators.iteration import Checkpoints
 from tallymill.session import build_session, settings
 from tests.support import NO_BROADCAST, salt_small_keys
 
@@ -28,6 +29,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -54,3 +57,17 @@ def no_broadcast(spark):
 def salting(no_broadcast, monkeypatch):
     """Treat small tables as huge ones: broadcast nothing, and salt every key that stands out."""
     salt_small_keys(monkeypatch)
+
+
+@pytest.fixture
+def rows_per_step(monkeypatch):
+    """The number of rows in each state that an iteration saves."""
+    counts, save = [], Checkpoints.save
+
+    def counting_save(*arguments):
+        saved, measure = save(*arguments)
+        counts.append(saved.count())
+        return saved, measure
+
+    monkeypatch.setattr(Checkpoints, "save", counting_save)
+    return counts

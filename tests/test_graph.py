@@ -4,10 +4,13 @@ import json
 import random
 from collections import Counter, defaultdict
 from itertools import combinations
+from pathlib import Path
 
 import pytest
 
-from tallymill.plans.graph import clustering, groups, influence, jobs, structure
+from tallymill.operators import components, iteration
+from tallymill.plans.graph import clustering, groups, influence, jobs, links, structure
+from tallymill.sources.workspace import scratch_scope, shared_folder
 from tests.support import assert_rows, frame, read_text, tuples, write_text
 
 EDGES = "src string, dst string"
@@ -70,13 +73,13 @@ def test_connected_components(spark, edges):
     neighbors = neighbors_of(edges)
     reached = {vertex: distances_from(vertex, neighbors) for vertex in neighbors}
     expected = [(vertex, min(group), len(group)) for vertex, group in reached.items()]
-    assert_rows(groups.connected_components(frame(spark, edges, EDGES)), expected)
+    assert_rows(components.connected_components(frame(spark, edges, EDGES)), expected)
 
 
 def test_a_long_ring_is_one_component_of_either_kind(spark):
     ring = frame(spark, [(str(n), str((n + 1) % 400)) for n in range(400)], EDGES)
     expected = [(str(n), "0", 400) for n in range(400)]
-    assert_rows(groups.connected_components(ring), expected)
+    assert_rows(components.connected_components(ring), expected)
     assert_rows(groups.strong_components(ring), expected)
 
 
@@ -123,15 +126,37 @@ def test_pagerank(spark, edges):
     assert_rows(influence.pagerank(frame(spark, edges, EDGES)), scores.items())
 
 
-def test_core_numbers(spark, edges):
+def cores_of(edges):
     neighbors = neighbors_of(edges)
-    left, core, expected = set(neighbors), 0, []
+    left, core, expected = {vertex: len(near) for vertex, near in neighbors.items()}, 0, []
     while left:
-        degree_left, vertex = min((len(neighbors[v] & left), v) for v in left)
-        core = max(core, degree_left)
+        vertex = min(left, key=left.get)
+        core = max(core, left.pop(vertex))
         expected.append((vertex, len(neighbors[vertex]), core))
-        left.remove(vertex)
-    assert_rows(influence.core_numbers(frame(spark, edges, EDGES)), expected)
+        left |= {other: left[other] - 1 for other in neighbors[vertex] if other in left}
+    return expected
+
+
+@pytest.mark.parametrize("steps_per_phase", [2, iteration.STEPS_PER_PHASE])
+def test_core_numbers(spark, edges, monkeypatch, steps_per_phase):
+    monkeypatch.setattr(iteration, "STEPS_PER_PHASE", steps_per_phase)
+    assert_rows(influence.core_numbers(frame(spark, edges, EDGES)), cores_of(edges))
+
+
+def test_a_long_chain_falls_in_a_few_steps_that_leave_the_settled_alone(spark, rows_per_step):
+    edges = [(f"c{n}", f"c{n + 1}") for n in range(2000)] + [("c0", "k0_0")]
+    edges += [(f"k{n}_{a}", f"k{n}_{b}") for n in range(500) for a, b in combinations(range(4), 2)]
+    edges += [(f"ring{n}", f"ring{(n + 1) % 50}") for n in range(50)]
+    assert_rows(influence.core_numbers(frame(spark, edges, EDGES)), cores_of(edges))
+    assert len(rows_per_step) <= 24 and rows_per_step[0] - rows_per_step[-1] >= 2000
+
+
+def test_a_scoped_iteration_leaves_no_file_behind(spark):
+    folder = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(folder.rglob("part-*"))
+    with scratch_scope(spark):
+        assert_rows(influence.core_numbers(frame(spark, mixed_edges(), EDGES)), cores_of(mixed_edges()))
+    assert set(folder.rglob("part-*")) <= before
 
 
 def generations_of(edges):
@@ -148,27 +173,37 @@ def test_generations(spark, edges):
     assert_rows(influence.generations(frame(spark, edges, EDGES)), generations_of(edges))
 
 
-def test_generations_leap_along_chains_and_still_find_the_shortest_way(spark, monkeypatch):
-    monkeypatch.setattr(influence, "ORDINARY_DEPTH", 0)
+def test_generations_leap_along_chains_and_still_find_the_shortest_way(spark, rows_per_step):
     edges = [(f"c{n + 1}", f"c{n}") for n in range(1000)] + [(f"fan{n}", "c0") for n in range(3)]
     # No leap crosses this ladder, so the chain reaches `both` first, though by a longer way.
     edges += [(f"{a}{n + 1}", f"{b}{n}") for n in range(22) for a in "lr" for b in "lr"]
     edges += [("l0", "c0"), ("both", "l22"), ("both", "c30"), ("next", "both"), ("last", "next")]
     edges += [("ring0", "ring1"), ("ring1", "ring0")]
     assert_rows(influence.generations(frame(spark, edges, EDGES)), generations_of(edges))
+    assert len(rows_per_step) <= 40 and rows_per_step[iteration.STEPS_PER_PHASE + 1] == 3
 
 
-def test_truss_follows_a_cascade_of_weak_edges(spark, edges):
-    strip = [(f"s{n}", f"s{n + step}") for n in range(8) for step in (1, 2)]
-    edges = [*edges, *strip, ("s0", "7"), ("s0", "9"), ("s1", "9")]
+def truss_of(edges):
     neighbors = neighbors_of(edges)
     while True:
         support = {(a, b): len(near & neighbors[b]) for a, near in neighbors.items() for b in near}
         if min(support.values()) >= 2:
-            break
+            return [(a, b, n) for (a, b), n in support.items() if a < b]
         neighbors = neighbors_of([edge for edge, n in support.items() if n >= 2])
-    expected = [(a, b, n) for (a, b), n in support.items() if a < b]
-    assert_rows(clustering.truss(frame(spark, edges, EDGES)), expected)
+
+
+def test_truss_follows_a_cascade_of_weak_edges(spark, edges):
+    strip = [(f"s{n}", f"s{n + step}") for n in range(8) for step in (1, 2)]
+    edges = [*edges, *strip, ("s0", "7"), ("s0", "9"), ("s1", "9")]
+    assert_rows(clustering.truss(frame(spark, edges, EDGES)), truss_of(edges))
+
+
+def test_a_long_cascade_in_a_truss_ends_in_a_few_steps(spark, rows_per_step, monkeypatch):
+    monkeypatch.setattr(iteration, "STEPS_PER_PHASE", 3)
+    edges = [(f"c{n}", other) for n in range(300) for other in (f"c{n + 1}", "north", "south")]
+    edges += [*combinations(["north", "c150", "x", "y"], 2), *combinations(map(str, range(30)), 2)]
+    assert_rows(clustering.truss(frame(spark, edges, EDGES)), truss_of(edges))
+    assert len(rows_per_step) <= 12 and rows_per_step[-1] == 6
 
 
 def test_two_hop_reach_is_within_fifteen_percent(spark, edges):
@@ -244,3 +279,16 @@ def test_the_link_model_finds_edges_held_out_of_dense_families(spark, tmp_path):
     error = json.loads((tmp_path / "model" / "test_error.json").read_text())
     assert error["mean_squared_error"] < error["constant_guess_error"] / 4
     assert_rows(jobs.suggest_links(spark, f"{tmp_path}/model", path, f"{tmp_path}/out"), fitted)
+
+
+def test_patents_that_cite_the_same_hubs_are_not_all_paired(spark, tmp_path):
+    readers = [f"reader{n:05}" for n in range(10_000)]
+    edges = [(reader, cited) for reader in readers for cited in ("a", "b", "c", f"own_{reader}")]
+    graph = clustering.simple_graph(frame(spark, edges, EDGES))
+    assert links.labeled_pairs(graph, links.measured_vertices(graph, 5)).count() == 15 + 3
+
+    path, suggested = write_text(tmp_path / "edges", map(" ".join, edges)), defaultdict(list)
+    for vertex, _, other, _, _ in tuples(jobs.fit_link_model(spark, path, f"{tmp_path}/model")):
+        suggested[vertex].append(other)
+    for reader in readers:
+        assert suggested[reader] == [other for other in readers[:6] if other != reader][:5]
