@@ -1,10 +1,12 @@
 """Nearest neighbours of unit vectors, without comparing all pairs.
 
 The vectors are divided into k-means cells, and each is compared with all members of the cells
-nearest to it. A true neighbour in any other cell is missed; probing every cell makes it exact.
+nearest to it. How many cells it takes to reach a wanted recall is measured on a sample, whose true
+neighbours are found by brute force.
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,21 +20,25 @@ from tallymill.operators.joins import lookup
 from tallymill.operators.ranking import top_k_per_group
 from tallymill.sources.workspace import materialize
 
-VECTORS_PER_CELL = 256
-MAX_CELLS = 8192
+# Cells grow with the root of the vectors, so a billion vectors have under 8,000 centres.
+CELLS_PER_ROOT = 0.25
 K_MEANS_STEPS = 4
+SAMPLE_SIZE = 1000
 
 # A task compares one tile of a cell at a time, however crowded the cell is.
 MEMBERS_PER_TILE = 1024
 VISITORS_PER_TILE = 8192
 
+_MATCHES = "name string, neighbor string, similarity double"
 
-def nearest_neighbors(vectors: DataFrame, k: int, n_probes: int = 16) -> DataFrame:
+
+def nearest_neighbors(vectors: DataFrame, k: int, min_recall: float) -> DataFrame:
     """Each `name` with its `k` most similar `neighbor`s by cosine `similarity`, and their `place`.
 
     `vectors` is a stored table of distinct strings `name` and unit-length `vector`s of floats.
     """
     centers = _cell_centers(vectors)
+    n_probes = 1 if centers is None else _probes_needed(vectors, centers, k, min_recall)
 
     @F.arrow_udf("array<int>")
     def cells_to_probe(vector: pa.Array) -> pa.Array:
@@ -49,16 +55,47 @@ def nearest_neighbors(vectors: DataFrame, k: int, n_probes: int = 16) -> DataFra
     visitor_tiles = _tiled(visits, own="row", every="column")
     member_tiles = _tiled(visits.where(is_member), own="column", every="row")
     best = visitor_tiles.cogroup(member_tiles).applyInArrow(
-        lambda visitors, members: _best_matches(visitors, members, k + 1),
-        "name string, neighbor string, similarity double",
+        lambda visitors, members: _best_matches(visitors, members, k + 1), _MATCHES
     )
     others = best.where(F.col("name") != F.col("neighbor"))
     return top_k_per_group(others, ["name"], k, "similarity", "neighbor")
 
 
+def measured_recall(vectors: DataFrame, found: DataFrame, k: int) -> float:
+    """The share of a sample's true neighbours that a search found, or matched with as near ones."""
+    least = F.min("similarity").alias("least")
+    truth = _true_neighbors(vectors, k, seed=1).groupBy("name").agg(F.count("*").alias("n"), least)
+    hits = F.count_if(F.col("similarity") >= F.col("least") - 1e-6).alias("hits")
+    checked = truth.join(found, "name", "left").groupBy("name", "n").agg(hits)
+    return checked.agg(F.coalesce(F.sum("hits") / F.sum("n"), F.lit(1.0))).first()[0]
+
+
+def _true_neighbors(vectors: DataFrame, k: int, seed: int) -> DataFrame:
+    """The exact neighbours of `SAMPLE_SIZE` random vectors."""
+    sample = vectors.orderBy(F.xxhash64("name", F.lit(seed))).limit(SAMPLE_SIZE).toArrow()
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _best_matches(sample, pa.table(batch), k + 1).to_batches()
+
+    others = vectors.mapInArrow(compare, _MATCHES).where(F.col("name") != F.col("neighbor"))
+    return top_k_per_group(others, ["name"], k, "similarity", "neighbor")
+
+
+def _probes_needed(vectors: DataFrame, centers: np.ndarray, k: int, min_recall: float) -> int:
+    """How many cells hold `min_recall` of a sample's neighbours, and two standard errors more."""
+    pairs = _true_neighbors(vectors, k, seed=0).join(vectors, "name")
+    pairs = pairs.join(vectors.toDF("neighbor", "its_vector"), "neighbor").toArrow().combine_chunks()
+    asking, answering = (as_matrix(pairs[side].chunk(0)) @ centers.T for side in ("vector", "its_vector"))
+    to_home = np.take_along_axis(asking, answering.argmax(axis=1, keepdims=True), axis=1)
+    wanted = min(1.0, min_recall + 2 * math.sqrt(min_recall * (1 - min_recall) / SAMPLE_SIZE))
+    enough = np.quantile((asking >= to_home).sum(axis=1), wanted, method="higher")
+    return len(centers) if min_recall == 1 else max(int(enough), k + 1)
+
+
 def _cell_centers(vectors: DataFrame) -> np.ndarray | None:
-    """At most `MAX_CELLS` unit vectors, or None if one cell is enough."""
-    n_cells = min(MAX_CELLS, math.ceil(vectors.count() / VECTORS_PER_CELL))
+    """A unit vector for each cell, or None if one cell is enough."""
+    n_cells = int(CELLS_PER_ROOT * math.sqrt(vectors.count()))
     if n_cells < 2:
         return None
     k_means = KMeans(

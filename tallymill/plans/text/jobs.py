@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.functions.fields import TUPLE
 from tallymill.operators.joins import lookup
+from tallymill.operators.nearest import measured_recall, nearest_neighbors
 from tallymill.operators.ranking import greatest_first, top_k
 from tallymill.plans.text import counts, index, phrases, topics, vectors
 from tallymill.sources.datasets import CORPUS_LINES, read_delimited
-from tallymill.sources.files import require_new
+from tallymill.sources.files import require_new, write_json
 from tallymill.sources.sinks import write_lines, write_ranking, write_table
 from tallymill.sources.workspace import materialize
 
@@ -100,13 +101,27 @@ def suggest_next_words(
 
 
 def word_vectors(
-    spark: SparkSession, text_path: str, model_dir: str, *, size: int = 64, k: int = 5
+    spark: SparkSession,
+    text_path: str,
+    model_dir: str,
+    *,
+    size: int = 64,
+    k: int = 5,
+    min_recall: float = 0.95,
 ) -> DataFrame:
-    """Learn word vectors, and store them with each word's `k` nearest words."""
+    """Learn a vector for every word, and store them with each word's `k` nearest words.
+
+    The search is made wide enough to find `min_recall` of the true nearest words. What it found of
+    them for a fresh sample is stored in `recall.json`.
+    """
     require_new(spark, model_dir)
     learned = vectors.learn(CORPUS_LINES.read(spark, text_path), size)
-    stored = write_table(learned, f"{model_dir}/vectors")
-    return write_table(vectors.nearest_words(stored, k), f"{model_dir}/neighbors")
+    stored = write_table(learned, f"{model_dir}/vectors").toDF("name", "vector")
+    found = nearest_neighbors(stored, k, min_recall).withColumnRenamed("name", "word")
+    found = write_table(found, f"{model_dir}/neighbors")
+    recall = measured_recall(stored, found.withColumnRenamed("word", "name"), k)
+    write_json(spark, f"{model_dir}/recall.json", {"wanted": min_recall, "measured": recall})
+    return found
 
 
 def book_topics(

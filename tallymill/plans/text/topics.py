@@ -1,35 +1,34 @@
-"""The topics of a corpus, by latent Dirichlet allocation over per-book word counts.
+"""The topics of a corpus, by expectation-maximisation over per-book word counts.
 
-The most telling words each have a feature of their own, and all others are hashed into shared ones.
-So every word counts, while the model and the vector of the longest book have a fixed size.
+This is probabilistic latent semantic analysis (Hofmann, 1999). A step shares each count out among
+the topics, by how much its book and its word have of each, and adds the shares up again. Both sums
+stay tables, so every book and every word enters the fit, however many there are.
 """
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tallymill.operators.aggregates import sum_by
 from tallymill.operators.joins import lookup
-from tallymill.operators.ranking import top_k
+from tallymill.operators.ranking import top_k, top_k_per_group
 from tallymill.plans.text.books import book_word_counts
-from tallymill.session import partitions_for
-from tallymill.sources.workspace import materialize, materialize_counted, scratch_path
+from tallymill.sources.workspace import LoopState, materialize, materialize_counted
 
-N_NAMED_FEATURES = 2_000
-N_SHARED_FEATURES = 256
 MIN_WORD_WEIGHT = 0.001
 N_LEADING_WORDS = 10
-N_STEPS = 20
-BOOKS_PER_STEP = 20_000
+
+# Topics start from books that are far apart, found among this many per topic by hashed profiles.
+CANDIDATES_PER_TOPIC = 16
+PROFILE_SIZE = 2048
 
 TOPIC_SCHEMA = "topic int, leading_words array<string>"
 MIXTURE_SCHEMA = "book_id bigint, topic int, share double"
 
+_FLOOR = 1e-9
+
 
-def learn(lines: DataFrame, n_topics: int = 8) -> tuple[DataFrame, DataFrame]:
+def learn(lines: DataFrame, n_topics: int = 8, n_steps: int = 15) -> tuple[DataFrame, DataFrame]:
     """Each topic's `leading_words`, and each book's `share` of each topic.
 
     A book without words has an equal share of all. A corpus without words has no topics.
@@ -40,35 +39,72 @@ def learn(lines: DataFrame, n_topics: int = 8) -> tuple[DataFrame, DataFrame]:
     lengths, n_books = materialize_counted(lengths, "book-lengths")
     if not n_books:
         return spark.createDataFrame([], TOPIC_SCHEMA), spark.createDataFrame([], MIXTURE_SCHEMA)
-    weights = materialize(_word_weights(counts, lengths, n_books), "word-weights")
-    telling = top_k(weights, N_NAMED_FEATURES, F.col("n") * F.col("weight"), "word")
-    own_feature = (N_SHARED_FEATURES - 1 + F.col("place")).alias("feature")
-    named, n_named = materialize_counted(telling.select("word", own_feature), "named-features")
-    books = _book_vectors(counts, weights, named, N_SHARED_FEATURES + n_named)
-    model = LDA(
-        k=n_topics,
-        maxIter=N_STEPS,
-        subsamplingRate=min(1.0, BOOKS_PER_STEP / n_books),
-        learningOffset=1.0,
-        seed=0,
-    ).fit(books)
-
-    ranked = model.describeTopics(N_SHARED_FEATURES + N_LEADING_WORDS).select(
-        "topic", F.posexplode("termIndices").alias("rank", "feature")
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
-    leading = F.slice(in_order, 1, N_LEADING_WORDS).alias("leading_words")
-    leading_words = ranked.join(named, "feature").groupBy("topic").agg(leading)
+    weighted = lookup(counts, materialize(_word_weights(counts, lengths, n_books), "weights"), "word")
+    amounts = weighted.select("book_id", "word", (F.col("n") * F.col("weight")).alias("amount"))
+    books, words = _fitted(materialize(amounts, "amounts"), n_books, n_topics, n_steps)
+
+    word_amounts = words.select("word", F.posexplode("in_word").alias("topic", "amount"))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"].alias("leading_words")
+    leading = top_k_per_group(word_amounts, ["topic"], N_LEADING_WORDS, "amount", "word")
+    mixtures = lines.select("book_id").distinct().join(books, "book_id", "left")
+    shares = _normalized([F.coalesce(F.col("in_book")[topic], F.lit(1.0)) for topic in range(n_topics)])
+    mixtures = mixtures.select("book_id", F.posexplode(F.array(*shares)).alias("topic", "share"))
+    return leading.groupBy("topic").agg(in_order), mixtures
+
+
+def _normalized(parts: list[Column]) -> list[Column]:
+    total = sum(parts[1:], parts[0])
+    return [part / total for part in parts]
+
 
-    inferred = model.transform(books).select("book_id", vector_to_array("topicDistribution"))
-    all_books = lines.select("book_id").distinct()
-    mixtures = all_books.join(inferred.toDF("book_id", "shares"), "book_id", "left")
-    shares = F.coalesce("shares", F.array_repeat(F.lit(1 / n_topics), n_topics))
-    return leading_words, mixtures.select("book_id", F.posexplode(shares).alias("topic", "share"))
+def _fitted(
+    amounts: DataFrame, n_books: int, n_topics: int, n_steps: int
+) -> tuple[DataFrame, DataFrame]:
+    """The amount of each topic `in_book` for every book, and `in_word` for every word."""
+    topics, loop = range(n_topics), LoopState("topics")
+    sums = F.array(*(F.sum(f"part_{topic}") for topic in topics)).alias("sums")
+    totals_of_books = F.array(*(F.sum(F.when(F.isnull("word"), F.col("sums")[t])) for t in topics))
+
+    def added_up(rows: DataFrame, shares: list[Column]) -> tuple[DataFrame, DataFrame, list[float]]:
+        parts = rows.withColumns({f"part_{t}": F.col("amount") * shares[t] for t in topics})
+        both = parts.groupingSets([["book_id"], ["word"]], "book_id", "word").agg(sums)
+        both, totals = loop.save(both, totals_of_books)
+        books = both.where(F.isnull("word")).select("book_id", F.col("sums").alias("in_book"))
+        return books, both.select("word", F.col("sums").alias("in_word")).dropna(), totals
+
+    # At first a topic is its own book, and a random sliver of every book.
+    slivers = [(F.pmod(F.xxhash64("book_id", F.lit(t)), 100) + 100) / 200 / n_books for t in topics]
+    own = [(F.col("book_id") == book).cast("int") for book in _seed_books(amounts, n_topics)]
+    books, words, totals = added_up(amounts, [own[t] + slivers[t] for t in topics])
+    affinities = [(F.col("in_book")[t] + _FLOOR) * (F.col("in_word")[t] + _FLOOR) for t in topics]
+    shares = _normalized([F.col(f"odds_{t}") for t in topics])
+    for _ in range(n_steps):
+        joined = lookup(lookup(amounts, books, "book_id"), words, "word", sample_from=amounts)
+        odds = joined.withColumns({f"odds_{t}": affinities[t] / totals[t] for t in topics})
+        books, words, totals = added_up(odds, shares)
+    return books, words
+
+
+def _seed_books(amounts: DataFrame, n_topics: int) -> list[int]:
+    """A long book for each topic, each as unlike those before it as can be."""
+    masses = sum_by(amounts.drop("word"), "book_id")
+    longest = top_k(masses, CANDIDATES_PER_TOPIC * n_topics, "amount", "book_id").collect()
+    rows = {book.book_id: book.place - 1 for book in longest}
+    bucket = F.pmod(F.hash("word"), F.lit(PROFILE_SIZE))
+    entries = amounts.where(F.col("book_id").isin(*rows)).groupBy("book_id", bucket).sum("amount")
+    profiles = np.zeros((len(rows), PROFILE_SIZE))
+    for book_id, column, amount in entries.collect():
+        profiles[rows[book_id], column] = amount**0.5
+    profiles -= profiles.mean(axis=1, keepdims=True)
+    profiles /= np.linalg.norm(profiles, axis=1, keepdims=True)
+    chosen = [0]
+    while len(chosen) < n_topics:
+        chosen.append(int((profiles @ profiles[chosen].T).max(axis=1).argmin()))
+    return [sorted(rows, key=rows.get)[row] for row in chosen]
 
 
 def _word_weights(counts: DataFrame, lengths: DataFrame, n_books: int) -> DataFrame:
-    """Each `word` with its count `n` and a `weight` for how well it tells books apart.
+    """Each `word` with a `weight` for how well it tells books apart.
 
     The weight is how unevenly a word is spread: its chi-square against the books' lengths, beyond
     what chance gives, per occurrence and up to 1. Words that all books use alike hardly count, and
@@ -84,34 +120,4 @@ def _word_weights(counts: DataFrame, lengths: DataFrame, n_books: int) -> DataFr
     chi_square = F.col("squares") * corpus_length / n - n
     unevenness = (chi_square - (n_books - 1)) / (n + n_books)
     weight = F.greatest(F.least(unevenness, F.lit(1.0)), F.lit(MIN_WORD_WEIGHT))
-    return spread.select("word", "n", weight.alias("weight"))
-
-
-def _book_vectors(
-    counts: DataFrame, weights: DataFrame, named: DataFrame, n_features: int
-) -> DataFrame:
-    """A stored table of `book_id` and its weighted counts as the sparse vector `features`."""
-    spark = counts.sparkSession
-    weighted = lookup(counts, weights.drop("n"), "word")
-    amounts = lookup(weighted, named, "word", "left", sample_from=counts).select(
-        "book_id",
-        F.coalesce("feature", F.pmod(F.hash("word"), F.lit(N_SHARED_FEATURES))).alias("feature"),
-        (F.col("n") * F.col("weight")).alias("amount"),
-    )
-    books = (
-        sum_by(amounts, "book_id", "feature")
-        .repartition(partitions_for(counts), "book_id")
-        .groupBy("book_id")
-        .agg(F.sort_array(F.collect_list(F.struct("feature", "amount"))).alias("entries"))
-    )
-    # No built-in function makes a sparse vector, but this is the form in which Parquet holds one.
-    sparse = F.struct(
-        F.lit(0).cast("tinyint").alias("type"),
-        F.lit(n_features).alias("size"),
-        F.col("entries.feature").alias("indices"),
-        F.col("entries.amount").alias("values"),
-    )
-    path = scratch_path(spark, "book-vectors")
-    books.select("book_id", sparse.alias("features")).write.parquet(path)
-    schema = StructType().add("book_id", "long").add("features", VectorUDT())
-    return spark.read.schema(schema).parquet(path)
+    return spread.select("word", weight.alias("weight"))

@@ -21,29 +21,27 @@ from tallymill.functions.matrices import as_lists
 from tallymill.functions.text import alnum_tokens
 from tallymill.operators.aggregates import count_by, sum_by
 from tallymill.operators.edges import both_ways, with_ends
-from tallymill.operators.nearest import nearest_neighbors
 from tallymill.sources.workspace import materialize, materialize_measured
 
 N_BUCKETS = 512
 CONTEXT_SMOOTHING = 0.75
 
+# What a context weighs that is no likelier than chance, and what keeps a vector from being zero.
+MIN_INFORMATION = 1e-3
+_TRACE = 1e-12
 
-def learn(lines: DataFrame, size: int = 64, window: int = 2, min_contexts: int = 16) -> DataFrame:
-    """`word` and a unit-length `vector`, for words that have had `min_contexts` neighbours or more.
+
+def learn(lines: DataFrame, size: int = 64, window: int = 2) -> DataFrame:
+    """`word` and a unit-length `vector`, for every word that has ever had a neighbour.
 
     Words are neighbours if they stand at most `window` words apart in a line.
     """
-    profiles = materialize(_context_profiles(lines, window, min_contexts), "context-profiles")
+    profiles = materialize(_context_profiles(lines, window), "context-profiles")
     _, eigenvectors = np.linalg.eigh(_gram_matrix(profiles))
     project = partial(_projected, eigenvectors[:, ::-1][:, :size])
     return profiles.mapInArrow(project, "word string, vector array<float>")
 
 
-def nearest_words(vectors: DataFrame, k: int = 5) -> DataFrame:
-    """Each `word` of a stored result of `learn` with its `k` most similar `neighbor`s."""
-    return nearest_neighbors(vectors.toDF("name", "vector"), k).withColumnRenamed("name", "word")
-
-
 def _neighbor_counts(lines: DataFrame, window: int) -> DataFrame:
     shifted = [F.slice("word", d + 1, F.size("word")).alias("other") for d in range(1, window + 1)]
     pairs = F.concat(*(F.arrays_zip("word", others) for others in shifted))
@@ -53,29 +51,28 @@ def _neighbor_counts(lines: DataFrame, window: int) -> DataFrame:
     return count_by(near, *ends)
 
 
-def _context_profiles(lines: DataFrame, window: int, min_contexts: int) -> DataFrame:
+def _context_profiles(lines: DataFrame, window: int) -> DataFrame:
     """Each `word` with a `profile` of at most `N_BUCKETS` buckets and their weights."""
     counts = materialize(_neighbor_counts(lines, window), "neighbor-counts")
     totals = sum_by(both_ways(counts).select("src", "n"), "src").toDF("vertex", "total")
     smoothed_sum = F.sum(F.col("total") ** CONTEXT_SMOOTHING)
     totals, all_contexts = materialize_measured(totals, "word-totals", smoothed_sum)
-    vocabulary = totals.where(F.col("total") >= min_contexts)
-    known = with_ends(both_ways(counts), vocabulary, ("src", "dst"))
+    known = with_ends(both_ways(counts), totals, ("src", "dst"))
 
     context_share = F.col("dst_total") ** CONTEXT_SMOOTHING / F.lit(all_contexts).cast("double")
     information = F.ln(F.col("n") / F.col("src_total") / context_share)
-    signed = known.where(information > 0).select(
+    signed = known.select(
         F.col("src").alias("word"),
         F.pmod(F.hash("dst"), F.lit(N_BUCKETS)).alias("bucket"),
-        (information * F.signum(F.xxhash64("dst"))).alias("weight"),
+        (F.greatest(information, F.lit(MIN_INFORMATION)) * F.signum(F.xxhash64("dst"))).alias("weight"),
     )
     profile = F.collect_list(F.struct("bucket", "weight")).alias("profile")
-    return sum_by(signed, "word", "bucket").where(F.col("weight") != 0).groupBy("word").agg(profile)
+    return sum_by(signed, "word", "bucket").groupBy("word").agg(profile)
 
 
 def _unit_rows(profiles: pa.Array) -> np.ndarray:
     buckets, weights = (column.to_numpy() for column in profiles.flatten().flatten())
-    rows = np.zeros((len(profiles), N_BUCKETS))
+    rows = np.full((len(profiles), N_BUCKETS), _TRACE)
     rows[np.repeat(np.arange(len(profiles)), profiles.value_lengths()), buckets] = weights
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
@@ -99,8 +96,6 @@ def _gram_matrix(profiles: DataFrame) -> np.ndarray:
 
 def _projected(axes: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        vectors = _unit_rows(batch["profile"]) @ axes
-        lengths = np.linalg.norm(vectors, axis=1)
-        placed = lengths > 0
-        unit = (vectors[placed] / lengths[placed, None]).astype(np.float32)
-        yield pa.record_batch({"word": batch["word"].filter(placed), "vector": as_lists(unit)})
+        vectors = _unit_rows(batch["profile"]) @ axes + _TRACE
+        unit = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
+        yield pa.record_batch({"word": batch["word"], "vector": as_lists(unit)})

@@ -113,9 +113,10 @@ def test_overlapping_sets_are_exact_with_items_set_aside_and_tiled(spark, monkey
     assert_rows(pairs, expected)
 
 
-@pytest.mark.parametrize("n_probes, min_recall", [(4, 0.95), (100, 1.0)])
-def test_nearest_neighbors_against_all_pairs(spark, monkeypatch, n_probes, min_recall):
-    monkeypatch.setattr(nearest, "VECTORS_PER_CELL", 30)
+@pytest.mark.parametrize("cells_per_root, min_recall", [(3, 0.95), (0.7, 1.0)])
+def test_nearest_neighbors_against_all_pairs(spark, monkeypatch, cells_per_root, min_recall):
+    monkeypatch.setattr(nearest, "CELLS_PER_ROOT", cells_per_root)
+    monkeypatch.setattr(nearest, "SAMPLE_SIZE", 150)
     monkeypatch.setattr(nearest, "MEMBERS_PER_TILE", 20)
     monkeypatch.setattr(nearest, "VISITORS_PER_TILE", 100)
     vectors = np.random.default_rng(0).normal(size=(450, 5)).astype(np.float32)
@@ -124,10 +125,13 @@ def test_nearest_neighbors_against_all_pairs(spark, monkeypatch, n_probes, min_r
     rows = [(str(number), vector.tolist()) for number, vector in enumerate(vectors)]
     table = frame(spark, rows, "name string, vector array<float>")
 
-    found = defaultdict(set)
-    for name, _, neighbor, similarity in tuples(nearest.nearest_neighbors(table, 3, n_probes)):
+    found, result = defaultdict(set), nearest.nearest_neighbors(table, 3, min_recall)
+    for name, _, neighbor, similarity in tuples(result):
         assert similarity == pytest.approx(vectors[int(name)] @ vectors[int(neighbor)], abs=1e-5)
         found[int(name)].add(int(neighbor))
     assert [len(found[number]) for number in range(len(vectors))] == [3] * len(vectors)
     n_right = sum(len(found[number] & set(best)) for number, best in enumerate(true_neighbors))
     assert n_right / true_neighbors.size >= min_recall
+    assert nearest.measured_recall(table, result, 3) == pytest.approx(n_right / 1350, abs=0.02)
+    centers = nearest._cell_centers(table)
+    assert nearest._probes_needed(table, centers, 3, 0.95) < len(centers) / 3

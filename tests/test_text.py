@@ -1,3 +1,4 @@
+import json
 import random
 from collections import defaultdict
 
@@ -123,3 +124,22 @@ def test_the_main_topic_of_a_book_is_its_subject(spark, tmp_path, subject_books)
     for book, mixture in mixtures.items():
         assert sum(share for share, _ in mixture) == pytest.approx(1)
         assert {word[:3] for word in max(mixture)[1]} == {SUBJECTS[book % 3]}
+
+
+def test_words_that_are_seen_once_have_nearest_words_too(spark, tmp_path):
+    lines = [f"the rare{n} and" for n in range(100)] + ["echo echo", "lonely"]
+    nearest = jobs.word_vectors(spark, write_text(tmp_path / "text", lines), f"{tmp_path}/model")
+    expected = set(" ".join(lines).split()) - {"lonely"}
+    assert_rows(nearest.groupBy("word").count(), [(word, 5) for word in expected])
+    assert json.loads((tmp_path / "model" / "recall.json").read_text())["measured"] >= 0.95
+
+
+def test_subjects_with_thousands_of_telling_words_each_get_a_topic(spark, tmp_path):
+    rng, subjects = random.Random(0), [*SUBJECTS, "ore"]
+    vocabularies = [[f"{subject}{n}" for n in range(900)] for subject in subjects]
+    lengths = [6000, 6000, 6000, 1500]
+    rows = [(n, 0, " ".join(rng.choices(vocabularies[n % 4], k=lengths[n % 4]))) for n in range(24)]
+    corpus = write_parquet(tmp_path / "corpus.parquet", rows, CORPUS_LINES.schema)
+    mixtures = jobs.book_topics(spark, corpus, f"{tmp_path}/model", n_topics=4).where("share > 0.9")
+    found = [(book, {word[:3] for word in words}) for book, _, _, words in tuples(mixtures)]
+    assert found == [(book, {subjects[book % 4]}) for book in range(24)]
