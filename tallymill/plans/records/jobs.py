@@ -1,6 +1,7 @@
 """Entry points for `key TAB value` records."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,9 +67,10 @@ def validate_records(
 def merge_sorted_records(spark: SparkSession, deliveries: list[str], table_dir: str) -> DataFrame:
     """Merge delivered records into a stored sorted table, without rereading earlier deliveries.
 
-    A delivery is known by its path and merged only once.
+    A delivery is known by its path and merged only once. All new ones go in with a single rewrite.
     """
     table = ordering.sorted_table(spark, table_dir)
-    for delivery in table.pending(deliveries):
-        table.rewrite(ordering.sortable(read_records(spark, delivery.source)), delivery)
+    if pending := table.pending(deliveries):
+        delivered = (read_records(spark, delivery.source) for delivery in pending)
+        table.rewrite(ordering.sortable(reduce(DataFrame.union, delivered)), *pending)
     return with_places(table.read())

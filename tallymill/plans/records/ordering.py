@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.operators.sorting import range_bucket, total_sort
+from tallymill.sources.lines import parse_key_value
 from tallymill.sources.merged_table import MergedTable
 from tallymill.sources.sinks import write_lines
 
@@ -57,13 +58,14 @@ def write_sorted(
     """Write `key TAB value` lines to `bucket=N` folders whose part files concatenate in key order.
 
     Tasks follow the data, not the buckets, so a crowded bucket or key is sorted by many of them.
-    Returns the records with their buckets.
+    Returns the records with their buckets, as they are read back from those files.
     """
     bucketed = with_bucket(records, boundaries)
     folder_name = F.lpad(F.col("bucket").cast("string"), len(str(len(boundaries))), "0")
     in_order = total_sort(bucketed.withColumn("bucket", folder_name), *bucketed.columns)
     write_lines(in_order, path, partition_by=["bucket"])
-    return bucketed
+    written = records.sparkSession.read.schema("line string, bucket int").text(path, lineSep="\n")
+    return parse_key_value(written, keep=["bucket"]).select(*bucketed.columns)
 
 
 def sorted_table(spark: SparkSession, path: str) -> MergedTable:

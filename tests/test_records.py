@@ -110,3 +110,9 @@ def test_stored_files_are_in_order_after_each_merge(spark, tmp_path):
         (folder,) = ordering.sorted_table(spark, table_dir).folders()
         assert read_parquet_in_order(folder) == sorted(delivered)
     assert_rows(merged, [(place, *record) for place, record in enumerate(sorted(delivered), 1)])
+
+
+def test_pending_deliveries_are_merged_in_one_rewrite(spark, tmp_path):
+    paths = [write_text(tmp_path / f"delivery{n}", random_lines(100, seed=n)) for n in range(4)]
+    assert jobs.merge_sorted_records(spark, [*paths, paths[0]], f"{tmp_path}/table").count() == 400
+    assert len(read_parquet_in_order(tmp_path / "table")) == 400
