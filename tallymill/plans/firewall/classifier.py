@@ -15,8 +15,7 @@ from tallymill.plans.firewall.decisions import with_outcome
 from tallymill.sources.workspace import materialize_measured
 
 CATEGORIES = ["protocol", "dst_port", "src_host", "src_network"]
-MIN_FEATURES, MAX_FEATURES = 2**13, 2**18
-ROWS_PER_FEATURE = 4
+N_FEATURES = 2**16
 
 # Connections whose ids end in these digits are held out of training.
 TEST_ID_ENDINGS = ["0", "5"]
@@ -46,12 +45,10 @@ def _with_features(rows: DataFrame, n_features: int) -> DataFrame:
     return hasher.transform(rows)
 
 
-def fit(training: DataFrame, path: str) -> LogisticRegressionModel:
+def fit(training: DataFrame, path: str, n_features: int = N_FEATURES) -> LogisticRegressionModel:
     """Fit and store the model. Connections alike in all categories enter once, with a weight."""
     examples = count_by(with_prior(_with_categories(training), "blocked"), *CATEGORIES, "blocked")
     examples, n_rows = materialize_measured(examples, "block-examples", F.sum("n"))
-    enough = 2 ** (n_rows // ROWS_PER_FEATURE).bit_length()
-    n_features = min(MAX_FEATURES, max(MIN_FEATURES, enough))
     regression = LogisticRegression(
         weightCol="n", regParam=1 / n_rows, standardization=False, maxIter=30, tol=1e-4
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymill.functions.fields import SPACES, TABS, TUPLE, LineStyle
 from tallymill.operators.logistic import prediction_error
 from tallymill.operators.ranking import greatest_first
-from tallymill.plans.firewall import classifier, decisions, log
+from tallymill.plans.firewall import classifier, decisions, log, policy
 from tallymill.sources.datasets import CONN_TRACE, FIREWALL_DECISIONS
 from tallymill.sources.files import require_new, write_json
 from tallymill.sources.sinks import write_lines, write_table
@@ -19,7 +19,8 @@ def _blocked_log(
     spark: SparkSession, trace_path: str, decisions_path: str, by_suffix: bool
 ) -> DataFrame:
     trace = CONN_TRACE.read(spark, trace_path)
-    return log.blocked_log(trace, FIREWALL_DECISIONS.read(spark, decisions_path), by_suffix)
+    entries = log.blocked_log(trace, FIREWALL_DECISIONS.read(spark, decisions_path), by_suffix)
+    return materialize(entries, "firewall-log")
 
 
 def _write_sources(sources: DataFrame, path: str, style: LineStyle) -> DataFrame:
@@ -46,9 +47,7 @@ def blocked_sources(
     Entries without a time are logged but not counted.
     """
     require_new(spark, log_dir, ranking_dir)
-    entries = _blocked_log(spark, trace_path, decisions_path, by_suffix=False)
-    entries = materialize(entries, "firewall-log")
-    write_lines(entries, log_dir)
+    entries = firewall_log(spark, trace_path, decisions_path, log_dir)
     return _write_sources(log.blocks_per_source(entries, timed_only=True), ranking_dir, TABS)
 
 
@@ -58,7 +57,6 @@ def firewall_log_by_id(
     """Write the blocked connections in numeric id order, with hosts cut by suffix alone."""
     require_new(spark, log_dir)
     entries = _blocked_log(spark, trace_path, decisions_path, by_suffix=True)
-    entries = materialize(entries, "firewall-log")
     write_lines(log.in_id_order(entries), log_dir, SPACES)
     return entries
 
@@ -94,15 +92,38 @@ def upsert_latest_verdicts(spark: SparkSession, deliveries: list[str], table_dir
     return table.read()
 
 
+def infer_block_rules(
+    spark: SparkSession,
+    trace_path: str,
+    decisions_path: str,
+    table_dir: str,
+    *,
+    min_connections: int = 10,
+    min_percent: int = 80,
+) -> DataFrame:
+    """Write the most general combinations of protocol, hosts and port that are mostly blocked."""
+    require_new(spark, table_dir)
+    tables = CONN_TRACE.read(spark, trace_path), FIREWALL_DECISIONS.read(spark, decisions_path)
+    return write_table(policy.block_rules(*tables, min_connections, min_percent), table_dir)
+
+
 def fit_block_classifier(
-    spark: SparkSession, trace_path: str, decisions_path: str, model_dir: str
+    spark: SparkSession,
+    trace_path: str,
+    decisions_path: str,
+    model_dir: str,
+    *,
+    n_features: int = classifier.N_FEATURES,
 ) -> DataFrame:
-    """Learn how likely a connection is to be blocked; store the model and its held-out error."""
+    """Learn how likely a connection is to be blocked; store the model and its held-out error.
+
+    Protocols, ports, hosts and networks are hashed into `n_features` weights.
+    """
     require_new(spark, model_dir)
     trace = CONN_TRACE.read(spark, trace_path)
     folds = classifier.with_folds(trace, FIREWALL_DECISIONS.read(spark, decisions_path))
     folds = materialize(folds, "labeled-connections")
-    model = classifier.fit(folds.where(folds.fold == "train"), f"{model_dir}/model")
+    model = classifier.fit(folds.where(folds.fold == "train"), f"{model_dir}/model", n_features)
     scored = classifier.score(folds, model)
     error = prediction_error(scored.where(scored.fold == "test"), "blocked", "p_blocked")
     write_json(spark, f"{model_dir}/test_error.json", error)

@@ -85,6 +85,11 @@ def packets_after_block(spark: SparkSession, data_dir: str) -> DataFrame:
     return aftermath.leaks(*_tables(spark, data_dir), PACKET_TRACE.load(spark, data_dir))
 
 
+def infer_block_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The firewall's policy as its log shows it: the most general rules that it mostly blocks."""
+    return jobs.infer_block_rules(spark, *_paths(data_dir), scratch_path(spark, "block-rules"))
+
+
 def block_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every connection with its learned chance of being blocked."""
     return jobs.fit_block_classifier(spark, *_paths(data_dir), scratch_path(spark, "block-model"))

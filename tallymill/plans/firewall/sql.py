@@ -100,3 +100,19 @@ FROM (SELECT DISTINCT time_text, src_ip, dst_ip, us
 LEFT JOIN {tcp_rows("packet_trace", True)} p
     ON b.src_ip = p.src_ip AND b.dst_ip = p.dst_ip AND p.us - b.us BETWEEN 1 AND 300000000
 GROUP BY ALL"""
+
+INFER_BLOCK_RULES = f"""
+WITH rules AS (
+    SELECT protocol, src_ip, dst_ip, dst_port, count(*) AS n_connections,
+        count(*) FILTER (blocked) AS n_blocked, grouping(protocol, src_ip, dst_ip, dst_port) AS open
+    FROM (SELECT protocol, {by_protocol("src")} AS src_ip, {by_protocol("dst")} AS dst_ip, blocked,
+            if(protocol IN ('tcp', 'UDP,') AND contains(dst, '.'), {DST_PORT}, NULL) AS dst_port
+        FROM {_OUTCOMES} WHERE decided AND protocol IS NOT NULL)
+    GROUP BY CUBE (protocol, src_ip, dst_ip, dst_port)
+    HAVING n_connections >= 10 AND 5 * n_blocked >= 4 * n_connections AND open < 15
+        AND bit_count(open) + list_count([protocol, src_ip, dst_ip, dst_port]) = 4)
+SELECT * EXCLUDE (open) FROM rules r WHERE NOT EXISTS (
+    SELECT 1 FROM rules w WHERE w.open <> r.open
+        AND (w.protocol IS NULL OR w.protocol = r.protocol)
+        AND (w.src_ip IS NULL OR w.src_ip = r.src_ip) AND (w.dst_ip IS NULL OR w.dst_ip = r.dst_ip)
+        AND (w.dst_port IS NULL OR w.dst_port = r.dst_port))"""
