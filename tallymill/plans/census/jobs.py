@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymill.operators.globe import nearest_points
 from tallymill.operators.ranking import top_k
 from tallymill.plans.census import tracts
 from tallymill.sources.datasets import TRACT_LINES
@@ -35,3 +36,11 @@ def top_land_area(
     ranking = materialize(top_k(states, k, "total_aland", "usps"), "top-land-area")
     write_ranking(ranking, output_dir)
     return ranking
+
+
+def nearest_tracts(spark: SparkSession, tracts_path: str, table_dir: str, *, k: int = 5) -> DataFrame:
+    """Store each tract's `k` nearest tracts and their great-circle distances, as a table."""
+    require_new(spark, table_dir)
+    points = tracts.locations(TRACT_LINES.read(spark, tracts_path)).toDF("name", "lat", "lon")
+    nearest = nearest_points(materialize(points, "tract-points"), k)
+    return write_table(nearest.toDF("geoid", "place", "neighbor_geoid", "distance_m"), table_dir)

@@ -25,3 +25,8 @@ def land_area_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_land_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and upper percentiles of tract land area in each state."""
     return tracts.land_quantiles(TRACT_LINES.load(spark, data_dir))
+
+
+def nearest_tracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each tract's five nearest tracts and how far away they are."""
+    return jobs.nearest_tracts(spark, TRACT_LINES.path(data_dir), scratch_path(spark, "neighbors"))

@@ -33,3 +33,21 @@ SELECT ['county', 'state', '', 'nation'][grouping(usps, county) + 1] AS area_kin
 FROM (SELECT f[1] AS usps, f[2][:5] AS county, {integer("f[3]")} AS people, {integer("f[5]")} land
     FROM {_FIELDS} WHERE f[1] <> '' AND regexp_full_match(f[2], '[0-9]{{11}}'))
 GROUP BY ROLLUP (usps, county) HAVING n_tracts > 0"""
+
+NEAREST_TRACTS = f"""
+WITH points AS (
+    SELECT DISTINCT ON (geoid) f[2] AS geoid, TRY_CAST(f[9] AS DOUBLE) AS lat,
+        TRY_CAST(f[10] AS DOUBLE) AS lon
+    FROM {_FIELDS}
+    WHERE regexp_full_match(f[2], '[0-9]{{11}}') AND abs(lat) <= 90 AND abs(lon) <= 180
+        AND regexp_full_match(f[9] || ';' || f[10] || ';', '( *[+-]?[0-9]+([.][0-9]+)? *;){{2}}')
+    ORDER BY geoid, lat, lon),
+pairs AS (
+    SELECT a.geoid, b.geoid AS neighbor_geoid,
+        2 * 6371000 * asin(sqrt(least(1, sin(radians(b.lat - a.lat) / 2) ** 2 + cos(radians(a.lat))
+            * cos(radians(b.lat)) * sin(radians(b.lon - a.lon) / 2) ** 2))) AS distance_m
+    FROM points a JOIN points b ON a.geoid <> b.geoid)
+SELECT geoid,
+    (row_number() OVER (PARTITION BY geoid ORDER BY round(distance_m), neighbor_geoid))::INTEGER place,
+    neighbor_geoid, distance_m
+FROM pairs QUALIFY place <= 5"""

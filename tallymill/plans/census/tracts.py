@@ -1,10 +1,10 @@
 """Typing and summing census tracts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators.aggregates import lane
-from tallymill.sources.lines import parse_delimited
+from tallymill.sources.lines import field, parse_delimited, split_fields
 
 # The tab-separated fields of a census gazetteer's tract file, and the first field of its header.
 TRACT_FIELDS = {
@@ -21,6 +21,7 @@ TRACT_FIELDS = {
 }
 HEADER_USPS = "USPS"
 
+GEOID = r"\A[0-9]{11}\z"
 COUNTY_DIGITS = 5
 SQUARE_METRES_PER_KM2 = 1e6
 
@@ -66,7 +67,7 @@ def rollup(lines: DataFrame) -> DataFrame:
     """Tracts, people, land and density per county, per state and for the nation."""
     tracts = parse_delimited(lines, TRACT_FIELDS | {"pop10": "bigint"})
     counties = (
-        tracts.where(F.isnotnull("usps") & F.col("geoid").rlike(r"\A[0-9]{11}\z"))
+        tracts.where(F.isnotnull("usps") & F.col("geoid").rlike(GEOID))
         .groupBy("usps", F.substring("geoid", 1, COUNTY_DIGITS).alias("county"))
         .agg(
             F.count("*").alias("n_tracts"),
@@ -81,3 +82,18 @@ def rollup(lines: DataFrame) -> DataFrame:
     return areas.where(F.col("n_tracts") > 0).select(
         kind.alias("area_kind"), "usps", "county", *measures, density.alias("people_per_km2")
     )
+
+
+def locations(lines: DataFrame) -> DataFrame:
+    """Each well-formed `geoid` with valid coordinates, at its least `lat` and then `lon`."""
+
+    def degrees(name: str, limit: int) -> Column:
+        text = field(list(TRACT_FIELDS).index(name))
+        number = F.when(text.rlike(r"\A *[+-]?[0-9]+(\.[0-9]+)? *\z"), text.try_cast("double"))
+        # Adding zero turns -0 into 0.
+        return F.when(F.abs(number) <= limit, number + 0.0)
+
+    fields = split_fields(lines, "\t", len(TRACT_FIELDS)).where(field(1).rlike(GEOID))
+    points = fields.select(field(1), degrees("intptlat", 90), degrees("intptlong", 180))
+    tracts = points.toDF("geoid", "lat", "lon").dropna().groupBy("geoid")
+    return tracts.agg(F.min(F.struct("lat", "lon")).alias("point")).select("geoid", "point.*")

@@ -4,8 +4,16 @@ from bisect import bisect_left, bisect_right
 
 import pytest
 
-from tallymill.plans.census import jobs, tracts
-from tests.support import assert_rows, frame, read_text, write_text
+from tallymill.plans.census import jobs, sql, tracts
+from tallymill.sources.datasets import TRACT_LINES
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    frame,
+    read_text,
+    write_parquet,
+    write_text,
+)
 
 
 def tract(state, land):
@@ -53,3 +61,24 @@ def test_quantiles_are_areas_of_the_state_within_half_a_percent_of_their_rank(sp
             assert row[name] in ranked
             assert bisect_right(ranked, row[name]) >= math.floor((rank - 0.005) * len(ranked))
             assert bisect_left(ranked, row[name]) <= math.ceil((rank + 0.005) * len(ranked))
+
+
+def test_nearest_tracts_in_crowds_at_the_poles_and_across_the_date_line(spark, tmp_path, salting):
+    rng = random.Random(0)
+    points = [(40 + rng.gauss(0, spread), rng.gauss(0, spread)) for spread in [1e-5, 1e-3, 5] * 60]
+    points += [(10, 20)] * 90 + [(90, 0), (89.9, 170), (-90, 7), (0, 179.99), (0, -179.99)]
+    points = [(f"{lat:+.7f}", f" {lon:.7f} ") for lat, lon in rng.sample(points, len(points))]
+    listed = [*enumerate(points), (0, ("90", "180")), (997, ("90.1", "0")), (998, ("1e1", "0"))]
+    lines = [f"AA\t{geoid:011}{chr(9) * 7}{lat}\t{lon}" for geoid, (lat, lon) in listed * 2]
+    path = write_parquet(TRACT_LINES.path(tmp_path), lines, TRACT_LINES.schema)
+    nearest = jobs.nearest_tracts(spark, path, f"{tmp_path}/out")
+    assert nearest.count() == 5 * len(points)
+    assert_matches_sql(nearest, tmp_path, sql.NEAREST_TRACTS)
+
+
+def test_two_tracts_a_quarter_of_the_equator_apart_have_only_each_other(spark, tmp_path):
+    one, other = "0" * 11, "1" * 11
+    path = write_text(tmp_path / "in", [f"\t{one}{chr(9) * 7}0\t-0", f"\t{other}{chr(9) * 7}0\t90"])
+    quarter = 6_371_000 * math.pi / 2
+    expected = [(one, 1, other, quarter), (other, 1, one, quarter)]
+    assert_rows(jobs.nearest_tracts(spark, path, f"{tmp_path}/out"), expected)
