@@ -93,7 +93,7 @@ def main(argv: Sequence[str] | None = None) -> int:
             result = run(spark, **arguments)
             if n_shown:
                 result.show(n_shown, truncate=False)
-    except (AnalysisException, FileExistsError, ValueError, VerificationError) as error:
+    except (AnalysisException, OSError, ValueError, VerificationError) as error:
         print(f"tallymill: {error}", file=sys.stderr)
         return 1
     return 0

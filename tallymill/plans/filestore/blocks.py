@@ -12,6 +12,11 @@ def block_end() -> Column:
     return F.col("byte_offset") + F.length("payload")
 
 
+def file_sizes(blocks: DataFrame, name: str = "file_size") -> DataFrame:
+    """Each `file_path` with its size, holes included."""
+    return blocks.groupBy("file_path").agg(F.max(block_end()).alias(name))
+
+
 def clipped(blocks: DataFrame, start: Column, end: Column) -> DataFrame:
     """The parts of the blocks that lie from `start` up to but excluding `end`."""
     first, stop = F.greatest("byte_offset", start), F.least(block_end(), end)

@@ -11,7 +11,11 @@ from tallymill.plans.filestore.blocks import assembled, block_end, clipped, gath
 DEFAULT_OFFSET = 1_000_000_000
 DEFAULT_LENGTH = 1_000
 
+# The line of a report that stands before its checksum.
+REPORT_CAPTION = "Final Checksum"
+
 PAIR_PAGE_BITS = 10
+MAX_REPORT_BYTES = 1 << 20
 
 
 def _require_range(offset: int, length: int) -> None:
@@ -85,3 +89,24 @@ def pair_values(
         (F.shiftright(start, 1) + F.col("pair")).cast("int").alias("pair_no"),
         pair_xor(F.col("content"), F.col("pair")).alias("pair_xor"),
     )
+
+
+def report_lines(
+    blocks: DataFrame, offset: int = DEFAULT_OFFSET, length: int = DEFAULT_LENGTH
+) -> DataFrame:
+    """Every file's report as a list of `lines`: its pair values, the caption and its checksum."""
+    _require_range(offset, length)
+    if not 0 < length <= MAX_REPORT_BYTES:
+        raise ValueError(f"a report covers 1 to {MAX_REPORT_BYTES} bytes; pair_xors takes any length")
+    inside = clipped(blocks, F.lit(offset), F.lit(offset + length))
+    files = inside.unionByName(blocks.select("file_path"), allowMissingColumns=True)
+    files = files.groupBy("file_path").agg(gathered().alias("pieces"))
+    # Behind a generator the range is put together once, and not again for each of its pairs.
+    content = F.explode(F.array(F.unhex(assembled(F.col("pieces"), F.lit(offset), F.lit(length)))))
+    pairs = F.sequence(F.lit(0), F.lit((length - 1) // 2))
+    values = F.transform(pairs, lambda pair: pair_xor(F.col("content"), pair))
+    checksum = F.aggregate("values", F.lit(0), lambda total, value: total.bitwiseXOR(value))
+    ending = F.array(F.lit(REPORT_CAPTION), checksum.cast("string"))
+    valued = files.withColumn("content", content).withColumn("values", values)
+    lines = F.concat(F.col("values").cast("array<string>"), ending)
+    return valued.select("file_path", lines.alias("lines"))

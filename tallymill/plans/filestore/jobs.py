@@ -1,13 +1,15 @@
 """Entry points for a store of binary files: real files, or a `.parquet` table of blocks."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallymill.plans.filestore import checksums, reads
+from tallymill.plans.filestore import checksums, reads, repair
 from tallymill.plans.filestore.checksums import DEFAULT_LENGTH, DEFAULT_OFFSET
 from tallymill.sources.binary_files import read_as_blocks
 from tallymill.sources.datasets import BYTE_RANGES, FILE_BLOCKS, is_table
 from tallymill.sources.files import require_new
-from tallymill.sources.sinks import write_table
+from tallymill.sources.sinks import write_lines, write_table
+from tallymill.sources.workspace import materialize
 
 
 def _blocks(
@@ -50,6 +52,25 @@ def pair_xors(
     return write_table(checksums.pair_values(blocks, offset, length), output_dir)
 
 
+def checksum_report(
+    spark: SparkSession,
+    store_path: str,
+    output_dir: str,
+    *,
+    offset: int = DEFAULT_OFFSET,
+    length: int = DEFAULT_LENGTH,
+) -> DataFrame:
+    """Write every file's pair values, a caption and its checksum of a range, as text.
+
+    Each line starts with the file's path and a tab. A file's lines stand together and in order.
+    """
+    require_new(spark, output_dir)
+    blocks = _blocks(spark, store_path, offset, length)
+    reports = materialize(checksums.report_lines(blocks, offset, length), "reports")
+    write_lines(reports.select("file_path", F.explode("lines")), output_dir)
+    return reports.select("file_path", F.array_join("lines", "\n").alias("report"))
+
+
 def file_checksums(spark: SparkSession, store_path: str, manifest_dir: str) -> DataFrame:
     """Write a manifest with the size and XOR checksum of every whole file, as a table."""
     require_new(spark, manifest_dir)
@@ -65,14 +86,48 @@ def verify_mirror(
     return write_table(compared, output_dir)
 
 
+def repair_mirror(
+    spark: SparkSession, store_path: str, mirror_path: str, patch_dir: str
+) -> DataFrame:
+    """Find every byte in which a mirror differs from its store, and write the patch that mends it."""
+    require_new(spark, patch_dir)
+    patch = repair.find_patch(_blocks(spark, store_path), _blocks(spark, mirror_path))
+    return patch.write(patch_dir).actions
+
+
+def apply_patch(
+    spark: SparkSession, patch_dir: str, mirror_path: str, repaired_table: str
+) -> DataFrame:
+    """Write a repaired copy of a mirror as a table of blocks, from the mirror and its patch alone."""
+    require_new(spark, repaired_table)
+    repaired = repair.patched(_blocks(spark, mirror_path), repair.Patch.read(spark, patch_dir))
+    return write_table(repaired, repaired_table)
+
+
 def read_byte_ranges(
-    spark: SparkSession, requests_table: str, store_path: str, output_dir: str
+    spark: SparkSession,
+    requests_table: str,
+    store_path: str,
+    output_dir: str,
+    *,
+    pieces_dir: str = "",
 ) -> DataFrame:
-    """Answer a table of positional read requests. A bad request does not fail the others."""
-    require_new(spark, output_dir)
+    """Answer a table of positional read requests. A bad request does not fail the others.
+
+    The answers that are `too_large` for a row go to `pieces_dir`, if one is given, in pieces that
+    each name their `byte_offset`.
+    """
+
+    def serve(asked: DataFrame) -> DataFrame:
+        if is_table(store_path):
+            return reads.from_blocks(asked, FILE_BLOCKS.read(spark, store_path))
+        return reads.from_files(asked, store_path)
+
+    require_new(spark, *filter(None, [output_dir, pieces_dir]))
     requests = BYTE_RANGES.read(spark, requests_table)
-    if is_table(store_path):
-        answers = reads.from_blocks(requests, FILE_BLOCKS.read(spark, store_path))
-    else:
-        answers = reads.from_files(requests, store_path)
-    return write_table(answers, output_dir)
+    answers = write_table(serve(requests), output_dir)
+    if pieces_dir:
+        large = requests.join(answers.where(answers.status == "too_large"), "range_id", "left_semi")
+        pieces = serve(reads.in_pieces(large)).where(F.col("content_hex") != "")
+        write_table(pieces.select("range_id.*", "content_hex"), pieces_dir)
+    return answers

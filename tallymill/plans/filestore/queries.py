@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.plans.filestore import checksums, jobs, reads
-from tallymill.sources.binary_files import read_as_blocks
 from tallymill.sources.datasets import BYTE_RANGES, FILE_BLOCKS, MIRROR_BLOCKS
 from tallymill.sources.workspace import scratch_path
 
@@ -23,10 +22,9 @@ def file_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.file_checksums(spark, FILE_BLOCKS.path(data_dir), scratch_path(spark, "manifest"))
 
 
-def table_file_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The size and checksum of the real files that hold the tables, to check a copy of them by."""
-    manifest = checksums.manifest(read_as_blocks(spark, data_dir))
-    return manifest.select("file_path", "file_size", "checksum")
+def checksum_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each file's report: the 500 pair values, a caption and the checksum, line by line."""
+    return jobs.checksum_report(spark, FILE_BLOCKS.path(data_dir), scratch_path(spark, "reports"))
 
 
 def verify_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +33,12 @@ def verify_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
     return checksums.compare_stores(*stores)
 
 
+def repair_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The actions that make the mirror's files equal to the store's."""
+    stores = FILE_BLOCKS.path(data_dir), MIRROR_BLOCKS.path(data_dir)
+    return jobs.repair_mirror(spark, *stores, scratch_path(spark, "patch"))
+
+
 def read_byte_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer to every positional read request."""
     return reads.from_blocks(BYTE_RANGES.load(spark, data_dir), FILE_BLOCKS.load(spark, data_dir))

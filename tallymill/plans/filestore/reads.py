@@ -1,7 +1,9 @@
 """Serving read requests: `range_id`, `file_path`, `byte_offset` and `n_bytes`.
 
 Every request gets one answer with its bytes as `content_hex` and a `status`: `ok`, `short` if the
-file ends first, `no_file`, or `invalid` for nulls and negative numbers.
+file ends first, `no_file`, or `invalid` for nulls and negative numbers. An answer of more than
+`MAX_ANSWER_BYTES` does not fit a row: it is `too_large` and has no content, and `in_pieces` turns
+its request into smaller ones.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,8 +12,8 @@ from pyspark.sql import functions as F
 from tallymill.operators.joins import lookup
 from tallymill.plans.filestore.blocks import (
     assembled,
-    block_end,
     clipped,
+    file_sizes,
     gathered,
     paged,
     pages_between,
@@ -20,6 +22,8 @@ from tallymill.sources.binary_files import read_ranges
 from tallymill.sources.workspace import materialize
 
 PAGE_BITS = 12
+MAX_ANSWER_BYTES = 128 << 20
+BYTES_PER_PIECE = 4 << 20
 
 
 def _is_valid() -> Column:
@@ -37,11 +41,14 @@ def from_blocks(requests: DataFrame, blocks: DataFrame) -> DataFrame:
     Requests meet blocks by file and page, so a huge or popular file spreads over many tasks, and
     no more is gathered for a request than the bytes it asked for.
     """
-    sizes = blocks.groupBy("file_path").agg(F.max(block_end()).alias("file_size"))
-    refusal = F.when(~_is_valid(), "invalid").when(F.isnull("file_size"), "no_file")
     n_left = F.greatest(F.try_subtract("file_size", "byte_offset"), F.lit(0))
+    refusal = (
+        F.when(~_is_valid(), "invalid")
+        .when(F.isnull("file_size"), "no_file")
+        .when(F.least("n_bytes", n_left) > MAX_ANSWER_BYTES, "too_large")
+    )
     n_served = F.when(refusal.isNull(), F.least("n_bytes", n_left))
-    reads = lookup(requests, sizes, "file_path", "left").select(
+    reads = lookup(requests, file_sizes(blocks), "file_path", "left").select(
         "range_id",
         "file_path",
         F.coalesce(refusal, _status(n_served)).alias("status"),
@@ -66,9 +73,18 @@ def from_files(requests: DataFrame, folder: str) -> DataFrame:
     A path that would climb out of the folder is `invalid`; a file that may not be read is `denied`.
     """
     valid = _is_valid() & ~F.array_contains(F.split("file_path", "/"), "..")
-    answers = read_ranges(requests.where(valid), folder).select(
+    answers = read_ranges(requests.where(valid), folder, MAX_ANSWER_BYTES).select(
         "range_id",
         F.coalesce("problem", _status(F.length("payload"))).alias("status"),
         F.hex("payload").alias("content_hex"),
     )
     return answers.union(requests.where(~valid).select("range_id", F.lit("invalid"), F.lit(None)))
+
+
+def in_pieces(requests: DataFrame) -> DataFrame:
+    """Valid requests cut into small ones, whose `range_id` also holds their `byte_offset`."""
+    done = F.explode(F.sequence(F.lit(0), F.col("n_bytes") - 1, F.lit(BYTES_PER_PIECE)))
+    start = (F.col("byte_offset") + F.col("done")).alias("byte_offset")
+    n_bytes = F.least(F.col("n_bytes") - F.col("done"), F.lit(BYTES_PER_PIECE)).alias("n_bytes")
+    piece_id = F.struct("range_id", start).alias("range_id")
+    return requests.withColumn("done", done).select(piece_id, "file_path", start, n_bytes)

@@ -2,10 +2,15 @@
 
 from tallymill.plans.sql_fragments import byte_values
 
-_BYTES = f"""(
+
+def _bytes(blocks: str) -> str:
+    return f"""(
     SELECT file_path, byte_offset + unnest(range(octet_length(payload))) AS position,
         unnest({byte_values("payload")}) AS byte
-    FROM file_blocks)"""
+    FROM {blocks})"""
+
+
+_BYTES = _bytes("file_blocks")
 _CHECKED_BYTES = f"(SELECT * FROM {_BYTES} WHERE position BETWEEN 1000000000 AND 1000000999)"
 
 
@@ -33,6 +38,13 @@ SELECT p.file_path, pair_no, coalesce(bit_xor(byte), 0) AS pair_xor
 FROM pairs p LEFT JOIN bytes b ON p.file_path = b.file_path AND pair_no = position // 2 - 500000000
 GROUP BY ALL"""
 
+CHECKSUM_REPORT = f"""
+SELECT file_path, coalesce(pairs, repeat('0' || chr(10), 500)) || 'Final Checksum' || chr(10)
+    || checksum AS report
+FROM ({XOR_CHECKSUM}) LEFT JOIN (
+    SELECT file_path, string_agg(pair_xor || chr(10), '' ORDER BY pair_no) AS pairs
+    FROM ({PAIR_XORS}) GROUP BY file_path) USING (file_path)"""
+
 VERIFY_MIRROR = f"""
 SELECT file_path, f.file_size, f.checksum, m.file_size AS mirror_size,
     m.checksum AS mirror_checksum,
@@ -41,6 +53,24 @@ SELECT file_path, f.file_size, f.checksum, m.file_size AS mirror_size,
         WHEN f.checksum <> m.checksum THEN 'checksum_differs' ELSE 'same' END AS status
 FROM ({FILE_CHECKSUMS}) f FULL JOIN ({_manifest("mirror_blocks")}) m USING (file_path)"""
 
+REPAIR_MIRROR = f"""
+WITH sizes AS (
+    SELECT *, least(coalesce(file_size, 0), coalesce(mirror_size, 0)) AS shared
+    FROM ({VERIFY_MIRROR})),
+unequal AS (
+    SELECT file_path, position,
+        position - row_number() OVER (PARTITION BY file_path ORDER BY position) AS run
+    FROM {_BYTES} f FULL JOIN {_bytes("mirror_blocks")} m USING (file_path, position)
+    JOIN sizes USING (file_path)
+    WHERE coalesce(f.byte, 0) <> coalesce(m.byte, 0) AND position < shared)
+SELECT file_path, min(position) AS byte_offset, count(*) AS n_bytes, 'overwrite' AS action
+FROM unequal GROUP BY file_path, run
+UNION ALL
+SELECT file_path, shared, greatest(file_size, mirror_size) - shared,
+    CASE WHEN status = 'missing' THEN 'create' WHEN status = 'extra' THEN 'delete'
+        WHEN file_size > mirror_size THEN 'append' ELSE 'truncate' END
+FROM sizes WHERE file_size IS DISTINCT FROM mirror_size"""
+
 READ_BYTE_RANGES = f"""
 WITH requests AS (
     SELECT *, CASE

@@ -1,10 +1,12 @@
 """Positional reads of real files on the executors. Spark's own source can only load files whole."""
 
 import errno
+import re
 from collections.abc import Iterator
-from functools import partial
-from itertools import groupby
-from urllib.parse import quote, unquote, urlsplit
+from fnmatch import fnmatchcase
+from functools import partial, reduce
+from itertools import chain, groupby, repeat
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -14,6 +16,7 @@ from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
 from tallymill.session import shuffle_partitions
 from tallymill.sources.files import qualified
+from tallymill.sources.workspace import materialize_measured
 
 BYTES_PER_BLOCK = 4 << 20
 BYTES_PER_BATCH = 32 << 20
@@ -21,31 +24,33 @@ TASKS_PER_CORE = 4
 
 _ANSWER = pa.struct({"payload": pa.binary(), "problem": pa.string()})
 _ANSWER_FIELDS = [StructField("payload", BinaryType()), StructField("problem", StringType())]
+_ENTRIES = "file_path string, file_size bigint"
+_WILDCARD = re.compile(r"[*?\[]")
 
 
-def read_ranges(requests: DataFrame, folder: str) -> DataFrame:
+def read_ranges(requests: DataFrame, folder: str, max_bytes: int) -> DataFrame:
     """Add `payload`: the `n_bytes` at `byte_offset` of each `file_path`.
 
     Paths are relative to a folder on any file system that Arrow can open, and numbers are not
     negative. A payload is cut at the end of its file. If the file does not exist or may not be
-    read, `problem` says `no_file` or `denied`. Any other failure fails the task, so that Spark
-    tries it again.
+    read, or has more than `max_bytes` to give, `problem` says `no_file`, `denied` or `too_large`.
+    Any other failure fails the task, so that Spark tries it again.
     """
     spark = requests.sparkSession
-    n_tasks = min(shuffle_partitions(spark), TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
-    spread = requests.repartition(n_tasks, *requests.columns)
+    spread = requests.repartition(_n_tasks(spark), *requests.columns)
     return spread.sortWithinPartitions("file_path", "byte_offset").mapInArrow(
-        partial(_read_batches, _uri(spark, folder)), StructType([*requests.schema, *_ANSWER_FIELDS])
+        partial(_read_batches, _uri(spark, folder), max_bytes),
+        StructType([*requests.schema, *_ANSWER_FIELDS]),
     )
 
 
 def read_as_blocks(
     spark: SparkSession, path: str, offset: int = 0, length: int | None = None
 ) -> DataFrame:
-    """A file, or all files under a folder, as blocks: `file_path`, `byte_offset` and `payload`.
+    """All files at a path or glob, or below it, as `file_path`, `byte_offset` and `payload`.
 
     Only the given range is read, and a long one by many tasks. Every file has at least one block,
-    which may be empty. As in all of Spark, names that start with `.` or `_` are skipped.
+    which may be empty. Unlike Spark's readers, this skips no name that starts with `.` or `_`.
     """
     folder, files = _list_files(spark, path)
     start = F.lit(offset).cast("bigint")
@@ -54,7 +59,7 @@ def read_as_blocks(
     starts = F.sequence(start, F.greatest(start, end - 1), F.lit(BYTES_PER_BLOCK))
     n_bytes = F.least(end - F.col("byte_offset"), F.lit(BYTES_PER_BLOCK)).alias("n_bytes")
     wanted = files.withColumn("byte_offset", F.explode(starts))
-    blocks = read_ranges(wanted.select("file_path", "byte_offset", n_bytes), folder)
+    blocks = read_ranges(wanted.select("file_path", "byte_offset", n_bytes), folder, BYTES_PER_BLOCK)
     failure = F.raise_error(F.format_string("cannot read %s: %s", "file_path", "problem"))
     payload = F.coalesce("payload", failure)
     return blocks.select("file_path", "byte_offset", payload.alias("payload"))
@@ -64,18 +69,59 @@ def _uri(spark: SparkSession, path: str) -> str:
     return quote(qualified(spark, path), safe=":/@")
 
 
+def _n_tasks(spark: SparkSession) -> int:
+    return min(shuffle_partitions(spark), TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+
+
 def _list_files(spark: SparkSession, path: str) -> tuple[str, DataFrame]:
-    """The folder that holds the files at a path, and their `file_path` in it and `file_size`."""
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    files = [unquote(urlsplit(uri).path) for uri in listing.inputFiles()]
-    folder, root = qualified(spark, path), unquote(urlsplit(_uri(spark, path)).path)
-    if files == [root]:
-        folder, root = folder.rpartition("/")[0], root.rpartition("/")[0]
-    sizes = listing.select(F.substr("path", F.lit(len(folder) + 2)).alias("file_path"), "length")
-    # The scan has no rows for empty files; only the list of its inputs names them.
-    names = pa.array([file.removeprefix(f"{root}/") for file in files], pa.string())
-    sized = spark.createDataFrame(pa.table({"file_path": names})).join(sizes, "file_path", "left")
-    return folder, sized.select("file_path", F.zeroifnull("length").alias("file_size"))
+    """The folder that holds the files at a path, and their `file_path` in it and `file_size`.
+
+    The executors list the folders one level at a time. A folder is an entry without a size.
+    """
+    folder, patterns = qualified(spark, path), []
+    while (start := _info(_uri(spark, folder))).type == fs.FileType.NotFound:
+        if not _WILDCARD.search(folder):
+            raise FileNotFoundError(f"nothing matches {path}")
+        folder, _, pattern = folder.rpartition("/")
+        patterns.insert(0, pattern)
+    one_row = spark.range(1, numPartitions=1)
+    if start.is_file:
+        folder, _, name = folder.rpartition("/")
+        return folder, one_row.select(F.lit(name), F.lit(start.size)).toDF("file_path", "file_size")
+
+    folders, levels = one_row.select(F.lit("").alias("file_path")), []
+    counts = F.array(F.count("*"), F.count("file_size"))
+    for depth, pattern in enumerate(chain(patterns, repeat("*")), 1):
+        entries = folders.mapInArrow(partial(_entries, _uri(spark, folder), pattern), _ENTRIES)
+        entries, (n_entries, n_files) = materialize_measured(entries, "listing", counts)
+        if depth <= len(patterns) and not n_entries:
+            raise FileNotFoundError(f"nothing matches {path}")
+        if depth >= len(patterns):
+            levels.append(entries.dropna())
+            if n_files == n_entries:
+                return folder, reduce(DataFrame.union, levels)
+        folders = entries.where(F.isnull("file_size")).repartition(_n_tasks(spark), "file_path")
+
+
+def _info(uri: str) -> fs.FileInfo:
+    file_system, path = fs.FileSystem.from_uri(uri)
+    return file_system.get_file_info(path)
+
+
+def _entries(
+    root_uri: str, pattern: str, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The files and folders in each folder whose names match a pattern."""
+    file_system, root = fs.FileSystem.from_uri(root_uri)
+    for folder in chain.from_iterable(batch["file_path"].to_pylist() for batch in batches):
+        sizes = {
+            f"{folder}/{entry.base_name}".lstrip("/"): entry.size
+            for entry in file_system.get_file_info(fs.FileSelector(f"{root}/{folder}"))
+            if entry.type in (fs.FileType.File, fs.FileType.Directory)
+            and fnmatchcase(entry.base_name, pattern)
+        }
+        columns = [pa.array(sizes.keys(), pa.string()), pa.array(sizes.values(), pa.int64())]
+        yield pa.record_batch(columns, ["file_path", "file_size"])
 
 
 def _open(file_system: fs.FileSystem, path: str) -> tuple[pa.NativeFile | None, str | None]:
@@ -92,7 +138,7 @@ def _open(file_system: fs.FileSystem, path: str) -> tuple[pa.NativeFile | None,
     return None, "no_file"
 
 
-def _answers(folder_uri: str, batch: pa.RecordBatch) -> Iterator[dict]:
+def _answers(folder_uri: str, max_bytes: int, batch: pa.RecordBatch) -> Iterator[dict]:
     file_system, folder = fs.FileSystem.from_uri(folder_uri)
     asked = zip(*(batch[name].to_pylist() for name in ("file_path", "byte_offset", "n_bytes")))
     for name, ranges in groupby(asked, key=lambda request: request[0]):
@@ -104,14 +150,19 @@ def _answers(folder_uri: str, batch: pa.RecordBatch) -> Iterator[dict]:
             size = file.size()
             for _, offset, n_bytes in ranges:
                 n_present = min(n_bytes, size - offset)
-                yield {"payload": file.read_at(n_present, offset) if n_present > 0 else b""}
+                if n_present > max_bytes:
+                    yield {"problem": "too_large"}
+                else:
+                    yield {"payload": file.read_at(n_present, offset) if n_present > 0 else b""}
 
 
-def _read_batches(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_batches(
+    folder_uri: str, max_bytes: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Answer batches of requests, handing the answers on before they grow large."""
     for batch in batches:
         held, n_bytes_held = [], 0
-        for n_done, answer in enumerate(_answers(folder_uri, batch), 1):
+        for n_done, answer in enumerate(_answers(folder_uri, max_bytes, batch), 1):
             held.append(answer)
             n_bytes_held += len(answer.get("payload", b""))
             if n_bytes_held >= BYTES_PER_BATCH or n_done == batch.num_rows:

@@ -4,9 +4,9 @@ from operator import xor
 
 import pytest
 
-from tallymill.plans.filestore import checksums, jobs, queries
+from tallymill.plans.filestore import checksums, jobs, reads
 from tallymill.sources.datasets import BYTE_RANGES, FILE_BLOCKS
-from tests.support import assert_rows, frame, tuples, write_parquet
+from tests.support import assert_rows, frame, read_text, tuples, write_parquet
 
 BILLION = 10**9
 BLOCKS = [
@@ -56,6 +56,7 @@ def test_bad_requests_do_not_fail_the_others(spark, tmp_path, store):
         (("sub dir/é 100%.bin", 5 * BILLION + 1, 9), ("short", "6E64")),
         (("short.bin", 1, 0), ("ok", "")),
         (("short.bin", 2**63 - 1, 2**31 - 1), ("short", "")),
+        (("sub dir/é 100%.bin", 0, 2**31 - 1), ("too_large", None)),
         (("empty.bin", 0, 1), ("short", "")),
         (("missing.bin", 0, 1), ("no_file", None)),
         (("sub dir", 0, 1), ("no_file", None)),
@@ -91,11 +92,94 @@ def test_a_long_range_is_read_in_pieces(spark, tmp_path, monkeypatch):
     assert_rows(result, [("file.bin", signed_xor(content[7:4008]))])
 
 
-def test_checksums_of_the_files_that_hold_the_tables(spark, data_root):
-    folder = data_root / "sf0.001"
-    contents = {path.name: path.read_bytes() for path in folder.iterdir()}
-    expected = [(name, len(content), signed_xor(content)) for name, content in contents.items()]
-    assert_rows(queries.table_file_checksums(spark, str(folder)), expected)
+def test_an_answer_that_fits_no_row_is_served_in_pieces(spark, tmp_path, store, monkeypatch):
+    monkeypatch.setattr(reads, "MAX_ANSWER_BYTES", 2)
+    monkeypatch.setattr(reads, "BYTES_PER_PIECE", 2)
+    rows = [(1, "short.bin", 0, 9), (2, "short.bin", 1, 9)]
+    requests = write_parquet(tmp_path / "requests.parquet", rows, BYTE_RANGES.schema)
+    paths, pieces_dir = (requests, store, f"{tmp_path}/out"), f"{tmp_path}/pieces"
+    answers = jobs.read_byte_ranges(spark, *paths, pieces_dir=pieces_dir)
+    assert_rows(answers, [(1, "too_large", None), (2, "short", "6263")])
+    assert_rows(spark.read.parquet(pieces_dir), [(1, 0, "6162"), (1, 2, "63")])
+
+
+def test_reports_are_written_line_by_line_behind_their_paths(spark, tmp_path):
+    blocks = [("a", BILLION, bytes.fromhex("FF")), ("a", BILLION + 1, bytes.fromhex("0F01"))]
+    store = write_parquet(tmp_path / "store.parquet", [*blocks, ("_b", 0, b"")], FILE_BLOCKS.schema)
+    reports = dict(tuples(jobs.checksum_report(spark, store, f"{tmp_path}/out")))
+    assert reports["a"] == "-16\n1\n" + "0\n" * 498 + "Final Checksum\n-15"
+    assert reports["_b"] == "0\n" * 500 + "Final Checksum\n0"
+    a, b = ([f"{name}\t{line}" for line in text.split("\n")] for name, text in reports.items())
+    assert read_text(tmp_path / "out") in (a + b, b + a)
+
+
+def write_files(folder, names):
+    for name in names:
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(b"x")
+    return str(folder)
+
+
+HIDDEN_NAMES = ["a.bin", "_b.bin", ".c.bin", "_old/d.bin", "e[1].txt"]
+
+
+@pytest.mark.parametrize(
+    "path, expected",
+    [
+        ("_b.bin", ["_b.bin"]),
+        ("e[1].txt", ["e[1].txt"]),
+        ("*.bin", HIDDEN_NAMES[:3]),
+        ("*/?.bin", ["_old/d.bin"]),
+        ("_*", ["_b.bin", "_old/d.bin"]),
+    ],
+)
+def test_paths_and_globs_reach_hidden_names(spark, tmp_path, path, expected):
+    store = write_files(tmp_path / "store", HIDDEN_NAMES)
+    sums = jobs.xor_checksum(spark, f"{store}/{path}", f"{tmp_path}/out", offset=0)
+    assert_rows(sums, [(name, ord("x")) for name in expected])
+
+
+@pytest.mark.parametrize("path", ["missing", "*.missing", "*/*/*"])
+def test_a_path_that_matches_nothing_is_an_error(spark, tmp_path, path):
+    store = write_files(tmp_path / "store", HIDDEN_NAMES)
+    with pytest.raises(FileNotFoundError):
+        jobs.file_checksums(spark, f"{store}/{path}", f"{tmp_path}/out")
+
+
+def test_a_mirror_that_lacks_hidden_files_does_not_pass(spark, tmp_path):
+    stores = write_files(tmp_path / "store", HIDDEN_NAMES), write_files(tmp_path / "mirror", ["a.bin"])
+    compared = jobs.verify_mirror(spark, *stores, f"{tmp_path}/out").select("file_path", "status")
+    assert_rows(compared, zip(HIDDEN_NAMES, ["same"] + ["missing"] * 4))
+
+
+def files_of(blocks):
+    """Each file's size and its non-zero bytes by position."""
+    sizes, content = {}, {}
+    for name, offset, payload in blocks:
+        sizes[name] = max(sizes.get(name, 0), offset + len(payload))
+        assert not any((name, offset + n) in content for n in range(len(payload)))
+        content |= {(name, offset + n): byte for n, byte in enumerate(payload) if byte}
+    return sizes, content
+
+
+def test_a_patch_holds_only_what_differs_and_repairs_the_mirror_alone(spark, tmp_path):
+    store = [("swapped", 0, b"abcd"), ("holes", 0, b"\0\0x"), ("long", 2000, b"\1" * 5000)]
+    mirror = [("swapped", 0, b"db"), ("swapped", 2, b"ca"), ("holes", 2, b"x"), ("long", 6999, b"\1")]
+    store += [("new", 0, b""), ("cut", 0, b"ab"), ("cut", 5 * BILLION, b"z"), ("grown", 3, b"a")]
+    mirror += [("extra", 4, b"x"), ("cut", 0, b"x"), ("grown", 1, b"x\0abc")]
+    tables = [
+        write_parquet(tmp_path / f"{name}.parquet", blocks, FILE_BLOCKS.schema)
+        for name, blocks in (("store", store), ("mirror", mirror))
+    ]
+    expected = [("swapped", 0, 1, "overwrite"), ("swapped", 3, 1, "overwrite")]
+    expected += [("long", 2000, 4999, "overwrite"), ("new", 0, 0, "create"), ("extra", 0, 5, "delete")]
+    expected += [("cut", 0, 1, "overwrite"), ("cut", 1, 5 * BILLION, "append")]
+    expected += [("grown", 1, 1, "overwrite"), ("grown", 4, 2, "truncate")]
+    assert_rows(jobs.repair_mirror(spark, *tables, f"{tmp_path}/patch"), expected)
+    stored = tuples(spark.read.parquet(f"{tmp_path}/patch/blocks"))
+    assert sum(len(payload) for _, _, payload in stored) == 2 + 4999 + 3
+    repaired = jobs.apply_patch(spark, f"{tmp_path}/patch", tables[1], f"{tmp_path}/repaired")
+    assert files_of(tuples(repaired)) == files_of(store)
 
 
 def test_real_files_are_compared_with_a_table_of_blocks(spark, tmp_path):

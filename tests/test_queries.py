@@ -4,6 +4,7 @@ On small tables a query mostly waits for planning, so they run side by side, eac
 session, and every test then checks the outcome of its own.
 """
 
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -22,19 +23,30 @@ from tests.support import (
 
 QUERIES = catalog.queries()
 STATEMENTS = sql_by_query()
+QUERY_NAME = "tests.query.name"
 
 
 def run_selected(spark, request, folder, options=None):
-    """A future of the rows and the plan of each query that a selected test asks the fixture for."""
+    """A future of the rows of each query that a selected test asks the fixture for.
+
+    With the rows come the plans of the result and of all that was written or saved on the way.
+    """
+    frame_type, plans = type(spark.range(0)), defaultdict(list)
+    write, checkpoint = frame_type.write.fget, frame_type.checkpoint
+
+    def noted(rows):
+        plans[rows.sparkSession.conf.get(QUERY_NAME)].append(plan_of(rows))
+        return rows
 
     def run(session, name):
-        with settings(session, options or {}):
-            result = QUERIES[name](session, folder)
-            return result.toArrow(), plan_of(result)
+        with settings(session, {QUERY_NAME: name, **(options or {})}):
+            return noted(QUERIES[name](session, folder)).toArrow(), "".join(plans[name])
 
     tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
-    names = [test.callspec.params["name"] for test in tests]
-    with ThreadPoolExecutor(max_workers=4) as pool:
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(max_workers=4) as pool:
+        patch.setattr(frame_type, "write", property(lambda rows: write(noted(rows))))
+        patch.setattr(frame_type, "checkpoint", lambda rows: checkpoint(noted(rows)))
         return {name: pool.submit(run, spark.newSession(), name) for name in names}
 
 
@@ -62,10 +74,15 @@ def on_empty_tables(spark, request, tmp_path_factory):
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_query_matches_sql(on_given_tables, data_dir, name):
-    rows, plan = on_given_tables[name].result()
+    rows, _ = on_given_tables[name].result()
     assert_matches_sql(rows, data_dir, STATEMENTS[name])
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_no_step_of_a_query_joins_all_pairs_or_runs_python_row_by_row(on_given_tables, name):
+    _, plans = on_given_tables[name].result()
     for slow_operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert slow_operator not in plan
+        assert slow_operator not in plans
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
@@ -74,7 +91,7 @@ def test_query_matches_sql_on_awkward_rows_with_salted_joins(on_awkward_tables,
     assert_matches_sql(rows, awkward_dir, STATEMENTS[name])
 
 
-@pytest.mark.parametrize("name", sorted(QUERIES.keys() - {"table_file_checksums"}))
+@pytest.mark.parametrize("name", QUERIES)
 def test_empty_tables_give_no_rows_or_one_row_of_zeros(on_empty_tables, name):
     totals = {"triangle_count": [(0,)], "approx_triangle_count": [(0, 0, 0, 0.0)]}
     rows, _ = on_empty_tables[name].result()
