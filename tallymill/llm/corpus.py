@@ -37,6 +37,14 @@ def identified(docs: DataFrame, *more: str) -> DataFrame:
     return one_row_per_id(docs.select(doc_id, text, *more), "doc_id")
 
 
+def joined_by_id(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """The columns of documents after a join with a table of `doc_id`s.
+
+    Such ids grow with the corpus, so they are never broadcast. A hash join spares sorting the texts.
+    """
+    return docs.join(ids.select("doc_id").hint("shuffle_hash"), "doc_id", how).to(docs.schema.toNullable())
+
+
 def merged_classes(rows: DataFrame, column: str, links: DataFrame) -> DataFrame:
     """Replace each class in a column by the smallest that the two columns of `links` connect it to."""
     components = connected_components(links.toDF("src", "dst")).select("vertex", "component")

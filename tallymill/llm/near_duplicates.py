@@ -27,7 +27,7 @@ from tallymill.llm.bag_minhash import (
     signatures,
 )
 from tallymill.llm.chunks import Chunks, is_mixed, mixed_keys
-from tallymill.llm.corpus import identified, merged_classes
+from tallymill.llm.corpus import identified, joined_by_id, merged_classes
 from tallymill.llm.words import small_batches
 from tallymill.operators.aggregates import arg_max
 from tallymill.operators.edges import with_ends
@@ -69,7 +69,7 @@ def near_duplicate_classes(
 
     pairs = materialize(members.select("doc_id", "first_id").distinct(), "candidates")
     involved = pairs.select(F.explode(F.array("doc_id", "first_id")).alias("doc_id")).distinct()
-    texts = materialize(texts.join(involved, "doc_id", "left_semi"), "candidate-texts")
+    texts = materialize(joined_by_id(texts, involved, "left_semi"), "candidate-texts")
     classes = sketches.select("doc_id", "n_shingles").join(copies, "doc_id", "left")
     classes = classes.select("doc_id", F.coalesce("first_id", "doc_id").alias("class_id"), "n_shingles")
     classes = merged_classes(classes, "class_id", _verified(pairs, texts, shingle_words, threshold))
