@@ -14,7 +14,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.llm.corpus import one_row_per_id
+from tallymill.llm.corpus import joined_by_id, one_row_per_id
 from tallymill.llm.decontamination import find_contamination
 from tallymill.llm.mixing import cyclic_weights, mix_sources, mixed_documents
 from tallymill.llm.near_duplicates import near_duplicate_classes
@@ -28,11 +28,6 @@ from tallymill.sources.workspace import materialize, scratch_scope
 Stage = tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]
 
 
-def _without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    ids = materialize(unwanted.select(F.col("doc_id").cast(docs.schema["doc_id"].dataType)), "unwanted")
-    return docs.join(ids, "doc_id", "left_anti").select(*docs.columns)
-
-
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows that the quality classifier rejects, which include null and blank texts."""
     return docs.where(fit_quality_model(docs).score(F.col("text")) >= MIN_SCORE)
@@ -41,13 +36,13 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each class of near copies, one row per id, and no row without one."""
     docs = one_row_per_id(docs, "doc_id")
-    return _without(docs, near_duplicate_classes(docs).where(~F.col("kept")))
+    return joined_by_id(docs, near_duplicate_classes(docs).where("NOT kept"), "left_anti")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the ids of which a twentieth of the words are benchmark passages. Null texts stay."""
     docs, benchmark = one_row_per_id(docs, "doc_id"), spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return _without(docs, find_contamination(docs, benchmark).where("contaminated"))
+    return joined_by_id(docs, find_contamination(docs, benchmark).where("contaminated"), "left_anti")
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

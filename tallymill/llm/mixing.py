@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.llm.corpus import identified, with_offsets
+from tallymill.llm.corpus import identified, joined_by_id, with_offsets
 from tallymill.operators.joins import lookup
 from tallymill.operators.running import running_sum, with_running
 from tallymill.operators.sorting import with_places
@@ -98,7 +98,7 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     """
     n_copies = F.round(F.try_divide("taken", "size")).cast("int")
     copies = mix.documents.select(F.explode(F.array_repeat("doc_id", n_copies)).alias("doc_id"))
-    return docs.join(copies, "doc_id").select(*docs.columns)
+    return joined_by_id(docs, copies, "inner")
 
 
 def _div(dividend: Column, divisor: Column | int) -> Column:
