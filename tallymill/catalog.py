@@ -3,6 +3,7 @@
 import inspect
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -19,8 +20,8 @@ SUBJECTS = (
 )
 
 
-def _public_functions(part: str) -> dict[str, Callable[..., DataFrame]]:
-    modules = [import_module(f"{subject}.{part}") for subject in SUBJECTS]
+def public_functions(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The functions that some modules define for others to use."""
     return {
         name: member
         for module in modules
@@ -33,9 +34,9 @@ def _public_functions(part: str) -> dict[str, Callable[..., DataFrame]]:
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """The entry points that take input and output paths."""
-    return _public_functions("jobs")
+    return public_functions(*(import_module(f"{subject}.jobs") for subject in SUBJECTS))
 
 
 def queries() -> dict[str, Callable[..., DataFrame]]:
     """The results that can be computed from a folder of tables."""
-    return _public_functions("queries")
+    return public_functions(*(import_module(f"{subject}.queries") for subject in SUBJECTS))

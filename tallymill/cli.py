@@ -3,7 +3,8 @@
 import argparse
 import inspect
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -60,12 +61,19 @@ def _add_parameters(command: argparse.ArgumentParser, job: Callable[..., DataFra
             command.add_argument(option, default=default, help=f"default: {default!r}", **shape)
 
 
+def _add_jobs(
+    parser: argparse.ArgumentParser, jobs: Mapping[str, Callable[..., DataFrame]]
+) -> argparse.Action:
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    for name, job in jobs.items():
+        _add_parameters(_add_command(commands, name, job, inspect.getdoc(job)), job)
+    return commands
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all sub-commands."""
     parser = argparse.ArgumentParser(prog="tallymill")
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, job in catalog.jobs().items():
-        _add_parameters(_add_command(commands, name, job, inspect.getdoc(job)), job)
+    commands = _add_jobs(parser, catalog.jobs())
 
     about = "Store text files in a folder of tables, with their files and lines numbered."
     command = _add_command(commands, "import", _import, about)
@@ -85,7 +93,18 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run a command. The exit status is 0 on success, 1 on failure and 2 for wrong arguments."""
-    arguments = vars(build_parser().parse_args(argv))
+    return _run(build_parser(), argv)
+
+
+def run_jobs(module: ModuleType, argv: Sequence[str] | None = None) -> int:
+    """Like `main`, for the jobs of a module that the catalog does not list."""
+    parser = argparse.ArgumentParser(prog=module.__package__, description=module.__doc__)
+    _add_jobs(parser, catalog.public_functions(module))
+    return _run(parser, argv)
+
+
+def _run(parser: argparse.ArgumentParser, argv: Sequence[str] | None) -> int:
+    arguments = vars(parser.parse_args(argv))
     run, n_shown = arguments.pop("run"), arguments.pop("show")
     spark = build_session()
     try:

@@ -57,7 +57,7 @@ def _follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
 
 
 def connected_to(edges: DataFrame, seeds: DataFrame) -> DataFrame:
-    """A stored table of each `vertex` that is among the one column of `seeds` or connected to one."""
+    """A stored table of each `vertex` that is in the one column of `seeds` or connected to one."""
     seeds, members = seeds.toDF("vertex"), connected_components(edges)
     seeded = members.join(seeds, "vertex", "left_semi").select("component").distinct()
     reached = lookup(members, materialize(seeded, "seeded"), "component", "left_semi")

@@ -70,19 +70,23 @@ def nearest_points(points: DataFrame, k: int) -> DataFrame:
 
 
 def _with_reach(points: DataFrame, k: int) -> DataFrame:
-    """Each spot with a `reach` that holds `k + 1` points, and the `level` of cubes twice as wide."""
+    """Each spot with a `reach` that holds `k + 1` points, and the `level` of cubes that span it."""
     bits = [f"{axis}_bits" for axis in _AXES]
     points = points.withColumns({b: F.floor(F.col(a) / _CURVE_STEP_M) for a, b in zip(_AXES, bits)})
     for shift, mask in _SPREADING:
         spread = {name: F.shiftleft(name, shift).bitwiseOR(F.col(name)) for name in bits}
-        points = points.withColumns({name: value.bitwiseAND(mask) for name, value in spread.items()})
+        points = points.withColumns(
+            {name: value.bitwiseAND(mask) for name, value in spread.items()}
+        )
     points = points.withColumn("curve", sum(F.shiftleft(name, n) for n, name in enumerate(bits)))
     stretches = points.drop(*bits).repartitionByRange(partitions_for(points), "curve", "lat", "lon")
     stretches = materialize(stretches.withColumn("stretch", F.spark_partition_id()), "curve")
 
     along = Window.partitionBy("stretch").orderBy("curve", "lat", "lon").rowsBetween(-2 * k, 2 * k)
     close = stretches.withColumn("close", F.collect_list(F.struct("lat", "lon")).over(along))
-    distances = F.transform("close", lambda p: great_circle_m(F.col("lat"), F.col("lon"), p.lat, p.lon))
+    distances = F.transform(
+        "close", lambda p: great_circle_m(F.col("lat"), F.col("lon"), p.lat, p.lon)
+    )
     # One more metre takes in all that tie with the farthest once distances are rounded.
     bound = F.coalesce(F.get(F.sort_array(distances), k), F.lit(math.pi * EARTH_RADIUS_M)) + 1
     spots = close.groupBy("lat", "lon", *_AXES).agg(F.min(bound).alias("reach"))

@@ -74,7 +74,7 @@ class Checkpoints(AbstractContextManager):
         self._latest: OwnPath | None = None
 
     def save(self, state: DataFrame, measure: Column | None = None) -> tuple[DataFrame, Any]:
-        """Save a state with its partitioning, and return it with an aggregate or count of its rows."""
+        """Save a state with its partitioning; return it with an aggregate or count of its rows."""
         spark, observation = state.sparkSession, Observation()
         measure = F.count("*") if measure is None else measure
         shared_folder(spark)
@@ -90,7 +90,7 @@ class Checkpoints(AbstractContextManager):
 
 
 def _stepped(state: DataFrame, steps: Iterable[Step], stored: LoopState) -> tuple[DataFrame, int]:
-    """Apply steps while any row is marked as `changed`. Returns the state and how many still are."""
+    """Apply steps while any row is `changed`. Returns the state and how many rows still are."""
     n_changed = F.count_if("changed")
     with Checkpoints() as checkpoints:
         state, _ = checkpoints.save(state)
@@ -117,7 +117,9 @@ def until_settled(
     path = scratch_path(spark, "settled")
     while True:
         with placed(arcs, *keys) as table:
-            state, n_changed = _stepped(state, repeat(partial(step, table), STEPS_PER_PHASE), states)
+            state, n_changed = _stepped(
+                state, repeat(partial(step, table), STEPS_PER_PHASE), states
+            )
         if not n_changed:
             state.write.mode("append").parquet(path)
             return spark.read.schema(state.drop("changed").schema).parquet(path)
@@ -145,7 +147,8 @@ def search(
     def step(table: PlacedTable, state: DataFrame) -> DataFrame:
         offers = table.join(state.where("changed")).select("target", offer).toDF(key, "offer")
         held = state.select(key, F.col(value).alias("held"))
-        return held.unionByName(offers.dropna(), allowMissingColumns=True).groupBy(key).agg(*outcome)
+        both = held.unionByName(offers.dropna(), allowMissingColumns=True)
+        return both.groupBy(key).agg(*outcome)
 
     def narrow(state: DataFrame, arcs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
         least_open = state.where("changed").select(F.min(value)).scalar()

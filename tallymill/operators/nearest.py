@@ -85,8 +85,10 @@ def _true_neighbors(vectors: DataFrame, k: int, seed: int) -> DataFrame:
 def _probes_needed(vectors: DataFrame, centers: np.ndarray, k: int, min_recall: float) -> int:
     """How many cells hold `min_recall` of a sample's neighbours, and two standard errors more."""
     pairs = _true_neighbors(vectors, k, seed=0).join(vectors, "name")
-    pairs = pairs.join(vectors.toDF("neighbor", "its_vector"), "neighbor").toArrow().combine_chunks()
-    asking, answering = (as_matrix(pairs[side].chunk(0)) @ centers.T for side in ("vector", "its_vector"))
+    pairs = pairs.join(vectors.toDF("neighbor", "its_vector"), "neighbor").toArrow()
+    asking, answering = (
+        as_matrix(pairs[side].combine_chunks()) @ centers.T for side in ("vector", "its_vector")
+    )
     to_home = np.take_along_axis(asking, answering.argmax(axis=1, keepdims=True), axis=1)
     wanted = min(1.0, min_recall + 2 * math.sqrt(min_recall * (1 - min_recall) / SAMPLE_SIZE))
     enough = np.quantile((asking >= to_home).sum(axis=1), wanted, method="higher")

@@ -38,7 +38,9 @@ def top_land_area(
     return ranking
 
 
-def nearest_tracts(spark: SparkSession, tracts_path: str, table_dir: str, *, k: int = 5) -> DataFrame:
+def nearest_tracts(
+    spark: SparkSession, tracts_path: str, table_dir: str, *, k: int = 5
+) -> DataFrame:
     """Store each tract's `k` nearest tracts and their great-circle distances, as a table."""
     require_new(spark, table_dir)
     points = tracts.locations(TRACT_LINES.read(spark, tracts_path)).toDF("name", "lat", "lon")

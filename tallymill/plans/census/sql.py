@@ -48,6 +48,6 @@ pairs AS (
             * cos(radians(b.lat)) * sin(radians(b.lon - a.lon) / 2) ** 2))) AS distance_m
     FROM points a JOIN points b ON a.geoid <> b.geoid)
 SELECT geoid,
-    (row_number() OVER (PARTITION BY geoid ORDER BY round(distance_m), neighbor_geoid))::INTEGER place,
+    (row_number() OVER (PARTITION BY geoid ORDER BY round(distance_m), neighbor_geoid))::INT place,
     neighbor_geoid, distance_m
 FROM pairs QUALIFY place <= 5"""

@@ -97,7 +97,9 @@ def report_lines(
     """Every file's report as a list of `lines`: its pair values, the caption and its checksum."""
     _require_range(offset, length)
     if not 0 < length <= MAX_REPORT_BYTES:
-        raise ValueError(f"a report covers 1 to {MAX_REPORT_BYTES} bytes; pair_xors takes any length")
+        raise ValueError(
+            f"a report covers 1 to {MAX_REPORT_BYTES} bytes; pair_xors takes any length"
+        )
     inside = clipped(blocks, F.lit(offset), F.lit(offset + length))
     files = inside.unionByName(blocks.select("file_path"), allowMissingColumns=True)
     files = files.groupBy("file_path").agg(gathered().alias("pieces"))

@@ -89,7 +89,7 @@ def verify_mirror(
 def repair_mirror(
     spark: SparkSession, store_path: str, mirror_path: str, patch_dir: str
 ) -> DataFrame:
-    """Find every byte in which a mirror differs from its store, and write the patch that mends it."""
+    """Find every byte in which a mirror differs from its store, and write a patch for it."""
     require_new(spark, patch_dir)
     patch = repair.find_patch(_blocks(spark, store_path), _blocks(spark, mirror_path))
     return patch.write(patch_dir).actions
@@ -98,7 +98,7 @@ def repair_mirror(
 def apply_patch(
     spark: SparkSession, patch_dir: str, mirror_path: str, repaired_table: str
 ) -> DataFrame:
-    """Write a repaired copy of a mirror as a table of blocks, from the mirror and its patch alone."""
+    """Write a repaired copy of a mirror as a table of blocks, from it and its patch alone."""
     require_new(spark, repaired_table)
     repaired = repair.patched(_blocks(spark, mirror_path), repair.Patch.read(spark, patch_dir))
     return write_table(repaired, repaired_table)

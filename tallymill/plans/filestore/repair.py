@@ -43,7 +43,9 @@ class Patch(NamedTuple):
 
     def write(self, folder: str) -> "Patch":
         """Store the patch and return it as stored."""
-        return Patch(*(write_table(rows, f"{folder}/{name}") for name, rows in self._asdict().items()))
+        return Patch(
+            *(write_table(rows, f"{folder}/{name}") for name, rows in self._asdict().items())
+        )
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> "Patch":
@@ -55,19 +57,23 @@ def find_patch(store: DataFrame, mirror: DataFrame) -> Patch:
     """The patch that makes the files of one table of blocks equal to those of another."""
     ours, theirs = F.col("file_size"), F.col("mirror_size")
     sizes = file_sizes(store).join(file_sizes(mirror, "mirror_size"), "file_path", "full")
-    sizes = materialize(sizes.withColumn("shared", F.least(*map(F.zeroifnull, (ours, theirs)))), "sizes")
+    sizes = materialize(
+        sizes.withColumn("shared", F.least(*map(F.zeroifnull, (ours, theirs)))), "sizes"
+    )
     resizing = (
         F.when(theirs.isNull(), "create")
         .when(ours.isNull(), "delete")
         .when(ours > theirs, "append")
         .when(ours < theirs, "truncate")
     )
-    resizes = sizes.select("file_path", "shared", F.greatest(ours, theirs) - F.col("shared"), resizing)
+    resizes = sizes.select(
+        "file_path", "shared", F.greatest(ours, theirs) - F.col("shared"), resizing
+    )
     overwrites = _differences(store, mirror, sizes).withColumn("action", F.lit("overwrite"))
     actions = materialize(overwrites.union(resizes).dropna(), "actions")
 
-    written = actions.where(F.col("action").isin("create", "append")).select("file_path", "byte_offset")
-    tails = lookup(store, written.toDF("file_path", "start"), "file_path")
+    written = actions.where(F.col("action").isin("create", "append"))
+    tails = lookup(store, written.selectExpr("file_path", "byte_offset AS start"), "file_path")
     tails = clipped(tails, F.col("start"), F.lit(2**63 - 1)).select(*_BLOCK)
     runs = paged(store, PAGE_BITS).join(_overwritten(actions), _PAGE).select("*", F.inline("runs"))
     return Patch(actions, tails.union(clipped(runs, F.col("start"), F.col("end")).select(*_BLOCK)))
@@ -87,7 +93,9 @@ def _differences(store: DataFrame, mirror: DataFrame, sizes: DataFrame) -> DataF
     both = lookup(both, sizes.select("file_path", "shared"), "file_path", sample_from=store)
     length = F.least(F.col("shared") - _page_start(), F.lit(1 << PAGE_BITS))
     contents = {
-        side: F.unhex(assembled(F.coalesce(side, F.array()), _page_start(), F.greatest(length, F.lit(0))))
+        side: F.unhex(
+            assembled(F.coalesce(side, F.array()), _page_start(), F.greatest(length, F.lit(0)))
+        )
         for side in ("ours", "theirs")
     }
     unequal = both.withColumns(contents).where(F.col("ours") != F.col("theirs"))
@@ -101,7 +109,9 @@ def _differences(store: DataFrame, mirror: DataFrame, sizes: DataFrame) -> DataF
     position, change = _page_start() + F.col("index"), 1 - 2 * (F.col("turn") % 2)
     edges = turned.select("file_path", position.alias("end"), change.alias("change"))
     edges = materialize(sum_by(edges, "file_path", "end").where(F.col("change") != 0), "edges")
-    runs = with_running(edges, ["file_path"], "end", _RUN_BLOCK_BITS, {"byte_offset": running_max("end")})
+    runs = with_running(
+        edges, ["file_path"], "end", _RUN_BLOCK_BITS, {"byte_offset": running_max("end")}
+    )
     n_bytes = (F.col("end") - F.col("byte_offset")).alias("n_bytes")
     return runs.where(F.col("change") < 0).select("file_path", "byte_offset", n_bytes)
 
@@ -121,7 +131,9 @@ def _overwritten(actions: DataFrame) -> DataFrame:
 def patched(mirror: DataFrame, patch: Patch) -> DataFrame:
     """The blocks of the repaired mirror. An empty block marks the end of each file."""
     action, start = F.col("action"), F.col("byte_offset")
-    new_size = F.when(action == "truncate", start).when(action != "delete", start + F.col("n_bytes"))
+    new_size = F.when(action == "truncate", start).when(
+        action != "delete", start + F.col("n_bytes")
+    )
     sizes = file_sizes(mirror).join(patch.actions.where(action != "overwrite"), "file_path", "full")
     sizes = sizes.select("file_path", F.nvl2(action, new_size, "file_size").alias("size")).dropna()
     sizes = materialize(sizes, "sizes")

@@ -21,7 +21,8 @@ def _generalized(rows: DataFrame) -> DataFrame:
     kept = [F.when(is_kept(index), F.col("values")[index]) for index in range(len(RULE_FIELDS))]
     masked = rows.withColumn("mask", F.explode(F.lit(list(range(1, 1 << len(RULE_FIELDS))))))
     n_kept = sum(value.isNotNull().cast("int") for value in kept)
-    return masked.where(n_kept == F.bit_count("mask")).withColumn("rule", F.array(*kept)).drop("mask")
+    complete = masked.where(n_kept == F.bit_count("mask"))
+    return complete.withColumn("rule", F.array(*kept)).drop("mask")
 
 
 def block_rules(
@@ -34,15 +35,21 @@ def block_rules(
     """
     protocol, src, dst = F.col("protocol"), F.col("src"), F.col("dst")
     port = F.when(has_port(protocol), port_of(dst))
-    values = F.array(protocol, host_by_protocol(src, protocol), host_by_protocol(dst, protocol), port)
-    connections = trace.dropna(subset=["conn_id", "protocol"]).select("conn_id", values.alias("values"))
+    values = F.array(
+        protocol, host_by_protocol(src, protocol), host_by_protocol(dst, protocol), port
+    )
+    connections = trace.dropna(subset=["conn_id", "protocol"]).select(
+        "conn_id", values.alias("values")
+    )
     decided = with_outcome(connections, decisions).where(F.isnotnull("blocked"))
     kinds = decided.groupBy("values").agg(
         F.count("*").alias("n_connections"), F.count_if("blocked").alias("n_blocked")
     )
     n, n_blocked = F.col("n_connections"), F.col("n_blocked")
     rules = sum_by(_generalized(kinds).drop("values"), "rule")
-    rules = materialize(rules.where((n >= min_connections) & (100 * n_blocked >= min_percent * n)), "rules")
+    rules = materialize(
+        rules.where((n >= min_connections) & (100 * n_blocked >= min_percent * n)), "rules"
+    )
 
     wider = _generalized(rules.select(F.col("rule").alias("values"))).where("rule != values")
     implied = lookup(wider, rules.select("rule"), "rule", "left_semi").select("values").toDF("rule")

@@ -125,7 +125,9 @@ def truss(edges: DataFrame, min_support: int = 2) -> DataFrame:
         unsettled = state.drop("changed").join(exposed, side, "left_semi")
         unsettled = unsettled.join(doomed.withColumn("changed", F.lit(True)), side, "left")
         settled = state.join(exposed, side, "left_anti")
-        return settled, unsettled.fillna({"changed": False}), lookup(sides, exposed, side, "left_semi")
+        return settled, unsettled.fillna({"changed": False}), lookup(
+            sides, exposed, side, "left_semi"
+        )
 
     start = triangles.triangles_per_edge(listed).withColumn("changed", is_weak)
     return until_settled(start, triangles.sides(listed), side, step, narrow)

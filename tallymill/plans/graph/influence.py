@@ -84,7 +84,9 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     corrected = F.when(untouched, F.col("tally")).otherwise(still_held)
     estimates = {
         "previous": F.col("core"),
-        "core": F.when(untouched, F.col("core")).otherwise(F.least("core", _h_index(F.col("tally")))),
+        "core": F.when(untouched, F.col("core")).otherwise(
+            F.least("core", _h_index(F.col("tally")))
+        ),
     }
     fell = F.col("core") < F.col("previous")
 
@@ -108,7 +110,7 @@ def _open_cores(state: DataFrame, arcs: DataFrame) -> tuple[DataFrame, DataFrame
     """Set aside the estimates that no fall can reach, and let whole chains fall at once.
 
     A fall concerns only the estimates that it passes. A vertex with no neighbour to spare falls
-    with any neighbour of its own estimate, and so do all that such vertices connect to a fallen one.
+    with any neighbour of its own estimate, so all that such vertices tie to a fallen one fall.
     """
     core, changed = F.col("core"), F.col("changed")
     bottom, top = state.where(changed).agg(F.min(core), F.max("previous")).first()
@@ -150,9 +152,13 @@ def generations(edges: DataFrame) -> DataFrame:
             joined = lookup(arcs, ways.where("n = 1"), "dst", "left")
             length = F.col("length") + F.col("more")
             leaps = {"dst": F.col("further"), "length": length}
-            leaps = {n: F.when(length < MAX_LEAP, new).otherwise(F.col(n)) for n, new in leaps.items()}
+            leaps = {
+                n: F.when(length < MAX_LEAP, new).otherwise(F.col(n)) for n, new in leaps.items()
+            }
             before = total
-            arcs, total = loop.save(joined.withColumns(leaps).select(*arcs.columns), F.sum("length"))
+            arcs, total = loop.save(
+                joined.withColumns(leaps).select(*arcs.columns), F.sum("length")
+            )
             if total == before:
                 break
         return arcs

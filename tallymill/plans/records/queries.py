@@ -35,6 +35,7 @@ def validate_records_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_sorted_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's place in the sorted table after the input has come in several lots."""
-    deliveries, table_dir = as_deliveries(spark, RECORD_LINES, data_dir), scratch_path(spark, "table")
+    deliveries = as_deliveries(spark, RECORD_LINES, data_dir)
+    table_dir = scratch_path(spark, "sorted-table")
     jobs.merge_sorted_records(spark, deliveries[:1], table_dir)
     return jobs.merge_sorted_records(spark, deliveries, table_dir)

@@ -39,17 +39,21 @@ def learn(lines: DataFrame, n_topics: int = 8, n_steps: int = 15) -> tuple[DataF
     lengths, n_books = materialize_counted(lengths, "book-lengths")
     if not n_books:
         return spark.createDataFrame([], TOPIC_SCHEMA), spark.createDataFrame([], MIXTURE_SCHEMA)
-    weighted = lookup(counts, materialize(_word_weights(counts, lengths, n_books), "weights"), "word")
+    weighted = lookup(
+        counts, materialize(_word_weights(counts, lengths, n_books), "weights"), "word"
+    )
     amounts = weighted.select("book_id", "word", (F.col("n") * F.col("weight")).alias("amount"))
     books, words = _fitted(materialize(amounts, "amounts"), n_books, n_topics, n_steps)
 
     word_amounts = words.select("word", F.posexplode("in_word").alias("topic", "amount"))
-    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"].alias("leading_words")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
     leading = top_k_per_group(word_amounts, ["topic"], N_LEADING_WORDS, "amount", "word")
     mixtures = lines.select("book_id").distinct().join(books, "book_id", "left")
-    shares = _normalized([F.coalesce(F.col("in_book")[topic], F.lit(1.0)) for topic in range(n_topics)])
+    shares = _normalized(
+        [F.coalesce(F.col("in_book")[topic], F.lit(1.0)) for topic in range(n_topics)]
+    )
     mixtures = mixtures.select("book_id", F.posexplode(F.array(*shares)).alias("topic", "share"))
-    return leading.groupBy("topic").agg(in_order), mixtures
+    return leading.groupBy("topic").agg(in_order.alias("leading_words")), mixtures
 
 
 def _normalized(parts: list[Column]) -> list[Column]:

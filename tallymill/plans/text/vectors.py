@@ -61,10 +61,11 @@ def _context_profiles(lines: DataFrame, window: int) -> DataFrame:
 
     context_share = F.col("dst_total") ** CONTEXT_SMOOTHING / F.lit(all_contexts).cast("double")
     information = F.ln(F.col("n") / F.col("src_total") / context_share)
+    sign = F.signum(F.xxhash64("dst"))
     signed = known.select(
         F.col("src").alias("word"),
         F.pmod(F.hash("dst"), F.lit(N_BUCKETS)).alias("bucket"),
-        (F.greatest(information, F.lit(MIN_INFORMATION)) * F.signum(F.xxhash64("dst"))).alias("weight"),
+        (F.greatest(information, F.lit(MIN_INFORMATION)) * sign).alias("weight"),
     )
     profile = F.collect_list(F.struct("bucket", "weight")).alias("profile")
     return sum_by(signed, "word", "bucket").groupBy("word").agg(profile)

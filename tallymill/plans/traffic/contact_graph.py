@@ -52,7 +52,9 @@ def exposure(trace: DataFrame) -> DataFrame:
     reach = packets.groupBy("host").agg(F.count_distinct("target").alias("n"))
     origin = reach.orderBy(greatest_first("n", "host")).limit(1)
     start = origin.select("host", F.lit(BEFORE_MIDNIGHT).cast("bigint").alias("exposed_us"))
-    exposed = search(start, packets, F.when(F.col("time_us") > F.col("exposed_us"), F.col("time_us")))
+    exposed = search(
+        start, packets, F.when(F.col("time_us") > F.col("exposed_us"), F.col("time_us"))
+    )
     return exposed.where(F.col("exposed_us") != BEFORE_MIDNIGHT).select(
         "host", format_micros(F.col("exposed_us")).alias("exposed_time")
     )

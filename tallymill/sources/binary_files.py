@@ -59,7 +59,9 @@ def read_as_blocks(
     starts = F.sequence(start, F.greatest(start, end - 1), F.lit(BYTES_PER_BLOCK))
     n_bytes = F.least(end - F.col("byte_offset"), F.lit(BYTES_PER_BLOCK)).alias("n_bytes")
     wanted = files.withColumn("byte_offset", F.explode(starts))
-    blocks = read_ranges(wanted.select("file_path", "byte_offset", n_bytes), folder, BYTES_PER_BLOCK)
+    blocks = read_ranges(
+        wanted.select("file_path", "byte_offset", n_bytes), folder, BYTES_PER_BLOCK
+    )
     failure = F.raise_error(F.format_string("cannot read %s: %s", "file_path", "problem"))
     payload = F.coalesce("payload", failure)
     return blocks.select("file_path", "byte_offset", payload.alias("payload"))

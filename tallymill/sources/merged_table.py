@@ -138,12 +138,14 @@ class MergedTable:
         for name in sizes.keys() & folders:
             part = self.spark.read.schema(self.schema).parquet(f"{self.path}/{name}")
             if buckets is not None:
-                part = part.where(F.col("_bucket").isin({bucket % sizes[name] for bucket in buckets}))
+                part = part.where(
+                    F.col("_bucket").isin({bucket % sizes[name] for bucket in buckets})
+                )
             rows = rows.union(part.drop("_bucket"))
         return rows
 
     def _write(self, rows: DataFrame) -> tuple[OwnFolder, int]:
-        """A new folder and its number of buckets, a power of two so that buckets of folders nest."""
+        """A new folder and its number of buckets: a power of two, so that all buckets nest."""
         folder = OwnFolder(self.spark, self.path, "data")
         if not self.keys:
             rows.write.parquet(folder.path)
@@ -159,15 +161,24 @@ class MergedTable:
         return bucketed, n_buckets
 
     def _publish(
-        self, base: _Version, kept: dict[str, int], rows: DataFrame, tier: int, new: Iterable[Delivery]
+        self,
+        base: _Version,
+        kept: dict[str, int],
+        rows: DataFrame,
+        tier: int,
+        new: Iterable[Delivery],
     ) -> None:
         folder, n_buckets = self._write(rows)
         name = folder.path.rpartition("/")[2]
         tiers = kept | {name: tier}
         sizes = base.n_buckets_by_folder | {name: n_buckets}
-        sizes = {folder_name: n for folder_name, n in sizes.items() if folder_name in tiers and n > 1}
+        sizes = {
+            folder_name: n for folder_name, n in sizes.items() if folder_name in tiers and n > 1
+        }
         version = _Version(base.number + 1, tiers, base.last_batch_by_source | dict(new), sizes)
-        file = write_json(self.spark, f"{self.path}/_versions/{version.number:012}.json", asdict(version))
+        file = write_json(
+            self.spark, f"{self.path}/_versions/{version.number:012}.json", asdict(version)
+        )
         self._own_folders[name] = folder
         self._published.append((version, file))
         while len(self._published) > KEPT_VERSIONS:

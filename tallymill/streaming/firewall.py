@@ -30,7 +30,7 @@ class FirewallLog(LiveResult):
     n_salts: int = 8
 
     def salted(self, trace: DataFrame) -> DataFrame:
-        """The loggable connections, each with its `salt`; a task that is run again picks the same."""
+        """The loggable connections, each with a `salt` that a rerun of its task picks again."""
         connections = loggable(trace)
         ticket = F.hash(*connections.columns, F.spark_partition_id())
         return connections.withColumn("salt", F.pmod(ticket, F.lit(self.n_salts)))

@@ -24,7 +24,9 @@ class TriangleCounts(LiveResult):
 
     @cached_property
     def _edges(self) -> MergedTable:
-        return self._table("edges", "v1 string, v2 string, batch bigint", lambda rows: rows, "v1", "v2")
+        return self._table(
+            "edges", "v1 string, v2 string, batch bigint", lambda rows: rows, "v1", "v2"
+        )
 
     @cached_property
     def _arcs(self) -> MergedTable:
@@ -62,7 +64,11 @@ class TriangleCounts(LiveResult):
         pointed = pointing_up(new_edges, self._degrees.read_keys(degrees(new_edges)))
         pointed = materialize(pointed.select(F.col("low").alias("src"), "high"), "new-edges")
         wedges = many_to_many(pointed, self._arcs.read_keys(pointed), "src").where("dst != high")
-        closing = {"v1": F.least("high", "dst"), "v2": F.greatest("high", "dst"), "n_new": 1 + is_new}
+        closing = {
+            "v1": F.least("high", "dst"),
+            "v2": F.greatest("high", "dst"),
+            "n_new": 1 + is_new,
+        }
         wedges = materialize(wedges.withColumns(closing).select("src", *closing), "wedges")
         found = wedges.join(self._edges.read_keys(wedges), ["v1", "v2"])
         # A triangle is found once per new side, so each find is worth a whole, a half or a third.

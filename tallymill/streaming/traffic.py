@@ -171,8 +171,8 @@ class SweepAlerts(LiveResult):
         with batch_table(_first_contacts(batch), self.spark) as contacts:
             known = self._contacts.read_keys(contacts).withColumnRenamed("time_us", "known_us")
             met = contacts.join(known, ["src_ip", "dst_ip"], "left")
-            news = met.withColumn("is_new", F.isnull("known_us")).where("is_new OR time_us < known_us")
-            news = materialize(news, "news")
+            news = met.withColumn("is_new", F.isnull("known_us"))
+            news = materialize(news.where("is_new OR time_us < known_us"), "news")
             self._sources.merge(self._summarized(news), delivery)
             flagged = self._sources.read_keys(news).where(F.col("n_destinations") >= self.threshold)
             alert_time = format_micros(F.get("earliest.time_us", self.threshold - 1))

@@ -147,7 +147,8 @@ def test_a_path_that_matches_nothing_is_an_error(spark, tmp_path, path):
 
 
 def test_a_mirror_that_lacks_hidden_files_does_not_pass(spark, tmp_path):
-    stores = write_files(tmp_path / "store", HIDDEN_NAMES), write_files(tmp_path / "mirror", ["a.bin"])
+    store = write_files(tmp_path / "store", HIDDEN_NAMES)
+    stores = store, write_files(tmp_path / "mirror", ["a.bin"])
     compared = jobs.verify_mirror(spark, *stores, f"{tmp_path}/out").select("file_path", "status")
     assert_rows(compared, zip(HIDDEN_NAMES, ["same"] + ["missing"] * 4))
 
@@ -164,7 +165,12 @@ def files_of(blocks):
 
 def test_a_patch_holds_only_what_differs_and_repairs_the_mirror_alone(spark, tmp_path):
     store = [("swapped", 0, b"abcd"), ("holes", 0, b"\0\0x"), ("long", 2000, b"\1" * 5000)]
-    mirror = [("swapped", 0, b"db"), ("swapped", 2, b"ca"), ("holes", 2, b"x"), ("long", 6999, b"\1")]
+    mirror = [
+        ("swapped", 0, b"db"),
+        ("swapped", 2, b"ca"),
+        ("holes", 2, b"x"),
+        ("long", 6999, b"\1"),
+    ]
     store += [("new", 0, b""), ("cut", 0, b"ab"), ("cut", 5 * BILLION, b"z"), ("grown", 3, b"a")]
     mirror += [("extra", 4, b"x"), ("cut", 0, b"x"), ("grown", 1, b"x\0abc")]
     tables = [
@@ -172,7 +178,11 @@ def test_a_patch_holds_only_what_differs_and_repairs_the_mirror_alone(spark, tmp
         for name, blocks in (("store", store), ("mirror", mirror))
     ]
     expected = [("swapped", 0, 1, "overwrite"), ("swapped", 3, 1, "overwrite")]
-    expected += [("long", 2000, 4999, "overwrite"), ("new", 0, 0, "create"), ("extra", 0, 5, "delete")]
+    expected += [
+        ("long", 2000, 4999, "overwrite"),
+        ("new", 0, 0, "create"),
+        ("extra", 0, 5, "delete"),
+    ]
     expected += [("cut", 0, 1, "overwrite"), ("cut", 1, 5 * BILLION, "append")]
     expected += [("grown", 1, 1, "overwrite"), ("grown", 4, 2, "truncate")]
     assert_rows(jobs.repair_mirror(spark, *tables, f"{tmp_path}/patch"), expected)

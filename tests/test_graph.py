@@ -155,7 +155,9 @@ def test_a_scoped_iteration_leaves_no_file_behind(spark):
     folder = Path(shared_folder(spark).removeprefix("file:"))
     before = set(folder.rglob("part-*"))
     with scratch_scope(spark):
-        assert_rows(influence.core_numbers(frame(spark, mixed_edges(), EDGES)), cores_of(mixed_edges()))
+        assert_rows(
+            influence.core_numbers(frame(spark, mixed_edges(), EDGES)), cores_of(mixed_edges())
+        )
     assert set(folder.rglob("part-*")) <= before
 
 

@@ -125,7 +125,8 @@ def test_a_merged_table_removes_what_it_wrote_and_outdated_but_nothing_older(
         totals.rewrite(one, Delivery("stream", batch))
     assert_rows(totals.read(), [("all", 6)])
     assert len(list(Path(totals.path).glob("data-*"))) == 1 + 2
-    assert sorted(int(file.stem) for file in Path(totals.path).glob("_versions/*.json")) == [1, 5, 6]
+    versions = Path(totals.path).glob("_versions/*.json")
+    assert sorted(int(file.stem) for file in versions) == [1, 5, 6]
 
 
 @pytest.mark.parametrize("update", [MergedTable.merge, MergedTable.rewrite])
