@@ -16,7 +16,7 @@ _HASH_BLOCK_BITS = 52
 
 
 def one_row_per_id(rows: DataFrame, key: str) -> DataFrame:
-    """Leave out rows without an id, and keep only the greatest of the rows that share one.
+    """Leave out rows without an id, and of the rows that share one keep the greatest as text.
 
     Only ids are shuffled to find out whether any is repeated, which is rare.
     """
@@ -25,9 +25,11 @@ def one_row_per_id(rows: DataFrame, key: str) -> DataFrame:
     repeated, n_repeated = materialize_counted(repeated, "repeated-ids")
     if not n_repeated:
         return rows
-    rivals = lookup(rows, repeated, key, "left_semi")
-    chosen = rivals.groupBy(key).agg(F.max(F.struct(*rows.columns)).alias("row")).select("row.*")
-    return chosen.unionByName(lookup(rows, repeated, key, "left_anti"))
+    packed = rows.select(key, F.struct("*").alias("row"))
+    as_text = F.array(*(F.col("row")[name].cast("string") for name in rows.columns))
+    rivals = lookup(packed, repeated, key, "left_semi")
+    chosen = rivals.groupBy(key).agg(F.max_by("row", as_text).alias("row"))
+    return chosen.union(lookup(packed, repeated, key, "left_anti")).select("row.*")
 
 
 def identified(docs: DataFrame, *more: str) -> DataFrame:
@@ -40,13 +42,14 @@ def identified(docs: DataFrame, *more: str) -> DataFrame:
 def joined_by_id(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     """The columns of documents after a join with a table of `doc_id`s.
 
-    Such ids grow with the corpus, so they are never broadcast. A hash join spares sorting the texts.
+    Such ids grow with the corpus, so they are never broadcast. A hash join sorts no texts.
     """
-    return docs.join(ids.select("doc_id").hint("shuffle_hash"), "doc_id", how).to(docs.schema.toNullable())
+    joined = docs.join(ids.select("doc_id").hint("shuffle_hash"), "doc_id", how)
+    return joined.to(docs.schema.toNullable())
 
 
 def merged_classes(rows: DataFrame, column: str, links: DataFrame) -> DataFrame:
-    """Replace each class in a column by the smallest that the two columns of `links` connect it to."""
+    """Replace each class in a column by the least that the two columns of `links` join it to."""
     components = connected_components(links.toDF("src", "dst")).select("vertex", "component")
     renames = materialize(components.toDF(column, "_merged"), "merged-classes")
     merged = lookup(rows, renames, column, "left").withColumn(column, F.coalesce("_merged", column))

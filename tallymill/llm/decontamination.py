@@ -31,6 +31,7 @@ from tallymill.sources.workspace import materialize, materialize_measured
 
 WINDOW_WORDS = 13
 BLOCK_BYTES = 8 << 20
+SHARDS_PER_FILE = 64
 
 _END, _BETWEEN_TEXTS, _FIRST_WORD = range(3)
 _SPANS = "array<struct<start: bigint, end: bigint>>"
@@ -85,6 +86,12 @@ def build_index(docs: DataFrame, shard_bytes: int = BATCH_BYTES) -> DataFrame:
     return identified(docs).mapInArrow(index_shards, _SHARDS)
 
 
+def write_index(docs: DataFrame, path: str) -> DataFrame:
+    """Store a `build_index` table in files of few shards, as a reader loads many rows at once."""
+    build_index(docs).write.option("maxRecordsPerFile", SHARDS_PER_FILE).parquet(path)
+    return docs.sparkSession.read.schema(_SHARDS).parquet(path)
+
+
 def _search_shard(shard: pa.RecordBatch, phrases: _Phrases) -> pa.RecordBatch:
     n_words = shard["n_words"].flatten().to_numpy()
     firsts = bounds_of(n_words + 1) + 1
@@ -105,7 +112,9 @@ def _search_shard(shard: pa.RecordBatch, phrases: _Phrases) -> pa.RecordBatch:
     starts = index.locate(ranges(first_rows[located], n_rows[located]))
     is_hit = covered(starts, starts + phrases.lengths[located][phrase_of_hit], index.size)
 
-    holders = pa.table({"phrase": phrase_of_hit, "doc": np.searchsorted(firsts, starts, "right") - 1})
+    holders = pa.table(
+        {"phrase": phrase_of_hit, "doc": np.searchsorted(firsts, starts, "right") - 1}
+    )
     sources = pa.table({"phrase": phrase_of_found, "item": phrases.items[found]})
     holders, sources = (_distinct(table, *table.column_names) for table in (holders, sources))
     met = holders.join(sources, "phrase", join_type="inner", use_threads=False)
@@ -169,7 +178,7 @@ def search_index(
     min_percent: int = 5,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """What each document of a `build_index` table shares with the `item_id` and `text` of a benchmark.
+    """What each indexed document shares with a benchmark of `item_id` and `text`.
 
     Words are runs of ASCII letters and digits and of anything beyond ASCII, with A-Z lower-cased. A
     window is `window` consecutive words of an item, or a whole item with fewer. A word is hit if it
@@ -210,7 +219,9 @@ def without_spans(text: Column, spans: Column) -> Column:
     def cut(texts: pa.Array, lists: pa.Array) -> pa.Array:
         words, (data, bounds) = Words.of(texts, FOLDED), raw_bytes(texts)
         owners, found = pc.list_parent_indices(lists).to_numpy(), lists.flatten()
-        first, after = (words.bounds[owners] + found.field(at).to_numpy() for at in ("start", "end"))
+        first, after = (
+            words.bounds[owners] + found.field(at).to_numpy() for at in ("start", "end")
+        )
         # The positions of words count one space after each earlier text.
         keep = ~covered(words.starts[first] - owners, words.ends[after - 1] - owners, len(data))
         return from_bytes(data[keep], bounds_of(keep)[bounds], pa.string())

@@ -95,9 +95,11 @@ def embedding_classes(
 
 
 def _keyed(embeddings: DataFrame) -> DataFrame:
-    """Each vector with the `cell` of those that it may link to, if any, and a key for its copies."""
+    """Each vector with the `cell` of those that it may link to, if any, and a `copy_key`."""
     vector, label = F.col("vector"), F.col("label").cast("string")
-    rows = embeddings.select(F.col("vec_id").cast("bigint"), F.col("embedding").alias("vector"), label)
+    rows = embeddings.select(
+        F.col("vec_id").cast("bigint"), F.col("embedding").alias("vector"), label
+    )
     is_finite = F.forall(vector, lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
     is_usable = is_finite & F.exists(vector, lambda x: x != 0)
     cell = F.when(is_usable, F.concat(F.hex(label), F.lit(":"), F.size(vector)))
@@ -122,7 +124,7 @@ def _united_graph(shards: DataFrame, degree: int, beam: int) -> DataFrame:
 
 
 def _search(shards: DataFrame, graph: DataFrame, threshold: float, beam: int) -> DataFrame:
-    """Per shard and block of queries, each linked vector's `n_found` and a `peer` that it connects to."""
+    """Per shard and block of queries, each linked vector's `n_found` and a connected `peer`."""
 
     def search(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("vec_id")
@@ -144,7 +146,8 @@ def _search(shards: DataFrame, graph: DataFrame, threshold: float, beam: int) ->
         is_link = dots(exact, low, exact, high) >= threshold
         low, high = low[is_link], high[is_link]
 
-        n_found = np.bincount(np.r_[low, high], n_copies[np.r_[high, low]], len(rows)).astype(np.int64)
+        n_found = np.zeros(len(rows), np.int64)
+        np.add.at(n_found, np.r_[low, high], n_copies[np.r_[high, low]])
         peers = ids[component_roots(low, high, len(rows))]
         return pa.table({"vec_id": ids, "n_found": n_found, "peer": peers}).filter(n_found > 0)
 
@@ -165,10 +168,12 @@ def _true_link_counts(vectors: DataFrame, threshold: float, audit_size: int) ->
         for batch in batches:
             batch = batch.filter(pc.is_in(batch["cell"], audited["cell"]))
             for cell in batch["cell"].unique():
-                mine, theirs = (rows.filter(pc.equal(rows["cell"], cell)) for rows in (audited, batch))
-                is_link = unit_vectors(mine["vector"]) @ unit_vectors(theirs["vector"]).T >= threshold
-                is_link &= mine["vec_id"].to_numpy()[:, None] != theirs["vec_id"].to_numpy()
-                n_true = is_link @ theirs["n_copies"].to_numpy()
+                mine, theirs = (
+                    rows.filter(pc.equal(rows["cell"], cell)) for rows in (audited, batch)
+                )
+                cosines = unit_vectors(mine["vector"]) @ unit_vectors(theirs["vector"]).T
+                is_other = mine["vec_id"].to_numpy()[:, None] != theirs["vec_id"].to_numpy()
+                n_true = ((cosines >= threshold) & is_other) @ theirs["n_copies"].to_numpy()
                 counted = pa.record_batch({"vec_id": whole(mine["vec_id"]), "n_true": n_true})
                 yield counted.filter(n_true > 0)
 
@@ -176,7 +181,7 @@ def _true_link_counts(vectors: DataFrame, threshold: float, audit_size: int) ->
 
 
 def _recall(truth: DataFrame, counts: DataFrame) -> float:
-    """The lesser of the recall per link and per vector, so that no large group hides the small ones."""
+    """The lesser of the recall per link and per vector: no large group hides the small ones."""
     n_found, n_true = F.zeroifnull("n_found"), F.col("n_true")
     recall = F.least(F.sum(n_found) / F.sum(n_true), F.avg(n_found / n_true), F.lit(1.0))
     return truth.join(counts, "vec_id", "left").agg(recall).first()[0]

@@ -24,7 +24,9 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
     ranks, compared = symbols.astype(np.int64), 1
     while len(tied):
         suffixes = order[tied]
-        keys = ranks[suffixes] * (int(ranks.max()) + 1) + ranks.take(suffixes + compared, mode="clip")
+        keys = ranks[suffixes] * (int(ranks.max()) + 1) + ranks.take(
+            suffixes + compared, mode="clip"
+        )
         by_key = sort_order(keys)
         order[tied] = suffixes = suffixes[by_key]
         starts, lengths = runs(keys[by_key])
@@ -42,7 +44,7 @@ def _packed(bits: np.ndarray) -> np.ndarray:
 class FmIndex:
     """`planes` has a row of packed bits per level of the tree, and a last that marks the `samples`.
 
-    The levels split by the lowest bit first. Below the last, the symbols therefore stand sorted, and
+    The levels split by the lowest bit first. So below the last the symbols stand sorted, and
     following a row down with rank queries lands on the row of the suffix that is one symbol longer.
     """
 
@@ -79,7 +81,7 @@ class FmIndex:
         return np.where(bits, self.size - self._ones_before[level][-1] + ones, rows - ones)
 
     def search(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """For each pattern, a stretch of `symbols`, the first row that starts with it and how many do.
+        """For each pattern in `symbols`, the first row that starts with it, and how many do.
 
         A negative symbol is one that the index lacks.
         """

@@ -1,4 +1,4 @@
-"""Rules of thumb that each vote on whether a text is prose, and hashed features of the same texts."""
+"""Rules of thumb that each vote on whether a text is prose, and hashed features of texts."""
 
 from collections.abc import Callable
 from typing import NamedTuple
@@ -72,7 +72,7 @@ def _repeats(hashes: np.ndarray, width: int) -> np.ndarray:
 
 
 class Labeller(NamedTuple):
-    """Votes by the share of a text's words that are `suspect`; abstains in between and on short texts."""
+    """Votes by the share of `suspect` words; abstains in between and on short texts."""
 
     name: str
     suspect: Callable[[Sample], np.ndarray]
@@ -105,7 +105,11 @@ def votes(sample: Sample, labellers: tuple[Labeller, ...] = LABELLERS) -> np.nda
 
     def vote(labeller: Labeller) -> np.ndarray:
         share = sample.words.totals(labeller.suspect(sample)) / np.maximum(counts, 1)
-        tests = [counts < labeller.min_words, share > labeller.bad_above, share < labeller.good_below]
+        tests = [
+            counts < labeller.min_words,
+            share > labeller.bad_above,
+            share < labeller.good_below,
+        ]
         return np.select(tests, [ABSTAIN, BAD, GOOD], ABSTAIN)
 
     return np.stack([vote(labeller) for labeller in labellers], axis=1).astype(np.int8)

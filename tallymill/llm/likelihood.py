@@ -35,7 +35,7 @@ _COUNTED = np.dtype([("key", "<i8"), ("n", "<f4")])
 
 
 class LanguageModel(NamedTuple):
-    """A trained network, the keys of the `frequent` words, and the `key` and count `n` of all words.
+    """A trained network, the keys of the `frequent` words, and every word's `key` and count `n`.
 
     `shape_totals` adds up the counts of the other words of each shape.
     """
@@ -182,6 +182,8 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     chunks = Chunks.of(identified(docs))
     bucket = F.pmod(F.shiftright("key", 32), F.lit(chunks.n_buckets))
     known = vocabulary.withColumn("bucket", bucket).groupBy("bucket")
-    answers = _counted_parcels(chunks).groupBy("bucket").cogroup(known).applyInArrow(look_up, PARCELS)
+    answers = _counted_parcels(chunks).groupBy("bucket").cogroup(known).applyInArrow(
+        look_up, PARCELS
+    )
     scored = chunks.join(answers, score, "doc_id bigint, n_words bigint, log_likelihood double")
     return scored.withColumn("perplexity", F.exp(-F.try_divide("log_likelihood", "n_words")))

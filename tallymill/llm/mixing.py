@@ -88,7 +88,9 @@ def mix_sources(
     pieces = pieces.select("slot", "slot_offset", "doc_id", "epoch", "first_word", "n_words")
     taken = pieces.groupBy("doc_id").agg(F.sum("n_words").alias("taken"))
     documents = members.join(taken, "doc_id", "left").withColumn("taken", F.zeroifnull("taken"))
-    return Mix(documents.select("doc_id", "source", "size", "source_size", "target", "taken"), pieces)
+    return Mix(
+        documents.select("doc_id", "source", "size", "source_size", "target", "taken"), pieces
+    )
 
 
 def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
@@ -172,7 +174,9 @@ def _blocks(members: DataFrame, block_words: int, seed: int) -> DataFrame:
     epochs = F.explode(F.sequence(F.lit(0), _ceil_div(quota, source_size) - 1)).alias("epoch")
     turns = members.where(F.least(size, quota) > 0)
     turns = turns.select("place", "doc_id", size, quota, source_size, epochs)
-    turns = with_offsets(turns, ["place", "epoch"], F.xxhash64(F.lit(seed), "epoch", "doc_id"), size)
+    turns = with_offsets(
+        turns, ["place", "epoch"], F.xxhash64(F.lit(seed), "epoch", "doc_id"), size
+    )
 
     start = F.col("epoch") * source_size + F.col("offset")
     end = F.least(start + size, quota)

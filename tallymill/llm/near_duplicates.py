@@ -6,8 +6,8 @@ bucket is capped, and none is expanded into its pairs:
 1. Documents with equal bags of shingles count as one.
 2. Each member of a bucket is compared with the bucket's first, which settles most buckets.
 3. Members that share too few shingles with other classes to link to any are set aside.
-4. What is left of a bucket is cut into tiles of bounded size. Each tile outside the bucket's largest
-   class meets every other tile in a task, which returns at most one link per member.
+4. What is left of a bucket is cut into tiles of bounded size. Each tile outside the bucket's
+   largest class meets every other tile in a task, which returns at most one link per member.
 """
 
 from collections.abc import Iterator
@@ -71,14 +71,18 @@ def near_duplicate_classes(
     involved = pairs.select(F.explode(F.array("doc_id", "first_id")).alias("doc_id")).distinct()
     texts = materialize(joined_by_id(texts, involved, "left_semi"), "candidate-texts")
     classes = sketches.select("doc_id", "n_shingles").join(copies, "doc_id", "left")
-    classes = classes.select("doc_id", F.coalesce("first_id", "doc_id").alias("class_id"), "n_shingles")
+    classes = classes.select(
+        "doc_id", F.coalesce("first_id", "doc_id").alias("class_id"), "n_shingles"
+    )
     classes = merged_classes(classes, "class_id", _verified(pairs, texts, shingle_words, threshold))
 
     members = members.select("bucket", "doc_id").join(classes, "doc_id")
     members, n_open = _unsettled(materialize(members, "members"))
     if n_open:
         texts = texts.join(members.select("doc_id", "class_id").distinct(), "doc_id")
-        linkable = materialize(_linkable(materialize(texts, "open"), shingle_words, threshold), "linkable")
+        linkable = materialize(
+            _linkable(materialize(texts, "open"), shingle_words, threshold), "linkable"
+        )
         members, n_open = _unsettled(members.join(linkable, "doc_id", "left_semi"))
     if n_open:
         links = _tile_links(members.join(linkable, "doc_id"), shingle_words, threshold)
@@ -166,7 +170,9 @@ def _linkable(texts: DataFrame, width: int, threshold: float) -> DataFrame:
         shares = np.bincount(bags.owners, weights, len(docs)) / bags.sizes
         return docs.select(["doc_id", "text"]).filter(shares >= threshold)
 
-    return chunks.join(mixed_keys(chunks, shingles_with_classes), sift, "doc_id bigint, text string")
+    return chunks.join(
+        mixed_keys(chunks, shingles_with_classes), sift, "doc_id bigint, text string"
+    )
 
 
 def _tile_links(members: DataFrame, width: int, threshold: float) -> DataFrame:

@@ -85,7 +85,9 @@ def robust_prune(points: np.ndarray, is_candidate: np.ndarray, degree: int) -> n
             to_newest = 2 - 2 * dots(points, newest, points, columns[affected])
             shadow[affected], shadow[picks] = np.minimum(shadow[affected], to_newest), -np.inf
             stays = (ALPHA**2 * shadow > distances) & (n_kept[rows] < degree)
-            rows, columns, distances, shadow = (x[stays] for x in (rows, columns, distances, shadow))
+            rows, columns, distances, shadow = (
+                x[stays] for x in (rows, columns, distances, shadow)
+            )
     return graph
 
 

@@ -40,7 +40,7 @@ _PENALTY = 1e-4
 
 
 class LabelModel(NamedTuple):
-    """The share of good texts, and how often each labeller's vote is right on bad and on good ones."""
+    """The share of good texts, and how often each labeller is right on bad and on good ones."""
 
     good_share: float
     accuracy: np.ndarray
@@ -62,15 +62,15 @@ class LabelModel(NamedTuple):
             n_right = np.stack([by_class[0] @ (patterns == BAD), by_class[1] @ (patterns == GOOD)])
             n_cast = by_class @ np.abs(patterns)
             accuracy = (n_right + _PRIOR_WEIGHT * _PRIOR_ACCURACY) / (n_cast + _PRIOR_WEIGHT)
-            share = (good.sum() + _PRIOR_WEIGHT * _PRIOR_GOOD_SHARE) / (counts.sum() + _PRIOR_WEIGHT)
-            model, previous = cls(float(share), accuracy), model
+            n_good = good.sum() + _PRIOR_WEIGHT * _PRIOR_GOOD_SHARE
+            model, previous = cls(float(n_good / (counts.sum() + _PRIOR_WEIGHT)), accuracy), model
             if np.abs(accuracy - previous.accuracy).max() < 1e-7:
                 break
         return model
 
 
 class QualityModel(NamedTuple):
-    """The fitted labellers, and the scorer's `weights` for a power of two of features, then a bias."""
+    """The fitted labellers, and the scorer's `weights`: a power of two of them, then a bias."""
 
     labels: LabelModel
     weights: np.ndarray
@@ -144,7 +144,11 @@ def fit_quality_model(
             sample = Sample(batch["text"])
             owners, *features = hashed_features(sample, feature_bits)
             indices, values = (as_lists_by(owners, column, len(batch)) for column in features)
-            described = {"good": labels.posterior(votes(sample)), "indices": indices, "values": values}
+            described = {
+                "good": labels.posterior(votes(sample)),
+                "indices": indices,
+                "values": values,
+            }
             yield pa.record_batch(described).filter(sample.words.counts > 0)
 
     def train(weights: np.ndarray, batches: Iterator[pa.RecordBatch]) -> int:
@@ -170,14 +174,17 @@ def _fit_scorer(weights: np.ndarray, examples: pa.Table) -> int:
     values, good = whole(examples["values"]).flatten().to_numpy(), examples["good"].to_numpy()
     optimizer = Adam(weights, rate=0.3, damping=1e-3)
     for _ in range(_N_FITTING_STEPS):
-        errors = (_sigmoid(_margins(weights, owners, indices, values, len(good))) - good) / len(good)
+        guesses = _sigmoid(_margins(weights, owners, indices, values, len(good)))
+        errors = (guesses - good) / len(good)
         gradient = np.bincount(indices, errors[owners] * values, len(weights)) + _PENALTY * weights
         gradient[-1] = errors.sum()
         optimizer.step(gradient)
     return len(good)
 
 
-def classify_quality(docs: DataFrame, model: QualityModel, min_score: float = MIN_SCORE) -> DataFrame:
+def classify_quality(
+    docs: DataFrame, model: QualityModel, min_score: float = MIN_SCORE
+) -> DataFrame:
     """Each row's `doc_id`, its `quality_score`, and whether that is enough to be `kept`.
 
     Rows are judged one by one, so repeated rows and rows without an id are all returned, and equal

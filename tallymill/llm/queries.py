@@ -44,7 +44,7 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near copies, and whether it is the one of them to keep."""
-    return near_duplicate_classes(_table(spark, data_dir, "documents"))
+    return near_duplicate_classes(_table(spark, data_dir, "documents")).drop("n_shingles")
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +87,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words each document loses to passages that stand earlier, and a digest of the rest."""
+    """The words that each document loses to earlier passages, and a digest of the rest."""
     cleaned = remove_repeats(_table(spark, data_dir, "documents"))
     digest = F.sha2("text", 256).alias("kept_sha256")
     return cleaned.select("doc_id", "n_words", "n_removed", digest)

@@ -68,7 +68,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
 
 
 def repeated_paths(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """The passages that always recur whole: their first `doc_id` and `start`, `n_words` and count `n`."""
+    """The passages that always recur whole: first `doc_id` and `start`, `n_words`, count `n`."""
     return _paths(Chunks.of(identified(docs)), window).where(F.col("n") > 1)
 
 
@@ -97,7 +97,8 @@ def _paths(chunks: Chunks, window: int) -> DataFrame:
 
     occurrences = chunks.join(mixed_keys(chunks, nodes_with_neighbours), cut, _OCCURRENCES)
     earliest = F.min(F.struct("doc_id", "start", "n_words")).alias("earliest")
-    return occurrences.groupBy("digest").agg(earliest, F.sum("n").alias("n")).select("earliest.*", "n")
+    paths = occurrences.groupBy("digest").agg(earliest, F.sum("n").alias("n"))
+    return paths.select("earliest.*", "n")
 
 
 def _first_occurrences(

@@ -95,7 +95,9 @@ def window_entropies(characters: np.ndarray, width: int) -> np.ndarray:
 
 def _peak_entropies(candidates: Sequence[str], width: int) -> np.ndarray:
     lengths = np.array([len(candidate) for candidate in candidates])
-    entropies = window_entropies(np.frombuffer("".join(candidates).encode("ascii"), np.uint8), width)
+    entropies = window_entropies(
+        np.frombuffer("".join(candidates).encode("ascii"), np.uint8), width
+    )
     n_windows = lengths - width + 1
     inside = entropies[ranges(bounds_of(lengths)[:-1], n_windows)]
     return np.maximum.reduceat(inside, bounds_of(n_windows)[:-1])
@@ -188,7 +190,7 @@ def scan_secrets(
     Nothing is shuffled. Rows are judged one by one, so repeated rows and rows without an id are
     all returned. A null text has no secrets and stays null.
     """
-    text = F.col("text").cast("string")
+    text = F.make_valid_utf8(F.col("text").cast("string"))
     secrets = secret_spans(text, SHAPES, classes, allow_list).alias("secrets")
     scanned = docs.select("doc_id", "text", secrets)
     return scanned.select("doc_id", "secrets", redacted(text, F.col("secrets")).alias("redacted"))

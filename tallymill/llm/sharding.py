@@ -61,7 +61,7 @@ def shard_documents(
 
 
 def write_shards(docs: DataFrame, places: DataFrame, path: str) -> DataFrame:
-    """Write `doc_id`, `slot` and `text` to one `shard=N` folder per shard, in the order of slots."""
+    """Write `slot`, `doc_id` and `text` to one `shard=N` folder per shard, in order."""
     texts = docs.select(_digest().alias("text_digest"), _content().cast("string").alias("text"))
     placed = lookup(places, texts.dropDuplicates(["text_digest"]), "text_digest")
     ordered = placed.select("shard", "slot", "doc_id", "text").orderBy("shard", "slot")
@@ -162,7 +162,7 @@ def intake_limits(flows: np.ndarray, room: np.ndarray) -> np.ndarray:
 
 
 def _admitted(wishes: DataFrame, quotas: np.ndarray, step: int) -> DataFrame:
-    """Move the nodes that their new shards have room for. Only totals per pair of shards leave Spark."""
+    """Move the nodes that there is room for. Only totals per pair of shards are collected."""
     flows = np.zeros((len(quotas), len(quotas)))
     heading = wishes.groupBy("shard", F.coalesce("wish", "shard")).agg(F.sum("weight"))
     for shard, wish, weight in heading.collect():

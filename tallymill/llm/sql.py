@@ -2,7 +2,8 @@
 
 REPEAT_REMOVAL = r"""
 WITH split AS (
-    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents),
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+    FROM documents),
 placed AS (SELECT doc_id, unnest(range(len(words))) AS place, unnest(words) AS word FROM split),
 windows AS (
     SELECT *, string_agg(word, ' ') OVER next_20 AS spelling, count(*) OVER next_20 AS length
@@ -10,7 +11,7 @@ windows AS (
         PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING)),
 repeats AS (
     SELECT doc_id, place, word,
-        length = 20 AND row_number() OVER (PARTITION BY spelling ORDER BY doc_id, place) > 1 AS again
+        length = 20 AND row_number() OVER (PARTITION BY spelling ORDER BY doc_id, place) > 1 again
     FROM windows),
 judged AS (
     SELECT *, bool_or(again) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING) AS removed
@@ -27,7 +28,8 @@ BENCHMARK_OVERLAP = f"""
 WITH docs AS (SELECT doc_id, {_FOLDED_WORDS} AS words FROM documents),
 items AS (SELECT item_id::VARCHAR AS item_id, {_FOLDED_WORDS} AS words FROM benchmark),
 windows AS (
-    SELECT item_id, unnest([words[i:i + 12] FOR i IN range(1, greatest(len(words) - 11, 2))]) AS phrase
+    SELECT item_id,
+        unnest([words[i:i + 12] FOR i IN range(1, greatest(len(words) - 11, 2))]) AS phrase
     FROM items WHERE len(words) > 0),
 placed AS (SELECT doc_id, unnest(range(len(words))) AS place, unnest(words) AS word FROM docs),
 ahead AS (

@@ -1,4 +1,4 @@
-"""Judge URLs by a list of host rules and, where none fits, by association rules mined from labels."""
+"""Judge URLs by host rules and, where none fits, by association rules mined from labels."""
 
 import math
 import string
@@ -14,6 +14,8 @@ from tallymill.session import partitions_for
 from tallymill.sources.workspace import materialize, materialize_counted
 
 ALLOW, BLOCK = "allow", "block"
+MIN_SUPPORT = 0.005
+MIN_CONFIDENCE = 0.95
 
 # FP-growth lists every subset of a frequent basket, so a long URL is mined as several baskets of
 # this many tokens, which overlap by half.
@@ -30,6 +32,15 @@ class HostRule(NamedTuple):
     host: str
     path: str = "/"
 
+    @classmethod
+    def parse(cls, line: str) -> "HostRule":
+        """A rule from a line like `block example.org/es/`."""
+        verdict, target = line.split()
+        if verdict not in (ALLOW, BLOCK):
+            raise ValueError(f"a rule starts with {ALLOW} or {BLOCK}: {line}")
+        host, slash, path = target.partition("/")
+        return cls(verdict, host.lower(), slash + path)
+
 
 def _part(url: Column, pattern: str, group: int) -> Column:
     return F.coalesce(F.regexp_extract(url.cast("string"), pattern, group), F.lit(""))
@@ -37,7 +48,9 @@ def _part(url: Column, pattern: str, group: int) -> Column:
 
 def url_host(url: Column) -> Column:
     """What follows the first `://` up to `/`, `?` or `#`, with A-Z lower-cased; else empty."""
-    return F.translate(_part(url, _HOST_AND_PATH, 1), string.ascii_uppercase, string.ascii_lowercase)
+    return F.translate(
+        _part(url, _HOST_AND_PATH, 1), string.ascii_uppercase, string.ascii_lowercase
+    )
 
 
 def url_path(url: Column) -> Column:
@@ -77,9 +90,9 @@ def with_host_rules(pages: DataFrame, rules: Sequence[HostRule]) -> DataFrame:
 def mine_block_rules(
     labelled: DataFrame,
     *,
-    min_support: float = 0.005,
+    min_support: float = MIN_SUPPORT,
     min_count: int = 5,
-    min_confidence: float = 0.95,
+    min_confidence: float = MIN_CONFIDENCE,
     max_tokens: int = 3,
 ) -> DataFrame:
     """Learn from all rows of `url` and `blocked` which combinations of tokens mean "block".
@@ -94,7 +107,9 @@ def mine_block_rules(
     known = labelled.select(url_tokens(F.col("url")).alias("tokens"), "blocked").dropna()
     known, n_labelled = materialize_counted(known, "labelled-urls")
     n_needed = max(1, min_count, math.ceil(min_support * n_labelled))
-    counted = known.groupBy("tokens").agg(F.count("*").alias("n"), F.count_if("blocked").alias("bad"))
+    counted = known.groupBy("tokens").agg(
+        F.count("*").alias("n"), F.count_if("blocked").alias("bad")
+    )
     counted = materialize(counted, "token-sets")
 
     candidates = _indexed(_frequent(known.where("blocked"), n_needed, max_tokens), counted)
@@ -126,7 +141,7 @@ def _frequent(blocked: DataFrame, n_needed: int, max_tokens: int) -> DataFrame:
 
 
 def _indexed(candidates: DataFrame, counted: DataFrame) -> DataFrame:
-    """An inverted index: each combination is filed under its rarest token, where few URLs meet it."""
+    """An inverted index: each combination is filed under its rarest token, which few URLs have."""
     tokens = counted.select(F.explode("tokens").alias("token"), "n")
     frequencies = tokens.groupBy("token").agg(F.sum("n").alias("n"))
     entries = candidates.withColumn("token", F.explode("items")).join(frequencies, "token")
@@ -141,7 +156,7 @@ def _matches(rows: DataFrame, index: DataFrame) -> DataFrame:
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[HostRule], mined: DataFrame) -> DataFrame:
-    """The `verdict` on every page: its host rule's, else "block" if a mined rule fits, else "allow".
+    """Each page's `verdict`: its host rule's, else "block" if a mined rule fits, else "allow".
 
     The result has `page_id`, `host`, `path`, `rule` and `verdict`, then the most confident
     `mined_rule` that decided and its `confidence`. Each distinct set of tokens is matched once.

@@ -70,7 +70,9 @@ def _split(crowded: DataFrame, columns: list[str], max_members: int) -> DataFram
     is_drawn = uniform("cell", "vec_id") * F.col("n_members") < n_children * _SAMPLES_PER_CHILD
     sample = crowded.where((F.col("role") != VISITOR) & is_drawn)
     sample = sample.select("cell", "vec_id", "vector", "n_blocks", n_children.alias("n_children"))
-    fitted = sample.groupBy("cell").applyInArrow(_fit, "cell string, n_blocks bigint, centres binary")
+    fitted = sample.groupBy("cell").applyInArrow(
+        _fit, "cell string, n_blocks bigint, centres binary"
+    )
     every_block = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("block")
     centres = fitted.select("cell", every_block, "centres")
 
@@ -116,7 +118,9 @@ def _deal(rows: pa.Table, fitted: pa.Table) -> pa.Table:
     sent, children = np.nonzero(new_roles >= 0)
     dealt = rows.drop_columns("block").take(sent)
     changed = {
-        "cell": pc.binary_join_element_wise(dealt["cell"], pa.array(children).cast(pa.string()), "/"),
+        "cell": pc.binary_join_element_wise(
+            dealt["cell"], pa.array(children).cast(pa.string()), "/"
+        ),
         "role": new_roles[sent, children],
         "reach": np.sqrt(np.maximum(left[sent, children], 0)),
     }

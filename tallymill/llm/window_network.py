@@ -17,7 +17,7 @@ _SCORING_BATCH = 8192
 
 
 class _Layers(NamedTuple):
-    """Views into one vector of parameters. The last column of every matrix but the first is a bias."""
+    """Views into one vector of parameters. In all but the first, the last column is a bias."""
 
     embeddings: np.ndarray
     hidden: np.ndarray
@@ -81,7 +81,9 @@ class WindowNetwork(NamedTuple):
             members[:, columns] = layers.members[group] @ hidden[:, columns]
         return _Activations(inputs, hidden, _softmax(layers.groups @ hidden), _softmax(members))
 
-    def gradient(self, parameters: np.ndarray, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    def gradient(
+        self, parameters: np.ndarray, contexts: np.ndarray, targets: np.ndarray
+    ) -> np.ndarray:
         """The gradient of the mean negative log-probability of targets, which must be sorted."""
         layers, gradient = self._layers(parameters), np.zeros_like(parameters)
         slopes, each = self._layers(gradient), np.arange(len(targets))
@@ -106,7 +108,12 @@ class WindowNetwork(NamedTuple):
         return gradient / len(targets)
 
     def train(
-        self, parameters: np.ndarray, optimizer: Adam, row: np.ndarray, places: np.ndarray, size: int
+        self,
+        parameters: np.ndarray,
+        optimizer: Adam,
+        row: np.ndarray,
+        places: np.ndarray,
+        size: int,
     ) -> None:
         """Take one step for every `size` of the places of a padded row of symbols."""
         for start in range(0, len(places), size):
@@ -114,7 +121,9 @@ class WindowNetwork(NamedTuple):
             batch = batch[sort_order(row[batch])]
             optimizer.step(self.gradient(parameters, self.contexts(row, batch), row[batch]))
 
-    def log_probabilities(self, parameters: np.ndarray, row: np.ndarray, places: np.ndarray) -> np.ndarray:
+    def log_probabilities(
+        self, parameters: np.ndarray, row: np.ndarray, places: np.ndarray
+    ) -> np.ndarray:
         """The natural log-probability of the symbol at each place, given its neighbours."""
         layers, result = self._layers(parameters), np.empty(len(places))
         order = sort_order(row[places] // self.group_size)
@@ -123,7 +132,9 @@ class WindowNetwork(NamedTuple):
             groups, members = np.divmod(row[places[batch]], self.group_size)
             seen = self._forward(layers, self.contexts(row, places[batch]), groups)
             each = np.arange(len(batch))
-            result[batch] = np.log(seen.groups[groups, each].astype(float) * seen.members[members, each])
+            result[batch] = np.log(
+                seen.groups[groups, each].astype(float) * seen.members[members, each]
+            )
         return result
 
 

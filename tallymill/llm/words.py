@@ -94,7 +94,9 @@ class Words(NamedTuple):
             hashes[word] = int.from_bytes(digest.digest(), "little")
         return hashes
 
-    def padded(self, values: np.ndarray, gap: int, filler: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    def padded(
+        self, values: np.ndarray, gap: int, filler: int = 0
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The words' values with `gap` fillers around every text, and where each text starts."""
         firsts = self.bounds[:-1] + gap * np.arange(1, len(self.bounds))
         row = np.full(len(values) + gap * len(self.bounds), filler, values.dtype)

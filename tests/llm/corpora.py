@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from tests.support import frame
 
 DOCS = "doc_id bigint, text string, source string"
@@ -65,7 +67,8 @@ def by_id(rows):
 
 
 def with_clashes(table):
-    return table.withColumns({name: table[0] for name in CLASHING_COLUMNS})
+    awkward = {"row": F.create_map(F.lit("key"), table[0]), "_salt": F.lit("x"), "a.b": F.lit(1)}
+    return table.withColumns({name: table[0] for name in CLASHING_COLUMNS} | awkward)
 
 
 def documents(spark, rows, n_partitions=3):

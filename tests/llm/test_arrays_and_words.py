@@ -14,7 +14,9 @@ unhurried = settings(deadline=None)
 
 
 @unhurried
-@given(st.lists(st.sampled_from([0, 1, 2, 2**63, 2**63 + 1, 2**64 - 1]) | st.integers(0, 2**64 - 1)))
+@given(
+    st.lists(st.sampled_from([0, 1, 2, 2**63, 2**63 + 1, 2**64 - 1]) | st.integers(0, 2**64 - 1))
+)
 def test_sort_order_is_a_stable_argsort(values):
     keys = np.array(values, np.uint64)
     assert sort_order(keys).tolist() == np.argsort(keys, kind="stable").tolist()
@@ -63,7 +65,8 @@ def test_small_batches_keep_every_row_whole():
 def test_spans_end_where_their_piece_does():
     marked = np.array([1, 1, 0, 1, 1, 1], bool)
     found = span_lists(marked, np.array([0, 4, 4, 6])).to_pylist()
-    assert [[(s["start"], s["end"]) for s in spans] for spans in found] == [[(0, 2), (3, 4)], [], [(0, 2)]]
+    pairs = [[tuple(span.values()) for span in spans] for spans in found]
+    assert pairs == [[(0, 2), (3, 4)], [], [(0, 2)]]
 
 
 def test_components_of_a_shuffled_chain():

@@ -6,7 +6,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallymill.llm.decontamination import build_index, find_contamination, search_index, without_spans
+from tallymill.llm.decontamination import (
+    build_index,
+    find_contamination,
+    search_index,
+    without_spans,
+)
 from tallymill.llm.fm_index import FmIndex, suffix_array
 from tallymill.sources.sinks import write_table
 from tests.llm.corpora import ODD_DOCS, by_id, documents, numbered, prose
@@ -38,9 +43,13 @@ def brute_force(rows, items, window):
 
 def assert_equals_brute_force(findings, rows, items, window=13):
     found = sorted(findings.collect())
-    spelled_out = [(*row[:3], [p for span in row.spans for p in range(*span)], *row[4:]) for row in found]
+    spelled_out = [
+        (*row[:3], [p for span in row.spans for p in range(*span)], *row[4:]) for row in found
+    ]
     assert spelled_out == list(brute_force(rows, items, window))
-    assert all(one.end < other.start for row in found for one, other in zip(row.spans, row.spans[1:]))
+    assert all(
+        one.end < other.start for row in found for one, other in zip(row.spans, row.spans[1:])
+    )
 
 
 @settings(deadline=None)
@@ -48,7 +57,9 @@ def assert_equals_brute_force(findings, rows, items, window=13):
 def test_the_index_finds_and_locates_every_occurrence(text, data):
     symbols = np.array([*text, 300, 0])
     pattern = data.draw(st.lists(st.sampled_from([1, 2, 3, 300, -1]), min_size=1, max_size=4))
-    assert suffix_array(symbols).tolist() == sorted(range(len(symbols)), key=lambda i: list(symbols[i:]))
+    assert suffix_array(symbols).tolist() == sorted(
+        range(len(symbols)), key=lambda i: list(symbols[i:])
+    )
     index = FmIndex.of(symbols)
     (first,), (count,) = index.search(np.array(pattern), np.array([0]), np.array([len(pattern)]))
     expected = [i for i in range(len(symbols)) if list(symbols[i : i + len(pattern)]) == pattern]
@@ -64,7 +75,7 @@ def test_planted_passages_the_five_percent_rule_and_odd_rows(spark):
     rows = numbered(texts) + ODD_DOCS
     findings = find_contamination(documents(spark, rows), frame(spark, items, ITEMS))
     assert_equals_brute_force(findings, rows, items)
-    assert [row[-1] for row in brute_force(numbered(texts), items, 13)] == [True, False, False, False, True, False]
+    assert [row[0] for row in brute_force(numbered(texts), items, 13) if row[-1]] == [0, 4]
 
 
 @pytest.mark.parametrize("block_bytes", [50, 10_000])
@@ -72,7 +83,9 @@ def test_a_stored_index_of_many_shards_serves_a_benchmark_in_blocks(spark, tmp_p
     rng = random.Random(0)
     rows = numbered(" ".join(rng.choices("abC", k=rng.randrange(60))) for _ in range(50))
     items = [(n % 7, " ".join(rng.choices("Abc", k=rng.randrange(3, 7)))) for n in range(10)]
-    index = write_table(build_index(documents(spark, rows), shard_bytes=300), str(tmp_path / "index"))
+    index = write_table(
+        build_index(documents(spark, rows), shard_bytes=300), str(tmp_path / "index")
+    )
     findings = search_index(index, frame(spark, items, ITEMS), window=4, block_bytes=block_bytes)
     assert index.count() > 8
     assert_equals_brute_force(findings, rows, items, 4)
@@ -80,8 +93,13 @@ def test_a_stored_index_of_many_shards_serves_a_benchmark_in_blocks(spark, tmp_p
 
 def test_removal_spans_leave_the_rest_of_the_text_as_it_was(spark):
     docs = documents(spark, numbered([None, "Été: (TO be,\nor not)! So, to be or not", "to be"]), 1)
-    found = docs.join(find_contamination(docs, frame(spark, [(1, "to be or not")], ITEMS)), "doc_id")
-    assert_rows(found.select(without_spans(found.text, found.spans)), [("",), ("Été: ()! So, ",), ("to be",)])
+    found = docs.join(
+        find_contamination(docs, frame(spark, [(1, "to be or not")], ITEMS)), "doc_id"
+    )
+    assert_rows(
+        found.select(without_spans(found.text, found.spans)),
+        [("",), ("Été: ()! So, ",), ("to be",)],
+    )
 
 
 def test_an_empty_benchmark_hits_nothing(spark):

@@ -38,7 +38,9 @@ def test_pruning_drops_the_edges_that_a_nearer_neighbour_stands_in_for():
 def test_a_range_search_from_the_medoid_finds_nearly_all_pairs():
     points, queries = np.split(unit(planted_vectors()).astype(np.float32), [500])
     adjacency = as_adjacency(build_graph(points, 16, 16))
-    found = set(zip(*range_search(points, adjacency, queries, np.zeros((400, 500), bool), 0.04, 16)))
+    found = set(
+        zip(*range_search(points, adjacency, queries, np.zeros((400, 500), bool), 0.04, 16))
+    )
     expected = set(zip(*np.nonzero(queries @ points.T >= 0.98001)))
     assert adjacency.sum(axis=1).max() <= 16 and len(found & expected) >= 0.99 * len(expected)
     assert len({query for query, _ in found}) >= 0.95 * len({query for query, _ in expected})
@@ -48,16 +50,22 @@ def test_vectors_that_point_the_same_way_are_still_split_and_still_meet(spark):
     rows = [(n, "all", [n + 1.0, 2 * n + 2.0]) for n in range(40)]
     vectors = frame(spark, rows, "vec_id bigint, cell string, vector array<double>")
     shards = overlapping_shards(vectors, 32, 0.5).groupBy("cell")
-    sizes = shards.agg(F.count_if(F.col("role") == HOME), F.count_if(F.col("role") != VISITOR), F.count("*"))
+    sizes = shards.agg(
+        F.count_if(F.col("role") == HOME), F.count_if(F.col("role") != VISITOR), F.count("*")
+    )
     _, n_home, n_members, n_rows = zip(*sizes.collect())
     assert sum(n_home) == 40 and max(n_members) <= 32 and set(n_rows) == {40}
 
 
 @pytest.mark.parametrize("margin, min_recall", [(2.5, 0.95), (0.6, 0.97)])
-def test_recall_over_many_shards_holds_also_if_the_first_margin_is_too_narrow(spark, margin, min_recall):
+def test_recall_over_many_shards_holds_also_if_the_first_margin_is_too_narrow(
+    spark, margin, min_recall
+):
     vectors = planted_vectors()
     rows = [(n, vector.tolist(), 1) for n, vector in enumerate(vectors)]
-    found = embedding_classes(frame(spark, rows, EMBEDDINGS), shard_size=128, margin=margin, min_recall=min_recall)
+    found = embedding_classes(
+        frame(spark, rows, EMBEDDINGS), shard_size=128, margin=margin, min_recall=min_recall
+    )
     _, n_links, components, _ = map(np.array, zip(*tuples(found.vectors)))
     is_link = unit(vectors) @ unit(vectors).T >= 0.98
     n_true = is_link.sum(axis=1) - 1
@@ -67,12 +75,29 @@ def test_recall_over_many_shards_holds_also_if_the_first_margin_is_too_narrow(sp
 
 def test_labels_chains_copies_the_threshold_and_odd_rows(spark, salting):
     limit = math.degrees(math.acos(0.98))
-    linked = [(5, at(0), 1), (4, at(10), 1), (3, at(20), 1), (6, at(20), 1), (6, at(20), 1), (7, [1e300, 0.0], 1)]
+    linked = [
+        (5, at(0), 1),
+        (4, at(10), 1),
+        (3, at(20), 1),
+        (6, at(20), 1),
+        (6, at(20), 1),
+        (7, [1e300, 0.0], 1),
+    ]
     linked += [(8, at(90), 1), (9, at(90 + limit - 1e-7), 1)]
     alone = [(at(90 - limit - 1e-7), 1), (at(0), 2), ([1.0, 0.0, 0.0], 1)]
     alone += [(at(0), None), (None, 1), ([], 1), ([0.0, 0.0], 1), ([1.0, None], 1)] * 2
     alone += [([math.nan, 1.0], 1), ([math.inf, 1.0], 1)] * 2
     rows = [*linked, (None, at(0), 1), *((100 + n, *row) for n, row in enumerate(alone))]
-    expected = [(3, 2, 3, True), (4, 4, 3, False), (5, 2, 3, False), (6, 2, 3, False), (7, 2, 3, False)]
-    expected += [(8, 1, 8, True), (9, 1, 8, False), *((100 + n, 0, 100 + n, True) for n in range(len(alone)))]
+    expected = [
+        (3, 2, 3, True),
+        (4, 4, 3, False),
+        (5, 2, 3, False),
+        (6, 2, 3, False),
+        (7, 2, 3, False),
+    ]
+    expected += [
+        (8, 1, 8, True),
+        (9, 1, 8, False),
+        *((100 + n, 0, 100 + n, True) for n in range(len(alone))),
+    ]
     assert_rows(embedding_classes(with_clashes(frame(spark, rows, EMBEDDINGS))).vectors, expected)

@@ -35,7 +35,8 @@ def test_the_gradient_is_that_of_the_log_probabilities():
     steps = 1e-6 * np.eye(len(parameters))
     rises = [TINY.log_probabilities(parameters + step, row, places).mean() for step in steps]
     slopes = (TINY.log_probabilities(parameters, row, places).mean() - np.array(rises)) / 1e-6
-    assert TINY.gradient(parameters, TINY.contexts(row, places), row[places]) == pytest.approx(slopes, abs=1e-4)
+    gradient = TINY.gradient(parameters, TINY.contexts(row, places), row[places])
+    assert gradient == pytest.approx(slopes, abs=1e-4)
 
 
 def test_the_masked_symbol_is_hidden_so_its_probabilities_add_up_to_one():
@@ -70,8 +71,14 @@ def test_held_out_text_beats_its_own_words_shuffled_and_unknown_words(spark, mod
 def test_odd_rows_get_the_same_finite_scores_from_the_saved_model(spark, model, tmp_path):
     model.save(folder := str(tmp_path / "model"))
     scored = sorted(score_documents(documents(spark, ODD_DOCS), model).collect())
-    again = sorted(score_documents(documents(spark, ODD_DOCS, 1), LanguageModel.load(spark, folder)).collect())
-    assert [row.log_likelihood for row in again] == pytest.approx([row.log_likelihood for row in scored])
-    assert [row[:2] for row in scored] == [(i, len(split(text))) for i, text in by_id(ODD_DOCS).items()]
+    again = sorted(
+        score_documents(documents(spark, ODD_DOCS, 1), LanguageModel.load(spark, folder)).collect()
+    )
+    assert [row.log_likelihood for row in again] == pytest.approx(
+        [row.log_likelihood for row in scored]
+    )
+    assert [row[:2] for row in scored] == [
+        (i, len(split(text))) for i, text in by_id(ODD_DOCS).items()
+    ]
     for row in scored:
         assert -math.inf < row.log_likelihood < 0 if row.n_words else row[2:] == (0, None)

@@ -24,7 +24,9 @@ def test_every_source_gives_exactly_its_capped_and_reshared_target(mix):
     rows, taken = mix.documents.collect(), Counter()
     for row in rows:
         assert (row.source, row.size) == SIZED[row.doc_id]
-        assert (row.source_size, row.target) == (SOURCE_SIZES[row.source], pytest.approx(TARGETS[row.source]))
+        assert (row.source_size, row.target) == (
+            SOURCE_SIZES[row.source], pytest.approx(TARGETS[row.source])
+        )
         n_epochs = TARGETS[row.source] / row.source_size
         assert int(n_epochs) * row.size <= row.taken <= -int(-n_epochs // 1) * row.size
         taken[row.source] += row.taken
@@ -55,7 +57,9 @@ def test_a_rerun_on_other_partitions_agrees(spark, mix, salting):
 def test_odd_rows_and_weights_that_cannot_fill_the_mix(spark):
     mixed = mix_sources(documents(spark, ODD_DOCS), named_weights({"books": 1, None: 2}))
     rows = mixed.documents.collect()
-    assert {row.doc_id: row.size for row in rows} == {i: len(split(t)) for i, t in by_id(ODD_DOCS).items()}
+    assert {row.doc_id: row.size for row in rows} == {
+        i: len(split(t)) for i, t in by_id(ODD_DOCS).items()
+    }
     assert all(row.taken == (0 if row.source == "web" else 3 * row.size) for row in rows)
 
 

@@ -30,14 +30,21 @@ def assert_equals_brute_force(spark, rows):
         if classes[one] != classes[other] and similarity(bags[one], bags[other]) >= 0.8:
             low, high = sorted([classes[one], classes[other]])
             classes = {doc_id: low if old == high else old for doc_id, old in classes.items()}
-    expected = [(doc_id, name, doc_id == name, bags[doc_id].total()) for doc_id, name in classes.items()]
+    expected = [
+        (doc_id, name, doc_id == name, bags[doc_id].total()) for doc_id, name in classes.items()
+    ]
     assert_rows(near_duplicate_classes(documents(spark, rows)), expected)
     return classes
 
 
 @pytest.mark.parametrize(
     "left, right",
-    [("a " * 100, "a " * 37), ("a a a b", "a b b b c"), ("a " * 5 + "b c d", "a " * 1000 + "b"), ("a", "b")],
+    [
+        ("a " * 100, "a " * 37),
+        ("a a a b", "a b b b c"),
+        ("a " * 5 + "b c d", "a " * 1000 + "b"),
+        ("a", "b"),
+    ],
 )
 def test_signatures_agree_as_often_as_the_weighted_similarity_says(left, right):
     one, other = signatures(Bags.of(pa.array([left, right]), 1), 1024)
@@ -63,18 +70,32 @@ def test_similarities_count_repeated_shingles():
 
 def test_copies_chains_the_threshold_and_odd_rows(spark):
     words = prose(1, 400).split()
-    texts = [" ".join(words[:104]), " ".join(words[:84]), " ".join(words[200:304]), " ".join(words[200:283])]
-    texts += [prose(2, 150)] * 40 + ["too short", "too  short", "too short too", "la " * 100, "la " * 50]
+    texts = [
+        " ".join(words[:104]),
+        " ".join(words[:84]),
+        " ".join(words[200:304]),
+        " ".join(words[200:283]),
+    ]
+    texts += [prose(2, 150)] * 40 + [
+        "too short",
+        "too  short",
+        "too short too",
+        "la " * 100,
+        "la " * 50,
+    ]
     for seed in range(25):
         texts.append(edited(texts[-1] if seed else prose(3, 200), seed, 3))
     classes = assert_equals_brute_force(spark, numbered(texts) + ODD_DOCS)
     assert (classes[1], classes[3], classes[len(texts) - 1]) == (0, 3, len(texts) - 25)
 
 
-def test_crowded_buckets_whose_first_members_link_to_nothing_lose_no_link(spark, monkeypatch, salting):
+def test_crowded_buckets_whose_first_members_link_to_nothing_lose_no_link(
+    spark, monkeypatch, salting
+):
     monkeypatch.setattr("tallymill.llm.near_duplicates.TILE_SHINGLES", 2_000)
     original, passage = prose(0, 150), prose(1, 100)
     texts = [edited(original, seed, 6 - seed // 20) for seed in range(100)]
     texts += [f"{passage} {prose(seed, 45)}" for seed in range(2, 60)]
     classes = assert_equals_brute_force(spark, numbered([*texts, edited(texts[-1], 0, 1)]))
-    assert list(classes.values()).count(0) == 1 and Counter(classes.values()).most_common(1)[0][1] > 10
+    sizes = Counter(classes.values())
+    assert sizes[0] == 1 and max(sizes.values()) > 10

@@ -36,13 +36,15 @@ def test_expectation_maximisation_recovers_planted_accuracies():
     fitted = LabelModel.fit(*np.unique(cast, axis=0, return_counts=True))
     assert fitted.accuracy == pytest.approx(accuracy, abs=0.02)
     assert fitted.good_share == pytest.approx(0.7, abs=0.02)
-    assert np.mean((fitted.posterior(cast) > 0.5) == is_good) > np.mean((cast.sum(axis=1) >= 0) == is_good)
+    by_model, by_majority = fitted.posterior(cast) > 0.5, cast.sum(axis=1) >= 0
+    assert np.mean(by_model == is_good) > np.mean(by_majority == is_good)
 
 
 def test_held_out_junk_goes_and_all_clean_texts_stay(spark, model):
     held_out = [*labelled_corpus(range(1000, 1300)), (prose(1, 2), True), (prose(2, 30_000), True)]
     docs = documents(spark, numbered(text for text, _ in held_out))
-    assert [kept for _, _, kept in tuples(classify_quality(docs, model))] == [good for _, good in held_out]
+    judged = tuples(classify_quality(docs, model))
+    assert [kept for _, _, kept in judged] == [good for _, good in held_out]
 
 
 def test_a_corpus_without_junk_loses_nothing(spark):

@@ -29,7 +29,11 @@ TABLES = {
 
 # The kinds of secrets with a known shape: the pattern, the group that counts, and its least length.
 SECRET_SHAPES = {
-    "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
+    "assign": (
+        r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
+        2,
+        12,
+    ),
     "access": ("AKIA[A-Z0-9]+", 0, 18),
     "hex": ("[0-9a-f]+", 0, 16),
 }
@@ -50,7 +54,9 @@ def test_secret_findings_match_plain_regular_expressions(spark, data_dir):
             if len(match[group]) >= least
         )
         counts, listed = Counter(span[1] for span in spans), ",".join(span[2] for span in spans)
-        expected.append((doc["doc_id"], counts[0], counts[1], counts[2], sha256(listed.encode()).hexdigest()))
+        expected.append(
+            (doc["doc_id"], counts[0], counts[1], counts[2], sha256(listed.encode()).hexdigest())
+        )
     assert_rows(queries.secret_findings(spark, data_dir).drop("spans"), expected)
 
 
@@ -97,5 +103,6 @@ def test_the_command_writes_the_texts_of_the_training_set(spark, tmp_path):
     write_parquet(tmp_path / "documents.parquet", rows, DOCS)
     write_parquet(tmp_path / "benchmark.parquet", [], TABLES["benchmark"])
     corpus_pipeline.main([str(tmp_path), str(tmp_path / "out")])
-    assert sorted(row[1:] for row in read_parquet_in_order(tmp_path / "out")) == [row[:2] for row in rows[:40]]
+    written = read_parquet_in_order(tmp_path / "out")
+    assert sorted(row[1:3] for row in written) == [row[:2] for row in rows[:40]]
     assert len(list((tmp_path / "out").glob("shard=*"))) == 16

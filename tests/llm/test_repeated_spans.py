@@ -21,9 +21,10 @@ def brute_force(rows, window):
 
 
 def assert_equals_brute_force(spark, rows, window):
+    cleaned = remove_repeats(documents(spark, rows), window)
     found = [
         (doc_id, n_words, n_removed, [place for span in spans for place in range(*span)], text)
-        for doc_id, n_words, n_removed, spans, text in remove_repeats(documents(spark, rows), window).collect()
+        for doc_id, n_words, n_removed, spans, text in cleaned.collect()
     ]
     assert sorted(found) == list(brute_force(rows, window))
 

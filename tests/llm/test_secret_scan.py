@@ -42,7 +42,8 @@ def test_incremental_entropy_equals_counting_every_window_anew(width):
     text = "".join(rng.choices("aab0/Z", k=300))
     windows = [Counter(text[start : start + width]) for start in range(301 - width)]
     expected = [-sum(n / width * math.log2(n / width) for n in w.values()) for w in windows]
-    assert window_entropies(np.frombuffer(text.encode(), np.uint8), width) == pytest.approx(expected, abs=1e-8)
+    entropies = window_entropies(np.frombuffer(text.encode(), np.uint8), width)
+    assert entropies == pytest.approx(expected, abs=1e-8)
 
 
 def test_spans_cover_exactly_the_planted_secrets(scanned):
@@ -59,5 +60,5 @@ def test_overlapping_spans_are_masked_once(scanned):
 
 def test_odd_rows_come_back_unchanged(scanned):
     odd = [row for row in scanned if row.doc_id not in range(len(CASES))]
-    assert Counter((row.doc_id, row.redacted) for row in odd) == Counter(row[:2] for row in ODD_DOCS)
+    assert Counter(row[::2] for row in odd) == Counter(row[:2] for row in ODD_DOCS)
     assert not any(row.secrets for row in odd)

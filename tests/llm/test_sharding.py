@@ -27,7 +27,9 @@ def test_equal_texts_share_a_shard_and_bytes_are_even(spark, tmp_path):
     places = shard_documents(docs, 4)
     found = places.collect()
     encoded = [(doc_id, (text or "").encode()) for doc_id, text, _ in rows]
-    assert Counter(row[:3] for row in found) == Counter((i, len(b) + 1, zlib.crc32(b)) for i, b in encoded)
+    assert Counter(row[:3] for row in found) == Counter(
+        (i, len(b) + 1, zlib.crc32(b)) for i, b in encoded
+    )
     assert len({(row.text_crc32, row.shard) for row in found}) == len({text for _, text in encoded})
 
     shards = by_shard(found)
@@ -36,8 +38,12 @@ def test_equal_texts_share_a_shard_and_bytes_are_even(spark, tmp_path):
     assert tuples(shard_documents(documents(spark, rows[::-1], 5), 4)) == tuples(places)
 
     write_shards(docs, places, str(tmp_path / "shards"))
-    written = [(slot, i, zlib.crc32(text.encode())) for slot, i, text in read_parquet_in_order(tmp_path)]
-    assert written == [(row.slot, row.doc_id, row.text_crc32) for shard in shards.values() for row in shard]
+    written = [
+        (slot, i, zlib.crc32(text.encode())) for slot, i, text, _ in read_parquet_in_order(tmp_path)
+    ]
+    assert written == [
+        (row.slot, row.doc_id, row.text_crc32) for shard in shards.values() for row in shard
+    ]
 
 
 def test_a_group_with_a_third_of_the_rows_is_cut_to_keep_the_counts_even(spark, salting):
@@ -49,7 +55,8 @@ def test_a_group_with_a_third_of_the_rows_is_cut_to_keep_the_counts_even(spark,
 def test_propagation_cuts_far_fewer_links_than_chance_when_every_document_has_links(spark):
     rng = random.Random(0)
     links = [(one, one // 10 * 10 + rng.randrange(10)) for one in range(400) for _ in range(5)]
-    links = [(one, other) for one, other in links if one != other] + [(n, 399 - n) for n in range(0, 200, 9)]
+    links = [(one, other) for one, other in links if one != other]
+    links += [(n, 399 - n) for n in range(0, 200, 9)]
     docs = documents(spark, numbered(map(str, range(400))))
     places = shard_documents(docs, 4, law="rows", links=frame(spark, links, "a bigint, b bigint"))
     shard_of = dict(places.select("doc_id", "shard").collect())

@@ -26,7 +26,9 @@ def made_up_sites(seed, n_urls):
 @pytest.fixture(scope="module")
 def mined(spark):
     rows = [(url, blocked) for url, _, blocked in made_up_sites(0, 400)]
-    return mine_block_rules(with_clashes(frame(spark, rows + [("http://news.test/", None)], LABELLED)))
+    return mine_block_rules(
+        with_clashes(frame(spark, rows + [("http://news.test/", None)], LABELLED))
+    )
 
 
 def test_the_mined_rules_are_the_shortest_frequent_and_confident_ones(mined):
@@ -44,7 +46,9 @@ def test_the_mined_rules_are_the_shortest_frequent_and_confident_ones(mined):
 
 def test_held_out_urls_are_judged_by_the_mined_rules(spark, mined, salting):
     sites = list(made_up_sites(1, 300))
-    pages = frame(spark, [(n, site[0]) for n, site in enumerate(sites)], "page_id bigint, url string")
+    pages = frame(
+        spark, [(n, site[0]) for n, site in enumerate(sites)], "page_id bigint, url string"
+    )
     expected = [(n, "block" if site[2] else "allow") for n, site in enumerate(sites)]
     assert_rows(judge_urls(pages, [], mined).select("page_id", "verdict"), expected)
 
@@ -52,7 +56,13 @@ def test_held_out_urls_are_judged_by_the_mined_rules(spark, mined, salting):
 def test_the_longest_host_rule_wins_and_odd_urls_have_empty_parts(spark, mined):
     long_path = "/a" * 50_000 + "/free/pills"
     cases = [
-        ("HTTP://WWW.Example.ORG/es/x?a=/b#c", "www.example.org", "/es/x", "example.org/es/", "block"),
+        (
+            "HTTP://WWW.Example.ORG/es/x?a=/b#c",
+            "www.example.org",
+            "/es/x",
+            "example.org/es/",
+            "block",
+        ),
         ("http://example.org/en/19", "example.org", "/en/19", "example.org/en/1", "block"),
         ("http://example.org/ES/", "example.org", "/ES/", "org/", "allow"),
         ("http://notexample.org/es/", "notexample.org", "/es/", "org/", "allow"),
@@ -65,13 +75,16 @@ def test_the_longest_host_rule_wins_and_odd_urls_have_empty_parts(spark, mined):
         (None, "", "", None, "allow"),
         (None, "", "", None, "allow"),
     ]
-    pages = with_clashes(frame(spark, [(None, case[0]) for case in cases], "page_id bigint, url string"))
+    pages = with_clashes(
+        frame(spark, [(None, case[0]) for case in cases], "page_id bigint, url string")
+    )
     judged = judge_urls(pages, HOST_RULES, mined).select("host", "path", "rule", "verdict")
     assert_rows(judged, [case[1:] for case in cases])
 
 
 def test_a_long_url_in_a_third_of_the_rows_does_not_blow_up_the_mining(spark):
     words = [one + other for one in "abcdef" for other in "uvwxyz"]
-    rows = [(f"http://news.test/{'/'.join(words)}", True)] * 20 + [("http://news.test/", False)] * 40
+    rows = [(f"http://news.test/{'/'.join(words)}", True)] * 20
+    rows += [("http://news.test/", False)] * 40
     rules = mine_block_rules(frame(spark, rows, LABELLED))
     assert_rows(rules.select("items"), [([f"path:{word}"],) for word in words])
