@@ -168,7 +168,10 @@ def fit_quality_model(
 
 
 def _fit_scorer(weights: np.ndarray, examples: pa.Table) -> int:
-    """Minimise the cross-entropy with the soft labels, plus a penalty on the squared weights."""
+    """Minimise the cross-entropy with the soft labels, plus a penalty on the squared weights.
+
+    The bias stays at the odds of a good text, so a text too short to judge is given those.
+    """
     owners = pc.list_parent_indices(whole(examples["indices"])).to_numpy()
     indices = whole(examples["indices"]).flatten().to_numpy().astype(np.int64)
     values, good = whole(examples["values"]).flatten().to_numpy(), examples["good"].to_numpy()
@@ -177,7 +180,7 @@ def _fit_scorer(weights: np.ndarray, examples: pa.Table) -> int:
         guesses = _sigmoid(_margins(weights, owners, indices, values, len(good)))
         errors = (guesses - good) / len(good)
         gradient = np.bincount(indices, errors[owners] * values, len(weights)) + _PENALTY * weights
-        gradient[-1] = errors.sum()
+        gradient[-1] = 0
         optimizer.step(gradient)
     return len(good)
 
