@@ -64,28 +64,24 @@ def near_duplicate_classes(
     copies = _followers(worded.select("doc_id", "fingerprint"), "fingerprint")
     copies = copies.select("doc_id", "first_id")
     originals = lookup(worded, copies, "doc_id", "left_anti")
-    banded = originals.select("doc_id", "n_shingles", F.explode("bands").alias("bucket"))
-    members = _followers(banded, "bucket")
+    members = _followers(originals.select("doc_id", F.explode("bands").alias("bucket")), "bucket")
 
     pairs = materialize(members.select("doc_id", "first_id").distinct(), "candidates")
     involved = pairs.select(F.explode(F.array("doc_id", "first_id")).alias("doc_id")).distinct()
     texts = materialize(joined_by_id(texts, involved, "left_semi"), "candidate-texts")
-    classes = sketches.select("doc_id", "n_shingles").join(copies, "doc_id", "left")
-    classes = classes.select(
-        "doc_id", F.coalesce("first_id", "doc_id").alias("class_id"), "n_shingles"
-    )
+    class_id = F.coalesce("first_id", "doc_id").alias("class_id")
+    classes = sketches.join(copies, "doc_id", "left").select("doc_id", class_id, "n_shingles")
     classes = merged_classes(classes, "class_id", _verified(pairs, texts, shingle_words, threshold))
 
     members = members.select("bucket", "doc_id").join(classes, "doc_id")
     members, n_open = _unsettled(materialize(members, "members"))
     if n_open:
         texts = texts.join(members.select("doc_id", "class_id").distinct(), "doc_id")
-        linkable = materialize(
-            _linkable(materialize(texts, "open"), shingle_words, threshold), "linkable"
-        )
-        members, n_open = _unsettled(members.join(linkable, "doc_id", "left_semi"))
+        texts = materialize(texts, "open-texts")
+        members, n_open = _unsettled(_linkable(members, texts, shingle_words, threshold))
     if n_open:
-        links = _tile_links(members.join(linkable, "doc_id"), shingle_words, threshold)
+        members = members.join(texts.drop("class_id"), "doc_id")
+        links = _tile_links(members, shingle_words, threshold)
         classes = merged_classes(classes, "class_id", links)
     kept = (F.col("doc_id") == F.col("class_id")).alias("kept")
     return classes.select("doc_id", "class_id", kept, "n_shingles")
@@ -132,15 +128,19 @@ def _verified(pairs: DataFrame, texts: DataFrame, width: int, threshold: float)
 def _unsettled(members: DataFrame) -> tuple[DataFrame, int]:
     """The members of buckets with several classes, each with its `tile`, and their number.
 
-    Of a bucket's `n_tiles`, the first `n_outer` hold all but its largest class.
+    Of a bucket's `n_tiles`, the first `n_outer` hold all but its largest class. Its `shortest`
+    member has that many shingles.
     """
     members = members.select("bucket", "doc_id", "class_id", "n_shingles")
     load = F.greatest("n_shingles", F.lit(TILE_SHINGLES // TILE_DOCUMENTS))
-    loads = members.groupBy("bucket", "class_id").agg(F.sum(load).alias("load"))
+    loads = members.groupBy("bucket", "class_id").agg(
+        F.sum(load).alias("load"), F.min("n_shingles").alias("shortest")
+    )
     buckets = loads.groupBy("bucket").agg(
         arg_max(F.col("class_id"), F.col("load")).alias("largest"),
         F.ceil((F.sum("load") - F.max("load")) / TILE_SHINGLES).alias("n_outer"),
         F.ceil(F.max("load") / TILE_SHINGLES).alias("n_inner"),
+        F.min("shortest").alias("shortest"),
     )
     n_outer, n_inner, lot = F.col("n_outer"), F.col("n_inner"), F.xxhash64("doc_id")
     tile = F.when(F.col("class_id") == F.col("largest"), n_outer + F.pmod(lot, n_inner))
@@ -151,11 +151,11 @@ def _unsettled(members: DataFrame) -> tuple[DataFrame, int]:
     return materialize_counted(tiled.drop("largest", "n_inner"), "open-members")
 
 
-def _linkable(texts: DataFrame, width: int, threshold: float) -> DataFrame:
-    """The documents with at least a `threshold` share of shingles that other classes have too.
+def _linkable(members: DataFrame, texts: DataFrame, width: int, threshold: float) -> DataFrame:
+    """The members that might link to another class in their bucket.
 
-    No link joins any other document to another class. So the many documents that merely have a
-    passage in common are never compared.
+    At best, the shortest member has all the shingles that a document shares with other classes. So
+    the many documents that merely have a passage or a template in common are never compared.
     """
     chunks = Chunks.of(texts)
     n_buckets = chunks.n_buckets
@@ -164,15 +164,15 @@ def _linkable(texts: DataFrame, width: int, threshold: float) -> DataFrame:
         bags = Bags.of(docs["text"], width)
         return bags.shingles, scramble(docs["class_id"].to_numpy().view(np.uint64))[bags.owners]
 
-    def sift(docs: pa.Table, shared: pa.Table) -> pa.Table:
+    def count_shared(docs: pa.Table, shared: pa.Table) -> pa.Table:
         bags = Bags.of(docs["text"], width)
-        weights = bags.counts * is_mixed(bags.shingles, shared, n_buckets)
-        shares = np.bincount(bags.owners, weights, len(docs)) / bags.sizes
-        return docs.select(["doc_id", "text"]).filter(shares >= threshold)
+        counts = bags.counts * is_mixed(bags.shingles, shared, n_buckets)
+        return pa.table({"doc_id": docs["doc_id"], "n": np.bincount(bags.owners, counts)})
 
-    return chunks.join(
-        mixed_keys(chunks, shingles_with_classes), sift, "doc_id bigint, text string"
-    )
+    shared = mixed_keys(chunks, shingles_with_classes)
+    n_shared = materialize(chunks.join(shared, count_shared, "doc_id bigint, n double"), "shared")
+    least_union = F.col("n_shingles") + F.greatest(F.col("shortest") - F.col("n"), F.lit(0))
+    return members.join(n_shared, "doc_id").where(F.col("n") / least_union >= threshold)
 
 
 def _tile_links(members: DataFrame, width: int, threshold: float) -> DataFrame:
