@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.llm.arrays import ranges, scramble
+from tallymill.llm.arrays import ranges, scramble, sort_order
 from tallymill.llm.chunks import PARCELS, Chunks, pack, unpack
 from tallymill.llm.corpus import identified
 from tallymill.llm.training import Adam, train_and_average
@@ -31,7 +31,7 @@ N_SHAPES = 256
 # Every count gives up this much to the words of its shape that the corpus lacks.
 DISCOUNT = 0.75
 
-_COUNTED = np.dtype([("key", "<i8"), ("n", "<f4")])
+_COUNTED = np.dtype([("key", "<i8"), ("n", "<u4")])
 
 
 class LanguageModel(NamedTuple):
@@ -79,27 +79,27 @@ def _symbols(keys: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     return np.where(places < 0, keys % N_SHAPES, N_SHAPES + places)
 
 
-def _counted_parcels(chunks: Chunks) -> DataFrame:
-    """Each chunk's distinct words with their counts, addressed to the buckets of the vocabulary."""
-    n_buckets = chunks.n_buckets
+def _buckets(keys: np.ndarray, n_buckets: int) -> np.ndarray:
+    return (keys >> 32) % n_buckets
 
-    def count(docs: pa.Table) -> pa.Table:
-        keys, which = _distinct_keys(Words.of(docs["text"]))
-        records = np.empty(len(keys), _COUNTED)
-        records["key"], records["n"] = keys, np.bincount(which)
-        return pack(docs["chunk"][0].as_py(), (keys >> 32) % n_buckets, records)
 
-    return chunks.apply(count, PARCELS)
+def _count_words(texts: DataFrame) -> DataFrame:
+    n_buckets = Chunks.of(texts).n_buckets
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, "text"):
+            keys, which = _distinct_keys(Words.of(batch["text"]))
+            records = np.empty(len(keys), _COUNTED)
+            records["key"], records["n"] = keys, np.bincount(which)
+            yield from pack(0, _buckets(keys, n_buckets), records).to_batches()
 
-def _count_words(texts: DataFrame) -> DataFrame:
     def add_up(parcels: pa.Table) -> pa.Table:
         records, _ = unpack(parcels, _COUNTED)
         encoded = pa.array(records["key"].copy()).dictionary_encode()
         totals = np.bincount(encoded.indices.to_numpy(), records["n"]).astype(np.int64)
         return pa.table({"key": encoded.dictionary, "n": totals})
 
-    parcels = _counted_parcels(Chunks.of(texts))
+    parcels = texts.mapInArrow(count, PARCELS)
     return parcels.groupBy("bucket").applyInArrow(add_up, "key bigint, n bigint")
 
 
@@ -159,19 +159,26 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     that share one count once.
     """
     network, parameters, frequent, shape_totals, vocabulary = model
+    chunks = Chunks.of(identified(docs))
+    n_buckets = chunks.n_buckets
 
-    def look_up(parcels: pa.Table, known: pa.Table) -> pa.Table:
-        records, senders = unpack(parcels, _COUNTED)
-        records = records.copy()
-        places = _places_among(records["key"].copy(), known["key"].to_numpy())
-        records["n"] = np.append(known["n"].to_numpy(), 0)[places]
-        return pack(senders, 0, records)
+    def ask(docs: pa.Table) -> pa.Table:
+        keys, _ = _distinct_keys(Words.of(docs.sort_by("doc_id")["text"]))
+        return pack(docs["chunk"][0].as_py(), _buckets(keys, n_buckets), keys)
+
+    def look_up(bucket: tuple[pa.Scalar], parcels: pa.Table, known: pa.Table) -> pa.Table:
+        keys, senders = unpack(parcels, np.int64)
+        counts = np.append(known["n"].to_numpy(), 0)[_places_among(keys, known["key"].to_numpy())]
+        return pack(senders, bucket[0].as_py(), counts.astype(np.float32))
 
     def score(docs: pa.Table, answers: pa.Table) -> pa.Table:
-        words, (records, _) = Words.of(docs["text"]), unpack(answers, _COUNTED)
+        docs = docs.sort_by("doc_id")
+        words = Words.of(docs["text"])
         keys, which = _distinct_keys(words)
-        symbols = _symbols(keys, frequent)
-        counts = records["n"][_places_among(keys, records["key"].copy())]
+        symbols, counts = _symbols(keys, frequent), np.empty(len(keys))
+        # Each bucket answers in the order in which it was asked.
+        asked = sort_order(_buckets(keys, n_buckets))
+        counts[asked], _ = unpack(answers.sort_by("bucket"), np.float32)
         shares = (np.maximum(counts, 1) - DISCOUNT) / np.maximum(shape_totals[keys % N_SHAPES], 1)
         row, firsts = words.padded(symbols[which], network.reach, network.n_symbols)
         terms = network.log_probabilities(parameters, row, ranges(firsts, words.counts))
@@ -179,11 +186,8 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
         sums = np.bincount(words.owners(), terms, len(docs)).astype(float)
         return pa.table({"doc_id": docs["doc_id"], "n_words": words.counts, "log_likelihood": sums})
 
-    chunks = Chunks.of(identified(docs))
-    bucket = F.pmod(F.shiftright("key", 32), F.lit(chunks.n_buckets))
-    known = vocabulary.withColumn("bucket", bucket).groupBy("bucket")
-    answers = _counted_parcels(chunks).groupBy("bucket").cogroup(known).applyInArrow(
-        look_up, PARCELS
-    )
+    known = vocabulary.withColumn("bucket", F.pmod(F.shiftright("key", 32), F.lit(n_buckets)))
+    questions = chunks.apply(ask, PARCELS).groupBy("bucket")
+    answers = questions.cogroup(known.groupBy("bucket")).applyInArrow(look_up, PARCELS)
     scored = chunks.join(answers, score, "doc_id bigint, n_words bigint, log_likelihood double")
     return scored.withColumn("perplexity", F.exp(-F.try_divide("log_likelihood", "n_words")))

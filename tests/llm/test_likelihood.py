@@ -3,12 +3,22 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tallymill.llm.likelihood import LanguageModel, score_documents, train_language_model
+from tallymill.llm.likelihood import (
+    DISCOUNT,
+    LanguageModel,
+    _distinct_keys,
+    _symbols,
+    score_documents,
+    train_language_model,
+)
 from tallymill.llm.training import Adam
 from tallymill.llm.window_network import WindowNetwork
+from tallymill.llm.words import Words
 from tests.llm.corpora import ODD_DOCS, by_id, documents, numbered, split
+from tests.support import frame
 
 TINY = WindowNetwork(reach=2, n_embedding=3, n_hidden=8, n_groups=2, group_size=3)
 
@@ -60,6 +70,31 @@ def test_every_word_of_the_corpus_is_counted(model):
     assert sorted(row.n for row in model.vocabulary.collect()) == sorted(counts.values())
 
 
+def test_scores_equal_a_word_by_word_sum_with_the_counts_of_the_whole_corpus(spark, model):
+    counts, rows = dict(model.vocabulary.collect()), numbered(
+        ["rare7 first1 unseen rare399 rare7", "last2"]
+    )
+    # Counts that differ from word to word show whether each word gets its own.
+    counts = {key: n + key % 7 for key, n in counts.items()}
+    varied = model._replace(vocabulary=frame(spark, counts.items(), "key bigint, n bigint"))
+
+    def log_likelihood(text):
+        distinct, which = _distinct_keys(Words.of(pa.array([text])))
+        symbols = _symbols(distinct[which], model.frequent)
+        row, total = np.pad(symbols, 2, constant_values=model.network.n_symbols), 0
+        for place, key in enumerate(distinct[which].tolist(), 2):
+            total += model.network.log_probabilities(model.parameters, row, np.array([place]))[0]
+            if key not in model.frequent:
+                total += math.log(
+                    (counts.get(key, 1) - DISCOUNT) / max(1, model.shape_totals[row[place]])
+                )
+        return total
+
+    scored = sorted(score_documents(documents(spark, rows), varied).collect())
+    expected = [log_likelihood(text) for _, text, _ in rows]
+    assert [row.log_likelihood for row in scored] == pytest.approx(expected, abs=1e-4)
+
+
 def test_held_out_text_beats_its_own_words_shuffled_and_unknown_words(spark, model):
     words = phrases(-1)
     texts = [words, random.Random(0).sample(words, len(words)), [f"{word}?" for word in words]]
