@@ -114,23 +114,12 @@ def lookup(
     return joined.drop(salt.name)
 
 
-def salted_join(
-    left: DataFrame,
-    right: DataFrame,
-    on: Keys,
-    hot_left: Mapping[int, int],
-    hot_right: Mapping[int, int],
-) -> DataFrame:
-    """An inner join of batches or streams, given the `hot_keys` of each side."""
-    _require_same_types(left, right, on)
-    rows, columns = Salt(on, hot_left, "_row"), Salt(on, hot_right, "_column")
-    keys = _as_list(on) + rows.columns + columns.columns
-    joined = columns.copy(rows.deal(left)).join(rows.copy(columns.deal(right)), keys)
-    return joined.drop(rows.name, columns.name)
-
-
 def many_to_many(left: DataFrame, right: DataFrame, on: Keys) -> DataFrame:
     """An inner join in which a key may be hot on either side, or on both."""
     if fits_broadcast(right) or fits_broadcast(left):
         return left.join(right, _as_list(on))
-    return salted_join(left, right, on, hot_keys(left, on), hot_keys(right, on))
+    _require_same_types(left, right, on)
+    rows, columns = Salt(on, hot_keys(left, on), "_row"), Salt(on, hot_keys(right, on), "_column")
+    keys = _as_list(on) + rows.columns + columns.columns
+    joined = columns.copy(rows.deal(left)).join(rows.copy(columns.deal(right)), keys)
+    return joined.drop(rows.name, columns.name)

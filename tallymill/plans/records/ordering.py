@@ -64,8 +64,9 @@ def write_sorted(
     folder_name = F.lpad(F.col("bucket").cast("string"), len(str(len(boundaries))), "0")
     in_order = total_sort(bucketed.withColumn("bucket", folder_name), *bucketed.columns)
     write_lines(in_order, path, partition_by=["bucket"])
-    written = records.sparkSession.read.schema("line string, bucket int").text(path, lineSep="\n")
-    return parse_key_value(written, keep=["bucket"]).select(*bucketed.columns)
+    bucket = F.regexp_extract("_metadata.file_path", r"bucket=([0-9]+)/[^/]*\z", 1).cast("int")
+    written = records.sparkSession.read.text(path, lineSep="\n").select("value", bucket)
+    return parse_key_value(written.toDF("line", "bucket"), keep=["bucket"]).select(bucketed.columns)
 
 
 def sorted_table(spark: SparkSession, path: str) -> MergedTable:
