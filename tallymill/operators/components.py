@@ -22,9 +22,9 @@ def named_components(members: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each vertex with the smallest vertex and the size of its connected component.
 
-    Vertices merge into a nearby leader until no edge is left. Steps take turns to choose leaders
-    by name, which swallows a star around its least vertex at once, and by hash, which removes a
-    constant share of the vertices, so that even a chain takes logarithmically many.
+    Vertices merge into a nearby leader until no edge is left. Two steps choose leaders by name,
+    which swallows any star. Every third chooses by hash, which removes a constant share of the
+    vertices, so even a chain takes logarithmically many steps.
     """
     loop = LoopState("contracted-edges")
     remaining, _ = loop.save(undirected(edges), F.count("*"))
@@ -41,7 +41,7 @@ def _leaders(edges: DataFrame, step: int) -> DataFrame:
     """Each vertex picks the first of itself and its neighbours, then that one's pick."""
 
     def rank(vertex: str) -> Column:
-        lot = F.xxhash64(vertex, F.lit(step)) if step % 2 else F.lit(0)
+        lot = F.xxhash64(vertex, F.lit(step)) if step % 3 == 2 else F.lit(0)
         return F.struct(lot.alias("lot"), F.col(vertex).alias("name"))
 
     pick = F.least(rank("src"), F.min(rank("dst")))["name"]
