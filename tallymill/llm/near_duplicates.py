@@ -4,7 +4,7 @@ Documents that agree in a band share a bucket, and every link is verified on the
 bucket is capped, and none is expanded into its pairs:
 
 1. Documents with equal bags of shingles count as one.
-2. Each member of a bucket is compared with the bucket's first, which settles most buckets.
+2. Each member of a bucket is compared with its most central one, which settles most buckets.
 3. Members that share too few shingles with other classes to link to any are set aside.
 4. What is left of a bucket is cut into tiles of bounded size. Each tile outside the bucket's
    largest class meets every other tile in a task, which returns at most one link per member.
@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.matrices import as_lists
@@ -29,7 +29,7 @@ from tallymill.llm.bag_minhash import (
 from tallymill.llm.chunks import Chunks, is_mixed, mixed_keys
 from tallymill.llm.corpus import identified, joined_by_id, merged_classes
 from tallymill.llm.words import small_batches
-from tallymill.operators.aggregates import arg_max
+from tallymill.operators.aggregates import arg_max, count_by
 from tallymill.operators.edges import with_ends
 from tallymill.operators.joins import lookup
 from tallymill.sources.workspace import materialize, materialize_counted
@@ -61,13 +61,12 @@ def near_duplicate_classes(
     texts = identified(docs)
     sketches = materialize(_sketches(texts, shingle_words, n_bands, band_rows), "sketches")
     worded = sketches.where(F.col("n_shingles") > 0)
-    copies = _followers(worded.select("doc_id", "fingerprint"), "fingerprint")
-    copies = copies.select("doc_id", "first_id")
+    copies = _copies(worded.select("doc_id", "fingerprint"))
     originals = lookup(worded, copies, "doc_id", "left_anti")
-    members = _followers(originals.select("doc_id", F.explode("bands").alias("bucket")), "bucket")
+    members = _around_pivots(originals.select("doc_id", F.explode("bands").alias("bucket")))
 
-    pairs = materialize(members.select("doc_id", "first_id").distinct(), "candidates")
-    involved = pairs.select(F.explode(F.array("doc_id", "first_id")).alias("doc_id")).distinct()
+    pairs = materialize(members.select("doc_id", "pivot").distinct(), "candidates")
+    involved = pairs.select(F.explode(F.array("doc_id", "pivot")).alias("doc_id")).distinct()
     texts = materialize(joined_by_id(texts, involved, "left_semi"), "candidate-texts")
     class_id = F.coalesce("first_id", "doc_id").alias("class_id")
     classes = sketches.join(copies, "doc_id", "left").select("doc_id", class_id, "n_shingles")
@@ -105,12 +104,26 @@ def _sketches(texts: DataFrame, width: int, n_bands: int, band_rows: int) -> Dat
     return texts.mapInArrow(sketch, schema)
 
 
-def _followers(rows: DataFrame, key: str) -> DataFrame:
-    """The rows that share their key with a smaller `doc_id`, with the smallest as `first_id`."""
-    groups = rows.groupBy(key).agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n"))
-    shared = materialize(groups.where(F.col("n") > 1).drop("n"), "shared-keys")
-    followers = lookup(rows, shared, key).where(F.col("doc_id") != F.col("first_id"))
-    return materialize(followers, "followers")
+def _copies(bags: DataFrame) -> DataFrame:
+    """Each `doc_id` that shares its fingerprint with a smaller one, and the `first_id`."""
+    groups = bags.groupBy("fingerprint").agg(F.min("doc_id"), F.count("*"))
+    groups = materialize(groups.toDF("fingerprint", "first_id", "n").where("n > 1"), "copied")
+    copies = lookup(bags, groups, "fingerprint").where("doc_id != first_id")
+    return materialize(copies.select("doc_id", "first_id"), "copies")
+
+
+def _around_pivots(banded: DataFrame) -> DataFrame:
+    """The members of shared buckets, each with its bucket's `pivot`, but without that itself.
+
+    The pivot is the member whose buckets are fullest. Among edited copies that is the original or
+    one very close to it, to which most of the others link.
+    """
+    shared = materialize(count_by(banded, "bucket").where("n > 1"), "shared-buckets")
+    members = materialize(lookup(banded, shared, "bucket"), "bucket-members")
+    rated = members.withColumn("company", F.sum("n").over(Window.partitionBy("doc_id")))
+    pivots = rated.groupBy("bucket").agg(arg_max(F.col("doc_id"), F.col("company")).alias("pivot"))
+    led = lookup(members, materialize(pivots, "pivots"), "bucket").where("doc_id != pivot")
+    return materialize(led.drop("n"), "followers")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, width: int, threshold: float) -> DataFrame:

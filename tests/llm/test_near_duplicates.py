@@ -6,8 +6,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from tallymill.llm import near_duplicates
 from tallymill.llm.bag_minhash import Bags, mutual_similarities, paired_similarities, signatures
 from tallymill.llm.near_duplicates import near_duplicate_classes
+from tallymill.sources.workspace import materialize
 from tests.llm.corpora import ODD_DOCS, by_id, documents, edited, numbered, prose, split
 from tests.support import assert_rows
 
@@ -23,7 +25,7 @@ def similarity(left, right):
     return shared and shared / (left.total() + right.total() - shared)
 
 
-def assert_equals_brute_force(spark, rows):
+def assert_equals_brute_force(spark, rows, **options):
     bags = {doc_id: bag(text) for doc_id, text in by_id(rows).items()}
     classes = {doc_id: doc_id for doc_id in bags}
     for one, other in combinations(bags, 2):
@@ -33,7 +35,7 @@ def assert_equals_brute_force(spark, rows):
     expected = [
         (doc_id, name, doc_id == name, bags[doc_id].total()) for doc_id, name in classes.items()
     ]
-    assert_rows(near_duplicate_classes(documents(spark, rows)), expected)
+    assert_rows(near_duplicate_classes(documents(spark, rows), **options), expected)
     return classes
 
 
@@ -89,13 +91,34 @@ def test_copies_chains_the_threshold_and_odd_rows(spark):
     assert (classes[1], classes[3], classes[len(texts) - 1]) == (0, 3, len(texts) - 25)
 
 
-def test_crowded_buckets_whose_first_members_link_to_nothing_lose_no_link(
-    spark, monkeypatch, salting
+@pytest.fixture
+def tile_links(monkeypatch):
+    """The links that only the comparison of tiles found, for each time that it ran."""
+    found, compare = [], near_duplicates._tile_links
+
+    def noting_compare(*arguments):
+        found.append(materialize(compare(*arguments), "tile-links"))
+        return found[-1]
+
+    monkeypatch.setattr(near_duplicates, "_tile_links", noting_compare)
+    return found
+
+
+def test_crowded_buckets_lose_no_link_that_passes_their_pivot_by(
+    spark, monkeypatch, salting, tile_links
 ):
-    monkeypatch.setattr("tallymill.llm.near_duplicates.TILE_SHINGLES", 2_000)
-    original, passage = prose(0, 150), prose(1, 100)
-    texts = [edited(original, seed, 6 - seed // 20) for seed in range(100)]
-    texts += [f"{passage} {prose(seed, 45)}" for seed in range(2, 60)]
-    classes = assert_equals_brute_force(spark, numbered([*texts, edited(texts[-1], 0, 1)]))
-    sizes = Counter(classes.values())
-    assert sizes[0] == 1 and max(sizes.values()) > 10
+    monkeypatch.setattr(near_duplicates, "TILE_SHINGLES", 2_000)
+    template = prose(0, 150)
+    variants = [f"{template} {prose(seed, 40)}" for seed in range(1, 60)]
+    texts = [template, *variants, *(f"{text} more" for text in variants)]
+    # With so few bands, many pairs meet only in the buckets of the template.
+    classes = assert_equals_brute_force(spark, numbered(texts), n_bands=4, band_rows=1)
+    assert len(set(classes.values())) == 60 and tile_links[0].count() > 0
+
+
+def test_a_large_group_of_edited_copies_is_settled_by_its_original(spark, tile_links):
+    original = prose(0, 150)
+    texts = [edited(original, seed, 3) for seed in range(1500)] + [original]
+    classes = near_duplicate_classes(documents(spark, numbered(texts)))
+    assert_rows(classes.groupBy("class_id").count(), [(0, len(texts))])
+    assert not tile_links
