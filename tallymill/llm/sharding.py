@@ -31,8 +31,8 @@ def shard_documents(
 
     `links` may name further documents that belong together, as two columns of ids. The result also
     has `doc_id`, `size` (the text's UTF-8 bytes plus 1), `text_crc32` and `text_digest`. By the law
-    `bytes`, a shard's size differs from the mean by at most the largest document; by `rows`, the
-    shards' counts are at most one apart. Balance comes first: a group too large for a shard is cut.
+    `bytes`, a shard is within one average document of the mean size, unless single documents rival
+    a shard. By `rows`, counts are at most one apart. A group too large for a shard is cut.
 
     A null text counts as empty. Every row gets a slot, also if it is repeated or has no id. The
     result does not depend on the order or partitioning of the rows.
@@ -93,10 +93,12 @@ def assign_shards(
     """
     if n_shards < 1:
         raise ValueError(f"there must be at least one shard, not {n_shards}")
-    nodes, total = materialize_measured(nodes, "nodes", F.zeroifnull(F.sum("weight")))
+    totals = F.array(F.zeroifnull(F.sum("weight")), F.count("*"))
+    nodes, (total, n_nodes) = materialize_measured(nodes.select("node", "weight"), "nodes", totals)
     quotas = total // n_shards + (np.arange(n_shards) < total % n_shards)
     arcs = materialize(both_ways(undirected(links.toDF("src", "dst"))).toDF("node", "peer"), "arcs")
-    placed = _filled(nodes, _propagated(nodes, arcs, quotas, max_steps), quotas)
+    linked = _propagated(nodes, arcs, quotas, max_steps)
+    placed = _filled(nodes, linked, quotas, total / max(1, n_nodes))
     slotted = with_offsets(placed, ["shard"], F.xxhash64(F.lit("slot"), "node"), F.lit(1), "slot")
     return slotted.select("node", "shard", "slot")
 
@@ -180,17 +182,26 @@ def _admitted(wishes: DataFrame, quotas: np.ndarray, step: int) -> DataFrame:
     return everyone.select("node", "weight", "degree", shard.alias("shard"), "moved")
 
 
-def _filled(nodes: DataFrame, linked: DataFrame, quotas: np.ndarray) -> DataFrame:
-    """Cut each shard back to its quota, and lay all other nodes end to end over the room left."""
-    weight, lot = F.col("weight"), F.xxhash64(F.lit("fill"), "node")
-    middle = F.col("offset") + weight / 2
-    queued = with_offsets(linked, ["shard"], lot, weight)
-    staying = queued.where(middle < F.get(F.lit(quotas.tolist()), "shard")).select("node", "shard")
+def _filled(nodes: DataFrame, linked: DataFrame, quotas: np.ndarray, mean: float) -> DataFrame:
+    """Cut each shard back to its quota; fill the room left with heavy nodes, then light ones."""
+    weight = F.col("weight")
+    queued = with_offsets(linked, ["shard"], F.xxhash64(F.lit("stay"), "node"), weight)
+    fits = F.col("offset") + weight <= F.get(F.lit(quotas.tolist()), "shard")
+    staying = queued.where(fits).select("node", "shard")
     nodes = materialize(nodes.join(staying, "node", "left"), "staying")
+    return _poured(_poured(nodes, weight > mean, quotas), F.lit(True), quotas)
 
-    loads = dict(nodes.groupBy("shard").agg(F.sum("weight")).collect())
+
+def _poured(nodes: DataFrame, is_due: Column, quotas: np.ndarray) -> DataFrame:
+    """Lay the nodes that are due and have no shard end to end over the room in the shards."""
+    is_poured = F.isnull("shard") & is_due
+    counted = nodes.where(F.isnotnull("shard") | is_due)
+    loads = dict(counted.groupBy("shard").agg(F.sum("weight")).collect())
+    if None not in loads:
+        return nodes
     room = [max(0, int(quota) - loads.get(shard, 0)) for shard, quota in enumerate(quotas)]
-    ends = [end * loads.get(None, 0) / max(1, sum(room)) for end in accumulate(room[:-1])]
-    free = with_offsets(nodes.where(F.isnull("shard")), [], lot, weight)
-    poured = free.select("node", range_bucket(middle, ends).alias("shard"))
-    return materialize(nodes.select("node", "shard").dropna().union(poured), "placed")
+    ends = [end * loads[None] / max(1, sum(room)) for end in accumulate(room[:-1])]
+    weight, lot = F.col("weight"), F.xxhash64(F.lit("pour"), "node")
+    laid = with_offsets(nodes.where(is_poured), [], lot, weight)
+    poured = laid.select("node", weight, range_bucket(F.col("offset") + weight / 2, ends))
+    return materialize(nodes.where(~is_poured).union(poured), "poured")

@@ -34,7 +34,7 @@ def test_equal_texts_share_a_shard_and_bytes_are_even(spark, tmp_path):
 
     shards = by_shard(found)
     loads = np.array([sum(row.size for row in shards[shard]) for shard in range(4)])
-    assert np.abs(loads - loads.mean()).max() <= max(row.size for row in found)
+    assert np.abs(loads - loads.mean()).max() <= np.mean([row.size for row in found])
     assert tuples(shard_documents(documents(spark, rows[::-1], 5), 4)) == tuples(places)
 
     write_shards(docs, places, str(tmp_path / "shards"))
