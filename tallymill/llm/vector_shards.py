@@ -2,7 +2,7 @@
 
 A vector has one home shard. It is also a spare member of the second nearest cell of each split, so
 that the graphs of neighbouring shards share points, and it visits, as a query only, every shard
-whose border is within a margin of it. A cell is split until its members fit, however dense it is.
+whose border is within a margin of it. A cell is split until it is small, however dense it is.
 """
 
 from functools import reduce
@@ -37,38 +37,42 @@ def unit_vectors(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def overlapping_shards(vectors: DataFrame, max_members: int, margin: float) -> DataFrame:
-    """Split each `cell` of rows with a `vec_id` and a `vector` until none has too many members.
+def overlapping_shards(vectors: DataFrame, shard_size: int, margin: float) -> DataFrame:
+    """Split each `cell` of `vec_id`s and `vector`s until none is home to more than `shard_size`.
 
     Each row comes back once per shard, with that shard as its `cell`, its `role` there, and the
-    `n_blocks` that the shard's rows fill. The margin is given in units of `1 / sqrt(dimension)`.
+    `n_blocks` that the shard's rows fill. A shard takes spare members for about half its size, and
+    any others only visit. The margin is given in units of `1 / sqrt(dimension)`.
     """
-    if max_members < 8:
-        raise ValueError(f"a shard must hold at least 8 vectors, not {max_members}")
+    if shard_size < 8:
+        raise ValueError(f"a shard must hold at least 8 vectors, not {shard_size}")
     reach = margin / F.sqrt(F.size("vector"))
     rows, shards = vectors.withColumns({"role": F.lit(HOME).cast("bigint"), "reach": reach}), []
-    is_crowded = F.col("n_members") > max_members
+    is_crowded = F.col("n_home") > shard_size
+    is_surplus = uniform("vec_id", "cell") * F.col("n_spare") > shard_size / 2
+    role = F.when((F.col("role") == SPARE) & is_surplus, VISITOR).otherwise(F.col("role"))
     while True:
         sizes = rows.groupBy("cell").agg(
             F.count_if(F.col("role") == HOME).alias("n_home"),
-            F.count_if(F.col("role") != VISITOR).alias("n_members"),
+            F.count_if(F.col("role") == SPARE).alias("n_spare"),
             F.ceil(F.count("*") / BLOCK_ROWS).alias("n_blocks"),
         )
         inhabited = sizes.where(F.col("n_home") > 0)
         sizes, n_crowded = materialize_measured(inhabited, "cells", F.count_if(is_crowded))
         sized = lookup(rows, sizes, "cell")
-        shards.append(sized.where(~is_crowded).select(*vectors.columns, "role", "n_blocks"))
+        small = sized.where(~is_crowded)
+        shards.append(small.select(*vectors.columns, role.alias("role"), "n_blocks"))
         if not n_crowded:
             return reduce(DataFrame.union, shards)
-        rows = materialize(_split(sized.where(is_crowded), rows.columns, max_members), "cell-rows")
+        rows = materialize(_split(sized.where(is_crowded), rows.columns, shard_size), "cell-rows")
 
 
-def _split(crowded: DataFrame, columns: list[str], max_members: int) -> DataFrame:
+def _split(crowded: DataFrame, columns: list[str], shard_size: int) -> DataFrame:
     """Fit centres to a bounded sample of each cell, and deal all its rows out to them."""
-    # Home vectors are members twice, and children are meant to be half full.
-    n_children = F.least(F.ceil(4 * F.col("n_members") / max_members), F.lit(_MAX_CHILDREN))
-    is_drawn = uniform("cell", "vec_id") * F.col("n_members") < n_children * _SAMPLES_PER_CHILD
-    sample = crowded.where((F.col("role") != VISITOR) & is_drawn)
+    # Children are meant to be a third full, so that few of them need another split.
+    n_children = F.least(F.ceil(3 * F.col("n_home") / shard_size), F.lit(_MAX_CHILDREN))
+    is_drawn = uniform("cell", "vec_id") * F.col("n_home") < n_children * _SAMPLES_PER_CHILD
+    sample = crowded.where((F.col("role") == HOME) & is_drawn)
     sample = sample.select("cell", "vec_id", "vector", "n_blocks", n_children.alias("n_children"))
     fitted = sample.groupBy("cell").applyInArrow(
         _fit, "cell string, n_blocks bigint, centres binary"

@@ -54,7 +54,7 @@ def test_vectors_that_point_the_same_way_are_still_split_and_still_meet(spark):
         F.count_if(F.col("role") == HOME), F.count_if(F.col("role") != VISITOR), F.count("*")
     )
     _, n_home, n_members, n_rows = zip(*sizes.collect())
-    assert sum(n_home) == 40 and max(n_members) <= 32 and set(n_rows) == {40}
+    assert sum(n_home) == 40 and max(n_home) <= 32 and max(n_members) < 40 and set(n_rows) == {40}
 
 
 @pytest.mark.parametrize("margin, min_recall", [(2.5, 0.95), (0.6, 0.97)])
