@@ -116,14 +116,19 @@ def _around_pivots(banded: DataFrame) -> DataFrame:
     """The members of shared buckets, each with its bucket's `pivot`, but without that itself.
 
     The pivot is the member whose buckets are fullest. Among edited copies that is the original or
-    one very close to it, to which most of the others link.
+    one very close to it, to which most of the others link. Such a group fills a bucket in every
+    band, so the buckets of one pivot become one wherever that makes fewer pairs.
     """
     shared = materialize(count_by(banded, "bucket").where("n > 1"), "shared-buckets")
     members = materialize(lookup(banded, shared, "bucket"), "bucket-members")
     rated = members.withColumn("company", F.sum("n").over(Window.partitionBy("doc_id")))
     pivots = rated.groupBy("bucket").agg(arg_max(F.col("doc_id"), F.col("company")).alias("pivot"))
     led = lookup(members, materialize(pivots, "pivots"), "bucket").where("doc_id != pivot")
-    return materialize(led.drop("n"), "followers")
+    is_cheaper_as_one = F.count_distinct("doc_id") ** 2 <= F.sum(F.col("n") - 1.0)
+    plans = materialize(led.groupBy("pivot").agg(is_cheaper_as_one.alias("as_one")), "plans")
+    bucket = F.when(F.col("as_one"), F.xxhash64("pivot")).otherwise(F.col("bucket"))
+    regrouped = lookup(led, plans, "pivot").select(bucket.alias("bucket"), "doc_id", "pivot")
+    return materialize(regrouped.distinct(), "followers")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, width: int, threshold: float) -> DataFrame:
