@@ -4,8 +4,8 @@ The index is a table with one row per shard of a few megabytes. It knows nothing
 so it can be stored and searched again for the next one. No text is shuffled.
 """
 
-from collections.abc import Iterator
-from functools import reduce
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -29,7 +29,6 @@ from tallymill.llm.fm_index import FmIndex
 from tallymill.llm.words import BATCH_BYTES, FOLDED, Words, small_batches
 from tallymill.sources.workspace import materialize, materialize_measured
 
-WINDOW_WORDS = 13
 BLOCK_BYTES = 8 << 20
 SHARDS_PER_FILE = 64
 
@@ -40,6 +39,8 @@ _SHARDS = (
 )
 _FINDINGS = f"doc_id bigint, n_words bigint, spans {_SPANS}, item_ids array<string>"
 
+Batches = Iterator[pa.RecordBatch]
+
 
 class _Phrases(NamedTuple):
     """Window `i` is `symbols[starts[i]:][:lengths[i]]` and belongs to `item_ids[items[i]]`."""
@@ -62,28 +63,28 @@ class _Phrases(NamedTuple):
         return cls(encoded.dictionary, symbols, starts, lengths[owners], owners, item_ids)
 
 
+def _shards(batches: Batches, shard_bytes: int = BATCH_BYTES) -> Batches:
+    for batch in small_batches(batches, "text", max_bytes=shard_bytes):
+        words = Words.of(batch["text"], FOLDED)
+        encoded = words.strings().dictionary_encode()
+        symbols, _ = words.padded(encoded.indices.to_numpy() + _FIRST_WORD, 1, _BETWEEN_TEXTS)
+        symbols[-1] = _END
+        index = FmIndex.of(symbols)
+        spelled, bounds = raw_bytes(encoded.dictionary)
+        yield pa.record_batch(
+            {
+                "doc_ids": [batch["doc_id"].to_numpy()],
+                "n_words": [words.counts],
+                "vocabulary": from_bytes(spelled, bounds[[0, -1]], pa.string()),
+                "planes": [index.planes.tobytes()],
+                "samples": [index.samples.tobytes()],
+            }
+        )
+
+
 def build_index(docs: DataFrame, shard_bytes: int = BATCH_BYTES) -> DataFrame:
     """One FM-index of words for about every `shard_bytes` of text. No document is split."""
-
-    def index_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "text", max_bytes=shard_bytes):
-            words = Words.of(batch["text"], FOLDED)
-            encoded = words.strings().dictionary_encode()
-            symbols, _ = words.padded(encoded.indices.to_numpy() + _FIRST_WORD, 1, _BETWEEN_TEXTS)
-            symbols[-1] = _END
-            index = FmIndex.of(symbols)
-            spelled, bounds = raw_bytes(encoded.dictionary)
-            yield pa.record_batch(
-                {
-                    "doc_ids": [batch["doc_id"].to_numpy()],
-                    "n_words": [words.counts],
-                    "vocabulary": from_bytes(spelled, bounds[[0, -1]], pa.string()),
-                    "planes": [index.planes.tobytes()],
-                    "samples": [index.samples.tobytes()],
-                }
-            )
-
-    return identified(docs).mapInArrow(index_shards, _SHARDS)
+    return identified(docs).mapInArrow(partial(_shards, shard_bytes=shard_bytes), _SHARDS)
 
 
 def write_index(docs: DataFrame, path: str) -> DataFrame:
@@ -134,15 +135,17 @@ def _distinct(table: pa.Table, *names: str) -> pa.Table:
     return table.group_by(names, use_threads=False).aggregate([])
 
 
-def _search(index: DataFrame, items: DataFrame, window: int) -> DataFrame:
+def _search(
+    rows: DataFrame, as_shards: Callable[[Batches], Batches], items: DataFrame, window: int
+) -> DataFrame:
     phrases = _Phrases.of(items.select("item_id", "text").toArrow(), window)
 
-    def search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+    def search_shards(batches: Batches) -> Batches:
+        for batch in as_shards(batches):
             for row in range(len(batch)):
                 yield _search_shard(batch.slice(row, 1), phrases)
 
-    return index.mapInArrow(search_shards, _FINDINGS)
+    return rows.mapInArrow(search_shards, _FINDINGS)
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
@@ -170,32 +173,45 @@ def _merged(spans: Column) -> Column:
     return F.aggregate(F.array_sort(spans), F.array().cast(_SPANS), extend)
 
 
-def search_index(
-    index: DataFrame,
-    benchmark: DataFrame,
-    *,
-    window: int = WINDOW_WORDS,
-    min_percent: int = 5,
-    block_bytes: int = BLOCK_BYTES,
-) -> DataFrame:
-    """What each indexed document shares with a benchmark of `item_id` and `text`.
+class Rule(NamedTuple):
+    """The words in a `window`, and the share of hit words from which a document is contaminated."""
+
+    window: int = 13
+    min_percent: int = 5
+
+
+def find_contamination(docs: DataFrame, benchmark: DataFrame, rule: Rule = Rule()) -> DataFrame:
+    """What each document shares with a benchmark of `item_id` and `text`.
 
     Words are runs of ASCII letters and digits and of anything beyond ASCII, with A-Z lower-cased. A
-    window is `window` consecutive words of an item, or a whole item with fewer. A word is hit if it
-    lies in any occurrence of a window. The result has `doc_id`, `n_words`, `n_hit`, the merged
-    `spans` of hit words, the sorted `item_ids` that occur, as strings, and whether at least
-    `min_percent` of the words are hit: `contaminated`.
-
-    The benchmark goes to the tasks in blocks of `block_bytes`, each searched in every shard. Null
-    texts have no words. Items that share an id count once, and one without hits but is not listed.
-    Documents without a `doc_id` are left out, and those that share one count once.
+    window is that many consecutive words of an item, or a whole item with fewer. A word is hit if
+    it lies in any occurrence of a window. The result has `doc_id`, `n_words`, `n_hit`, the merged
+    `spans` of hit words, the sorted `item_ids` that occur, as strings, and whether the document is
+    `contaminated`. Each shard is searched by the task that indexed it.
+
+    Null texts have no words. Items that share an id count once, and one without an id hits words
+    but is not listed. Documents without a `doc_id` are left out; those that share one count once.
     """
-    blocks = _blocks(benchmark, block_bytes)
+    return _findings(identified(docs), _shards, benchmark, rule)
+
+
+def search_index(index: DataFrame, benchmark: DataFrame, rule: Rule = Rule()) -> DataFrame:
+    """`find_contamination` in a stored index, which spares indexing again for each block."""
+    return _findings(index, iter, benchmark, rule)
+
+
+def _findings(
+    rows: DataFrame, as_shards: Callable[[Batches], Batches], benchmark: DataFrame, rule: Rule
+) -> DataFrame:
+    """Send the benchmark to the tasks in blocks of bounded size, and search each in every shard."""
+    window, min_percent = rule
+    blocks = _blocks(benchmark, BLOCK_BYTES)
     if len(blocks) == 1:
-        findings = _search(index, blocks[0], window)
+        findings = _search(rows, as_shards, blocks[0], window)
     else:
-        index = materialize(index, "fm-index")
-        parts = [materialize(_search(index, block, window), "findings") for block in blocks]
+        parts = [
+            materialize(_search(rows, as_shards, block, window), "findings") for block in blocks
+        ]
         findings = reduce(DataFrame.union, parts).groupBy("doc_id", "n_words")
         findings = findings.agg(
             _merged(F.flatten(F.collect_list("spans"))).alias("spans"),
@@ -208,11 +224,6 @@ def search_index(
     return counted.withColumn("contaminated", 100 * F.col("n_hit") >= enough)
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Index the documents and search them once; see `search_index`."""
-    return search_index(build_index(docs), benchmark)
-
-
 def without_spans(text: Column, spans: Column) -> Column:
     """A text without the `spans` of words that `search_index` found in it. Null becomes empty."""
 

@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallymill.llm.decontamination import (
+    Rule,
     build_index,
     find_contamination,
     search_index,
@@ -79,14 +80,17 @@ def test_planted_passages_the_five_percent_rule_and_odd_rows(spark):
 
 
 @pytest.mark.parametrize("block_bytes", [50, 10_000])
-def test_a_stored_index_of_many_shards_serves_a_benchmark_in_blocks(spark, tmp_path, block_bytes):
+def test_a_stored_index_of_many_shards_serves_a_benchmark_in_blocks(
+    spark, tmp_path, monkeypatch, block_bytes
+):
+    monkeypatch.setattr("tallymill.llm.decontamination.BLOCK_BYTES", block_bytes)
     rng = random.Random(0)
     rows = numbered(" ".join(rng.choices("abC", k=rng.randrange(60))) for _ in range(50))
     items = [(n % 7, " ".join(rng.choices("Abc", k=rng.randrange(3, 7)))) for n in range(10)]
     index = write_table(
         build_index(documents(spark, rows), shard_bytes=300), str(tmp_path / "index")
     )
-    findings = search_index(index, frame(spark, items, ITEMS), window=4, block_bytes=block_bytes)
+    findings = search_index(index, frame(spark, items, ITEMS), Rule(window=4))
     assert index.count() > 8
     assert_equals_brute_force(findings, rows, items, 4)
 
