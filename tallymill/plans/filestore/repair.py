@@ -131,9 +131,8 @@ def _overwritten(actions: DataFrame) -> DataFrame:
 def patched(mirror: DataFrame, patch: Patch) -> DataFrame:
     """The blocks of the repaired mirror. An empty block marks the end of each file."""
     action, start = F.col("action"), F.col("byte_offset")
-    new_size = F.when(action == "truncate", start).when(
-        action != "delete", start + F.col("n_bytes")
-    )
+    end = start + F.col("n_bytes")
+    new_size = F.when(action == "truncate", start).when(action != "delete", end)
     sizes = file_sizes(mirror).join(patch.actions.where(action != "overwrite"), "file_path", "full")
     sizes = sizes.select("file_path", F.nvl2(action, new_size, "file_size").alias("size")).dropna()
     sizes = materialize(sizes, "sizes")

@@ -47,9 +47,8 @@ def _spread(rows: DataFrame) -> DataFrame:
     if size < MIN_BYTES_TO_SPREAD or count_files(rows) >= n_cores:
         return rows
     is_splittable = not any(name.endswith(".gz") for name in rows.inputFiles())
-    return rows if is_splittable and size >= n_cores * BYTES_PER_SPLIT else rows.repartition(
-        n_cores
-    )
+    has_enough_splits = is_splittable and size >= n_cores * BYTES_PER_SPLIT
+    return rows if has_enough_splits else rows.repartition(n_cores)
 
 
 @dataclass(frozen=True)
