@@ -41,12 +41,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the ids of which a twentieth of the words are benchmark passages. Null texts stay."""
-    docs, benchmark = one_row_per_id(docs, "doc_id"), spark.read.parquet(
-        f"{sf_dir}/benchmark.parquet"
-    )
-    return joined_by_id(
-        docs, find_contamination(docs, benchmark).where("contaminated"), "left_anti"
-    )
+    docs = one_row_per_id(docs, "doc_id")
+    findings = find_contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return joined_by_id(docs, findings.where("contaminated"), "left_anti")
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -24,9 +24,8 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
     ranks, compared = symbols.astype(np.int64), 1
     while len(tied):
         suffixes = order[tied]
-        keys = ranks[suffixes] * (int(ranks.max()) + 1) + ranks.take(
-            suffixes + compared, mode="clip"
-        )
+        further = ranks.take(suffixes + compared, mode="clip")
+        keys = ranks[suffixes] * (int(ranks.max()) + 1) + further
         by_key = sort_order(keys)
         order[tied] = suffixes = suffixes[by_key]
         starts, lengths = runs(keys[by_key])

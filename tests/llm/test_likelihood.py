@@ -71,11 +71,9 @@ def test_every_word_of_the_corpus_is_counted(model):
 
 
 def test_scores_equal_a_word_by_word_sum_with_the_counts_of_the_whole_corpus(spark, model):
-    counts, rows = dict(model.vocabulary.collect()), numbered(
-        ["rare7 first1 unseen rare399 rare7", "last2"]
-    )
+    rows = numbered(["rare7 first1 unseen rare399 rare7", "last2"])
     # Counts that differ from word to word show whether each word gets its own.
-    counts = {key: n + key % 7 for key, n in counts.items()}
+    counts = {key: n + key % 7 for key, n in model.vocabulary.collect()}
     varied = model._replace(vocabulary=frame(spark, counts.items(), "key bigint, n bigint"))
 
     def log_likelihood(text):
