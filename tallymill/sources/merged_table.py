@@ -13,6 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.operators.joins import lookup
 from tallymill.sources.files import OwnFolder, OwnPath, last_match, qualified, read_json, write_json
 from tallymill.sources.workspace import write_measured
 
@@ -67,13 +68,15 @@ class MergedTable:
 
     def read_keys(self, wanted: DataFrame) -> DataFrame:
         """The current rows of the keys that a stored table has. Only their buckets are read."""
-        version, keys = self._version(), wanted.select(*self.keys).distinct()
-        buckets = []
+        version, buckets = self._version(), []
         if version.n_buckets_by_folder:
             finest = self._bucket(max(version.n_buckets_by_folder.values()))
-            buckets = [bucket for (bucket,) in keys.select(finest).distinct().collect()]
-        rows = self._scan(list(version.tier_by_folder), buckets)
-        return self.fold(rows.join(keys, self._equal(rows, keys), "left_semi"))
+            buckets = [bucket for (bucket,) in wanted.select(finest).distinct().collect()]
+        # Inside a struct, null is a key like any other.
+        key = F.struct(*self.keys).alias("_key")
+        rows = self._scan(list(version.tier_by_folder), buckets).select("*", key)
+        found = lookup(rows, wanted.select(key).distinct(), "_key", "left_semi")
+        return self.fold(found.drop("_key"))
 
     def folders(self) -> list[str]:
         """The data folders in use. All others may be cleared away once no reader needs them."""
@@ -128,9 +131,6 @@ class MergedTable:
     def _bucket(self, n_buckets: int) -> Column:
         return F.pmod(F.xxhash64(*self.keys), F.lit(n_buckets)).alias("_bucket")
 
-    def _equal(self, left: DataFrame, right: DataFrame) -> list[Column]:
-        return [left[key].eqNullSafe(right[key]) for key in self.keys]
-
     def _scan(self, folders: list[str], buckets: list[int] | None = None) -> DataFrame:
         sizes = self._version().n_buckets_by_folder
         whole = [f"{self.path}/{name}" for name in folders if name not in sizes]
