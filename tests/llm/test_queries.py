@@ -1,24 +1,21 @@
 """The queries on the given tables and on empty ones, and the pipeline from end to end."""
 
-import inspect
 import re
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from hashlib import sha256
 
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from tallymill.catalog import public_functions
 from tallymill.llm import queries, sql
 from tallymill.sources.workspace import materialize
 from tests.llm.corpora import DOCS, ODD_DOCS, documents, edited, prose
 from tests.support import assert_matches_sql, assert_rows, read_parquet_in_order, write_parquet
 
-QUERIES = {
-    name: query
-    for name, query in inspect.getmembers(queries, inspect.isfunction)
-    if query.__module__ == queries.__name__ and not name.startswith("_")
-} | {"pipeline": corpus_pipeline.run}
+QUERIES = public_functions(queries) | {"pipeline": corpus_pipeline.run}
 
 TABLES = {
     "documents": DOCS,
@@ -68,11 +65,15 @@ def test_quality_agrees_with_labels_that_the_classifier_never_saw(spark, data_di
     assert outcomes[0, True] <= 0.25 * outcomes[0, False]
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_no_rows(spark, tmp_path, name):
+def test_empty_tables_give_no_rows(spark, tmp_path):
+    def rows_of(query):
+        return query(spark.newSession(), str(tmp_path)).collect()
+
     for table, schema in TABLES.items():
         write_parquet(tmp_path / f"{table}.parquet", [], schema)
-    assert QUERIES[name](spark, str(tmp_path)).collect() == []
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        results = dict(zip(QUERIES, pool.map(rows_of, QUERIES.values())))
+    assert results == dict.fromkeys(QUERIES, [])
 
 
 def test_each_stage_drops_what_was_planted_for_it_and_nothing_else(spark, tmp_path):
