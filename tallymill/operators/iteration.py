@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallymill.operators.joins import Salt, hot_keys, lookup
+from tallymill.operators.leaps import Extend, Leaps
 from tallymill.session import partitions_for, settings, shuffling_into
 from tallymill.sources.files import OwnPath
 from tallymill.sources.workspace import LoopState, materialize, scratch_path, shared_folder
@@ -128,19 +129,15 @@ def until_settled(
         arcs, _ = open_arcs.save(arcs, F.count("*"))
 
 
-def search(
-    start: DataFrame,
-    arcs: DataFrame,
-    offer: Column,
-    shorten: Callable[[DataFrame, DataFrame], DataFrame] = lambda arcs, reached: arcs,
-) -> DataFrame:
+def search(start: DataFrame, arcs: DataFrame, offer: Column, extend: Extend) -> DataFrame:
     """The least value that any path from the `start` rows offers each key that it reaches.
 
     `start` has a key and a value. `arcs` lead from that key to a `target`, and `offer` gives the
     target's value, which is greater, or null. The state holds only keys that were reached lately.
-    Between phases, `shorten` may replace the open arcs, given those keys.
+    Between phases, `extend` joins the open arcs into longer ones, as `Leaps` describes.
     """
     key, value = start.columns
+    leaps = Leaps(key, extend)
     best = F.least(F.min("held"), F.min("offer"))
     outcome = best.alias(value), (~best.eqNullSafe(F.min("held"))).alias("changed")
 
@@ -157,7 +154,7 @@ def search(
         remaining = arcs
         for end in (key, "target"):
             remaining = lookup(remaining, settled.select(key).toDF(end), end, "left_anti", arcs)
-        return settled, state, shorten(remaining, state.select(key))
+        return settled, state, leaps.shortened(remaining, state.select(key))
 
     return until_settled(start.withColumn("changed", F.lit(True)), arcs, [key], step, narrow)
 

@@ -10,12 +10,10 @@ from tallymill.operators.iteration import Checkpoints, PlacedTable, placed, sear
 from tallymill.operators.joins import lookup
 from tallymill.operators.ranking import greatest_first
 from tallymill.plans.graph.clustering import simple_graph
-from tallymill.sources.workspace import LoopState, materialize
+from tallymill.sources.workspace import materialize
 
-DOUBLINGS_PER_PHASE = 5
-
-# Arcs in a ring would double in length for ever.
-MAX_LEAP = 1 << 29
+# No generation is greater, but arcs in a ring would double in length for ever.
+MAX_LEAP = (1 << 31) - 1
 
 
 def pagerank(edges: DataFrame, n_steps: int = 20, damping: float = 0.85) -> DataFrame:
@@ -138,36 +136,26 @@ def generations(edges: DataFrame) -> DataFrame:
 
     `via` is the smallest cited vertex that is one generation closer.
     """
-    citations, loop = materialize(directed(edges), "citations"), LoopState("leaps")
+    citations = materialize(directed(edges), "citations")
 
     def route(generation: Column, via: Column) -> Column:
         return F.struct(generation.alias("generation"), via.cast("string").alias("via"))
 
-    def leap_over_chains(arcs: DataFrame, reached: DataFrame) -> DataFrame:
-        """Let arcs skip the vertices that can be reached in only one way, by pointer doubling."""
-        arcs, total = loop.save(arcs, F.sum("length"))
-        for _ in range(DOUBLINGS_PER_PHASE):
-            ways = arcs.groupBy("target").agg(F.count("*"), F.min("dst"), F.min("length"))
-            ways = ways.toDF("dst", "n", "further", "more").join(reached, "dst", "left_anti")
-            joined = lookup(arcs, ways.where("n = 1"), "dst", "left")
-            length = F.col("length") + F.col("more")
-            leaps = {"dst": F.col("further"), "length": length}
-            leaps = {
-                n: F.when(length < MAX_LEAP, new).otherwise(F.col(n)) for n, new in leaps.items()
-            }
-            before = total
-            arcs, total = loop.save(
-                joined.withColumns(leaps).select(*arcs.columns), F.sum("length")
-            )
-            if total == before:
-                break
-        return arcs
-
     root = count_by(citations, "dst").orderBy(greatest_first("n", "dst")).limit(1)
     routes = search(
-        root.select("dst", route(F.lit(0), F.lit(None)).alias("route")),
-        citations.selectExpr("dst", "src AS target", "dst AS via", "1 AS length"),
+        root.select("dst", route(F.lit(0).cast("bigint"), F.lit(None)).alias("route")),
+        citations.selectExpr("dst", "src AS target", "dst AS via", "1L AS length"),
         route(F.col("route.generation") + F.col("length"), F.col("via")),
-        leap_over_chains,
+        _shortest_leaps,
     )
-    return routes.select(F.col("dst").alias("vertex"), "route.generation", "route.via")
+    generation = F.col("route.generation").cast("int").alias("generation")
+    return routes.select(F.col("dst").alias("vertex"), generation, "route.via")
+
+
+def _shortest_leaps(entering: DataFrame, leaving: DataFrame) -> DataFrame:
+    """Between any two vertices, the shortest way over an entering and a leaving arc."""
+    earlier = entering.select("target", "dst", "length").toDF("dst", "origin", "lead")
+    way = F.struct((F.col("lead") + F.col("length")).alias("length"), "via")
+    ways = lookup(leaving, earlier, "dst").groupBy(F.col("origin").alias("dst"), "target")
+    shortest = ways.agg(F.min(way).alias("way")).select("dst", "target", "way.*")
+    return shortest.where(F.col("length") <= MAX_LEAP)

@@ -6,14 +6,19 @@ from pyspark.sql import functions as F
 from tallymill.functions.clock import format_micros
 from tallymill.operators.edges import undirected
 from tallymill.operators.iteration import search
+from tallymill.operators.joins import lookup
 from tallymill.operators.overlap import jaccard, overlapping_sets
 from tallymill.operators.packets import tcp_rows, timed_tcp_rows
 from tallymill.operators.ranking import greatest_first
+from tallymill.operators.running import running_max, with_running
 from tallymill.operators.triangles import triangles_per_vertex
 from tallymill.sources.workspace import materialize
 
 BEFORE_MIDNIGHT = -1
 
+# A host's packets are ordered in blocks of about a minute.
+TIME_BLOCK_BITS = 26
+
 
 def peer_triangles(trace: DataFrame) -> DataFrame:
     """Hosts whose peers also talk to each other, with their peers and triangles."""
@@ -48,13 +53,28 @@ def exposure(trace: DataFrame) -> DataFrame:
     Each packet of a chain leaves the host that the one before it reached, strictly later.
     """
     packets = timed_tcp_rows(trace).select("src_ip", "dst_ip", "time_us")
-    packets = materialize(packets.toDF("host", "target", "time_us"), "packets")
+    packets = materialize(packets.toDF("host", "target", "start_us"), "packets")
     reach = packets.groupBy("host").agg(F.count_distinct("target").alias("n"))
     origin = reach.orderBy(greatest_first("n", "host")).limit(1)
-    start = origin.select("host", F.lit(BEFORE_MIDNIGHT).cast("bigint").alias("exposed_us"))
     exposed = search(
-        start, packets, F.when(F.col("time_us") > F.col("exposed_us"), F.col("time_us"))
+        origin.select("host", F.lit(BEFORE_MIDNIGHT).cast("bigint").alias("exposed_us")),
+        packets.withColumn("end_us", F.col("start_us")),
+        F.when(F.col("start_us") > F.col("exposed_us"), F.col("end_us")),
+        _relayed,
     )
     return exposed.where(F.col("exposed_us") != BEFORE_MIDNIGHT).select(
         "host", format_micros(F.col("exposed_us")).alias("exposed_time")
     )
+
+
+def _relayed(entering: DataFrame, leaving: DataFrame) -> DataFrame:
+    """Let each leaving chain start at its host's senders, as late as still gets there in time."""
+    heard = entering.select("target", "host", "end_us", "start_us")
+    heard = heard.toDF("host", "sender", "time_us", "sent_us")
+    passed_on = leaving.withColumnRenamed("start_us", "time_us")
+    passed_on = lookup(passed_on, heard.select("host", "sender").distinct(), "host")
+    events = heard.unionByName(passed_on, allowMissingColumns=True)
+    latest = {"start_us": running_max("sent_us")}
+    chains = with_running(events, ["host", "sender"], "time_us", TIME_BLOCK_BITS, latest)
+    chains = chains.select(F.col("sender").alias("host"), "target", "start_us", "end_us").dropna()
+    return chains.groupBy("host", "target", "start_us").agg(F.min("end_us").alias("end_us"))

@@ -177,12 +177,21 @@ def test_generations(spark, edges):
 
 def test_generations_leap_along_chains_and_still_find_the_shortest_way(spark, rows_per_step):
     edges = [(f"c{n + 1}", f"c{n}") for n in range(1000)] + [(f"fan{n}", "c0") for n in range(3)]
-    # No leap crosses this ladder, so the chain reaches `both` first, though by a longer way.
-    edges += [(f"{a}{n + 1}", f"{b}{n}") for n in range(22) for a in "lr" for b in "lr"]
+    # No leap crosses so wide a ladder, so the chain reaches `both` first, though by a longer way.
+    edges += [(f"{a}{n + 1}", f"{b}{n}") for n in range(22) for a in "lmnop" for b in "lmnop"]
     edges += [("l0", "c0"), ("both", "l22"), ("both", "c30"), ("next", "both"), ("last", "next")]
     edges += [("ring0", "ring1"), ("ring1", "ring0")]
     assert_rows(influence.generations(frame(spark, edges, EDGES)), generations_of(edges))
-    assert len(rows_per_step) <= 40 and rows_per_step[iteration.STEPS_PER_PHASE + 1] == 3
+    assert len(rows_per_step) <= 40 and rows_per_step[iteration.STEPS_PER_PHASE + 1] == 6
+
+
+def test_generations_leap_along_ladders_and_round_rings(spark, rows_per_step, monkeypatch):
+    monkeypatch.setattr(iteration, "STEPS_PER_PHASE", 4)
+    edges = [(f"{a}{n + 1}", f"{b}{n}") for n in range(600) for a in "lmr" for b in "lmr"]
+    edges += [(f"ring{n}", f"ring{(n + 1) % 7}") for n in range(7)] + [("ring0", "m600")]
+    edges += [("side", "l300"), ("side", "r310"), ("m320", "side")]
+    assert_rows(influence.generations(frame(spark, edges, EDGES)), generations_of(edges))
+    assert len(rows_per_step) <= 30
 
 
 def truss_of(edges):

@@ -1,6 +1,9 @@
+import random
+
 import numpy as np
 import pytest
 
+from tallymill.operators import iteration
 from tallymill.plans.traffic import contact_graph, jobs
 from tallymill.sources.datasets import PACKET_TRACE
 from tests.support import assert_rows, frame, read_text, tuples, write_parquet, write_text
@@ -8,8 +11,12 @@ from tests.support import assert_rows, frame, read_text, tuples, write_parquet,
 # All hosts and packets in this file are made up for the tests.
 
 
+def clock(second):
+    return f"{second // 3600:02}:{second // 60 % 60:02}:{second % 60:02}.000000"
+
+
 def packet(src, dst, second=0, capture=1, n_bytes=0):
-    time = f"00:00:{second:02}.000000"
+    time = clock(second)
     return capture, 0, time, "IP", f"{src}.1", ">", f"{dst}.80:", "tcp", str(n_bytes), None
 
 
@@ -49,6 +56,37 @@ def test_exposure_follows_strictly_later_packets_and_takes_the_earliest_chain(sp
     assert_rows(contact_graph.exposure(frame(spark, rows, PACKET_TRACE.schema)), expected)
 
 
+def assert_exposure_equals_a_replay(spark, contacts):
+    contacts = contacts + [("origin", f"fan{n}", 0) for n in range(20)]
+    exposed = {"origin": -1}
+    for src, dst, second in sorted(contacts, key=lambda contact: contact[2]):
+        if exposed.get(src, second) < second:
+            exposed.setdefault(dst, second)
+    trace = frame(spark, [packet(*contact) for contact in contacts], PACKET_TRACE.schema)
+    expected = [(host, clock(second)) for host, second in exposed.items() if host != "origin"]
+    assert_rows(contact_graph.exposure(trace), expected)
+
+
+def test_exposure_leaps_along_a_chain_of_hosts_that_reply(spark, rows_per_step, monkeypatch):
+    monkeypatch.setattr(iteration, "STEPS_PER_PHASE", 4)
+    contacts = [("origin", "h0", 0)] + [(f"h{n}", f"h{n + 1}", 2 * n + 1) for n in range(2000)]
+    contacts += [(dst, src, second + 1) for src, dst, second in contacts]
+    assert_exposure_equals_a_replay(spark, contacts * 2)
+    assert len(rows_per_step) <= 20
+
+
+def test_leaps_keep_the_earliest_chain_among_tied_and_crossing_packets(spark, monkeypatch):
+    monkeypatch.setattr(iteration, "STEPS_PER_PHASE", 3)
+    monkeypatch.setattr("tallymill.operators.leaps.N_DOUBLINGS", 2)
+    rng = random.Random(0)
+    contacts = [("origin", f"n{net}h0", 0) for net in range(100)]
+    for net in range(100):
+        for host in rng.choices(range(10), k=45):
+            target, second = host + rng.choice([-1, 0, 1, 1, 1, 2]), host + rng.randrange(4)
+            contacts.append((f"n{net}h{host}", f"n{net}h{target}", second))
+    assert_exposure_equals_a_replay(spark, contacts)
+
+
 def test_a_similarity_exactly_at_the_threshold_counts(spark):
     reached = {"a": range(17), "b": range(3, 20), "c": range(4, 21)}
     reached |= {"too_few": range(9), "too_few_as_well": range(9)}
