@@ -3,6 +3,7 @@
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallymill.functions.fields import SPACES
 from tallymill.operators.ranking import greatest_first
@@ -23,11 +24,13 @@ def load_repos(
 ) -> DataFrame:
     """Store the well-formed repositories as a table and quarantine the other lines.
 
-    With `strict`, any malformed line fails the job before anything is written.
+    The input is read once. With `strict`, any malformed line fails the job before either output
+    is written.
     """
     require_new(spark, table_dir, quarantine_dir)
     repos = listing.parse_repos(REPO_LINES.read(spark, repos_path))
-    is_ok = repos.status == "ok"
+    is_ok = F.col("status") == "ok"
+    repos = materialize(repos.withColumn("line", F.when(~is_ok, F.col("line"))), "repos")
     if strict and (bad := repos.where(~is_ok).first()):
         raise ValueError(f"malformed repository line ({bad.status}): {bad.line!r}")
     write_table(repos.where(is_ok).drop("status", "line"), table_dir)
