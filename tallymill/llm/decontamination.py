@@ -27,7 +27,7 @@ from tallymill.llm.arrays import (
 from tallymill.llm.corpus import identified, with_offsets
 from tallymill.llm.fm_index import FmIndex
 from tallymill.llm.words import BATCH_BYTES, FOLDED, Words, small_batches
-from tallymill.sources.workspace import materialize, materialize_measured
+from tallymill.sources.workspace import materialize, materialize_measured, scratch_path
 
 BLOCK_BYTES = 8 << 20
 SHARDS_PER_FILE = 64
@@ -187,25 +187,29 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, rule: Rule = Rule(
     window is that many consecutive words of an item, or a whole item with fewer. A word is hit if
     it lies in any occurrence of a window. The result has `doc_id`, `n_words`, `n_hit`, the merged
     `spans` of hit words, the sorted `item_ids` that occur, as strings, and whether the document is
-    `contaminated`. Each shard is searched by the task that indexed it.
+    `contaminated`. Each shard is indexed once: it is searched by the task that indexed it, or
+    stored if the benchmark takes several blocks.
 
     Null texts have no words. Items that share an id count once, and one without an id hits words
     but is not listed. Documents without a `doc_id` are left out; those that share one count once.
     """
-    return _findings(identified(docs), _shards, benchmark, rule)
+    blocks = _blocks(benchmark, BLOCK_BYTES)
+    if len(blocks) == 1:
+        return _findings(identified(docs), _shards, blocks, rule)
+    index = write_index(docs, scratch_path(docs.sparkSession, "index"))
+    return _findings(index, iter, blocks, rule)
 
 
 def search_index(index: DataFrame, benchmark: DataFrame, rule: Rule = Rule()) -> DataFrame:
-    """`find_contamination` in a stored index, which spares indexing again for each block."""
-    return _findings(index, iter, benchmark, rule)
+    """`find_contamination` in a stored index, which spares indexing for each benchmark."""
+    return _findings(index, iter, _blocks(benchmark, BLOCK_BYTES), rule)
 
 
 def _findings(
-    rows: DataFrame, as_shards: Callable[[Batches], Batches], benchmark: DataFrame, rule: Rule
+    rows: DataFrame, as_shards: Callable[[Batches], Batches], blocks: list[DataFrame], rule: Rule
 ) -> DataFrame:
     """Send the benchmark to the tasks in blocks of bounded size, and search each in every shard."""
     window, min_percent = rule
-    blocks = _blocks(benchmark, BLOCK_BYTES)
     if len(blocks) == 1:
         findings = _search(rows, as_shards, blocks[0], window)
     else:

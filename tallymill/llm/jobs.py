@@ -177,7 +177,9 @@ def decontaminate(
     """Write what each document shares with a benchmark, and its text without those passages."""
     require_new(spark, output_dir)
     docs, benchmark = spark.read.parquet(docs_table), spark.read.parquet(benchmark_table)
-    index = spark.read.parquet(index_dir) if index_dir else decontamination.build_index(docs)
-    found = decontamination.search_index(index, benchmark).join(identified(docs), "doc_id")
+    if index_dir:
+        found = decontamination.search_index(spark.read.parquet(index_dir), benchmark)
+    else:
+        found = decontamination.find_contamination(docs, benchmark)
     cut = decontamination.without_spans(F.col("text"), F.col("spans"))
-    return write_table(found.withColumn("text", cut), output_dir)
+    return write_table(found.join(identified(docs), "doc_id").withColumn("text", cut), output_dir)

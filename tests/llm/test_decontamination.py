@@ -6,6 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tallymill.llm import decontamination
 from tallymill.llm.decontamination import (
     Rule,
     build_index,
@@ -95,6 +96,23 @@ def test_a_stored_index_of_many_shards_serves_a_benchmark_in_blocks(
     assert_equals_brute_force(findings, rows, items, 4)
 
 
+def test_a_benchmark_of_several_blocks_has_each_document_indexed_once(spark, monkeypatch):
+    n_indexed, shards = spark.sparkContext.accumulator(0), decontamination._shards
+
+    def counting_shards(*arguments, **options):
+        for shard in shards(*arguments, **options):
+            n_indexed.add(len(shard["doc_ids"].flatten()))
+            yield shard
+
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 100)
+    monkeypatch.setattr(decontamination, "_shards", counting_shards)
+    items = [(n, prose(n, 20)) for n in range(4)]
+    rows = numbered(f"{prose(n, 20)} {prose(n + 1, 20)}" for n in range(6)) + ODD_DOCS
+    findings = find_contamination(documents(spark, rows), frame(spark, items, ITEMS))
+    assert_equals_brute_force(findings, rows, items)
+    assert n_indexed.value == len(by_id(rows))
+
+
 def test_removal_spans_leave_the_rest_of_the_text_as_it_was(spark):
     docs = documents(spark, numbered([None, "Été: (TO be,\nor not)! So, to be or not", "to be"]), 1)
     found = docs.join(

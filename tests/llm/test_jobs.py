@@ -31,14 +31,16 @@ def test_texts_are_written_without_secrets_or_repeats(output_of, docs):
     assert [row[-1] for row in output_of("remove_repeats", docs)] == [TEXTS[0], "", TEXTS[2]]
 
 
-def test_a_stored_index_cuts_a_benchmark_out_of_the_texts(output_of, docs, tmp_path):
+@pytest.mark.parametrize("stored", [True, False])
+def test_a_stored_or_new_index_cuts_a_benchmark_out_of_the_texts(output_of, docs, tmp_path, stored):
     items = write_parquet(
         tmp_path / "items.parquet", [(1, prose(1, 30))], "item_id int, text string"
     )
-    output_of("index_corpus", docs)
-    cleaned = output_of(
-        "decontaminate", docs, items, options=["--index-dir", tmp_path / "index_corpus"]
-    )
+    options = []
+    if stored:
+        output_of("index_corpus", docs)
+        options = ["--index-dir", tmp_path / "index_corpus"]
+    cleaned = output_of("decontaminate", docs, items, options=options)
     assert [row[-1] for row in cleaned] == [*TEXTS[:2], " password=not-a-real-one"]
 
 
