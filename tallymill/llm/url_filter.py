@@ -3,24 +3,25 @@
 import math
 import string
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.operators.aggregates import count_by, sum_by
 from tallymill.operators.joins import lookup
-from tallymill.session import partitions_for
-from tallymill.sources.workspace import materialize, materialize_counted
+from tallymill.sources.workspace import (
+    LoopState,
+    materialize,
+    materialize_counted,
+    materialize_measured,
+)
 
 ALLOW, BLOCK = "allow", "block"
 MIN_SUPPORT = 0.005
 MIN_CONFIDENCE = 0.95
 
-# FP-growth lists every subset of a frequent basket, so a long URL is mined as several baskets of
-# this many tokens, which overlap by half.
-BASKET_TOKENS = 12
-
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 _QUERY = r"://[^?#]*\?([^#]*)"
 
@@ -97,10 +98,10 @@ def mine_block_rules(
 ) -> DataFrame:
     """Learn from all rows of `url` and `blocked` which combinations of tokens mean "block".
 
-    FP-growth lists the combinations that are frequent among blocked URLs, and each is then counted
-    on all labelled URLs. A rule needs `min_count` blocked URLs that are `min_support` of all, and
-    `min_confidence` of the URLs that it fits. A rule that holds a shorter one is dropped. The
-    result has `items`, their rarest `token`, `n_blocked`, `support` and `confidence`.
+    Each URL is one basket, however long it is. A rule needs `min_count` blocked URLs that are
+    `min_support` of all, and `min_confidence` of the URLs that it fits. A rule that holds a shorter
+    one is dropped. The result has `items`, their rarest `token`, `n_blocked`, `support` and
+    `confidence`.
 
     Rows without a label are ignored, and repeated rows count as often as they come.
     """
@@ -112,41 +113,85 @@ def mine_block_rules(
     )
     counted = materialize(counted, "token-sets")
 
-    candidates = _indexed(_frequent(known.where("blocked"), n_needed, max_tokens), counted)
-    n_blocked = F.sum("bad")
-    measured = _matches(counted, candidates).groupBy("items", "token")
-    measured = measured.agg(
-        n_blocked.alias("n_blocked"),
-        (n_blocked / max(1, n_labelled)).alias("support"),
-        (n_blocked / F.sum("n")).alias("confidence"),
+    rules = _indexed(_shortest_rules(counted, n_needed, min_confidence, max_tokens), counted)
+    measured = rules.select(
+        "items",
+        "token",
+        F.col("bad").alias("n_blocked"),
+        (F.col("bad") / max(1, n_labelled)).alias("support"),
+        (F.col("bad") / F.col("n")).alias("confidence"),
+    )
+    return materialize(measured, "block-rules")
+
+
+def _shortest_rules(
+    counted: DataFrame, n_needed: int, min_confidence: float, max_tokens: int
+) -> DataFrame:
+    """The sorted `items` of each rule, the `n` URLs that it fits, and how many of them are `bad`.
+
+    This is FP-growth with the conditional pattern bases of one depth in one table. To list all
+    frequent combinations first would double the work with each token of a frequent URL, so a
+    combination grows only while it can still be part of a rule that holds no shorter one.
+    """
+    is_sound = F.col("bad") / F.col("n") >= min_confidence
+    bases, state = counted.withColumn("stem", F.array().cast("array<string>")), LoopState("bases")
+    levels: list[DataFrame] = []
+    while True:
+        entries = bases.select("stem", F.explode("tokens").alias("token"), "n", "bad")
+        grown = sum_by(entries, "stem", "token").where(F.col("bad") >= n_needed)
+        grown = grown.withColumn("items", _stem_and_token())
+        if levels:
+            grown = _narrower(grown, levels[-1].where(~is_sound))
+        grown, n_open = materialize_measured(grown, "combinations", F.count_if(~is_sound))
+        levels.append(grown)
+        # A combination of k + 1 tokens needs k + 1 open ones of k tokens.
+        if n_open <= len(levels) or len(levels) == max_tokens:
+            return reduce(DataFrame.unionByName, levels).where(is_sound).select("items", "n", "bad")
+        bases, _ = state.save(_conditional_bases(bases, grown.where(~is_sound)), F.count("*"))
+
+
+def _stem_and_token() -> Column:
+    return F.sort_array(F.array_append("stem", F.col("token")))
+
+
+def _narrower(grown: DataFrame, still_open: DataFrame) -> DataFrame:
+    """The combinations that, without any one token, are `still_open` and fit more allowed URLs.
+
+    A token that shuts out no allowed URL raises the confidence neither of the combination nor of
+    any that grows from it: if one of those is a rule, it is also a rule without that token.
+    """
+    n_allowed = F.col("n") - F.col("bad")
+    part = F.explode(F.transform("items", lambda item: F.array_remove("items", item)))
+    shorter = still_open.select(F.col("items").alias("part"), n_allowed.alias("n_allowed"))
+    parts = grown.withColumn("part", part).join(shorter, "part")
+    narrowed = count_by(parts.where(n_allowed < F.col("n_allowed")), *grown.columns, name="n_parts")
+    return narrowed.where(F.col("n_parts") == F.size("items")).drop("n_parts")
+
+
+def _conditional_bases(bases: DataFrame, still_open: DataFrame) -> DataFrame:
+    """Each open combination as a `stem`, with the `tokens` that its URLs can add to it.
+
+    A stem's tokens are ordered rarest first and each is followed only by later ones. So every
+    combination is reached once, and common tokens are left with short paths, which merge.
+    """
+    rarest_first = F.sort_array(F.collect_list(F.struct("n", "token")))["token"]
+    choices = still_open.groupBy("stem").agg(rarest_first.alias("choices"))
+    paths = lookup(bases, choices, "stem").select(
+        "stem", F.array_intersect("choices", "tokens").alias("path"), "n", "bad"
     )
-    is_sound = (F.col("n_blocked") >= n_needed) & (F.col("confidence") >= min_confidence)
-    sound = materialize(measured.where(is_sound), "sound-rules")
-    nested = _matches(sound.select(F.col("items").alias("tokens")), sound)
-    longer = nested.where(F.size("items") < F.size("tokens")).select(F.col("tokens").alias("items"))
-    return materialize(sound.join(longer, "items", "left_anti"), "block-rules")
-
-
-def _frequent(blocked: DataFrame, n_needed: int, max_tokens: int) -> DataFrame:
-    """The sorted `items` that stand together in at least `n_needed` baskets."""
-    stride = BASKET_TOKENS // 2
-    starts = F.sequence(F.lit(1), F.greatest(F.size("tokens") - stride, F.lit(1)), F.lit(stride))
-    basket = F.explode(F.transform(starts, lambda start: F.slice("tokens", start, BASKET_TOKENS)))
-    baskets, n_baskets = materialize_counted(blocked.select(basket.alias("items")), "baskets")
-    if n_baskets < n_needed:
-        return baskets.where(F.lit(False))
-    miner = FPGrowth(minSupport=(n_needed - 0.5) / n_baskets, numPartitions=partitions_for(baskets))
-    itemsets = miner.fit(baskets).freqItemsets.where(F.size("items") <= max_tokens)
-    return itemsets.select(F.sort_array("items").alias("items"))
-
-
-def _indexed(candidates: DataFrame, counted: DataFrame) -> DataFrame:
+    steps = paths.select("*", F.posexplode("path").alias("place", "token"))
+    later = F.slice("path", F.col("place") + 2, F.size("path"))
+    steps = steps.select(_stem_and_token().alias("stem"), later.alias("tokens"), "n", "bad")
+    return sum_by(steps.where(F.size("tokens") > 0), "stem", "tokens")
+
+
+def _indexed(rules: DataFrame, counted: DataFrame) -> DataFrame:
     """An inverted index: each combination is filed under its rarest token, which few URLs have."""
     tokens = counted.select(F.explode("tokens").alias("token"), "n")
-    frequencies = tokens.groupBy("token").agg(F.sum("n").alias("n"))
-    entries = candidates.withColumn("token", F.explode("items")).join(frequencies, "token")
-    rarest = F.min(F.struct("n", "token"))["token"].alias("token")
-    return materialize(entries.groupBy("items").agg(rarest), "rule-index")
+    frequencies = tokens.groupBy("token").agg(F.sum("n").alias("frequency"))
+    entries = rules.withColumn("token", F.explode("items")).join(frequencies, "token")
+    rarest = F.min(F.struct("frequency", "token"))["token"].alias("token")
+    return entries.groupBy(*rules.columns).agg(rarest)
 
 
 def _matches(rows: DataFrame, index: DataFrame) -> DataFrame:

@@ -88,3 +88,23 @@ def test_a_long_url_in_a_third_of_the_rows_does_not_blow_up_the_mining(spark):
     rows += [("http://news.test/", False)] * 40
     rules = mine_block_rules(frame(spark, rows, LABELLED))
     assert_rows(rules.select("items"), [([f"path:{word}"],) for word in words])
+
+
+def test_tokens_that_stand_twenty_apart_form_a_rule(spark):
+    path = "/".join("abcdefghijklmnopqr")
+    urls = [f"http://{name}.test/{path}?{key}" for name in ("shop", "news") for key in ("aff", "q")]
+    rows = [(url, url == urls[0]) for url in urls] * 10
+    rules = mine_block_rules(frame(spark, rows, LABELLED))
+    assert_rows(rules.drop("token"), [(["host:shop", "query:aff"], 10, 0.25, 1.0)])
+    pages = frame(spark, list(enumerate(urls)), "page_id bigint, url string")
+    verdicts = judge_urls(pages, [], rules).select("page_id", "verdict")
+    assert_rows(verdicts, [(0, "block"), (1, "allow"), (2, "allow"), (3, "allow")])
+
+
+def test_a_long_url_of_words_that_are_harmless_alone_gives_every_pair(spark, salting):
+    words = [one + other for one in "abcdef" for other in "uvwxyz"]
+    rows = [(f"http://news.test/{'/'.join(words)}", True)] * 10
+    rows += [(f"http://news.test/{word}", False) for word in words]
+    pairs = combinations([f"path:{word}" for word in words], 2)
+    rules = mine_block_rules(frame(spark, rows, LABELLED))
+    assert_rows(rules.select("items"), [(list(pair),) for pair in pairs])
