@@ -94,14 +94,13 @@ def mine_block_rules(
     min_support: float = MIN_SUPPORT,
     min_count: int = 5,
     min_confidence: float = MIN_CONFIDENCE,
-    max_tokens: int = 3,
 ) -> DataFrame:
     """Learn from all rows of `url` and `blocked` which combinations of tokens mean "block".
 
-    Each URL is one basket, however long it is. A rule needs `min_count` blocked URLs that are
-    `min_support` of all, and `min_confidence` of the URLs that it fits. A rule that holds a shorter
-    one is dropped. The result has `items`, their rarest `token`, `n_blocked`, `support` and
-    `confidence`.
+    Each URL is one basket, however long it is, and a rule may have any number of tokens. It needs
+    `min_count` blocked URLs that are `min_support` of all, and `min_confidence` of the URLs that it
+    fits. A rule that holds a shorter one is dropped. The result has `items`, their rarest `token`,
+    `n_blocked`, `support` and `confidence`.
 
     Rows without a label are ignored, and repeated rows count as often as they come.
     """
@@ -113,7 +112,7 @@ def mine_block_rules(
     )
     counted = materialize(counted, "token-sets")
 
-    rules = _indexed(_shortest_rules(counted, n_needed, min_confidence, max_tokens), counted)
+    rules = _indexed(_shortest_rules(counted, n_needed, min_confidence), counted)
     measured = rules.select(
         "items",
         "token",
@@ -124,9 +123,7 @@ def mine_block_rules(
     return materialize(measured, "block-rules")
 
 
-def _shortest_rules(
-    counted: DataFrame, n_needed: int, min_confidence: float, max_tokens: int
-) -> DataFrame:
+def _shortest_rules(counted: DataFrame, n_needed: int, min_confidence: float) -> DataFrame:
     """The sorted `items` of each rule, the `n` URLs that it fits, and how many of them are `bad`.
 
     This is FP-growth with the conditional pattern bases of one depth in one table. To list all
@@ -145,7 +142,7 @@ def _shortest_rules(
         grown, n_open = materialize_measured(grown, "combinations", F.count_if(~is_sound))
         levels.append(grown)
         # A combination of k + 1 tokens needs k + 1 open ones of k tokens.
-        if n_open <= len(levels) or len(levels) == max_tokens:
+        if n_open <= len(levels):
             return reduce(DataFrame.unionByName, levels).where(is_sound).select("items", "n", "bad")
         bases, _ = state.save(_conditional_bases(bases, grown.where(~is_sound)), F.count("*"))
 

@@ -23,6 +23,22 @@ def made_up_sites(seed, n_urls):
         yield url, tokens, name == "casino" or set(path) == {"free", "pills"}
 
 
+def rules_by_brute_force(baskets):
+    """The shortest frequent and confident ones among all subsets of all labelled token sets."""
+    n_all, n_bad = Counter(), Counter()
+    for tokens, blocked in baskets:
+        sizes = range(1, len(tokens) + 1)
+        subsets = [items for size in sizes for items in combinations(sorted(tokens), size)]
+        n_all.update(subsets)
+        n_bad.update(subsets * blocked)
+    sound = [items for items, n in n_bad.items() if n >= 5 and n / n_all[items] >= 0.95]
+    return [
+        (list(items), n_bad[items], n_bad[items] / len(baskets), n_bad[items] / n_all[items])
+        for items in sound
+        if not any(set(other) < set(items) for other in sound)
+    ]
+
+
 @pytest.fixture(scope="module")
 def mined(spark):
     rows = [(url, blocked) for url, _, blocked in made_up_sites(0, 400)]
@@ -108,3 +124,15 @@ def test_a_long_url_of_words_that_are_harmless_alone_gives_every_pair(spark, sal
     pairs = combinations([f"path:{word}" for word in words], 2)
     rules = mine_block_rules(frame(spark, rows, LABELLED))
     assert_rows(rules.select("items"), [(list(pair),) for pair in pairs])
+
+
+def test_rules_of_any_length_are_those_of_a_brute_force_search(spark):
+    rng, rows, baskets = random.Random(0), [], []
+    for _ in range(900):
+        words = [word for word in "abcdefghij" if rng.random() < 0.6]
+        blocked = set("abcd") <= set(words) or set("efghij") <= set(words) or rng.random() < 0.1
+        rows.append((f"http://test/{'/'.join(words)}", blocked))
+        baskets.append((["host:test", *(f"path:{word}" for word in words)], blocked))
+    expected = rules_by_brute_force(baskets)
+    assert {4, 6} <= {len(rule[0]) for rule in expected}
+    assert_rows(mine_block_rules(frame(spark, rows, LABELLED)).drop("token"), expected)
