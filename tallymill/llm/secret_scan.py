@@ -24,12 +24,16 @@ class Shape(NamedTuple):
 
 
 class CharacterClass(NamedTuple):
-    """A run of `characters` is a secret if some `window` of them has `min_bits` of entropy."""
+    """A run of `characters` is a secret if some `window` of them has `min_bits` of entropy.
+
+    If a `telltale` pattern is given, the run must also hold a match of it.
+    """
 
     kind: str
     characters: str
     window: int
     min_bits: float
+    telltale: str = ""
 
     @property
     def pattern(self) -> str:
@@ -48,11 +52,21 @@ SHAPES = (
     Shape("hex", "[0-9a-f]{16,}", min_length=16),
 )
 
-# Widest first. About nine in ten random windows of each class reach its threshold.
+# Twenty characters of a name like `_getActiveSQLSession` are as varied as those of a key. But few
+# names and nearly all keys hold a digit, a plus, or a lone lower-case letter that ends no word.
+_UNLIKE_A_NAME = "[0-9+]|(?<![a-z])[a-z](?![a-z])(?<!As|At|By|Id|If|In|Is|Of|On|Or|To|Up)"
+
 CHARACTER_CLASSES = (
+    # Widest first. About nine in ten random windows of each class reach its threshold.
     CharacterClass("entropy_base64", "A-Za-z0-9+/_-", window=24, min_bits=4.05),
     CharacterClass("entropy_base32", "A-Z2-7", window=20, min_bits=3.55),
     CharacterClass("entropy_hex", "0-9A-Fa-f", window=20, min_bits=3.05),
+    # For short and for lower-case keys; about 99 in 100 random windows reach these thresholds. Many
+    # base32 and hex keys reach them too, so these classes come last.
+    CharacterClass(
+        "entropy_base64", "A-Za-z0-9+/_-", window=20, min_bits=3.65, telltale=_UNLIKE_A_NAME
+    ),
+    CharacterClass("entropy_base36", "a-z0-9", window=20, min_bits=3.4),
 )
 
 # Strings that look random and are harmless. A candidate that holds a match is not reported.
@@ -119,12 +133,13 @@ def _random_strings(
         found = list(_matches(texts, rule.pattern))
         peaks = _peak_entropies([match[0] for _, match in found], rule.window) if found else []
         for (row, match), peak in zip(found, peaks):
-            if peak < rule.min_bits:
+            if peak < rule.min_bits or not re.search(rule.telltale, match[0]):
                 continue
             if row not in settled:
                 settled[row] = bytearray(len(match.string))
             start, end = match.span()
-            if not settled[row][start] and not any(re.search(p, match[0]) for p in allow_list):
+            is_open = 0 in settled[row][start:end]
+            if is_open and not any(re.search(p, match[0]) for p in allow_list):
                 yield row, (rule.kind, start, end)
             settled[row][start:end] = b"\1" * (end - start)
 

@@ -1,5 +1,6 @@
 import math
 import random
+import string
 from collections import Counter
 
 import numpy as np
@@ -62,3 +63,20 @@ def test_odd_rows_come_back_unchanged(scanned):
     odd = [row for row in scanned if row.doc_id not in range(len(CASES))]
     assert Counter(row[::2] for row in odd) == Counter(row[:2] for row in ODD_DOCS)
     assert not any(row.secrets for row in odd)
+
+
+@pytest.mark.parametrize("length", [20, 22, 24, 32, 40])
+@pytest.mark.parametrize("letters", [string.ascii_letters + "+/", string.ascii_lowercase])
+def test_short_and_lower_case_keys_are_masked(spark, letters, length):
+    # Random keys, made up for the test.
+    rng = random.Random(length)
+    keys = ["".join(rng.choices(letters + string.digits, k=length)) for _ in range(1000)]
+    found = scan_secrets(documents(spark, numbered([f"use {key}." for key in keys])))
+    assert found.where(found.redacted == "use [SECRET].").count() >= 980
+
+
+def test_a_key_that_starts_like_hex_is_masked_whole_and_names_stay(spark):
+    # The key is made up for the test.
+    texts = [f"{HEX[:20]}zqxw", "_getActiveSQLSession indexOfLastEstimator uncharacteristically"]
+    found = scan_secrets(documents(spark, numbered(texts))).orderBy("doc_id")
+    assert [row.redacted for row in found.collect()] == ["[SECRET]", texts[1]]
