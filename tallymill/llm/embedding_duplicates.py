@@ -21,19 +21,23 @@ from tallymill.llm.pruned_graph import build_graph, dots, range_search
 from tallymill.llm.vector_shards import HOME, VISITOR, overlapping_shards, unit_vectors
 from tallymill.operators.aggregates import sum_by
 from tallymill.operators.joins import lookup
-from tallymill.sources.workspace import materialize
+from tallymill.sources.workspace import materialize, materialize_counted
 
 MAX_ATTEMPTS = 4
 
+# The most audited vectors that are sent to the tasks at once, and that are multiplied at once.
+_AUDIT_BLOCK = 16_000
+_AUDIT_SLICE = 1000
+
 # The graph is walked in single precision, so it passes on pairs that are this much too far apart.
 _ROUNDING = 1e-4
 
 
 class Duplicates(NamedTuple):
-    """A row for each vector, and the recall of the links as the audit measured it."""
+    """A row for each vector, and the audited recall of the links: None if there were none."""
 
     vectors: DataFrame
-    recall: float
+    recall: float | None
 
 
 def embedding_classes(
@@ -46,6 +50,7 @@ def embedding_classes(
     margin: float = 2.5,
     min_recall: float = 0.95,
     audit_size: int = 1000,
+    min_linked: int = 100,
 ) -> Duplicates:
     """Link the rows with equal `label` whose `embedding`s have a cosine of at least `threshold`.
 
@@ -53,9 +58,11 @@ def embedding_classes(
     and whether it is that one: `kept`. Every link is verified in double precision.
 
     A vector searches the shards whose borders are within `margin` standard deviations of where a
-    link of the greatest length, in a random direction, would end. The links of `audit_size` random
-    vectors are then counted by brute force. Below `min_recall`, the work is repeated with twice the
-    margin and beam, and it fails if that does not help.
+    link of the greatest length, in a random direction, would end. An audit counts the links of
+    random vectors by brute force: of `audit_size` at first, then of more until `min_linked` of them
+    have links or all are audited. So the rarer links are, the nearer it comes to comparing all
+    pairs. Below `min_recall`, the search is repeated with twice the margin and beam, and it fails
+    if that does not help. The recall is None only if no two distinct vectors are linked.
 
     A vector links to nothing if it or its label is null, if it is zero, or if a component is null
     or not finite, and never to one of another length. Equal vectors are searched as one. Rows
@@ -66,7 +73,7 @@ def embedding_classes(
     distinct = groups.agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("n_copies"))
     distinct = materialize(distinct, "distinct-vectors")
     vectors = distinct.drop("copy_key")
-    truth = materialize(_true_link_counts(vectors, threshold, audit_size), "audit")
+    truth = _audit(vectors, threshold, audit_size, min_linked)
 
     radius = math.sqrt(max(0.0, 2 - 2 * threshold) + _ROUNDING)
     for attempt in range(MAX_ATTEMPTS):
@@ -75,7 +82,7 @@ def embedding_classes(
         found = materialize(_search(shards, graph, threshold, beam << attempt), "found")
         counts = materialize(sum_by(found.select("vec_id", "n_found"), "vec_id"), "link-counts")
         recall = _recall(truth, counts)
-        if recall >= min_recall:
+        if recall is None or recall >= min_recall:
             break
     else:
         raise RuntimeError(f"the search reached a recall of only {recall:.3f}; raise the degree")
@@ -159,29 +166,47 @@ def _search(shards: DataFrame, graph: DataFrame, threshold: float, beam: int) ->
     return tasks.applyInArrow(search, "vec_id bigint, n_found bigint, peer bigint")
 
 
-def _true_link_counts(vectors: DataFrame, threshold: float, audit_size: int) -> DataFrame:
-    """Compare a fixed number of random vectors with all: `n_true` for those that have links."""
+def _audit(vectors: DataFrame, threshold: float, audit_size: int, min_linked: int) -> DataFrame:
+    """The `n_true` links of at least `min_linked` random vectors with links, or of all such."""
+    if audit_size < 1:
+        raise ValueError("the audit needs at least one vector")
     vectors = vectors.select("vec_id", "cell", "vector", "n_copies")
-    audited = vectors.orderBy(F.xxhash64("vec_id")).limit(audit_size).toArrow()
+    # This hash is one-to-one on 64-bit ids, so no vector is lost between two blocks.
+    waiting = ticketed = vectors.withColumn("ticket", F.xxhash64("vec_id"))
+    truth, size = None, audit_size
+    while True:
+        block = waiting.orderBy("ticket").limit(size).toArrow()
+        counts = _true_link_counts(vectors, block, threshold)
+        counts = counts if truth is None else truth.unionByName(counts)
+        truth, n_linked = materialize_counted(counts, "audit")
+        if n_linked >= min_linked or len(block) < size:
+            return truth
+        waiting = ticketed.where(F.col("ticket") > pc.max(block["ticket"]).as_py())
+        size = min(2 * size, _AUDIT_BLOCK)
+
+
+def _true_link_counts(vectors: DataFrame, audited: pa.Table, threshold: float) -> DataFrame:
+    """Compare the `audited` vectors with all: `n_true` for those that have links."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.filter(pc.is_in(batch["cell"], audited["cell"]))
             for cell in batch["cell"].unique():
-                mine, theirs = (
+                ours, theirs = (
                     rows.filter(pc.equal(rows["cell"], cell)) for rows in (audited, batch)
                 )
-                cosines = unit_vectors(mine["vector"]) @ unit_vectors(theirs["vector"]).T
-                is_other = mine["vec_id"].to_numpy()[:, None] != theirs["vec_id"].to_numpy()
-                n_true = ((cosines >= threshold) & is_other) @ theirs["n_copies"].to_numpy()
-                counted = pa.record_batch({"vec_id": whole(mine["vec_id"]), "n_true": n_true})
-                yield counted.filter(n_true > 0)
+                for mine in ours.combine_chunks().to_batches(_AUDIT_SLICE):
+                    cosines = unit_vectors(mine["vector"]) @ unit_vectors(theirs["vector"]).T
+                    is_other = mine["vec_id"].to_numpy()[:, None] != theirs["vec_id"].to_numpy()
+                    n_true = ((cosines >= threshold) & is_other) @ theirs["n_copies"].to_numpy()
+                    counted = pa.record_batch({"vec_id": mine["vec_id"], "n_true": n_true})
+                    yield counted.filter(n_true > 0)
 
     return sum_by(vectors.mapInArrow(count, "vec_id bigint, n_true bigint"), "vec_id")
 
 
-def _recall(truth: DataFrame, counts: DataFrame) -> float:
+def _recall(truth: DataFrame, counts: DataFrame) -> float | None:
     """The lesser of the recall per link and per vector: no large group hides the small ones."""
     n_found, n_true = F.zeroifnull("n_found"), F.col("n_true")
     recall = F.least(F.sum(n_found) / F.sum(n_true), F.avg(n_found / n_true), F.lit(1.0))
-    return truth.join(counts, "vec_id", "left").agg(recall).first()[0]
+    return truth.join(counts, "vec_id", "left").agg(F.when(F.count("*") > 0, recall)).first()[0]

@@ -39,7 +39,7 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's links to near copies with its label, its component, and the audited recall."""
     found = embedding_classes(_table(spark, data_dir, "embeddings"))
-    return found.vectors.withColumn("audited_recall", F.lit(found.recall))
+    return found.vectors.withColumn("audited_recall", F.lit(found.recall).cast("double"))
 
 
 def text_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

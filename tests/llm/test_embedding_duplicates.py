@@ -5,11 +5,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymill.llm.arrays import component_roots
-from tallymill.llm.embedding_duplicates import embedding_classes
+from tallymill.llm.embedding_duplicates import _search, embedding_classes
 from tallymill.llm.pruned_graph import as_adjacency, build_graph, range_search, robust_prune
+from tallymill.llm.queries import embedding_duplicates
 from tallymill.llm.vector_shards import HOME, VISITOR, overlapping_shards
 from tests.llm.corpora import with_clashes
-from tests.support import assert_rows, frame, tuples
+from tests.support import assert_rows, frame, tuples, write_parquet
 
 EMBEDDINGS = "vec_id bigint, embedding array<double>, label int"
 
@@ -73,6 +74,28 @@ def test_recall_over_many_shards_holds_also_if_the_first_margin_is_too_narrow(
     assert np.mean(components == component_roots(*np.nonzero(is_link), len(rows))) >= min_recall
 
 
+def test_rare_links_that_the_first_audited_vectors_lack_still_widen_the_search(spark, monkeypatch):
+    def blind_until_widened(shards, graph, threshold, beam):
+        return _search(shards, graph, threshold, beam).where(F.lit(beam > 16))
+
+    monkeypatch.setattr("tallymill.llm.embedding_duplicates._search", blind_until_widened)
+    rng = np.random.default_rng(0)
+    scattered = unit(rng.normal(size=(1100, 32)))
+    vectors = np.r_[scattered, scattered[-5:] + rng.normal(0, 0.01, (5, 32))]
+    audit_order = [row.id for row in spark.range(1105).orderBy(F.xxhash64("id")).collect()]
+    rows = [(n, vector.tolist(), 1) for n, vector in zip(audit_order, vectors)]
+    found = embedding_classes(frame(spark, rows, EMBEDDINGS))
+    assert (sum(row.n_links for row in found.vectors.collect()), found.recall) == (10, 1.0)
+
+
+def test_a_table_without_links_has_no_audited_recall(spark, tmp_path):
+    rows = [(n, at(30 * n), 1) for n in range(3)]
+    write_parquet(tmp_path / "embeddings.parquet", rows, EMBEDDINGS)
+    found = embedding_duplicates(spark, str(tmp_path))
+    assert dict(found.dtypes)["audited_recall"] == "double"
+    assert_rows(found, [(n, 0, n, True, None) for n in range(3)])
+
+
 def test_labels_chains_copies_the_threshold_and_odd_rows(spark, salting):
     limit = math.degrees(math.acos(0.98))
     linked = [
