@@ -68,13 +68,21 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets: counts and a digest of those of known shapes, and all spans."""
+    """Each document's secrets: counts and a digest of those of known shapes, and all spans.
+
+    A span is a whole match, so that of an assignment includes the name.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span.kind.isin(*kinds))
 
+    def whole_match(span: Column, index: Column) -> Column:
+        fields = {"start": span.match_start, "index": index, "kind": span.kind, "end": span.end}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
     def listed(spans: Column) -> Column:
-        entries = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        matches = F.sort_array(F.transform(spans, whole_match))
+        entries = F.transform(matches, lambda m: F.concat_ws(":", m.kind, m.start, m.end))
         return F.array_join(entries, ",")
 
     known = [shape.kind for shape in SHAPES]

@@ -79,10 +79,13 @@ ALLOW_LIST = (
     r"^[/_-]*(([A-Z]?[a-z]+|[A-Z]+|[0-9])[0-9]*([/_-]+|$)){2,}$",  # paths made of words
 )
 
-_SPAN = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
+_SPAN = pa.struct(
+    {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "match_start": pa.int64()}
+)
+_SPANS_TYPE = "array<struct<kind: string, start: bigint, end: bigint, match_start: bigint>>"
 _FIXED_POINT = 1 << 32
 
-Span = tuple[str, int, int]
+Span = tuple[str, int, int, int]
 
 
 def window_entropies(characters: np.ndarray, width: int) -> np.ndarray:
@@ -140,7 +143,7 @@ def _random_strings(
             start, end = match.span()
             is_open = 0 in settled[row][start:end]
             if is_open and not any(re.search(p, match[0]) for p in allow_list):
-                yield row, (rule.kind, start, end)
+                yield row, (rule.kind, start, end, start)
             settled[row][start:end] = b"\1" * (end - start)
 
 
@@ -152,6 +155,8 @@ def secret_spans(
 ) -> Column:
     """The secrets of a whole text as `kind`, `start` and `end`, in code points from 0.
 
+    `match_start` is where the whole match begins: for an assignment, at the name before the secret.
+
     Matches of `shapes` are leftmost and do not overlap within a kind; the allow-list never hides
     them. A run of one of the `classes` is reported whole, under the first class in which it looks
     random, unless the allow-list excuses it. Spans are ordered by start, then as their kinds are
@@ -163,7 +168,7 @@ def secret_spans(
         for shape in shapes:
             for row, match in _matches(texts, shape.pattern):
                 if len(match[shape.group]) >= shape.min_length:
-                    spans[row].append((shape.kind, *match.span(shape.group)))
+                    spans[row].append((shape.kind, *match.span(shape.group), match.start()))
         for row, span in _random_strings(texts, classes, allow_list):
             spans[row].append(span)
         return [sorted(found, key=lambda span: span[1]) for found in spans]
@@ -172,7 +177,7 @@ def secret_spans(
         parts = small_batches([pa.record_batch({"text": texts})], "text")
         return pa.array([found for part in parts for found in scan(part["text"])], pa.list_(_SPAN))
 
-    return F.arrow_udf(scan_all, "array<struct<kind: string, start: bigint, end: bigint>>")(text)
+    return F.arrow_udf(scan_all, _SPANS_TYPE)(text)
 
 
 def redacted(text: Column, spans: Column, mask: str = "[SECRET]") -> Column:

@@ -45,7 +45,7 @@ def test_secret_findings_match_plain_regular_expressions(spark, data_dir):
     expected = []
     for doc in pq.read_table(f"{data_dir}/documents.parquet").to_pylist():
         spans = sorted(
-            (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+            (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
             for order, (kind, (pattern, group, least)) in enumerate(SECRET_SHAPES.items())
             for match in re.finditer(pattern, doc["text"] or "")
             if len(match[group]) >= least
@@ -57,6 +57,18 @@ def test_secret_findings_match_plain_regular_expressions(spark, data_dir):
     assert_rows(queries.secret_findings(spark, data_dir).drop("spans"), expected)
 
 
+def test_the_span_of_an_assignment_starts_at_its_name(spark, tmp_path):
+    # The keys are made up for the test. In the second text, the name begins inside an access key.
+    texts = ["😀 token = '" + "a" * 16 + "'", "AKIA" + "Q" * 9 + "TOKEN:" + "z" * 12, None]
+    write_parquet(tmp_path / "documents.parquet", enumerate(texts), "doc_id bigint, text string")
+    found = [(1, 0, 1, "assign:2:27,hex:11:27"), (1, 1, 0, "access:0:18,assign:13:31")]
+    expected = [
+        (doc_id, *counts, sha256(spans.encode()).hexdigest(), spans)
+        for doc_id, (*counts, spans) in enumerate([*found, (0, 0, 0, "")])
+    ]
+    assert_rows(queries.secret_findings(spark, str(tmp_path)), expected)
+
+
 def test_quality_agrees_with_labels_that_the_classifier_never_saw(spark, data_dir):
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
     judged = queries.quality_scores(spark, data_dir).join(labels, "doc_id")
