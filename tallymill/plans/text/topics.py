@@ -2,7 +2,8 @@
 
 This is probabilistic latent semantic analysis (Hofmann, 1999). A step shares each count out among
 the topics, by how much its book and its word have of each, and adds the shares up again. Both sums
-stay tables, so every book and every word enters the fit, however many there are.
+stay tables, so every book and every word enters the fit, however many there are. The counts stay in
+tiles of books, so a step moves only the sums of each tile's books and words.
 """
 
 import numpy as np
@@ -10,13 +11,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators.aggregates import sum_by
+from tallymill.operators.iteration import tiled
 from tallymill.operators.joins import lookup
 from tallymill.operators.ranking import top_k, top_k_per_group
 from tallymill.plans.text.books import book_word_counts
+from tallymill.session import partitions_for
 from tallymill.sources.workspace import LoopState, materialize, materialize_counted
 
 MIN_WORD_WEIGHT = 0.001
 N_LEADING_WORDS = 10
+COUNTS_PER_TILE = 2_000_000
 
 # Topics start from books that are far apart, found among this many per topic by hashed profiles.
 CANDIDATES_PER_TOPIC = 16
@@ -42,8 +46,12 @@ def learn(lines: DataFrame, n_topics: int = 8, n_steps: int = 15) -> tuple[DataF
     weighted = lookup(
         counts, materialize(_word_weights(counts, lengths, n_books), "weights"), "word"
     )
-    amounts = weighted.select("book_id", "word", (F.col("n") * F.col("weight")).alias("amount"))
-    books, words = _fitted(materialize(amounts, "amounts"), n_books, n_topics, n_steps)
+    n_cores = min(spark.sparkContext.defaultParallelism, partitions_for(counts))
+    n_tiles = max(n_cores, counts.count() // COUNTS_PER_TILE + 1)
+    amount = (F.col("n") * F.col("weight")).alias("amount")
+    amounts = lookup(weighted, lengths, "book_id", sample_from=counts)
+    amounts = materialize(amounts.select(_tile(n_tiles), "book_id", "word", amount), "amounts")
+    books, words = _fitted(amounts, n_tiles, n_books, n_topics, n_steps)
 
     word_amounts = words.select("word", F.posexplode("in_word").alias("topic", "amount"))
     in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
@@ -56,13 +64,19 @@ def learn(lines: DataFrame, n_topics: int = 8, n_steps: int = 15) -> tuple[DataF
     return leading.groupBy("topic").agg(in_order.alias("leading_words")), mixtures
 
 
+def _tile(n_tiles: int) -> Column:
+    """A book's words share a tile, unless its `length` could fill more than one."""
+    piece = F.pmod(F.xxhash64("word"), F.ceil(F.col("length") / COUNTS_PER_TILE))
+    return F.pmod(F.xxhash64("book_id", piece), F.lit(n_tiles)).cast("int").alias("tile")
+
+
 def _normalized(parts: list[Column]) -> list[Column]:
     total = sum(parts[1:], parts[0])
     return [part / total for part in parts]
 
 
 def _fitted(
-    amounts: DataFrame, n_books: int, n_topics: int, n_steps: int
+    amounts: DataFrame, n_tiles: int, n_books: int, n_topics: int, n_steps: int
 ) -> tuple[DataFrame, DataFrame]:
     """The amount of each topic `in_book` for every book, and `in_word` for every word."""
     topics, loop = range(n_topics), LoopState("topics")
@@ -79,19 +93,20 @@ def _fitted(
     # At first a topic is its own book, and a random sliver of every book.
     slivers = [(F.pmod(F.xxhash64("book_id", F.lit(t)), 100) + 100) / 200 / n_books for t in topics]
     own = [(F.col("book_id") == book).cast("int") for book in _seed_books(amounts, n_topics)]
-    books, words, totals = added_up(amounts, [own[t] + slivers[t] for t in topics])
     affinities = [(F.col("in_book")[t] + _FLOOR) * (F.col("in_word")[t] + _FLOOR) for t in topics]
     shares = _normalized([F.col(f"odds_{t}") for t in topics])
-    for _ in range(n_steps):
-        joined = lookup(lookup(amounts, books, "book_id"), words, "word", sample_from=amounts)
-        odds = joined.withColumns({f"odds_{t}": affinities[t] / totals[t] for t in topics})
-        books, words, totals = added_up(odds, shares)
+    with tiled(amounts, n_tiles, "book_id", "word") as table:
+        books, words, totals = added_up(table.rows, [own[t] + slivers[t] for t in topics])
+        for _ in range(n_steps):
+            joined = table.join(book_id=books, word=words)
+            odds = joined.withColumns({f"odds_{t}": affinities[t] / totals[t] for t in topics})
+            books, words, totals = added_up(odds, shares)
     return books, words
 
 
 def _seed_books(amounts: DataFrame, n_topics: int) -> list[int]:
     """A long book for each topic, each as unlike those before it as can be."""
-    masses = sum_by(amounts.drop("word"), "book_id")
+    masses = sum_by(amounts.select("book_id", "amount"), "book_id")
     longest = top_k(masses, CANDIDATES_PER_TOPIC * n_topics, "amount", "book_id").collect()
     rows = {book.book_id: book.place - 1 for book in longest}
     bucket = F.pmod(F.hash("word"), F.lit(PROFILE_SIZE))

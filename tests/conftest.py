@@ -1,11 +1,12 @@
 import os
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
 from tallymill.operators.iteration import Checkpoints
 from tallymill.session import build_session, settings
-from tests.support import NO_BROADCAST, salt_small_keys
+from tests.support import NO_BROADCAST, salt_small_keys, shuffle_sizes
 
 # Tests run too briefly for Java's optimizing compiler to pay off.
 QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
@@ -71,3 +72,23 @@ def rows_per_step(monkeypatch):
 
     monkeypatch.setattr(Checkpoints, "save", counting_save)
     return counts
+
+
+@pytest.fixture
+def shuffles(spark, no_broadcast, monkeypatch):
+    """The `shuffle_sizes` behind each table that is `written` and each state that is `saved`."""
+    frame_type, sizes = type(spark.range(0)), SimpleNamespace(written=[], saved=[])
+
+    def recording(action, records):
+        def recorded(rows):
+            # The batch of a stream has its own session, and must not run twice.
+            if rows.sparkSession is spark:
+                records.append(shuffle_sizes(rows))
+            return action(rows)
+
+        return recorded
+
+    write = property(recording(frame_type.write.fget, sizes.written))
+    monkeypatch.setattr(frame_type, "write", write)
+    monkeypatch.setattr(frame_type, "checkpoint", recording(frame_type.checkpoint, sizes.saved))
+    return sizes

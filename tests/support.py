@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallymill import catalog
+from tallymill.session import settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -120,3 +121,14 @@ def assert_matches_sql(result, data_dir, statement):
 def plan_of(result):
     """The physical plan as text; after an action, the one that adaptive execution settled on."""
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffle_sizes(result):
+    """The number of rows in each shuffle that computing a result takes, besides cached ones."""
+    with settings(result.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        nodes = [result.select("*")._jdf.queryExecution().executedPlan()]
+        nodes[0].execute().count()
+    for node in nodes:
+        nodes += [node.children().apply(n) for n in range(node.children().size())]
+    exchanges = [node for node in nodes if node.nodeName() == "Exchange"]
+    return [node.metrics().apply("shuffleRecordsWritten").value() for node in exchanges]

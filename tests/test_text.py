@@ -4,7 +4,7 @@ from collections import defaultdict
 
 import pytest
 
-from tallymill.plans.text import jobs, languages
+from tallymill.plans.text import jobs, languages, topics
 from tallymill.sources.datasets import CORPUS_LINES, DOCUMENTS
 from tests.support import assert_rows, frame, read_text, tuples, write_parquet, write_text
 
@@ -143,3 +143,19 @@ def test_subjects_with_thousands_of_telling_words_each_get_a_topic(spark, tmp_pa
     mixtures = jobs.book_topics(spark, corpus, f"{tmp_path}/model", n_topics=4).where("share > 0.9")
     found = [(book, {word[:3] for word in words}) for book, _, _, words in tuples(mixtures)]
     assert found == [(book, {subjects[book % 4]}) for book in range(24)]
+
+
+def test_a_step_of_learning_topics_does_not_shuffle_the_counts(spark, shuffles):
+    line = " ".join(f"w{n}" for n in range(200))
+    lines = frame(spark, [(book, 0, line) for book in range(200)], CORPUS_LINES.schema)
+    topics.learn(lines, n_topics=2, n_steps=1)
+    assert 0 < sum(shuffles.written[-1]) < 200 * 200 / 10
+
+
+def test_topics_are_the_same_when_long_books_are_cut_into_tiles(spark, monkeypatch):
+    rng = random.Random(0)
+    rows = [(n, 0, " ".join(f"w{n + rng.randrange(12)}" for _ in range(90))) for n in range(6)]
+    lines = frame(spark, rows, CORPUS_LINES.schema)
+    whole = tuples(topics.learn(lines, n_topics=2, n_steps=2)[1])
+    monkeypatch.setattr(topics, "COUNTS_PER_TILE", 15)
+    assert_rows(topics.learn(lines, n_topics=2, n_steps=2)[1], whole)
