@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from tallymill.operators.aggregates import count_by, sum_by
 from tallymill.operators.components import connected_to
-from tallymill.operators.edges import both_ways, degrees, directed, directed_degrees, with_ends
+from tallymill.operators.edges import (
+    both_ways,
+    directed,
+    directed_degrees,
+    numbered_vertices,
+    with_ends,
+)
 from tallymill.operators.iteration import Checkpoints, PlacedTable, placed, search, until_settled
 from tallymill.operators.joins import lookup
 from tallymill.operators.ranking import greatest_first
@@ -40,16 +46,22 @@ def pagerank(edges: DataFrame, n_steps: int = 20, damping: float = 0.85) -> Data
         return materialize(scores.select(F.col("src").alias("vertex"), "score"), "scores")
 
 
-def _h_index(tally: Column) -> Column:
-    """For a map from values to their counts, the greatest h such that h values are at least h."""
+def _h_index(tally: Column, degree: Column, bound: Column) -> Column:
+    """The greatest h up to `bound` such that h of `degree` values are at least h.
+
+    `tally` maps the values below `bound` to their counts. Any other entry has no effect.
+    """
+
+    def drop(so_far: Column, entry: Column) -> Column:
+        n = so_far["n"] - entry["value"]
+        return F.struct(n.alias("n"), F.least(so_far["h"], F.greatest(n, entry["key"])).alias("h"))
+
+    ascending = F.sort_array(F.map_entries(tally))
+    return F.aggregate(ascending, F.struct(degree.alias("n"), bound.alias("h")), drop)["h"]
 
-    def add(so_far: Column, entry: Column) -> Column:
-        n = so_far["n"] + entry["value"]
-        return F.struct(n.alias("n"), F.greatest(so_far["h"], F.least(n, entry["key"])).alias("h"))
 
-    zero = F.lit(0).cast("bigint")
-    descending = F.sort_array(F.map_entries(tally), asc=False)
-    return F.aggregate(descending, F.struct(zero.alias("n"), zero.alias("h")), add)["h"]
+def _below_core(tally: str) -> Column:
+    return F.map_filter(tally, lambda estimate, n: (estimate < F.col("core")) & (n > 0))
 
 
 def core_numbers(edges: DataFrame) -> DataFrame:
@@ -57,51 +69,53 @@ def core_numbers(edges: DataFrame) -> DataFrame:
 
     Estimates start at the degree and fall to the h-index of the neighbours' estimates until they
     settle (Montresor, De Pellegrini and Miorandi, "Distributed k-Core Decomposition", 2013). A
-    vertex keeps only a tally of its neighbours' estimates, which for `m` edges has at most
-    `2 * sqrt(m)` entries, and only vertices whose estimate fell send corrections.
+    vertex keeps only a tally of the estimates below its own, which for `m` edges has at most
+    `2 * sqrt(m)` entries. Only vertices whose estimate fell send corrections, and only those below
+    the arc's `bound`: an earlier estimate of the receiver.
     """
     graph = simple_graph(edges)
-    start = degrees(graph).select(
-        F.col("vertex").alias("src"),
+    vertices = numbered_vertices(graph)
+    arcs = with_ends(graph, vertices).selectExpr(
+        "stack(2, v1_number, v2_number, v2_degree, v2_number, v1_number, v1_degree)"
+    )
+    arcs = materialize(arcs.toDF("src", "dst", "bound"), "arcs")
+    start = vertices.select(
+        F.col("number").alias("src"),
         "degree",
         F.create_map().cast("map<bigint, bigint>").alias("tally"),
         F.lit(None).cast("bigint").alias("previous"),
         F.col("degree").alias("core"),
         F.lit(True).alias("changed"),
-    )
-    withdrawn = F.struct(F.col("previous").alias("estimate"), F.lit(-1).alias("n"))
-    added = F.struct(F.col("core").alias("estimate"), F.lit(1).alias("n"))
-    moves = [F.col("dst").alias("src"), F.inline(F.array(withdrawn, added))]
+    ).repartition("src")
+    moves = ["dst AS src", "bound", "posexplode(array(previous, core)) AS (is_new, estimate)"]
     as_map = F.map_from_entries(F.collect_list(F.struct("estimate", "n"))).alias("corrections")
-
-    untouched = F.isnull("corrections")
+    tally, core = F.col("tally"), F.col("core")
     summed = F.map_zip_with(
-        "tally", "corrections", lambda _, n, change: F.zeroifnull(n) + F.zeroifnull(change)
+        tally, "corrections", lambda _, n, change: F.zeroifnull(n) + F.zeroifnull(change)
     )
-    still_held = F.map_filter(summed, lambda _, n: n > 0)
-    corrected = F.when(untouched, F.col("tally")).otherwise(still_held)
-    estimates = {
-        "previous": F.col("core"),
-        "core": F.when(untouched, F.col("core")).otherwise(
-            F.least("core", _h_index(F.col("tally")))
-        ),
-    }
-    fell = F.col("core") < F.col("previous")
+    touched = F.isnotnull("corrections")
+    corrected = F.when(touched, summed).otherwise(tally)
+    lowered = F.when(touched, _h_index(tally, F.col("degree"), core)).otherwise(core)
+    trimmed = F.when(touched, _below_core("tally")).otherwise(tally)
+    fell = core < F.col("previous")
 
     def step(arcs: PlacedTable, state: DataFrame) -> DataFrame:
         senders = state.where("changed").select("src", "previous", "core")
-        sent = arcs.join(senders).select(*moves).dropna(subset="estimate")
-        corrections = sum_by(sent, "src", "estimate").groupBy("src").agg(as_map)
+        sent = arcs.join(senders).selectExpr(*moves).where("estimate < bound")
+        net = sum_by(sent.selectExpr("src", "estimate", "2 * is_new - 1 AS n"), "src", "estimate")
+        # Partial lists would be no smaller than their rows, so the rows are shuffled as they are.
+        corrections = net.where("n != 0").repartition("src").groupBy("src").agg(as_map)
         return (
             state.join(corrections, "src", "left")
             .withColumn("tally", corrected)
-            .withColumns(estimates)
-            .withColumn("changed", fell)
+            .withColumns({"previous": core, "core": lowered})
+            .withColumns({"tally": trimmed, "changed": fell})
             .drop("corrections")
         )
 
-    settled = until_settled(start, both_ways(graph), ["src"], step, _open_cores)
-    return settled.select(F.col("src").alias("vertex"), "degree", F.col("core").cast("int"))
+    settled = until_settled(start, arcs, ["src"], step, _open_cores)
+    cores = settled.select(F.col("src").alias("number"), core.cast("int"))
+    return vertices.join(cores, "number").select("vertex", "degree", "core")
 
 
 def _open_cores(state: DataFrame, arcs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -115,10 +129,10 @@ def _open_cores(state: DataFrame, arcs: DataFrame) -> tuple[DataFrame, DataFrame
     is_open = changed | core.between(bottom + 1, top)
     settled, state = state.where(~is_open), state.where(is_open)
 
-    high_enough = F.map_values(F.map_filter("tally", lambda estimate, _: estimate >= core))
-    is_tight = F.aggregate(high_enough, F.lit(0).cast("bigint"), lambda a, b: a + b) == core
+    n_lower = F.aggregate(F.map_values(_below_core("tally")), F.expr("0L"), lambda a, b: a + b)
+    is_tight = F.col("degree") - n_lower == core
     level = F.when(changed, F.col("previous")).when(is_tight, core).alias("level")
-    arcs = with_ends(arcs, state.select(F.col("src").alias("vertex"), level), ("src", "dst"))
+    arcs = with_ends(arcs, state.select(F.col("src").alias("vertex"), core, level), ("src", "dst"))
     falling = connected_to(arcs.where("src_level = dst_level"), state.where(changed).select("src"))
     falls = F.isnotnull("vertex") & ~changed
     state = state.join(falling, F.col("src") == F.col("vertex"), "left").withColumns(
@@ -128,7 +142,7 @@ def _open_cores(state: DataFrame, arcs: DataFrame) -> tuple[DataFrame, DataFrame
             "changed": changed | falls,
         }
     )
-    return settled, state.drop("vertex"), arcs.select("src", "dst")
+    return settled, state.drop("vertex"), arcs.selectExpr("src", "dst", "dst_core AS bound")
 
 
 def generations(edges: DataFrame) -> DataFrame:

@@ -151,6 +151,12 @@ def test_a_long_chain_falls_in_a_few_steps_that_leave_the_settled_alone(spark, r
     assert len(rows_per_step) <= 24 and rows_per_step[0] - rows_per_step[-1] >= 2000
 
 
+def test_core_estimates_go_only_to_neighbors_that_they_could_lower(spark, shuffles):
+    edges = [(f"ring{n}", f"ring{(n + 1) % 500}") for n in range(500)] + [("ring0", "leaf")]
+    assert_rows(influence.core_numbers(frame(spark, edges, EDGES)), cores_of(edges))
+    assert 0 < sum(map(sum, shuffles.saved[1:])) < 10
+
+
 def test_a_scoped_iteration_leaves_no_file_behind(spark):
     folder = Path(shared_folder(spark).removeprefix("file:"))
     before = set(folder.rglob("part-*"))
