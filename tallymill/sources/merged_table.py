@@ -66,15 +66,19 @@ class MergedTable:
         rows = self._scan(folders)
         return self.fold(rows) if len(folders) > 1 else rows
 
-    def read_keys(self, wanted: DataFrame) -> DataFrame:
-        """The current rows of the keys that a stored table has. Only their buckets are read."""
+    def read_buckets(self, wanted: DataFrame) -> DataFrame:
+        """The unfolded rows of the buckets that hold a table's keys, with their other keys."""
         version, buckets = self._version(), []
         if version.n_buckets_by_folder:
             finest = self._bucket(max(version.n_buckets_by_folder.values()))
             buckets = [bucket for (bucket,) in wanted.select(finest).distinct().collect()]
+        return self._scan(list(version.tier_by_folder), buckets)
+
+    def read_keys(self, wanted: DataFrame) -> DataFrame:
+        """The current rows of the keys that a stored table has. Only their buckets are read."""
         # Inside a struct, null is a key like any other.
         key = F.struct(*self.keys).alias("_key")
-        rows = self._scan(list(version.tier_by_folder), buckets).select("*", key)
+        rows = self.read_buckets(wanted).select("*", key)
         found = lookup(rows, wanted.select(key).distinct(), "_key", "left_semi")
         return self.fold(found.drop("_key"))
 

@@ -5,7 +5,7 @@ import random
 import time
 from collections import Counter
 from functools import partial
-from itertools import count
+from itertools import combinations, count
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -235,3 +235,28 @@ def test_a_tiny_batch_reads_little_of_a_large_state(
     write_text(tmp_path / "feed" / "2.txt", [last_line])
     assert_rows(job(spark, *paths), expected)
     assert 0 < max(n_read) < 350
+
+
+def test_a_wedge_of_two_new_edges_is_looked_up_once(spark, tmp_path, shuffles):
+    write_text(tmp_path / "feed" / "1.txt", [f"{a} {b}" for a, b in combinations(range(30), 2)])
+    counts = jobs.stream_triangle_counts(spark, f"{tmp_path}/feed", f"{tmp_path}/state")
+    assert_rows(counts, [(str(n), 29 * 28 // 2) for n in range(30)])
+    assert max(size for sizes in shuffles.written for size in sizes) == 30 * 29 * 28 // 6
+
+
+def test_one_new_edge_reads_few_buckets_of_degrees_arcs_and_edges(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallymill.sources.merged_table.ROWS_PER_BUCKET", 200)
+    folders = f"{tmp_path}/feed", f"{tmp_path}/state"
+    write_text(tmp_path / "feed" / "1.txt", [f"hub v{n}" for n in range(2000)])
+    jobs.stream_triangle_counts(spark, *folders)
+
+    read_buckets, n_read = MergedTable.read_buckets, []
+
+    def counting_read_buckets(table, wanted):
+        n_read.append(rows_scanned(rows := read_buckets(table, wanted)))
+        return rows
+
+    monkeypatch.setattr(MergedTable, "read_buckets", counting_read_buckets)
+    write_text(tmp_path / "feed" / "2.txt", ["v1 v2"])
+    assert_rows(jobs.stream_triangle_counts(spark, *folders), [("hub", 1), ("v1", 1), ("v2", 1)])
+    assert len(n_read) == 3 and 0 < max(n_read) < 350
