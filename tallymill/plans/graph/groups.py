@@ -7,8 +7,14 @@ from pyspark.sql import functions as F
 
 from tallymill.operators.aggregates import arg_max, count_by, sum_by
 from tallymill.operators.components import named_components
-from tallymill.operators.edges import both_ways, degrees, directed, directed_degrees, with_ends
-from tallymill.operators.iteration import Checkpoints, placed, spread_minimum
+from tallymill.operators.edges import (
+    both_ways,
+    directed,
+    directed_degrees,
+    numbered_vertices,
+    with_ends,
+)
+from tallymill.operators.iteration import Checkpoints, PlacedTable, placed, spread_minimum
 from tallymill.operators.joins import lookup
 from tallymill.operators.sorting import with_places
 from tallymill.operators.triangles import list_triangles, triangles_per_edge
@@ -98,20 +104,41 @@ def communities(edges: DataFrame, n_steps: int = 10) -> DataFrame:
     In each step every vertex takes the label with the most weight among its neighbours and itself,
     which weighs 1. Ties go to the smallest label.
     """
-    graph = simple_graph(edges)
-    vertex_degrees = materialize(degrees(graph), "degrees")
+    named = simple_graph(edges)
+    vertices = numbered_vertices(named)
+    graph = with_ends(named, vertices.drop("degree")).select("v1_number", "v2_number")
+    graph = materialize(graph.toDF("v1", "v2"), "numbered-edges")
+    vertex_degrees = vertices.select(F.col("number").alias("vertex"), "degree")
     support = triangles_per_edge(list_triangles(graph, vertex_degrees))
     weighted = sum_by(graph.withColumn("weight", F.lit(1)).union(support), "v1", "v2")
-    own_votes = vertex_degrees.select("vertex", "vertex", F.lit(1))
-    labels = vertex_degrees.select(F.col("vertex").alias("src"), F.col("vertex").alias("community"))
+    own_votes = vertices.select("number", "number", F.lit(1))
+    labels = vertices.selectExpr("number AS src", "number AS label")
 
-    ballot = ["dst", "community"]
-    winner = arg_max(F.col("community"), F.col("weight"))
     ballots = materialize(both_ways(weighted).union(own_votes), "votes")
     with placed(ballots, "src") as arcs, Checkpoints() as checkpoints:
         for _ in range(n_steps):
-            votes = sum_by(arcs.join(labels).select(*ballot, "weight"), *ballot)
-            labels, _ = checkpoints.save(votes.groupBy("dst").agg(winner).toDF("src", "community"))
-        labels = materialize(labels, "communities")
-    sized = lookup(labels, count_by(labels, "community", name="community_size"), "community")
-    return sized.select(F.col("src").alias("vertex"), "community", "community_size")
+            labels, _ = checkpoints.save(_elected(arcs, labels))
+        labels = materialize(labels.toDF("number", "label"), "communities")
+    names = vertices.select("number", "vertex")
+    sizes = count_by(labels, "label", name="community_size")
+    sizes = materialize(sizes.join(names.toDF("label", "community"), "label"), "community-sizes")
+    sized = lookup(labels.join(names, "number"), sizes, "label", sample_from=labels)
+    return sized.select("vertex", "community", "community_size")
+
+
+def _elected(arcs: PlacedTable, labels: DataFrame) -> DataFrame:
+    """Each vertex's next `label`.
+
+    Votes are shuffled once, straight to their vertex. Those for a hub are first counted across
+    tasks, and only the winner goes on.
+    """
+    votes = arcs.join(labels).select(F.col("dst").alias("src"), "label", "weight")
+
+    def winners(ballots: DataFrame) -> DataFrame:
+        winner = arg_max(F.col("label"), F.col("weight")).alias("label")
+        return sum_by(ballots, "src", "label").groupBy("src").agg(winner)
+
+    if arcs.salt.columns:
+        of_hubs = winners(votes.where(arcs.salt.is_hot)).withColumn("weight", F.lit(1))
+        votes = votes.where(~arcs.salt.is_hot).union(of_hubs)
+    return winners(votes.repartition("src"))

@@ -12,7 +12,7 @@ from tallymill.operators.iteration import placed
 from tallymill.operators.joins import lookup, many_to_many
 from tallymill.operators.ranking import top_k, top_k_per_group
 from tallymill.operators.sorting import total_sort
-from tallymill.plans.graph import influence
+from tallymill.plans.graph import groups, influence
 from tallymill.session import settings
 from tallymill.sources.workspace import materialize
 from tests.support import assert_rows, frame, plan_of, tuples
@@ -84,6 +84,12 @@ def test_a_step_of_an_iteration_shuffles_only_its_messages(spark, monkeypatch, j
     assert plans[-1].count("ENSURE_REQUIREMENTS") == 1
 
 
+def test_a_step_of_label_propagation_shuffles_each_vote_once(spark, shuffles):
+    ring = frame(spark, [(str(n), str((n + 1) % 50)) for n in range(50)], "src string, dst string")
+    groups.communities(ring, n_steps=2)
+    assert shuffles.saved[-1] == [3 * 50]
+
+
 @pytest.mark.usefixtures("many_part_files")
 def test_a_total_sort_spreads_equal_keys(spark, skewed):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "true"}):
