@@ -113,6 +113,20 @@ def test_overlapping_sets_are_exact_with_items_set_aside_and_tiled(spark, monkey
     assert_rows(pairs, expected)
 
 
+def test_sets_that_meet_only_by_chance_are_not_shuffled_as_pairs(spark, shuffles):
+    cells = [(row, column) for row in range(29) for column in range(29)] + [(0, 0)]
+    members = [
+        (number, item)
+        for number, (row, column) in enumerate(cells)
+        for item in (row, 100 + column, 200 + (row + column) % 29)
+    ]
+    pairs = overlap.overlapping_sets(
+        frame(spark, members, "set_id int, item int"), 3, lambda _: F.lit(3), lambda *_: F.lit(3)
+    )
+    assert_rows(pairs, [(0, 29 * 29, 3, 3, 3)])
+    assert max(size for sizes in shuffles.written for size in sizes) <= len(members)
+
+
 @pytest.mark.parametrize("cells_per_root, min_recall", [(3, 0.95), (0.7, 1.0)])
 def test_nearest_neighbors_against_all_pairs(spark, monkeypatch, cells_per_root, min_recall):
     monkeypatch.setattr(nearest, "CELLS_PER_ROOT", cells_per_root)
