top_bigrams_by_lang: count only the bigrams that can rank

Symptom: Tasks held a count for every distinct bigram to report ten per language, so they spill once splits are large.
Evidence: On 0.51 GB the scan stage sent 67 million partial counts and held up to 352 MB in a task.
Fix: Count a fixed number of hash buckets per language first, then only the bigrams of the fullest buckets. The bucket totals prove the ranking exact; a language they do not settle is counted in full.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1106 -> 521 s, shuffle 2.70 -> 2.16 GB, spill 0.94 -> 0.00 GB, read 0.97 -> 1.93 GB, longest task 85 -> 25 s, peak JVM execution memory of a task 885 -> 70 MB; at 6 GB of input CPU 5308 -> 2118 s, shuffle 8.47 -> 0.12 GB, spill 7.80 -> 0.00 GB, read 5.87 -> 11.74 GB, longest task 126 -> 30 s, peak JVM execution memory of a task 885 -> 75 MB; with hot keys, at 1 GB of input CPU 254 -> 231 s, shuffle 0.61 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.35 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 235 -> 69 MB.

@@ -7,19 +7,55 @@ from tallymill.functions.text import alnum_tokens, text_lines
 from tallymill.operators.aggregates import count_by, lane
 from tallymill.operators.ranking import top_k_per_group
 from tallymill.operators.terms import bigrams
+from tallymill.session import fits_broadcast
+from tallymill.sources.workspace import materialize
 
 # HyperLogLog sketches of 2 ** 14 registers: a standard error of 0.8%.
 SKETCH_BITS = 14
 
+# The hash buckets of a language's bigrams, and how many of them are searched for each place of a
+# ranking. Only the cost depends on these numbers.
+N_BUCKETS = 1 << 14
+BUCKETS_PER_PLACE = 10
+
 
 def _lines(documents: DataFrame) -> DataFrame:
     return documents.select("lang", F.explode_outer(text_lines(F.col("text"))).alias("line"))
 
 
+def _bucketed_bigrams(documents: DataFrame) -> DataFrame:
+    bucket = F.xxhash64("lang", F.pmod(F.xxhash64("bigram"), F.lit(N_BUCKETS)))
+    return bigrams(_lines(documents), keep=["lang"]).withColumn("bucket", bucket)
+
+
+def _most_frequent(occurrences: DataFrame, key: str, k: int) -> DataFrame:
+    return top_k_per_group(count_by(occurrences, "lang", key), ["lang"], k, "n", key)
+
+
 def top_bigrams_per_language(documents: DataFrame, k: int = 10) -> DataFrame:
-    """Each language's `k` most frequent bigrams. No bigram crosses a line break."""
-    counts = count_by(bigrams(_lines(documents), keep=["lang"]), "lang", "bigram")
-    return top_k_per_group(counts, ["lang"], k, "n", "bigram")
+    """Each language's `k` most frequent bigrams, exactly. No bigram crosses a line break.
+
+    Most bigrams are rare, and a count for each would fill a task's memory. So a first pass counts
+    hash buckets, and a second only the bigrams of the fullest ones. No bigram occurs more often
+    than its bucket; a language whose ranking that does not settle is counted in full.
+    """
+    occurrences, n_searched = _bucketed_bigrams(documents), k * BUCKETS_PER_PLACE
+    fullest = materialize(_most_frequent(occurrences, "bucket", n_searched), "fullest-buckets")
+    if not fits_broadcast(fullest):
+        return _most_frequent(occurrences, "bigram", k)
+    candidates = occurrences.join(F.broadcast(fullest), "bucket", "left_semi")
+    ranking = materialize(_most_frequent(candidates, "bigram", k), "top-bigrams")
+
+    last_searched = fullest.where(F.col("place") == n_searched)
+    bounds = last_searched.select("lang", "n").toDF("bound_lang", "bound")
+    same_lang = F.col("lang").eqNullSafe(F.col("bound_lang"))
+    beats_bound = same_lang & (F.col("place") == k) & (F.col("n") > F.col("bound"))
+    unsettled = bounds.join(ranking, beats_bound, "left_anti")
+    if unsettled.isEmpty():
+        return ranking
+    settled = ranking.join(F.broadcast(unsettled), same_lang, "left_anti")
+    rest = documents.join(F.broadcast(unsettled), same_lang, "left_semi")
+    return settled.union(_most_frequent(_bucketed_bigrams(rest), "bigram", k))
 
 
 def estimate_vocabulary(documents: DataFrame) -> DataFrame:

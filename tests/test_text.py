@@ -4,9 +4,20 @@ from collections import defaultdict
 
 import pytest
 
-from tallymill.plans.text import jobs, languages, topics
+from tallymill.operators.aggregates import count_by
+from tallymill.plans.text import jobs, languages, sql, topics
+from tallymill.session import settings
 from tallymill.sources.datasets import CORPUS_LINES, DOCUMENTS
-from tests.support import assert_rows, frame, read_text, tuples, write_parquet, write_text
+from tests.support import (
+    NO_BROADCAST,
+    assert_matches_sql,
+    assert_rows,
+    frame,
+    read_text,
+    tuples,
+    write_parquet,
+    write_text,
+)
 
 SUBJECTS = ["sea", "sky", "oak"]
 
@@ -87,6 +98,42 @@ def test_a_stored_next_word_model_continues_new_lines(spark, tmp_path):
     assert_rows(suggested, expected)
 
 
+def test_rare_bigrams_are_not_counted_one_by_one_to_rank_a_language(spark, monkeypatch):
+    n_groups = []
+
+    def measured_count_by(rows, *keys):
+        n_groups.append((counts := count_by(rows, *keys)).count())
+        return counts
+
+    monkeypatch.setattr(languages, "count_by", measured_count_by)
+    rare = [" ".join(f"w{line}x{n}" for n in range(1001)) for line in range(100)]
+    rows = [(f"{line}\nof the\nin the\nof the", "en") for line in rare]
+    rows.append((rare[0], "only ties"))
+    top = languages.top_bigrams_per_language(frame(spark, rows, DOCUMENTS.schema), k=2)
+    ties = [("only ties", 1, "w0x0 w0x1", 1), ("only ties", 2, "w0x1 w0x2", 1)]
+    assert_rows(top, [("en", 1, "of the", 200), ("en", 2, "in the", 100), *ties])
+    assert sum(n_groups) < 25_000
+
+
+@pytest.mark.parametrize(
+    "n_buckets, options",
+    [(1, {}), (150, {}), (1 << 20, {}), (150, NO_BROADCAST)],
+)
+def test_rankings_by_language_are_exact_however_bigrams_share_buckets(
+    spark, tmp_path, monkeypatch, n_buckets, options
+):
+    monkeypatch.setattr(languages, "N_BUCKETS", n_buckets)
+    rng, words = random.Random(0), [f"w{n}" for n in range(500)]
+    steep = " ".join(rng.choices(words, [1 / rank**2 for rank in range(1, 501)], k=5000))
+    flat, tied = " ".join(rng.choices(words[:50], k=5000)), " ".join(words)
+    rows = [(steep, "en"), (steep, "en"), (flat, "EN"), (tied, None), ("a b\rb a\na b", "")]
+    rows += [(None, "en"), (None, None), ("", "empty"), ("word", "one word")]
+    write_parquet(DOCUMENTS.path(tmp_path), rows, DOCUMENTS.schema)
+    with settings(spark, options):
+        top = languages.top_bigrams_per_language(DOCUMENTS.load(spark, tmp_path))
+        assert_matches_sql(top, tmp_path, sql.TOP_BIGRAMS_BY_LANG)
+
+
 def test_vocabulary_estimates_are_within_five_percent(spark):
     rng = random.Random(0)
     lines = [[f"w{rng.randrange(20_000)}" for _ in range(50)] for _ in range(1000)]
