@@ -12,19 +12,39 @@ from tallymill.operators.joins import lookup
 from tallymill.operators.ranking import top_k
 from tallymill.plans.firewall.decisions import blocks
 from tallymill.plans.firewall.log import LOG_COLUMNS, log_entries, loggable
+from tallymill.sources.datasets import MAX_FILE_AGE
+from tallymill.sources.files import last_match, make_folder
 from tallymill.sources.merged_table import Delivery, MergedTable
 from tallymill.sources.workspace import batch_table, materialize
 from tallymill.streaming.runtime import LiveResult, leaders
 
 _SOURCE_TOTALS = "src_ip string, n_blocked bigint"
+_HOT_IDS = "conn_id string, noted_at timestamp"
+_BLOCKS = "conn_id string, verdict string"
+
+# An id is hot if it has one in this many connections of a batch, and more than a few.
+HOT_ONE_IN = 1_000
+MIN_HOT_ROWS = 100
+
+# The ids being spread are broadcast, so only this many of the latest hot ones are spread at once.
+MAX_SPREAD_IDS = 100_000
+
+
+def _hot_ids(batch: DataFrame) -> DataFrame:
+    """The hot ids of a batch, by a sketch of fixed size. Its errors never change the log."""
+    frequent = F.expr(f"approx_top_k(conn_id, {HOT_ONE_IN})").alias("frequent")
+    counts = batch.agg(F.count("*").alias("total"), frequent).select("total", F.inline("frequent"))
+    least = F.greatest(F.col("total") / HOT_ONE_IN, F.lit(MIN_HOT_ROWS))
+    return counts.where(F.col("count") >= least).select(F.col("item").alias("conn_id"))
 
 
 @dataclass(frozen=True)
 class FirewallLog(LiveResult):
     """The log of blocked connections, joined from two streams. Rows wait for partners forever.
 
-    Stored state cannot be dealt out anew when an id turns hot. So the connections of every id are
-    spread over `n_salts` keys from the start, and each decision to block is copied to all of them.
+    The connections of a hot id are spread over `n_salts` keys, and each decision to block it is
+    copied to all of them. Every other id has only the salt 0, since each copy is a row of state.
+    An id may turn hot at any time: its earlier decisions are copied then.
     """
 
     n_salts: int = 8
@@ -37,9 +57,18 @@ class FirewallLog(LiveResult):
 
     def consume(self, trace: DataFrame, decisions: DataFrame) -> DataFrame:
         """Take in both streams, and `read`."""
-        every_salt = F.explode(F.sequence(F.lit(0), F.lit(self.n_salts - 1)))
-        copies = blocks(decisions).withColumn("salt", every_salt)
-        pairs = self.salted(trace).join(copies, ["conn_id", "salt"])
+        connections, blocked = self.salted(trace), blocks(decisions)
+        every_salt = F.sequence(F.lit(0), F.lit(self.n_salts - 1))
+        if self._spreads_every_id():
+            addressed = blocked.withColumn("salts", every_salt)
+        else:
+            further = F.array_remove(every_salt, 0)
+            hot = self._hot_blocks(connections, blocked).withColumn("salts", further)
+            addressed = blocked.withColumn("salts", F.lit([0])).union(hot)
+            connections = self._unsalted_unless_hot(connections)
+        # Even a single salt is exploded: Spark would fold a constant out of the state's key.
+        copies = addressed.select(*blocked.columns, F.explode("salts").alias("salt"))
+        pairs = connections.join(copies, ["conn_id", "salt"])
         self._run(self._appender(log_entries(pairs), "log"))
         return self.read()
 
@@ -48,6 +77,49 @@ class FirewallLog(LiveResult):
         schema = ", ".join(f"{name} string" for name in LOG_COLUMNS)
         return self.spark.read.schema(schema).parquet(f"{self.state_dir}/log")
 
+    def _spreads_every_id(self) -> bool:
+        """Whether the log began without a table of hot ids. Its state cannot be dealt out anew."""
+        has_begun = last_match(self.spark, f"{self.state_dir}/log") is not None
+        return has_begun and not last_match(self.spark, f"{self.state_dir}/hot_ids")
+
+    def _stream_of(self, name: str, schema: str) -> DataFrame:
+        """One of the log's own tables as a stream, also while nothing has been written to it."""
+        path = f"{self.state_dir}/{name}"
+        make_folder(self.spark, path)
+        return self.spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE).parquet(path)
+
+    def _hot_blocks(self, connections: DataFrame, blocked: DataFrame) -> DataFrame:
+        """Look through the new input, and return a stream of the decisions on ids that were hot.
+
+        Until the first id turns hot, the decisions only wait in a plain table.
+        """
+        ever_hot = self._stream_of("hot_ids", _HOT_IDS).select("conn_id").distinct()
+        watcher = connections.select("conn_id").writeStream.foreachBatch(self._note_hot_ids)
+        watcher = watcher.option("checkpointLocation", f"{self.state_dir}/checkpoint/hot_ids")
+        self._run(watcher, self._appender(blocked, "blocks"))
+        if last_match(self.spark, f"{self.state_dir}/hot_ids/*.parquet"):
+            hot_blocks = self._stream_of("blocks", _BLOCKS).join(ever_hot, "conn_id")
+            self._run(self._appender(hot_blocks, "hot_blocks"))
+        return self._stream_of("hot_blocks", _BLOCKS)
+
+    def _note_hot_ids(self, batch: DataFrame, _: int) -> None:
+        new = _hot_ids(batch).join(self._spread_ids(), "conn_id", "left_anti")
+        if not new.isEmpty():
+            noted = new.withColumn("noted_at", F.current_timestamp())
+            noted.write.mode("append").parquet(f"{self.state_dir}/hot_ids")
+
+    def _spread_ids(self) -> DataFrame:
+        noted = self.spark.read.schema(_HOT_IDS).parquet(f"{self.state_dir}/hot_ids")
+        # A replayed batch keeps its timestamp, so it spreads the same ids as at its first attempt.
+        known = noted.where(F.col("noted_at") <= F.current_timestamp())
+        latest = top_k(known, MAX_SPREAD_IDS, "noted_at", "conn_id")
+        return F.broadcast(latest.select("conn_id").distinct())
+
+    def _unsalted_unless_hot(self, connections: DataFrame) -> DataFrame:
+        hot = self._spread_ids().withColumn("is_hot", F.lit(True))
+        salt = F.when(F.col("is_hot"), F.col("salt")).otherwise(0)
+        return connections.join(hot, "conn_id", "left").withColumn("salt", salt).drop("is_hot")
+
 
 @dataclass(frozen=True)
 class MostBlocked(LiveResult):

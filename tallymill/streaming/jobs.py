@@ -87,7 +87,7 @@ def stream_firewall_log(
 ) -> DataFrame:
     """Append blocked connections to a stored log, whether they or their decisions come first.
 
-    The connections of one id are spread over up to `n_salts` partitions of the stream's state.
+    The connections of a hot id are spread over up to `n_salts` partitions of the stream's state.
     """
     trace = CONN_TRACE.read_stream(spark, trace_dir, files_per_batch)
     decisions = FIREWALL_DECISIONS.read_stream(spark, decisions_dir, files_per_batch)

@@ -15,10 +15,17 @@ from pyspark.sql import functions as F
 from tallymill.session import settings
 from tallymill.sources import datasets
 from tallymill.sources.merged_table import MergedTable
-from tallymill.streaming import jobs, sql, text
+from tallymill.streaming import firewall, jobs, sql, text
 from tallymill.streaming.runtime import STATE_SETTINGS
 from tests.awkward_tables import write_tables
-from tests.support import assert_matches_sql, assert_rows, read_text, tuples, write_text
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    read_text,
+    tuples,
+    write_parquet,
+    write_text,
+)
 
 
 @pytest.fixture(scope="module")
@@ -193,6 +200,77 @@ def test_an_id_that_turns_hot_after_an_empty_start_is_spread_and_logged_once(spa
     assert sum(per_partition) == 200 and max(per_partition) <= 100
 
 
+def log_after(spark, folder, connections, blocked_ids):
+    """Deliver made-up connections as `(time, id)` and decisions to block; the log in that form."""
+    trace = [(time_text, id_, "a.1", ">", "b.2:", "tcp", "0") for time_text, id_ in connections]
+    decisions = [(number, id_, "Blocked") for number, id_ in enumerate(blocked_ids)]
+    feeds = []
+    for dataset, rows in (datasets.CONN_TRACE, trace), (datasets.FIREWALL_DECISIONS, decisions):
+        feeds.append(feed := dataset.path(folder))
+        write_parquet(f"{feed}/{len(list(Path(feed).glob('*')))}.parquet", rows, dataset.schema)
+    return jobs.stream_firewall_log(spark, *feeds, f"{folder}/state").select("time_text", "conn_id")
+
+
+def waiting_rows(spark, folder, side):
+    """The rows that one side of the log's join keeps for later partners."""
+    state = spark.read.format("statestore").option("joinSide", side)
+    with settings(spark, STATE_SETTINGS):
+        return state.load(f"{folder}/state/checkpoint/log").select("value.*").collect()
+
+
+def test_a_decision_is_copied_only_once_its_id_turns_hot(spark, tmp_path):
+    early = [("early", "7"), (None, "007"), (None, "007"), ("no id", None), ("waits", "")]
+    pairs = [("early", "7"), (None, "007")] * 2
+    assert_rows(log_after(spark, tmp_path, early, ["7", "7", "007", None]), pairs)
+    copies = Counter(row.conn_id for row in waiting_rows(spark, tmp_path, "right"))
+    assert copies == {"7": 2, "007": 1}
+
+    flood = [(f"t{n}", "7") for n in range(200)]
+    assert_rows(log_after(spark, tmp_path, flood + [("no id", None)] * 200, []), pairs + flood * 2)
+    forget_last_commit(tmp_path / "state")
+    pairs += [("early", "7"), ("waits", "")]
+    assert_rows(log_after(spark, tmp_path, [], ["7", ""]), pairs + flood * 3)
+    copies = Counter(row.conn_id for row in waiting_rows(spark, tmp_path, "right"))
+    assert copies == {"7": 3 * firewall.FirewallLog.n_salts, "007": 1, "": 1}
+
+
+def test_spread_connections_are_paired_also_if_their_batch_has_no_decision_on_them(spark, tmp_path):
+    folders = [f"{tmp_path}/{name}" for name in ("trace", "decisions", "state")]
+    for id_ in "78":
+        write_text(f"{folders[0]}/{id_}.txt", [f"t{n} 7 a.1 > b.2: tcp" for n in range(200)])
+        write_text(f"{folders[1]}/{id_}.txt", [f"{id_} Blocked"])
+    log = jobs.stream_firewall_log(spark, *folders, files_per_batch=1).select("time_text")
+    assert_rows(log, [(f"t{n}",) for n in range(200)] * 2)
+
+
+def test_a_replayed_batch_keeps_its_salts_when_an_id_has_turned_hot_since(spark, tmp_path):
+    early, flood = [(f"early{n}", "7") for n in range(20)], [(f"t{n}", "7") for n in range(200)]
+    log_after(spark, tmp_path, early, ["7"])
+    forget_last_commit(tmp_path / "state")
+    for published in tmp_path.glob("state/log/_spark_metadata/*"):
+        published.unlink()
+    assert_rows(log_after(spark, tmp_path, flood, ["7"]), (early + flood) * 2)
+    salts = {row.time_text: row.salt for row in waiting_rows(spark, tmp_path, "left")}
+    assert {salts[time_text] for time_text, _ in early} == {0}
+    assert len(set(salts.values())) == firewall.FirewallLog.n_salts
+
+
+def test_an_id_that_turns_hot_again_is_still_logged_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(firewall, "MAX_SPREAD_IDS", 1)
+    first, other, again = ([(f"t{n}", id_) for n in range(100)] for id_ in "121")
+    log_after(spark, tmp_path, first, ["1"])
+    log_after(spark, tmp_path, other, ["1"])
+    assert_rows(log_after(spark, tmp_path, again, ["2"]), (first + again) * 2 + other)
+
+
+def test_a_log_that_began_with_every_id_spread_goes_on_that_way(spark, tmp_path, monkeypatch):
+    early, late = ([(f"t{n}", id_) for n in range(20)] for id_ in "12")
+    with monkeypatch.context() as patch:
+        patch.setattr(firewall.FirewallLog, "_spreads_every_id", lambda log: True)
+        log_after(spark, tmp_path, early, ["2"])
+    assert_rows(log_after(spark, tmp_path, late, ["1"]), early + late)
+
+
 def rows_scanned(table):
     """How many rows the files hold that are read to compute a table."""
     with settings(table.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
